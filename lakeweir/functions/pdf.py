@@ -1,0 +1,88 @@
+"""The text of a PDF file's pages.
+
+The `pypdf` package does the work where it is installed. Without it, a small reader handles files with a
+plain page tree, raw or deflated content and single-byte fonts, and refuses all others rather than guess.
+"""
+
+import re
+import zlib
+from collections.abc import Iterator
+from io import BytesIO
+
+_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
+_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Differences)\b")
+_CONTENT_TOKEN = re.compile(
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)(?P<quote>\s*['\"])?"
+    rb"|(?<!<)<(?P<hex>[0-9A-Fa-f\s]+)>"
+    rb"|(?P<new_line>\bT[dDm*]|\bET\b)"
+    rb"|(?<=[)>])\s*-(?P<gap>\d+)[\d.]*\s*(?=[(<])",
+    re.DOTALL,
+)
+_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
+
+# A gap between two strings of at least this many thousandths of the font size separates words.
+_WORD_GAP = 200
+
+
+def pdf_page_texts(data: bytes) -> list[str]:
+    """One text for each page, in order. Raises an error for a damaged or unsupported file."""
+    try:
+        from pypdf import PdfReader
+    except ImportError:
+        return simple_pdf_page_texts(data)
+    return [page.extract_text() for page in PdfReader(BytesIO(data)).pages]
+
+
+def simple_pdf_page_texts(data: bytes) -> list[str]:
+    if b"%%EOF" not in data[-1024:]:
+        raise ValueError("the file is cut short")
+    if feature := _UNSUPPORTED.search(data):
+        raise ValueError(f"{feature[1].decode()} needs the pypdf package")
+    objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(data)}
+    catalog, _ = objects[_links(data[data.rindex(b"/Root") :], b"Root")[0]]
+    return [
+        _shown_text(b"\n".join(_content(*objects[number]) for number in _links(page, b"Contents")))
+        for page in _pages(objects, _links(catalog, b"Pages")[0])
+    ]
+
+
+def _links(entries: bytes, name: bytes) -> list[bytes]:
+    value = re.search(rb"/" + name + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
+    return _LINK.findall(value[1]) if value else []
+
+
+def _pages(objects: dict[bytes, tuple[bytes, bytes]], number: bytes) -> Iterator[bytes]:
+    # Each node is taken out when it is visited, so a tree with a cycle fails instead of looping.
+    entries, _ = objects.pop(number)
+    if b"/Kids" not in entries:
+        yield entries
+    for kid in _links(entries, b"Kids"):
+        yield from _pages(objects, kid)
+
+
+def _content(entries: bytes, stream: bytes) -> bytes:
+    filters = re.findall(rb"/(\w+Decode)\b", entries)
+    if filters not in ([], [b"FlateDecode"]) or b"/Length" not in entries:
+        raise ValueError("this kind of page content needs the pypdf package")
+    return zlib.decompress(stream) if filters else stream
+
+
+def _unescape(escape: re.Match) -> bytes:
+    code = escape[1]
+    return bytes([int(code, 8) % 256]) if code[:1] in b"01234567" else _ESCAPED.get(code, code)
+
+
+def _shown_text(content: bytes) -> str:
+    lines = [b""]
+    for token in _CONTENT_TOKEN.finditer(content):
+        if token["quote"] or token["new_line"] == b"T*" or (token["new_line"] and lines[-1]):
+            lines.append(b"")
+        if token["literal"]:
+            lines[-1] += _ESCAPE.sub(_unescape, token["literal"])
+        elif token["hex"]:
+            lines[-1] += bytes.fromhex(token["hex"].decode())
+        elif token["gap"] and int(token["gap"]) >= _WORD_GAP:
+            lines[-1] += b" "
+    return b"\n".join(lines).rstrip(b"\n").decode("cp1252", errors="replace")
