@@ -1,0 +1,37 @@
+"""Commands that return a result, which is printed or, with --output, written to a new Parquet folder."""
+
+import inspect
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeweir.jobs.sql_access import run_sql
+from lakeweir.plans import named_queries
+from lakeweir.reports import checkpoints
+from lakeweir.sources.files import read_checkpoint_folder
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run the ready-made query NAME over the datasets in DATA."""
+    queries = named_queries()
+    if name not in queries:
+        listing = "\n".join(f"  {known}: {inspect.getdoc(function)}" for known, function in queries.items())
+        raise SystemExit(f"There is no query {name!r}. The queries are:\n{listing}")
+    _deliver(queries[name](spark, data), output)
+
+
+def sql(spark: SparkSession, statement: str, data: str, output: str | None = None) -> None:
+    """Run a SQL STATEMENT over the catalog's tables and the datasets in DATA."""
+    _deliver(run_sql(spark, data, statement), output)
+
+
+def audit_checkpoints(spark: SparkSession, folder: str, restart_points: bool = False, output: str | None = None) -> None:
+    """Show how the offsets in a checkpoint FOLDER moved, or with --restart-points where its streams would resume."""
+    report = checkpoints.restart_points if restart_points else checkpoints.offset_movements
+    _deliver(report(read_checkpoint_folder(spark, folder)), output)

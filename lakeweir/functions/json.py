@@ -1,9 +1,11 @@
-"""Strict JSON parsing that tells broken text from a well-formed object with a field of the wrong type."""
+"""Compact JSON writing, and strict parsing that tells broken text from a field of the wrong type."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
 def compact_json(value: Column) -> Column:
@@ -11,37 +13,53 @@ def compact_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def parse_object(text: Column, object_type: str) -> Column:
-    """Parse one JSON object; read the outcome with `parsed_value`, `has_error` and `is_well_formed`.
+@dataclass(frozen=True)
+class JsonObject:
+    """SQL expressions that parse a JSON object into the column `column`, and read the outcome from there."""
 
-    `from_json` ignores whatever follows the first value. Parsing the text as the only item of an array
-    makes it read to the end. A field of the wrong type becomes null and the others survive.
-    """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    return F.from_json(framed, f"items array<{object_type}>, complete boolean, corrupt string", _STRICT)
+    column: str
+    object_type: str
+
+    def parse(self, text: str, read_as: str | None = None) -> str:
+        """Parse a text. `read_as` is a type of the same shape whose fields have the names to look for."""
+        # from_json ignores what follows the first value. As the only item of an array, a text is read to its end.
+        framed = f"""concat('{{"items":[', try_validate_utf8({text}), '],"complete":true}}')"""
+        return f"CAST({_from_json(framed, read_as or self.object_type)} AS {_frame_type(self.object_type)})"
+
+    @property
+    def value(self) -> str:
+        """The object. A field of the wrong type is null in it, and the others survive."""
+        return f"get({self.column}.items, 0)"
+
+    @property
+    def is_clean(self) -> str:
+        """True if the text is exactly one UTF-8 object whose fields all have their declared types."""
+        return f"({self.column}.corrupt IS NULL AND {self._is_one_object})"
 
+    @property
+    def is_well_formed(self) -> str:
+        """True if it is one object, whatever the types. Only a text with an error is parsed a second time."""
+        without_fields = _from_json(f"{self.column}.corrupt", "struct<>")
+        return f"({self._is_one_object} AND {without_fields}.corrupt IS NULL)"
 
-def parsed_value(parsed: Column) -> Column:
-    return F.get(parsed["items"], 0)
+    @property
+    def _is_one_object(self) -> str:
+        return f"({self.column}.complete AND size({self.column}.items) = 1 AND {self.value} IS NOT NULL) IS TRUE"
 
 
-def has_error(parsed: Column) -> Column:
-    """Whether the parser met broken text or a field of the wrong type."""
-    return parsed["corrupt"].isNotNull()
+def _frame_type(item_type: str) -> str:
+    return f"struct<items array<{item_type}>, complete boolean, corrupt string>"
 
 
-def is_well_formed(parsed: Column, text: Column) -> Column:
-    """Whether the text is exactly one UTF-8 JSON object. Only rows with an error are parsed a second time."""
-    one_object = parsed["complete"] & (F.size(parsed["items"]) == 1) & parsed_value(parsed).isNotNull()
-    syntax_is_sound = ~has_error(parsed) | ~has_error(parse_object(text, "struct<>"))
-    return F.coalesce(one_object & F.is_valid_utf8(text) & syntax_is_sound, F.lit(False))
+def _from_json(framed: str, item_type: str) -> str:
+    return f"from_json({framed}, '{_frame_type(item_type)}', {_STRICT})"
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def with_columns_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly SQL expressions as columns, evaluating each once for a row.
 
-    Catalyst copies a projected expression into every filter that mentions it, which repeats a JSON parse
+    Catalyst copies a projected expression into every filter that mentions it, which would repeat a JSON parse
     many times over. It does not move filters through a generator, so the columns come out of one.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

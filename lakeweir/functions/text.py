@@ -11,6 +11,11 @@ _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-
 _WORD = r"[\p{L}\p{N}]+"
 
 
+def sql_text(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def utf8_text(data: Column) -> Column:
     """Bytes as text, with U+FFFD for whatever is not UTF-8."""
     return F.make_valid_utf8(data.cast("string"))

@@ -14,6 +14,8 @@ from lakeweir.sources.datasets import RECORD_COLUMNS
 from lakeweir.sources.table import LakeTable, Layout
 from lakeweir.sources.topics import send_to_kafka
 
+TOPIC_PARTITIONS = 3
+
 # The broker's code for a timestamp that the producer set.
 CREATE_TIME = 0
 
@@ -25,7 +27,7 @@ class CaptureSettings:
     snapshot_time: datetime
     include: Sequence[SourceTable] = (USERS,)
     server: str = SERVER_NAME
-    partitions: int = 3
+    partitions: int = TOPIC_PARTITIONS
     brokers: str | None = None
 
 

@@ -69,6 +69,13 @@ def with_merge_outcome(lake: LakeTable, before: DataFrame) -> DataFrame:
     return compared.select(*LAKE_COLUMNS, outcome.alias("outcome"))
 
 
+def deleted_ids(lake: LakeTable) -> DataFrame:
+    """The users whose last row in the lake is a delete."""
+    order = [*LAKE_ORDER, *DATE_PARTS]
+    last_rows = latest_per_key(lake.read().select("id", "op", *order), GLOBAL_KEY, order)
+    return last_rows.where(F.col("op") == DELETE).select("id")
+
+
 def purge_users(lake: LakeTable, ids: DataFrame) -> None:
     """Remove every row of the given ids, and all delete markers, from the lake's current files."""
     with cached(ids.select("id")) as doomed:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.operators.envelope import TOMBSTONE, decode_records, is_rejected, valid_records
+from lakeweir.operators.envelope import CHANGE_ORDER, decode_records, valid_records
 from lakeweir.operators.merge import append_unseen
 from lakeweir.session import cached
 from lakeweir.sources.datasets import RECORD_COLUMNS, RECORD_IDENTITY
@@ -25,15 +25,16 @@ def quarantined(
 ) -> Iterator[DataFrame]:
     """Store the invalid records, and give the chosen columns of the valid ones to the block.
 
-    The records are parsed once for both, and raw bytes are cached only where they are needed.
+    The records are parsed once for both, and only the invalid ones' bytes are cached. Tombstones are skipped.
     """
-    original = F.when(is_rejected(), F.struct(*RECORD_COLUMNS)).alias("original")
-    with cached(decoded.where(~F.col("fault").eqNullSafe(TOMBSTONE)).select(*columns, "fault", original)) as parsed:
-        append_unseen(rejects, parsed.where(is_rejected()).select("original.*", F.col("fault").alias("reason")), batch)
-        yield valid_records(parsed).drop("fault", "original")
+    rejected = F.when(~F.col("valid"), F.struct(*RECORD_COLUMNS, F.col("fault").alias("reason"))).alias("rejected")
+    with cached(decoded.where("record_value IS NOT NULL").select(*columns, "valid", rejected)) as parsed:
+        append_unseen(rejects, parsed.where("NOT valid").select("rejected.*"), batch)
+        yield valid_records(parsed).drop("valid", "rejected")
 
 
 def split_records(records: DataFrame, rejects: LakeTable, valid_location: str) -> None:
-    """Write the valid records of the table topics, unchanged, to a new folder and the others to `rejects`."""
-    with quarantined(decode_records(records), list(RECORD_COLUMNS), rejects) as valid:
+    """Write the valid records of the table topics, decoded, to a new folder and the others to `rejects`."""
+    columns = [*RECORD_IDENTITY, "id", "op", *CHANGE_ORDER, "after", "source", "transaction"]
+    with quarantined(decode_records(records), columns, rejects) as valid:
         valid.write.parquet(valid_location)

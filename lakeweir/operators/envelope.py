@@ -5,14 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.json import (
-    compact_json,
-    has_error,
-    is_well_formed,
-    parse_object,
-    parsed_value,
-    with_columns_once,
-)
+from lakeweir.functions.json import JsonObject, compact_json, with_columns_once
+from lakeweir.functions.text import sql_text
 from lakeweir.functions.time import epoch_micros, from_epoch_micros, is_capture_time
 from lakeweir.shop import DELETE, OPERATIONS, READ, SERVER_NAME, TABLES, Columns, SourceTable, struct_ddl
 from lakeweir.sources.datasets import RECORD_IDENTITY
@@ -38,7 +32,7 @@ TRANSACTION_FIELDS = {"id": "string", "total_order": "bigint", "data_collection_
 CHANGE_ORDER = ("ts_ms", "lsn")
 CHANGE_IDENTITY = ("id", "topic", *CHANGE_ORDER)
 
-TOMBSTONE = "tombstone"
+_VALUE_TEXT = "CAST(record_value AS STRING)"
 
 
 def decode_records(
@@ -46,36 +40,42 @@ def decode_records(
 ) -> DataFrame:
     """Parse the records of the tables' topics, each once and with its own table's row schema.
 
-    Adds `before`, `after`, `source`, `transaction`, `op`, `ts_ms`, `lsn`, `id` and `fault`, which is null
-    for a valid record. Text in `before` and `source`, other than the id, is decoded only with `lineage`.
-    Works on batches and streams.
+    Adds the payload's members, with the columns of all the tables in `before` and `after`; the change's `id`
+    and `lsn`; `valid`; and `fault`, the reason why a record other than a tombstone is not. The text in
+    `before` and `source`, but for the id, is decoded only with `lineage`. Works on batches and streams.
     """
-    text, topic = F.col("record_value").cast("string"), F.col("topic")
-    parses = {
-        f"_{table.name}": F.when(topic == table.topic(server), parse_object(text, _envelope_type(table, lineage)))
+    columns = {name: kind for table in tables for name, kind in table.wire_columns.items()}
+    envelope = JsonObject("_envelope", _envelope_type(columns, lineage))
+    parses = (
+        f"WHEN {sql_text(table.topic(server))} "
+        f"THEN {envelope.parse(_VALUE_TEXT, _envelope_type(_own_columns(table, columns), lineage))}"
         for table in tables
-    }
-    parsed = with_columns_once(records.where(topic.isin(*(table.topic(server) for table in tables))), **parses)
-
-    outcomes = [F.col(name) for name in parses]
-    payloads = [parsed_value(outcome)["payload"] for outcome in outcomes]
-    shared = ("source", "transaction", "op", "ts_ms")
-    fields = parsed.select(
-        *records.columns,
-        _any_image([p["before"] for p in payloads], [_decoded(t.wire_columns, lineage) for t in tables]).alias("before"),
-        _any_image([p["after"] for p in payloads], [t.wire_columns for t in tables]).alias("after"),
-        *(F.coalesce(*(payload[name] for payload in payloads)).alias(name) for name in shared),
-        F.coalesce(*(_shape_fault(outcome, text) for outcome in outcomes)).alias("fault"),
     )
-    row_id = F.when(F.col("op") == DELETE, F.col("before.id")).otherwise(F.col("after.id"))
-    fault = (
-        F.when(F.col("record_value").isNull(), TOMBSTONE)
-        .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.col("op").isNull() | ~F.col("op").isin(*OPERATIONS), "bad_op")
+    of_tables = records.where(F.col("topic").isin([table.topic(server) for table in tables]))
+    parsed = with_columns_once(of_tables, _envelope=f"CASE topic {' '.join(parses)} END")
+    members = parsed.withColumn("_payload", F.expr(f"{envelope.value}.payload")).select("*", "_payload.*")
+
+    row_id = F.expr(f"if(op = '{DELETE}', before.id, after.id)")
+    form_fault = F.expr(
+        f"CASE WHEN NOT {envelope.is_well_formed} THEN 'malformed' WHEN _payload IS NULL THEN 'no_payload' "
+        f"WHEN NOT {envelope.is_clean} THEN 'mistyped' END"
+    )
+    content_fault = (
+        F.when(F.expr(f"op IS NULL OR op NOT IN {OPERATIONS}"), "bad_op")
         .when(F.col("ts_ms").isNull() | ~is_capture_time(F.col("ts_ms")), "no_time")
         .when(row_id.isNull(), "no_id")
     )
-    return fields.withColumns({"lsn": F.col("source.lsn"), "id": row_id, "fault": fault})
+    verdict = {
+        # Kept apart from the reason, whose second parse would take a filter out of whole-stage code generation.
+        "valid": F.expr(envelope.is_clean) & content_fault.isNull(),
+        "fault": F.when(F.col("record_value").isNotNull(), F.coalesce(form_fault, content_fault)),
+    }
+    return members.withColumns({"id": row_id, "lsn": F.col("source.lsn"), **verdict}).drop("_envelope", "_payload")
+
+
+def _own_columns(table: SourceTable, columns: Columns) -> Columns:
+    """The other tables' columns keep their places, under names that no envelope uses, and so stay null."""
+    return {name if name in table.columns else f"(undeclared {name})": kind for name, kind in columns.items()}
 
 
 def _decoded(columns: Columns, with_text: bool) -> Columns:
@@ -83,10 +83,10 @@ def _decoded(columns: Columns, with_text: bool) -> Columns:
     return {name: kind for name, kind in columns.items() if with_text or kind != "string" or name == "id"}
 
 
-def _envelope_type(table: SourceTable, lineage: bool) -> str:
+def _envelope_type(row_columns: Columns, lineage: bool) -> str:
     payload = {
-        "before": struct_ddl(_decoded(table.wire_columns, lineage)),
-        "after": struct_ddl(table.wire_columns),
+        "before": struct_ddl(_decoded(row_columns, lineage)),
+        "after": struct_ddl(row_columns),
         "source": struct_ddl(_decoded(SOURCE_FIELDS, lineage)),
         "op": "string",
         "ts_ms": "bigint",
@@ -95,31 +95,8 @@ def _envelope_type(table: SourceTable, lineage: bool) -> str:
     return struct_ddl({"payload": struct_ddl(payload)})
 
 
-def _any_image(images: Sequence[Column], columns: Sequence[Columns]) -> Column:
-    """One struct with the columns of all the tables, filled from whichever table's image is there."""
-    sources: dict[str, list[Column]] = {}
-    for image, names in zip(images, columns):
-        for name in names:
-            sources.setdefault(name, []).append(image[name])
-    return F.struct(*(F.coalesce(*values).alias(name) for name, values in sources.items()))
-
-
-def _shape_fault(outcome: Column, text: Column) -> Column:
-    return (
-        F.when(outcome.isNull(), None)
-        .when(~is_well_formed(outcome, text), "malformed")
-        .when(parsed_value(outcome)["payload"].isNull(), "no_payload")
-        .when(has_error(outcome), "mistyped")
-    )
-
-
 def valid_records(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("fault").isNull())
-
-
-def is_rejected() -> Column:
-    """Whether a decoded record is invalid. Tombstones are skipped, not rejected."""
-    return F.col("fault") != TOMBSTONE
+    return decoded.where("valid")
 
 
 def drop_copies(changes: DataFrame) -> DataFrame:
@@ -151,26 +128,21 @@ def capture_lag_millis() -> Column:
 
 def decode_unwrapped(records: DataFrame, table: SourceTable) -> DataFrame:
     """Decode the table's records that were published as a bare payload, each once."""
-    bare_payload = {
+    members = {
+        "payload": "string",
         "after": struct_ddl(table.wire_columns),
         "source": struct_ddl(_decoded(SOURCE_FIELDS, with_text=False)),
         "op": "string",
         "ts_ms": "bigint",
     }
-    text = F.col("record_value").cast("string")
+    bare = JsonObject("_bare", struct_ddl(members))
     # Nearly all records are wrapped. Looking only for a top-level `op` skips over their payloads.
-    suspects = records.where((F.col("topic") == table.topic()) & F.get_json_object(text, "$.op").isNotNull())
-    parsed = with_columns_once(suspects, _bare=parse_object(text, struct_ddl({**bare_payload, "payload": "string"})))
-    value = parsed_value(F.col("_bare"))
-    is_bare = is_well_formed(F.col("_bare"), text) & value["op"].isNotNull() & value["payload"].isNull()
+    suspects = records.where(F.col("topic") == table.topic()).where(f"get_json_object({_VALUE_TEXT}, '$.op') IS NOT NULL")
+    parsed = with_columns_once(suspects, _bare=bare.parse(_VALUE_TEXT)).where(bare.is_well_formed)
+    unwrapped = parsed.withColumn("bare", F.expr(bare.value)).where("bare.op IS NOT NULL AND bare.payload IS NULL")
     position = [name for name in RECORD_IDENTITY if name != "topic"]
-    flat = parsed.where(is_bare).select(
-        *position,
-        *(value["after"][name].alias(name) for name in table.columns),
-        value["op"].alias("op"),
-        value["ts_ms"].alias("ts_ms"),
-        value["source"]["lsn"].alias("lsn"),
-        value["source"]["ts_ms"].alias("commit_ms"),
+    flat = unwrapped.selectExpr(
+        *position, "bare.after.*", "bare.op", "bare.ts_ms", "bare.source.lsn", "bare.source.ts_ms AS commit_ms"
     )
     return flat.dropDuplicates(position)
 

@@ -55,7 +55,7 @@ def changes_with_operation(records: DataFrame, operations: Sequence[str]) -> Dat
 def schema_drift(records: DataFrame) -> DataFrame:
     """The fields that row images carry without being declared, or lack, by topic."""
     upserts = valid_records(decode_records(records)).where(F.col("op") != DELETE)
-    members = F.json_object_keys(F.get_json_object(F.col("record_value").cast("string"), "$.payload.after"))
+    members = "json_object_keys(get_json_object(CAST(record_value AS STRING), '$.payload.after'))"
     declared = F.coalesce(*(F.when(F.col("topic") == table.topic(), F.lit(list(table.columns))) for table in TABLES))
     shapes = with_columns_once(upserts, members=members).select(*CHANGE_IDENTITY, "members")
     unusual = drop_copies(shapes.where(F.col("members") != declared))

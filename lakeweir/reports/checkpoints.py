@@ -3,46 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.json import has_error, is_well_formed, parse_object, parsed_value, with_columns_once
+from lakeweir.functions.json import JsonObject, with_columns_once
 from lakeweir.functions.time import epoch_micros, epoch_millis
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.ordered import earlier_sum, previous, scan_in_order
+from lakeweir.operators.sizing import spread
 from lakeweir.reports.topics import ARRIVAL_ORDER, TOPIC_PARTITION
 from lakeweir.sources.datasets import RECORD_IDENTITY
 
-_PATH = r"\Acheckpoint/([^/]+)/(?:metadata|(offsets|commits)/(0|[1-9][0-9]{0,17}))\z"
+_PATH = r"\Acheckpoint/[^/]+/(metadata|(offsets|commits)/(0|[1-9][0-9]{0,17}))\z"
 _BATCH = ("run_id", "batch_no")
 
 
 def _run_files(files: DataFrame) -> DataFrame:
     """The offsets, commit and metadata files, with `run_id`, `kind` and `batch_no`. Leftovers are dropped."""
-    run_id, kind, batch_no = (F.regexp_extract("file_path", _PATH, group) for group in (1, 2, 3))
-    named = files.withColumns({"run_id": run_id, "kind": kind, "batch_no": batch_no.try_cast("bigint")})
+    run_id, kind, batch_no = (F.split_part("file_path", F.lit("/"), F.lit(step)) for step in (2, 3, 4))
+    named = files.withColumns({"run_id": run_id, "kind": kind, "batch_no": F.nullif(batch_no, F.lit("")).try_cast("bigint")})
     return named.where(F.col("file_path").rlike(_PATH))
 
 
+def _line(number: int) -> str:
+    return f"split_part(file_text, '\\n', {number})"
+
+
 def _with_offsets(files: DataFrame) -> DataFrame:
-    """Add `offsets`, by topic and partition, which is null unless the file is readable, and `batch_ms`."""
-    version, settings, positions = (F.get(F.split("file_text", "\n"), line) for line in range(3))
-    parsed = with_columns_once(files, parsed=parse_object(positions, "map<string, map<string, bigint>>"))
-    offsets = parsed_value(F.col("parsed"))
+    """Add `offsets`, by topic and partition, which is null unless the file is a readable offsets file."""
 
     def is_position(entry: Column) -> Column:
         return entry["key"].try_cast("int").isNotNull() & entry["value"].isNotNull()
 
-    is_readable = (
-        (version == "v1")
-        & ~has_error(F.col("parsed"))
-        & is_well_formed(F.col("parsed"), positions)
-        & F.forall(F.map_values(offsets), lambda topic: F.forall(F.map_entries(topic), is_position))
-    )
-    batch_ms = F.from_json(settings, "batchTimestampMs bigint")["batchTimestampMs"]
-    return parsed.withColumns({"offsets": F.when(is_readable, offsets), "batch_ms": batch_ms}).drop("parsed")
+    third_line = JsonObject("parsed", "map<string, map<string, bigint>>")
+    parse = f"if(kind = 'offsets' AND {_line(1)} = 'v1', {third_line.parse(_line(3))}, NULL)"
+    offsets = F.expr(third_line.value)
+    is_complete = F.forall(F.map_values(offsets), lambda topic: F.forall(F.map_entries(topic), is_position))
+    parsed = with_columns_once(spread(files, "file_path"), parsed=parse)
+    return parsed.withColumn("offsets", F.when(F.expr(third_line.is_clean) & is_complete, offsets))
 
 
 def _planned_batches(files: DataFrame) -> DataFrame:
     planned = _with_offsets(_run_files(files).where("kind = 'offsets'")).where(F.col("offsets").isNotNull())
-    return planned.select(*_BATCH, "offsets", "batch_ms", F.col("modified_at").alias("planned_at"))
+    batch_ms = F.from_json(F.expr(_line(2)), "batchTimestampMs bigint")["batchTimestampMs"]
+    return planned.select(*_BATCH, "offsets", batch_ms.alias("batch_ms"), F.col("modified_at").alias("planned_at"))
 
 
 def _commits(files: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from lakeweir.sources.table import BatchId, LakeTable, Layout
 
 CHUNK_KEY = ("file_id", "page_no", "chunk_no")
 
+# A removal that a listing reveals keeps the time of the version it ends, and wins by having the highest id.
+_REMOVAL_ID = 2**63 - 1
+
 CHUNK_COLUMNS = {
     "file_path": "string",
     "page_no": "int",
@@ -72,7 +75,7 @@ class DocumentIndex:
             if self.versions.version.number and winners.isEmpty():
                 return
             paths = winners.select("file_path")
-            current = files.join(winners.select("file_id"), "file_id", "left_semi").dropDuplicates(["file_id"])
+            current = files.join(winners, ["file_path", "file_id"], "left_semi").dropDuplicates(["file_path", "file_id"])
             with cached(load_pages(current, self.extractor)) as pages:
                 chunks = self._embedded(chunk_pages(pages, self.chunking), "chunk_text", CHUNK_KEY)
                 replace_keys(self.chunks, paths, chunks, batch, notes={"embedder": self.embedder.name})
@@ -80,6 +83,11 @@ class DocumentIndex:
             # Committed last: after a failure the same versions win again and their chunks are replaced again.
             store_winners(self.versions, winners, batch)
 
+    def mirror(self, files: DataFrame) -> None:
+        """Refresh from a complete listing, such as a folder's: a path that it lacks has been removed."""
+        gone = self.versions.read().join(files, "file_path", "left_anti").where(F.col("file_id") != _REMOVAL_ID)
+        self.refresh(files.unionByName(gone.withColumn("file_id", F.lit(_REMOVAL_ID)), allowMissingColumns=True))
+
     def search(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
         """The `k` chunks nearest to each `question_text`."""
         asked = self._embedded(questions.select("question_id", "question_text"), "question_text", ["question_id"])

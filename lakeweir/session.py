@@ -15,6 +15,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches are cached for seconds and plans are built for each, so both should be cheap to make.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch needs more generated classes than the default cache of 100 holds, and streams can share them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

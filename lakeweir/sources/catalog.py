@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeweir.functions.text import sql_text
 from lakeweir.shop import Columns, ddl
 from lakeweir.sources.storage import Folder
 from lakeweir.sources.table import LakeTable, folder_values
@@ -12,10 +13,6 @@ from lakeweir.sources.table import LakeTable, folder_values
 PARTITIONS_PER_STATEMENT = 500
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def free_schema_suffix(spark: SparkSession, *names: str) -> str:
     """The first of '', '_2', '_3', ... with which none of the schema names is taken."""
     suffixes = itertools.chain([""], (f"_{number}" for number in itertools.count(2)))
@@ -24,7 +21,7 @@ def free_schema_suffix(spark: SparkSession, *names: str) -> str:
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     location = Folder(spark, location).location
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_quoted(name)}) LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({sql_text(name)}) LOCATION {sql_text(location)}")
 
 
 def register_folder(
@@ -46,7 +43,7 @@ def register_lake_table(table: LakeTable, name: str, condition: str = "true") ->
     spark, layout = table.spark, table.layout
     version_name = f"{name}_v{table.version.number}"
     _create_table(spark, version_name, layout.stored_columns, table.data_location, ["write", *layout.folder_columns])
-    version_table = f"IDENTIFIER({_quoted(version_name)})"
+    version_table = f"IDENTIFIER({sql_text(version_name)})"
     for folders in itertools.batched(table.version.folders, PARTITIONS_PER_STATEMENT):
         spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
     columns = ", ".join(f"`{column}`" for column in layout.columns)
@@ -54,7 +51,7 @@ def register_lake_table(table: LakeTable, name: str, condition: str = "true") ->
 
 
 def create_view(spark: SparkSession, name: str, statement: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({_quoted(name)}) AS {statement}")
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({sql_text(name)}) AS {statement}")
 
 
 def insert_missing(rows: DataFrame, name: str, key: Sequence[str]) -> None:
@@ -64,13 +61,13 @@ def insert_missing(rows: DataFrame, name: str, key: Sequence[str]) -> None:
 
 
 def _partition_clause(folder: str) -> str:
-    values = ", ".join(f"`{name}` = {_quoted(value)}" for name, value in folder_values(folder).items())
+    values = ", ".join(f"`{name}` = {sql_text(value)}" for name, value in folder_values(folder).items())
     return f"PARTITION ({values})"
 
 
 def _create_table(spark: SparkSession, name: str, columns: Columns, location: str, partition_by: Sequence[str]) -> None:
     folder = Folder(spark, location)
-    table = f"IDENTIFIER({_quoted(name)})"
+    table = f"IDENTIFIER({sql_text(name)})"
     if spark.catalog.tableExists(name):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
         if "Location" not in details or Folder(spark, details["Location"]).location != folder.location:
@@ -80,5 +77,5 @@ def _create_table(spark: SparkSession, name: str, columns: Columns, location: st
     partitioning = f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet {partitioning} "
-        f"LOCATION {_quoted(folder.location)}"
+        f"LOCATION {sql_text(folder.location)}"
     )

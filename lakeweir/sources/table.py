@@ -7,6 +7,7 @@ one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from lakeweir.shop import Columns, ddl
 from lakeweir.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 # The values of a table's folder columns, as text.
 Partition = tuple[str, ...]
 
@@ -213,6 +216,7 @@ class LakeTable:
         version = Version(layout, self.version.number + 1, folders, batches, {**self.version.notes, **(notes or {})})
         self._root.publish_text(_version_file(version.number), json.dumps(asdict(version)))
         self.version = version
+        log.info("%s is at version %d, with %d folders", self.location, version.number, len(folders))
 
     def _last_version_number(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last without listing them all."""

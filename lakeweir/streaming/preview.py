@@ -26,10 +26,9 @@ def raw_view(records: DataFrame, table: SourceTable = USERS) -> DataFrame:
 
 def decoded_view(records: DataFrame, table: SourceTable = USERS) -> DataFrame:
     """Every record of the table's topic as a flat row, with null for whatever cannot be read."""
-    is_readable = ~F.col("fault").eqNullSafe("malformed")
-    fields = {**{name: f"after.{name}" for name in table.columns}, "op": "op", "ts_ms": "ts_ms"}
-    values = (F.when(is_readable, F.col(path)).alias(name) for name, path in fields.items())
-    return with_capture_date(decode_records(records, [table]).select(*_POSITION, *values))
+    readable = "if(fault <=> 'malformed', NULL, struct(after.*, op, ts_ms)) AS readable"
+    decoded = decode_records(records, [table]).selectExpr(*_POSITION, readable)
+    return with_capture_date(decoded.select(*_POSITION, "readable.*"))
 
 
 def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int = 20) -> StreamingQuery:
