@@ -8,50 +8,72 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from lakeweir.cli import documents, lake, queries, replication
+from pyspark.sql import DataFrame
+
+from lakeweir.cli import documents, lake, replication, views
+from lakeweir.plans import named_queries, public_functions
 from lakeweir.session import build_session
+from lakeweir.streaming.runner import Schedule
+
+# A parameter of any other type, such as a model, can be set only from Python.
+_CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat, date: date.fromisoformat}
 
-_CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+# A streaming command's `schedule` becomes one option for each of these.
+_SCHEDULE_PARAMETERS = inspect.signature(Schedule).parameters
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    command, local_cores = options.pop("command"), options.pop("local")
+    command, local_cores, output = options.pop("command"), options.pop("local"), options.pop("output", None)
+    if "checkpoint" in options:
+        options["schedule"] = Schedule(**{name: options.pop(name) for name in _SCHEDULE_PARAMETERS})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lakeweir").setLevel(logging.INFO)
-    command(build_session(f"lakeweir {command.__name__}", local_cores), **options)
+    result = command(build_session(f"lakeweir {command.__name__}", local_cores), **options)
+    if output:
+        result.write.parquet(output)
+    elif result is not None:
+        result.show(truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lakeweir", description="Change-data capture and document retrieval on Spark.")
+    parser = argparse.ArgumentParser(prog="lakeweir", description="Change-data capture and document retrieval.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine rather than under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (replication, lake, documents, queries):
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                summary = inspect.getdoc(function)
-                subparser = commands.add_parser(name.replace("_", "-"), help=summary.partition("\n")[0], description=summary)
-                _add_options(subparser, function)
+    for name, command in public_functions(replication, views, lake, documents).items():
+        _add_command(commands.add_parser, name.replace("_", "-"), command)
+    query = commands.add_parser("query", help="Run a ready-made query over a folder of datasets.")
+    queries = query.add_subparsers(required=True, metavar="QUERY")
+    for name, command in named_queries().items():
+        _add_command(queries.add_parser, name, command)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str, command: Callable) -> None:
+    description, signature = inspect.getdoc(command), inspect.signature(command)
+    parser = add_parser(name, help=description.partition("\n")[0], description=description)
     parser.set_defaults(command=command)
-    _session, *parameters = inspect.signature(command).parameters.values()
+    _session, *parameters = signature.parameters.values()
     for parameter in parameters:
-        kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
-        if kind is bool:
-            parser.add_argument(flag, action="store_true")
-            continue
-        is_list = typing.get_origin(kind) is Sequence
-        if is_list or isinstance(kind, types.UnionType):
-            kind = typing.get_args(kind)[0]
-        is_required = parameter.default is parameter.empty
+        for option in _SCHEDULE_PARAMETERS.values() if parameter.annotation is Schedule else [parameter]:
+            _add_option(parser, option)
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--output", help="write the result to this new Parquet folder rather than show its top")
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
+    is_list, is_required = typing.get_origin(kind) is Sequence, parameter.default is parameter.empty
+    if is_list or isinstance(kind, types.UnionType):
+        kind = typing.get_args(kind)[0]
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+    elif kind in _CONVERTERS:
         parser.add_argument(
             flag,
-            type=_CONVERTERS.get(kind, kind),
+            type=_CONVERTERS[kind],
             nargs="+" if is_list else None,
             required=is_required,
             default=parameter.default,
-            help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+            help=None if is_required or parameter.default is None else "default: %(default)s",
         )

@@ -1,18 +1,21 @@
 """Commands that index documents and answer questions about them."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from lakeweir.retrieval.calls import completion_store, embedding_store
+from lakeweir.retrieval.calls import CallStore, completion_store, embedding_store
 from lakeweir.retrieval.hosted import Endpoint, HostedEmbedder, HostedLanguageModel
 from lakeweir.retrieval.index import DocumentIndex, answer_from_index, open_answers
 from lakeweir.retrieval.models import QuotingModel
 from lakeweir.retrieval.pages import text_or_pdf_pages
-from lakeweir.sources.datasets import read_parquet
+from lakeweir.sources.datasets import read_parquet, stream_parquet
 from lakeweir.sources.files import read_document_folder
+from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
+from lakeweir.streaming.runner import Schedule
 
 
-def _open_index(spark: SparkSession, location: str, url: str | None, name: str, token_variable: str | None) -> DocumentIndex:
+def _open_index(
+    spark: SparkSession, location: str, url: str | None, name: str, token_variable: str | None
+) -> DocumentIndex:
     if not url:
         return DocumentIndex(spark, location, extractor=text_or_pdf_pages)
     embedder = HostedEmbedder(Endpoint(url, token_variable), name)
@@ -20,6 +23,13 @@ def _open_index(spark: SparkSession, location: str, url: str | None, name: str,
     return DocumentIndex(spark, location, embedder, text_or_pdf_pages, vector_store=vectors)
 
 
+def _open_completions(
+    spark: SparkSession, location: str, url: str | None, name: str, token_variable: str | None
+) -> CallStore:
+    model = HostedLanguageModel(Endpoint(url, token_variable), name) if url else QuotingModel()
+    return completion_store(spark, f"{location}/completions", model)
+
+
 def index_documents(
     spark: SparkSession,
     documents: str,
@@ -41,6 +51,20 @@ def index_documents(
     print(f"{stored.chunks.read().count()} chunks; {stored.unreadable.read().count()} files cannot be read")
 
 
+def follow_documents(
+    spark: SparkSession,
+    documents: str,
+    index: str,
+    schedule: Schedule,
+    embedder_url: str | None = None,
+    embedder_name: str = "default",
+    token_variable: str | None = None,
+) -> None:
+    """Keep INDEX current while rows arrive in DOCUMENTS, a table of file versions."""
+    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable)
+    refresh_index(stream_parquet(spark, documents, "doc_files"), stored, schedule).awaitTermination()
+
+
 def ask(
     spark: SparkSession,
     index: str,
@@ -62,9 +86,25 @@ def ask(
     if questions:
         asked = read_parquet(spark, questions, "questions")
     else:
-        asked = spark.range(1).select(F.xxhash64(F.lit(question)).alias("question_id"), F.lit(question).alias("question_text"))
-    model = HostedLanguageModel(Endpoint(model_url, token_variable), model_name) if model_url else QuotingModel()
+        asked = spark.sql("SELECT xxhash64(:text) AS question_id, :text AS question_text", {"text": question})
     stored = open_answers(spark, f"{answers}/answers")
-    completions = completion_store(spark, f"{answers}/completions", model)
-    answer_from_index(_open_index(spark, index, embedder_url, embedder_name, token_variable), asked, completions, stored)
+    completions = _open_completions(spark, answers, model_url, model_name, token_variable)
+    chunks = _open_index(spark, index, embedder_url, embedder_name, token_variable)
+    answer_from_index(chunks, asked, completions, stored)
     stored.read().join(asked, "question_id").select("question_text", "answer").show(truncate=False, vertical=True)
+
+
+def follow_questions(
+    spark: SparkSession,
+    questions: str,
+    passages: str,
+    answers: str,
+    schedule: Schedule,
+    model_url: str | None = None,
+    model_name: str = "default",
+    token_variable: str | None = None,
+) -> None:
+    """Answer the rows that arrive in QUESTIONS, by their stored vectors, from the PASSAGES table."""
+    asked, index = stream_parquet(spark, questions, "questions"), read_parquet(spark, passages, "passages")
+    completions = _open_completions(spark, answers, model_url, model_name, token_variable)
+    answer_stream(asked, index, completions, open_answer_log(spark, f"{answers}/answers"), schedule).awaitTermination()

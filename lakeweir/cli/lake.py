@@ -1,14 +1,18 @@
-"""Commands that maintain and publish stored tables. Run them while no stream writes to the table."""
+"""Commands that read, publish and maintain stored tables. Change a table only while no stream writes to it."""
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.jobs import lake as jobs
-from lakeweir.operators.envelope import table_changes
+from lakeweir.jobs.sql_access import run_sql
+from lakeweir.operators.capture import changes_since
+from lakeweir.operators.envelope import rewrap, table_changes
+from lakeweir.reports import checkpoints
 from lakeweir.shop import USERS
 from lakeweir.sources.catalog import create_schema, register_lake_table
 from lakeweir.sources.datasets import read_parquet
+from lakeweir.sources.files import read_checkpoint_folder
 from lakeweir.sources.table import LakeTable
 from lakeweir.sources.topics import read_records
 
@@ -24,6 +28,12 @@ def merge(spark: SparkSession, source: str, table: str) -> None:
     jobs.merge_changes(LakeTable(spark, table), table_changes(read_records(spark, source, [USERS.topic()]), USERS))
 
 
+def replay_unwrapped(spark: SparkSession, rejects: str, table: str) -> None:
+    """Merge into the lake the user changes in REJECTS that lacked nothing but their wrapper."""
+    bare = LakeTable(spark, rejects).read().where("reason = 'no_payload'")
+    jobs.merge_changes(LakeTable(spark, table), table_changes(rewrap(bare), USERS))
+
+
 def purge_deleted(spark: SparkSession, table: str) -> None:
     """Remove the users whose last row is a delete, and all delete markers, from the lake."""
     lake = LakeTable(spark, table)
@@ -59,3 +69,20 @@ def publish(spark: SparkSession, table: str, schema: str, schema_location: str,
     """Make the table's current version queryable as SCHEMA.NAME."""
     create_schema(spark, schema, schema_location)
     register_lake_table(LakeTable(spark, table), f"{schema}.{name}", where)
+
+
+def read(spark: SparkSession, table: str, version: int | None = None, since_version: int | None = None) -> DataFrame:
+    """Read a table as it is, as it was at VERSION, or only what changed after SINCE_VERSION."""
+    stored = LakeTable(spark, table, version=version)
+    return stored.read() if since_version is None else changes_since(stored, since_version)
+
+
+def sql(spark: SparkSession, statement: str, data_dir: str | None = None) -> DataFrame:
+    """Run a SQL STATEMENT over the catalog's tables and the datasets in DATA_DIR."""
+    return run_sql(spark, data_dir, statement) if data_dir else spark.sql(statement)
+
+
+def audit_checkpoints(spark: SparkSession, folder: str, restart_points: bool = False) -> DataFrame:
+    """Show how the offsets in a checkpoint FOLDER moved, or with --restart-points where its streams would resume."""
+    report = checkpoints.restart_points if restart_points else checkpoints.offset_movements
+    return report(read_checkpoint_folder(spark, folder))

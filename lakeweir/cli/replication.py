@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.jobs import capture as capturing
 from lakeweir.jobs import source_tables
@@ -12,17 +12,18 @@ from lakeweir.jobs.quarantine import open_rejects
 from lakeweir.jobs.replication import replicate_users
 from lakeweir.session import scratch_folder
 from lakeweir.shop import SERVER_NAME, TABLES, USERS, table_named
+from lakeweir.sources.database import read_source_table
 from lakeweir.sources.datasets import read_dataset, read_extracts, read_parquet
 from lakeweir.sources.topics import stream_records
 from lakeweir.streaming.archive import FLUSH_SIZE, archive_stream, open_archive
 from lakeweir.streaming.ingest import ingest_users, mirror_tables, open_mirrors
-from lakeweir.streaming.preview import RAW_TRIGGER_SECONDS, decoded_view, print_stream, raw_view
+from lakeweir.streaming.preview import RAW_TRIGGER_SECONDS, decoded_view, print_continuously, print_stream, raw_view
 from lakeweir.streaming.runner import TRIGGER_SECONDS, Schedule
 
 
-def bootstrap(spark: SparkSession, data: str, location: str) -> None:
-    """Create the shop's schemas and tables at LOCATION and load the extracts in DATA."""
-    source_tables.bootstrap(spark, read_extracts(spark, data), location).orderBy("table_name", "outcome").show()
+def bootstrap(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Create the shop's schemas and tables at LOCATION and load the extracts in DATA_DIR."""
+    return source_tables.bootstrap(spark, read_extracts(spark, data_dir), location).orderBy("table_name", "outcome")
 
 
 def insert_users(spark: SparkSession, staged: str, table: str, refused: str, load_time: datetime | None = None) -> None:
@@ -33,19 +34,28 @@ def insert_users(spark: SparkSession, staged: str, table: str, refused: str, loa
 
 def capture(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     topics: str,
     snapshot_time: datetime,
     include: Sequence[str] = (USERS.qualified_name,),
     server: str = SERVER_NAME,
     partitions: int = capturing.TOPIC_PARTITIONS,
     brokers: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_tasks: int = 16,
 ) -> None:
-    """Publish the extracts and database log in DATA as change records under TOPICS, and to BROKERS if given."""
+    """Publish the extracts and database log in DATA_DIR as change records under TOPICS.
+
+    With BROKERS the records also go to Kafka. With JDBC_URL the snapshot comes from the database itself.
+    """
     tables = [table_named(name) for name in include]
-    extracts = {table.name: read_dataset(spark, data, table.name) for table in tables}
+    if jdbc_url:
+        extracts = {table.name: read_source_table(spark, jdbc_url, table, jdbc_tasks) for table in tables}
+    else:
+        extracts = {table.name: read_dataset(spark, data_dir, table.name) for table in tables}
+    log = read_dataset(spark, data_dir, "wal_changes")
     settings = capturing.CaptureSettings(snapshot_time, tables, server, partitions, brokers)
-    capturing.capture(capturing.open_topics(spark, topics), extracts, read_dataset(spark, data, "wal_changes"), settings)
+    capturing.capture(capturing.open_topics(spark, topics), extracts, log, settings)
 
 
 def ingest(
@@ -53,12 +63,10 @@ def ingest(
     source: str,
     table: str,
     rejects: str,
-    checkpoint: str,
+    schedule: Schedule,
     current_only: bool = False,
     buckets: int = 1,
     server: str = SERVER_NAME,
-    trigger_seconds: float = TRIGGER_SECONDS,
-    until_caught_up: bool = False,
 ) -> None:
     """Stream the user topic into the lake at TABLE.
 
@@ -67,7 +75,6 @@ def ingest(
     """
     lake = open_lake(spark, table, GLOBAL_KEY if current_only else DAILY_KEY, buckets)
     records = stream_records(spark, source, [USERS.topic(server)])
-    schedule = Schedule(checkpoint, trigger_seconds, until_caught_up)
     ingest_users(records, lake, open_rejects(spark, rejects), schedule, server).awaitTermination()
 
 
@@ -76,15 +83,13 @@ def mirror(
     source: str,
     location: str,
     rejects: str,
-    checkpoint: str,
+    schedule: Schedule,
     buckets: int = 1,
     server: str = SERVER_NAME,
-    trigger_seconds: float = TRIGGER_SECONDS,
-    until_caught_up: bool = False,
 ) -> None:
     """Stream all four table topics into one typed table each under LOCATION."""
     records = stream_records(spark, source, [table.topic(server) for table in TABLES])
-    mirrors, schedule = open_mirrors(spark, location, buckets), Schedule(checkpoint, trigger_seconds, until_caught_up)
+    mirrors = open_mirrors(spark, location, buckets)
     mirror_tables(records, mirrors, open_rejects(spark, rejects), schedule, server).awaitTermination()
 
 
@@ -92,14 +97,12 @@ def archive(
     spark: SparkSession,
     source: str,
     location: str,
-    checkpoint: str,
+    schedule: Schedule,
     topics: Sequence[str] = (USERS.topic(),),
     flush_size: int = FLUSH_SIZE,
-    trigger_seconds: float = TRIGGER_SECONDS,
-    until_caught_up: bool = False,
 ) -> None:
     """Copy the raw records of TOPICS to files of at most FLUSH_SIZE records under LOCATION."""
-    records, schedule = stream_records(spark, source, topics), Schedule(checkpoint, trigger_seconds, until_caught_up)
+    records = stream_records(spark, source, topics)
     archive_stream(records, open_archive(spark, location, flush_size), schedule).awaitTermination()
 
 
@@ -109,6 +112,7 @@ def preview(
     table: str = USERS.qualified_name,
     decoded: bool = False,
     rows: int = 20,
+    continuous: bool = False,
     trigger_seconds: float | None = None,
     until_caught_up: bool = False,
 ) -> None:
@@ -116,13 +120,15 @@ def preview(
     chosen = table_named(table)
     view, usual_seconds = (decoded_view, TRIGGER_SECONDS) if decoded else (raw_view, RAW_TRIGGER_SECONDS)
     schedule = Schedule(scratch_folder(spark, "preview"), trigger_seconds or usual_seconds, until_caught_up)
-    print_stream(view(stream_records(spark, source, [chosen.topic()]), chosen), schedule, rows).awaitTermination()
+    shown = view(stream_records(spark, source, [chosen.topic()]), chosen)
+    query = print_continuously(shown, schedule) if continuous else print_stream(shown, schedule, rows)
+    query.awaitTermination()
 
 
 def replicate(
-    spark: SparkSession, data: str, location: str, snapshot_time: datetime, schema: str = "lake", buckets: int = 1
+    spark: SparkSession, data_dir: str, location: str, snapshot_time: datetime, schema: str = "lake", buckets: int = 1
 ) -> None:
-    """Capture the users in DATA, stream them into a lake under LOCATION and register it in SCHEMA."""
-    users, log = (read_dataset(spark, data, name) for name in ("usuario", "wal_changes"))
+    """Capture the users in DATA_DIR, stream them into a lake under LOCATION and register it in SCHEMA."""
+    users, log = (read_dataset(spark, data_dir, name) for name in ("usuario", "wal_changes"))
     name = replicate_users(users, log, snapshot_time, location, schema, buckets)
     print(f"{name} holds {spark.table(name).count()} users")

@@ -18,7 +18,7 @@ MICROSECOND_SQL = "INTERVAL '0.000001' SECOND"
 
 def floor_divide(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 
 def epoch_micros(timestamp: Column) -> Column:

@@ -16,6 +16,9 @@ from lakeweir.sources.topics import send_to_kafka
 
 TOPIC_PARTITIONS = 3
 
+# Envelopes compress so well that a file of ordinary size would keep one decoding task busy for long.
+RECORDS_PER_FILE = 100_000
+
 # The broker's code for a timestamp that the producer set.
 CREATE_TIME = 0
 
@@ -33,7 +36,8 @@ class CaptureSettings:
 
 def open_topics(spark: SparkSession, location: str) -> LakeTable:
     """The published records, in folders by topic and partition."""
-    return LakeTable(spark, location, Layout(RECORD_COLUMNS, partition_by=("topic", "partition_no")))
+    layout = Layout(RECORD_COLUMNS, partition_by=("topic", "partition_no"), max_rows_per_file=RECORDS_PER_FILE)
+    return LakeTable(spark, location, layout)
 
 
 def capture(topics: LakeTable, extracts: Mapping[str, DataFrame], log: DataFrame, settings: CaptureSettings) -> None:

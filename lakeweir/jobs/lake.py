@@ -28,7 +28,7 @@ LAKE_ORDER = ("ts_ms", "origin", "lsn")
 def open_lake(spark: SparkSession, location: str, key: tuple[str, ...] = DAILY_KEY, buckets: int = 1) -> LakeTable:
     """The lake table. Deletes stay in it as rows, so that an older change cannot revive a user."""
     columns = {**LAKE_COLUMNS, "origin": "string", "lsn": "bigint"}
-    return LakeTable(spark, location, Layout(columns, key, LAKE_ORDER, DATE_PARTS, buckets))
+    return LakeTable(spark, location, Layout(columns, key, LAKE_ORDER, DATE_PARTS, buckets, self_compacting=True))
 
 
 def stored_date() -> Column:
@@ -65,7 +65,8 @@ def with_merge_outcome(lake: LakeTable, before: DataFrame) -> DataFrame:
     """The lake's rows, each marked `inserted`, `replaced` or `kept` against what the lake held `before`."""
     key, position = list(lake.layout.key), F.struct(*LAKE_ORDER)
     compared = lake.read().join(before.select(*key, position.alias("former")), key, "left")
-    outcome = F.when(F.col("former").isNull(), "inserted").when(F.col("former") == position, "kept").otherwise("replaced")
+    former = F.col("former")
+    outcome = F.when(former.isNull(), "inserted").when(former == position, "kept").otherwise("replaced")
     return compared.select(*LAKE_COLUMNS, outcome.alias("outcome"))
 
 

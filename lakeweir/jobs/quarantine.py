@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.envelope import CHANGE_ORDER, decode_records, valid_records
 from lakeweir.operators.merge import append_unseen
-from lakeweir.session import cached
+from lakeweir.session import cached, side_by_side
 from lakeweir.sources.datasets import RECORD_COLUMNS, RECORD_IDENTITY
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 
 
 def open_rejects(spark: SparkSession, location: str) -> LakeTable:
-    """Invalid records, each once."""
-    layout = Layout({**RECORD_COLUMNS, "reason": "string"}, RECORD_IDENTITY, partition_by=("topic",))
+    """Invalid records, each once, by the month in which they arrived."""
+    columns = {**RECORD_COLUMNS, "reason": "string", "arrival_month": "date"}
+    layout = Layout(columns, RECORD_IDENTITY, partition_by=("arrival_month",), self_compacting=True)
     return LakeTable(spark, location, layout)
 
 
@@ -23,18 +24,22 @@ def open_rejects(spark: SparkSession, location: str) -> LakeTable:
 def quarantined(
     decoded: DataFrame, columns: Sequence[Column | str], rejects: LakeTable, batch: BatchId | None = None
 ) -> Iterator[DataFrame]:
-    """Store the invalid records, and give the chosen columns of the valid ones to the block.
+    """Give the chosen columns of the valid records to the block, and store the invalid ones meanwhile.
 
     The records are parsed once for both, and only the invalid ones' bytes are cached. Tombstones are skipped.
     """
     rejected = F.when(~F.col("valid"), F.struct(*RECORD_COLUMNS, F.col("fault").alias("reason"))).alias("rejected")
-    with cached(decoded.where("record_value IS NOT NULL").select(*columns, "valid", rejected)) as parsed:
-        append_unseen(rejects, parsed.where("NOT valid").select("rejected.*"), batch)
+    sorted_out = decoded.where("record_value IS NOT NULL").select(*columns, "valid", rejected)
+    with cached(sorted_out) as parsed, side_by_side(rejects.spark) as start:
+        invalid = parsed.where("NOT valid").selectExpr("rejected.*", "trunc(rejected.record_ts, 'MM') AS arrival_month")
+        # Counting also fills the cache before two writers read it.
+        if invalid.count():
+            start(append_unseen, rejects, invalid, batch)
         yield valid_records(parsed).drop("valid", "rejected")
 
 
 def split_records(records: DataFrame, rejects: LakeTable, valid_location: str) -> None:
     """Write the valid records of the table topics, decoded, to a new folder and the others to `rejects`."""
-    columns = [*RECORD_IDENTITY, "id", "op", *CHANGE_ORDER, "after", "source", "transaction"]
-    with quarantined(decode_records(records), columns, rejects) as valid:
+    columns = [*RECORD_IDENTITY, "id", "op", *CHANGE_ORDER, "before", "after", "source", "transaction"]
+    with quarantined(decode_records(records, lineage=True), columns, rejects) as valid:
         valid.write.parquet(valid_location)

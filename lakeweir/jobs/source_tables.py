@@ -76,7 +76,8 @@ def insert_users(users: LakeTable, refused: LakeTable, staged: DataFrame, load_t
     first_lines = checked.where(F.col("reason").isNull()).groupBy("id").agg(F.min("line_id").alias("first_line"))
     stored = users.read().select("id", F.lit(True).alias("is_stored"), F.col("line_id").alias("stored_line"))
     lines = lookup(checked, first_lines.join(stored, "id", "left"), ["id"], "left", spread_by=["line_id"])
-    key_problem = F.when(F.col("is_stored"), "existing_key").when(F.col("line_id") > F.col("first_line"), "duplicate_key")
+    is_repeat = F.col("line_id") > F.col("first_line")
+    key_problem = F.when(F.col("is_stored"), "existing_key").when(is_repeat, "duplicate_key")
     pending = lines.where(~F.col("line_id").eqNullSafe(F.col("stored_line")))
 
     stamp = timestamp_literal(load_time or datetime.now(UTC))

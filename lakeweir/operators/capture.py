@@ -15,6 +15,7 @@ from lakeweir.operators.envelope import key_json, row_image, value_json
 from lakeweir.operators.joins import union_all
 from lakeweir.operators.ordered import earlier_sum, scan_in_order
 from lakeweir.shop import CREATE, DELETE, READ, SERVER_NAME, TABLES, UPDATE, SourceTable
+from lakeweir.sources.table import LakeTable
 
 SNAPSHOT_LSN = 0
 
@@ -96,9 +97,7 @@ def assign_offsets(changes: DataFrame, next_offsets: Sequence[int]) -> DataFrame
 
 def net_operation(old: Column, new: Column) -> Column:
     """The change that turns one row image into another; null if there is none. A null image is absent."""
-    return (
-        F.when(old.isNull() & new.isNotNull(), CREATE).when(old.isNotNull() & new.isNull(), DELETE).when(old != new, UPDATE)
-    )
+    return F.when(old.eqNullSafe(new), None).when(old.isNull(), CREATE).when(new.isNull(), DELETE).otherwise(UPDATE)
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -110,3 +109,10 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     images = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values)
     changes = paired.select(*key, net_operation(F.col("old"), F.col("new")).alias("op"), *images)
     return changes.where(F.col("op").isNotNull())
+
+
+def changes_since(table: LakeTable, version: int) -> DataFrame:
+    """The difference between an earlier version of a keyed table and now. Shared folders are not read."""
+    earlier = LakeTable(table.spark, table.location, table.layout, version)
+    old, new = earlier.read_apart_from(table.version), table.read_apart_from(earlier.version)
+    return diff_snapshots(old, new, table.layout.key)

@@ -44,6 +44,24 @@ def decode_records(
     and `lsn`; `valid`; and `fault`, the reason why a record other than a tombstone is not. The text in
     `before` and `source`, but for the id, is decoded only with `lineage`. Works on batches and streams.
     """
+    envelope, parse = _parser(tables, server, lineage)
+    of_tables = records.where(F.col("topic").isin([table.topic(server) for table in tables]))
+    return _interpreted(with_columns_once(of_tables, _envelope=parse), envelope)
+
+
+def flatten_unchecked(records: DataFrame, table: SourceTable) -> DataFrame:
+    """Add the new values, `op` and `ts_ms` to each record of the table's topic, null where they cannot be read.
+
+    It is a plain projection, which continuous processing can run too.
+    """
+    envelope, parse = _parser([table], SERVER_NAME, lineage=False)
+    parsed = records.where(F.col("topic") == table.topic()).withColumn("_envelope", F.expr(parse))
+    readable = F.expr("if(fault <=> 'malformed', NULL, struct(after.*, op, ts_ms))")
+    return _interpreted(parsed, envelope).withColumn("readable", readable).select(*records.columns, "readable.*")
+
+
+def _parser(tables: Sequence[SourceTable], server: str, lineage: bool) -> tuple[JsonObject, str]:
+    """The column `_envelope`, which has one type for all the tables, and the SQL that fills it."""
     columns = {name: kind for table in tables for name, kind in table.wire_columns.items()}
     envelope = JsonObject("_envelope", _envelope_type(columns, lineage))
     parses = (
@@ -51,10 +69,11 @@ def decode_records(
         f"THEN {envelope.parse(_VALUE_TEXT, _envelope_type(_own_columns(table, columns), lineage))}"
         for table in tables
     )
-    of_tables = records.where(F.col("topic").isin([table.topic(server) for table in tables]))
-    parsed = with_columns_once(of_tables, _envelope=f"CASE topic {' '.join(parses)} END")
-    members = parsed.withColumn("_payload", F.expr(f"{envelope.value}.payload")).select("*", "_payload.*")
+    return envelope, f"CASE topic {' '.join(parses)} END"
+
 
+def _interpreted(parsed: DataFrame, envelope: JsonObject) -> DataFrame:
+    members = parsed.withColumn("_payload", F.expr(f"{envelope.value}.payload")).select("*", "_payload.*")
     row_id = F.expr(f"if(op = '{DELETE}', before.id, after.id)")
     form_fault = F.expr(
         f"CASE WHEN NOT {envelope.is_well_formed} THEN 'malformed' WHEN _payload IS NULL THEN 'no_payload' "
@@ -136,8 +155,7 @@ def decode_unwrapped(records: DataFrame, table: SourceTable) -> DataFrame:
         "ts_ms": "bigint",
     }
     bare = JsonObject("_bare", struct_ddl(members))
-    # Nearly all records are wrapped. Looking only for a top-level `op` skips over their payloads.
-    suspects = records.where(F.col("topic") == table.topic()).where(f"get_json_object({_VALUE_TEXT}, '$.op') IS NOT NULL")
+    suspects = _with_top_level_op(records.where(F.col("topic") == table.topic()))
     parsed = with_columns_once(suspects, _bare=bare.parse(_VALUE_TEXT)).where(bare.is_well_formed)
     unwrapped = parsed.withColumn("bare", F.expr(bare.value)).where("bare.op IS NOT NULL AND bare.payload IS NULL")
     position = [name for name in RECORD_IDENTITY if name != "topic"]
@@ -147,6 +165,17 @@ def decode_unwrapped(records: DataFrame, table: SourceTable) -> DataFrame:
     return flat.dropDuplicates(position)
 
 
+def rewrap(records: DataFrame) -> DataFrame:
+    """The records that were published as a bare payload, put into an envelope so that they can be applied."""
+    bare = _with_top_level_op(records).where(f"get_json_object({_VALUE_TEXT}, '$.payload') IS NULL")
+    return bare.withColumn("record_value", F.concat(F.lit(b'{"schema":null,"payload":'), "record_value", F.lit(b"}")))
+
+
+def _with_top_level_op(records: DataFrame) -> DataFrame:
+    """Nearly all records are wrapped, and this cheap test skips over their payloads."""
+    return records.where(f"get_json_object({_VALUE_TEXT}, '$.op') IS NOT NULL")
+
+
 def row_image(table: SourceTable) -> Column:
     """A row with the table's columns as the struct that an envelope carries."""
     values = (epoch_micros(F.col(n)) if kind == "timestamp_ntz" else F.col(n) for n, kind in table.columns.items())

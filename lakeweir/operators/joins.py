@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.sizing import is_small, shuffle_partitions
 
+# Shares land on tasks by hash, so they must be much smaller than a task for the loads to even out.
+SHARES_PER_TASK = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -36,8 +39,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str,
 
 
 def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more than a quarter of an average task's rows: fewer than four per shuffle partition."""
+    """The keys that fill several shares. However large the data, there are fewer of them than shares."""
     counts = facts.groupBy(*key).agg(F.count("*").alias("_rows"))
-    share = counts.select(F.sum("_rows") / (4 * shuffle_partitions(facts.sparkSession))).scalar()
+    share = counts.select(F.sum("_rows") / (SHARES_PER_TASK * shuffle_partitions(facts.sparkSession))).scalar()
     shares = counts.select(F.struct(*key).alias("_key"), F.ceil(F.col("_rows") / share).alias("_shares"))
     return shares.where(F.col("_shares") > 1)

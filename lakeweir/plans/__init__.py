@@ -6,6 +6,7 @@ production, and returns what it reads back.
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +15,14 @@ from lakeweir.plans import analytics, capture, feed, history, integrity, lake, r
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name."""
+    return public_functions(capture, streams, lake, integrity, feed, history, analytics, retrieval)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define for others to call, by name."""
     return {
         name: function
-        for module in (capture, streams, lake, integrity, feed, history, analytics, retrieval)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -113,10 +113,10 @@ def sql_ad_hoc(spark: SparkSession, data_dir: str, statement: str = STATE_ACTIVI
     return sql_access.run_sql(spark, data_dir, statement)
 
 
-def user_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profile_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A stored mart with each user's latest address, purchases and payments in one row."""
     profiles = sales.user_profiles(*_read(spark, data_dir, "usuario", "endereco", "compras", "pagamento"))
-    return materialize(profiles, "user-profiles")
+    return materialize(profiles, "user-profiles", location)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,9 @@ def link_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_dataset(spark, data_dir, "usuario"))
 
 
-def predict_payment_rejection(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 15)) -> DataFrame:
+def predict_payment_rejection(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 15)
+) -> DataFrame:
     """Learn from the attempts on purchases before `cutoff` how likely each later one is to be rejected."""
     examples = rejection_model.payment_examples(*_read(spark, data_dir, "pagamento", "compras", "usuario"))
     examples = materialize(examples, "payment-examples")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.jobs.quarantine import open_rejects, split_records
-from lakeweir.operators.envelope import decode_unwrapped
+from lakeweir.operators.envelope import decode_unwrapped, distinct_changes, rewrap
 from lakeweir.plans.inputs import read_topics
 from lakeweir.reports import changes, checkpoints, topics
 from lakeweir.session import scratch_folder
@@ -29,6 +29,11 @@ def parse_unwrapped_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_unwrapped(read_topics(spark, data_dir), USERS)
 
 
+def recover_unwrapped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of all tables that were rejected only for lack of their wrapper, and can be replayed."""
+    return distinct_changes(rewrap(read_topics(spark, data_dir)))
+
+
 def change_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user change came from: before image, source position and transaction."""
     return changes.lineage(read_topics(spark, data_dir), USERS)

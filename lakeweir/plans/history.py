@@ -13,9 +13,10 @@ from lakeweir.sources.datasets import read_dataset
 MOMENTS = (datetime(2024, 1, 1), datetime(2024, 2, 10), datetime(2024, 3, 1))
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A stored history table with the period in which each set of a user's details was valid."""
-    return materialize(users.history_periods(read_user_versions(spark, data_dir, distinct=True)), "user-history")
+    periods = users.history_periods(read_user_versions(spark, data_dir, distinct=True))
+    return materialize(periods, "user-history", location)
 
 
 def users_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MOMENTS) -> DataFrame:

@@ -14,7 +14,7 @@ from lakeweir.sources.datasets import read_dataset
 EXTRACT_TIME = datetime(2024, 3, 12)
 
 # Archiving a whole topic at once calls for far larger files than following it live.
-BULK_FLUSH_SIZE = 500_000
+BULK_FLUSH_SIZE = 100_000
 
 
 def dataset_buckets(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -22,7 +22,9 @@ def bootstrap_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap(spark, read_extracts(spark, data_dir), scratch_folder(spark, "shop"), suffix)
 
 
-def insert_staged_users(spark: SparkSession, data_dir: str, load_time: datetime = datetime(2024, 3, 12, 6)) -> DataFrame:
+def insert_staged_users(
+    spark: SparkSession, data_dir: str, load_time: datetime = datetime(2024, 3, 12, 6)
+) -> DataFrame:
     """The users table after inserting the staged lines that pass validation."""
     folder = scratch_folder(spark, "user-load")
     users = open_users(spark, f"{folder}/usuario", dataset_buckets(spark, data_dir, "usuario"))

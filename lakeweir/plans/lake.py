@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs import lake as jobs
 from lakeweir.jobs.replicas import apply_log, open_replica, seed_replica
+from lakeweir.operators.capture import changes_since
 from lakeweir.plans.inputs import (
     BULK_FLUSH_SIZE,
     EXTRACT_TIME,
@@ -17,14 +18,15 @@ from lakeweir.plans.inputs import (
 )
 from lakeweir.reports.users import deleted_users
 from lakeweir.session import scratch_folder
-from lakeweir.shop import PURCHASES
+from lakeweir.shop import PURCHASES, USERS
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.table import LakeTable
 from lakeweir.streaming.archive import archive_records, open_archive
 
 
 def _imported_lake(spark: SparkSession, data_dir: str, key: tuple[str, ...] = jobs.DAILY_KEY) -> LakeTable:
-    lake = jobs.open_lake(spark, scratch_folder(spark, "usuarios"), key, dataset_buckets(spark, data_dir, "lake_usuarios"))
+    buckets = dataset_buckets(spark, data_dir, "lake_usuarios")
+    lake = jobs.open_lake(spark, scratch_folder(spark, "usuarios"), key, buckets)
     jobs.import_rows(lake, read_dataset(spark, data_dir, "lake_usuarios"))
     return lake
 
@@ -44,6 +46,15 @@ def merge_changes_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.without_deletes(lake.read()).select(*jobs.LAKE_COLUMNS, "origin")
 
 
+def lake_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer of the lake must apply after the user changes were merged, with before and after images."""
+    lake = _imported_lake(spark, data_dir, jobs.GLOBAL_KEY)
+    last_seen = lake.version.number
+    jobs.merge_changes(lake, read_user_changes(spark, data_dir))
+    images = (f"{side}_{name}" for side in ("old", "new") for name in (*USERS.value_columns, "op", "ts_ms"))
+    return changes_since(lake, last_seen).select("id", *images)
+
+
 def apply_lake_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after removing the deleted users and all delete markers."""
     lake = _imported_lake(spark, data_dir)

@@ -16,7 +16,7 @@ from lakeweir.retrieval.cells import CellIndex
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
 from lakeweir.retrieval.compression import CompressedVectors
 from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel, embedding_of
-from lakeweir.retrieval.pages import PageExtractor, is_pdf, load_pages, pdf_pages, text_pages
+from lakeweir.retrieval.pages import PageExtractor, is_pdf, load_pages, pdf_pages, text_or_pdf_pages, text_pages
 from lakeweir.retrieval.passages import nearest_passages, passage_problems, passage_prompts, searchable
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE
 from lakeweir.retrieval.search import NEAREST, Search
@@ -29,7 +29,9 @@ def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return read_dataset(spark, data_dir, "questions"), read_dataset(spark, data_dir, "passages")
 
 
-def _document_index(spark: SparkSession, data_dir: str, embedder: Embedder, extractor: PageExtractor) -> indexing.DocumentIndex:
+def _document_index(
+    spark: SparkSession, data_dir: str, embedder: Embedder, extractor: PageExtractor
+) -> indexing.DocumentIndex:
     buckets = dataset_buckets(spark, data_dir, "doc_files")
     index = indexing.DocumentIndex(spark, scratch_folder(spark, "document-index"), embedder, extractor, buckets=buckets)
     index.refresh(read_dataset(spark, data_dir, "doc_files"))
@@ -68,7 +70,9 @@ def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = Hashing
     )
 
 
-def embed_with_hosted_model(spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), store: str | None = None) -> DataFrame:
+def embed_with_hosted_model(
+    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), store: str | None = None
+) -> DataFrame:
     """Every document chunk with its vector. Run again with the same `store`, it repeats no finished call."""
     vectors = embedding_store(spark, store or scratch_folder(spark, "vectors"), embedder)
     chunks = materialize(chunk_pages(spark, data_dir), "chunks")
@@ -83,16 +87,25 @@ def build_document_index(
 
 
 def answer_questions(
-    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), model: LanguageModel = QuotingModel()
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder = HashingEmbedder(),
+    model: LanguageModel = QuotingModel(),
+    extractor: PageExtractor = text_pages,
 ) -> DataFrame:
     """Index the documents, then store and return each question's context, prompt and answer."""
-    index, folder = _document_index(spark, data_dir, embedder, text_pages), scratch_folder(spark, "answers")
+    index, folder = _document_index(spark, data_dir, embedder, extractor), scratch_folder(spark, "answers")
     answers = indexing.open_answers(spark, f"{folder}/answers")
     completions = completion_store(spark, f"{folder}/completions", model)
     indexing.answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)
     return answers.read()
 
 
+def answer_questions_with_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from an index that holds the pages of the PDF files as well as those of the text files."""
+    return answer_questions(spark, data_dir, extractor=text_or_pdf_pages)
+
+
 def audit_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages with an unusable vector or no text."""
     return passage_problems(read_dataset(spark, data_dir, "passages"))
@@ -113,18 +126,22 @@ def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEM
     return passage_prompts(*_questions_and_passages(spark, data_dir), template).drop("hits")
 
 
-def generate_with_hosted_model(spark: SparkSession, data_dir: str, model: LanguageModel = QuotingModel(), store: str | None = None) -> DataFrame:
+def generate_with_hosted_model(
+    spark: SparkSession, data_dir: str, model: LanguageModel = QuotingModel(), store: str | None = None
+) -> DataFrame:
     """Each question's prompt and its completion. Equal prompts, and those already in `store`, cost no call."""
     completions = completion_store(spark, store or scratch_folder(spark, "completions"), model)
     prompts = materialize(build_prompts(spark, data_dir).select("question_id", "prompt"), "prompts")
     return completions.attach(prompts, "prompt", "answer", ["question_id"])
 
 
-def search_text_corpus(spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), k: int = NEAREST) -> DataFrame:
+def search_text_corpus(
+    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), k: int = NEAREST
+) -> DataFrame:
     """The chunks of the plain `documents` that are nearest to each text of `benchmark`."""
     documents = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
-    chunks = chunk_texts(documents, "text", ["doc_id"]).withColumn("embedding", embedding_of(F.col("chunk_text"), embedder))
-    questions = read_dataset(spark, data_dir, "benchmark").withColumn("embedding", embedding_of(F.col("text"), embedder))
+    chunks = with_embedding(chunk_texts(documents, "text", ["doc_id"]), "chunk_text", embedder)
+    questions = with_embedding(read_dataset(spark, data_dir, "benchmark"), "text", embedder)
     hits = Search("item_id", ["doc_id", "chunk_no"], k).run(questions, chunks)
     return hits.select("item_id", "hit_rank", "doc_id", "chunk_no", "distance", "chunk_text")
 
@@ -144,7 +161,9 @@ def train_index_cells(spark: SparkSession, data_dir: str, cells: int = 32) -> Da
     return index.entries.read().drop("embedding")
 
 
-def approx_retrieve_passages(spark: SparkSession, data_dir: str, k: int = NEAREST, store: str | None = None) -> DataFrame:
+def approx_retrieve_passages(
+    spark: SparkSession, data_dir: str, k: int = NEAREST, store: str | None = None
+) -> DataFrame:
     """The nearest passages within the cells near each question. An index at `store` is built once and reused."""
     questions, passages = map(searchable, _questions_and_passages(spark, data_dir))
     index = CellIndex(spark, store or scratch_folder(spark, "cell-index"))

@@ -2,7 +2,8 @@
 -- The members of a payload that must be objects or integers.
 SELECT topic, list({'path': path, 'kind': kind}) AS members
 FROM (
-    SELECT topic, unnest(['$.before.' || name, '$.after.' || name]) AS path, kind FROM table_columns WHERE kind <> 'text'
+    SELECT topic, unnest(['$.before.' || name, '$.after.' || name]) AS path, kind
+    FROM table_columns WHERE kind <> 'text'
     UNION
     SELECT topic, unnest(['$.before', '$.after', '$.source', '$.transaction']), 'object' FROM table_columns
     UNION

@@ -4,7 +4,8 @@ WITH old AS (
 ), new AS (
     SELECT * REPLACE (epoch_us(created_at) AS created_at, epoch_us(updated_at) AS updated_at) FROM usuario
 )
-SELECT coalesce(old.id, new.id) AS id, CASE WHEN old.id IS NULL THEN 'c' WHEN new.id IS NULL THEN 'd' ELSE 'u' END AS op,
+SELECT coalesce(old.id, new.id) AS id,
+       CASE WHEN old.id IS NULL THEN 'c' WHEN new.id IS NULL THEN 'd' ELSE 'u' END AS op,
        old.nome AS old_nome, old.sobrenome AS old_sobrenome, old.idade AS old_idade, old.telefone AS old_telefone,
        old.email AS old_email, old.created_at AS old_created_at, old.updated_at AS old_updated_at,
        new.nome AS new_nome, new.sobrenome AS new_sobrenome, new.idade AS new_idade, new.telefone AS new_telefone,

@@ -1,6 +1,7 @@
 -- uses: last_versions
 WITH compared AS (
-    SELECT coalesce(s.id, r.id) AS id, s.id IS NOT NULL AS in_source, coalesce(r.op <> 'd', false) AS in_replica, r.ts_ms,
+    SELECT coalesce(s.id, r.id) AS id, s.id IS NOT NULL AS in_source,
+           coalesce(r.op <> 'd', false) AS in_replica, r.ts_ms,
            nullif(concat_ws(',', CASE WHEN s.nome IS DISTINCT FROM r.nome THEN 'nome' END,
                             CASE WHEN s.sobrenome IS DISTINCT FROM r.sobrenome THEN 'sobrenome' END,
                             CASE WHEN s.idade IS DISTINCT FROM r.idade THEN 'idade' END,

@@ -8,7 +8,8 @@ WITH counts AS (
     SELECT term, 1 + ln((1 + (SELECT count(*) FROM passages)) / (1 + count(*))) AS idf
     FROM counts WHERE kind = 'passage' GROUP BY term
 ), weights AS (
-    SELECT kind, id, term, occurrences * idf / sqrt(sum((occurrences * idf) ** 2) OVER (PARTITION BY kind, id)) AS weight
+    SELECT kind, id, term,
+           occurrences * idf / sqrt(sum((occurrences * idf) ** 2) OVER (PARTITION BY kind, id)) AS weight
     FROM counts JOIN terms USING (term)
 ), scores AS (
     SELECT q.id AS question_id, p.id AS passage_id, round(sum(q.weight * p.weight), 6) AS score

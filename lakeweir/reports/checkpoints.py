@@ -18,7 +18,8 @@ _BATCH = ("run_id", "batch_no")
 def _run_files(files: DataFrame) -> DataFrame:
     """The offsets, commit and metadata files, with `run_id`, `kind` and `batch_no`. Leftovers are dropped."""
     run_id, kind, batch_no = (F.split_part("file_path", F.lit("/"), F.lit(step)) for step in (2, 3, 4))
-    named = files.withColumns({"run_id": run_id, "kind": kind, "batch_no": F.nullif(batch_no, F.lit("")).try_cast("bigint")})
+    number = F.nullif(batch_no, F.lit("")).try_cast("bigint")
+    named = files.withColumns({"run_id": run_id, "kind": kind, "batch_no": number})
     return named.where(F.col("file_path").rlike(_PATH))
 
 
@@ -58,8 +59,10 @@ def _by_partition(batches: DataFrame, offset_name: str) -> DataFrame:
 
 def offset_movements(files: DataFrame) -> DataFrame:
     """How each partition's offset advanced, idled or was reset from one readable batch to the next."""
-    ends = _by_partition(_planned_batches(files), "end_offset").select(*_BATCH, *TOPIC_PARTITION, "end_offset", "batch_ms")
-    compared = scan_in_order(ends, ["run_id", *TOPIC_PARTITION], ["batch_no"], previous_offset=previous(F.col("end_offset")))
+    ends = _by_partition(_planned_batches(files), "end_offset")
+    ends = ends.select(*_BATCH, *TOPIC_PARTITION, "end_offset", "batch_ms")
+    key = ["run_id", *TOPIC_PARTITION]
+    compared = scan_in_order(ends, key, ["batch_no"], previous_offset=previous(F.col("end_offset")))
     advance = F.col("end_offset") - F.col("previous_offset")
     movement = F.when(advance > 0, "advanced").when(advance == 0, "idle").when(advance < 0, "reset").otherwise("first")
     return compared.withColumns({"advance": advance, "movement": movement})
@@ -102,7 +105,8 @@ def throughput(files: DataFrame, trigger_millis: int) -> DataFrame:
     """Each micro-batch's records, duration and rate, and whether it took longer than the trigger interval."""
 
     def total(counts: Column) -> Column:
-        return F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda so_far, n: so_far + F.coalesce(n, F.lit(0)))
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(F.map_values(counts), zero, lambda so_far, n: so_far + F.coalesce(n, F.lit(0)))
 
     def topic_advance(_topic: Column, now: Column, before: Column) -> Column:
         return total(F.map_zip_with(now, before, lambda _, end, start: F.greatest(end - start, F.lit(0))))
@@ -132,7 +136,8 @@ def backlog(files: DataFrame, records: DataFrame) -> DataFrame:
     arrivals = (
         records.select(*RECORD_IDENTITY)
         .distinct()
-        .select(*TOPIC_PARTITION, "record_offset", (-epoch_micros(F.col("record_ts"))).alias("age"), F.lit(1).alias("records"))
+        .withColumns({"age": -epoch_micros(F.col("record_ts")), "records": F.lit(1)})
+        .drop("record_ts")
     )
     timeline = marks.unionByName(arrivals, allowMissingColumns=True)
     order = ["age", "records", "record_offset", "run_id"]

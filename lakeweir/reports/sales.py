@@ -56,7 +56,7 @@ def user_profiles(users: DataFrame, addresses: DataFrame, purchases: DataFrame,
         .join(_latest_addresses(addresses), "usuario_id", "left")
         .join(spending, "usuario_id", "left")
     )
-    profiles = joined.select(F.col("usuario_id").alias("id"), "email", "addresses", "cidade", "estado", *spending.columns[1:])
+    profiles = joined.selectExpr("usuario_id AS id", "email", "addresses", "cidade", "estado", *spending.columns[1:])
     return profiles.fillna(0, ["addresses", "purchases", "paid_total", "payments", "rejected_payments"])
 
 
@@ -71,16 +71,18 @@ def monthly_revenue(purchases: DataFrame) -> DataFrame:
         parse_amount(F.col("valor")).alias("amount"),
         _is_paid().alias("paid"),
     )
-    grain = F.when(F.grouping_id() == 0, "method").when(F.grouping_id() == 1, "month").otherwise("total")
-    totals = labelled.rollup("purchase_month", "payment_method").agg(
-        F.count("*").alias("purchases"),
-        F.count_if(F.col("amount").isNull()).alias("unreadable_values"),
-        F.count_if("paid").alias("paid_purchases"),
-        _money_total(F.when(F.col("paid"), F.col("amount"))).alias("paid_total"),
-        F.count_distinct("usuario_id").alias("buyers"),
-        grain.alias("grain"),
-    )
-    return totals.select("grain", *totals.columns[:-1])
+    measures = {
+        "purchases": F.count("*"),
+        "unreadable_values": F.count_if(F.col("amount").isNull()),
+        "paid_purchases": F.count_if("paid"),
+        "paid_total": _money_total(F.when(F.col("paid"), F.col("amount"))),
+        "buyers": F.count_distinct("usuario_id"),
+    }
+    group, aggregates = ("purchase_month", "payment_method"), [value.alias(name) for name, value in measures.items()]
+    # A rollup of no rows has no total, so a total of zeros is offered; a real one has more purchases and wins.
+    totals = labelled.rollup(*group).agg(*aggregates).unionByName(labelled.limit(0).agg(*aggregates), True)
+    grain = F.when(F.col("purchase_month").isNull(), "total").when(F.col("payment_method").isNull(), "month")
+    return latest_per_key(totals, group, ["purchases"]).select(grain.otherwise("method").alias("grain"), "*")
 
 
 def top_buyers(users: DataFrame, addresses: DataFrame, purchases: DataFrame, places: int) -> DataFrame:

@@ -28,7 +28,8 @@ def user_versions(lake_rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Lake rows and flat changes in one frame, with the columns of `VERSION_ORDER`."""
     shared = [*USERS.columns, "op", "ts_ms"]
     stored = lake_rows.select(*shared, F.lit(_LAKE_TIER).alias("tier"), F.unix_date(stored_date()).alias("position"))
-    return stored.unionByName(changes.select(*shared, F.lit(_CHANGE_TIER).alias("tier"), F.col("lsn").alias("position")))
+    captured = changes.select(*shared, F.lit(_CHANGE_TIER).alias("tier"), F.col("lsn").alias("position"))
+    return stored.unionByName(captured)
 
 
 def last_versions(versions: DataFrame, *columns: str) -> DataFrame:

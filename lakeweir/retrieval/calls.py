@@ -65,7 +65,7 @@ class CallStore:
             for commit in range(commits):
                 stage = missing.where(F.pmod(F.xxhash64("request"), F.lit(commits)) == commit)
                 self.table.append(stage.repartition(self._concurrency, "request").mapInArrow(call_all, schema))
-        failures, example = self.table.read_written_since(before).select(F.count("error"), F.min("error")).first()
+        failures, example = self.table.read_apart_from(before).select(F.count("error"), F.min("error")).first()
         if failures:
             raise ModelCallError(f"{failures} texts got no result from {self._service}, for example: {example}")
 
@@ -90,7 +90,9 @@ def _caller(call: Callable[[list[str]], Sequence], texts_per_call: int, schema:
     return call_all
 
 
-def embedding_store(spark: SparkSession, location: str, embedder: Embedder, concurrency: int | None = None) -> CallStore:
+def embedding_store(
+    spark: SparkSession, location: str, embedder: Embedder, concurrency: int | None = None
+) -> CallStore:
     return CallStore(spark, location, embedder.name, embedder.embed, "array<float>", 64, concurrency)
 
 

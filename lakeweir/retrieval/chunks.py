@@ -54,7 +54,9 @@ class Chunking:
         yield "".join(chunk)
 
 
-def chunk_texts(rows: DataFrame, text_column: str, row_key: Sequence[str], chunking: Chunking = Chunking()) -> DataFrame:
+def chunk_texts(
+    rows: DataFrame, text_column: str, row_key: Sequence[str], chunking: Chunking = Chunking()
+) -> DataFrame:
     """Replace a text column with one row for each chunk, numbered by `chunk_no` from 0.
 
     The rows are first dealt out by `row_key`, so the pages of one long file are chunked and embedded in parallel.

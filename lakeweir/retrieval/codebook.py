@@ -39,7 +39,9 @@ class Codebook:
         return self.means[np.arange(len(self.means)), codes].reshape(len(codes), -1)
 
 
-def train_codebook(vectors: DataFrame, cells: int, parts: int, passes: int, settled_share: float = 0) -> Codebook | None:
+def train_codebook(
+    vectors: DataFrame, cells: int, parts: int, passes: int, settled_share: float = 0
+) -> Codebook | None:
     """Cluster the `embedding` of rows keyed by `passage_id`; None if there are no rows.
 
     Training ends after `passes` passes, or once less than `settled_share` of the vectors lie nearer to
@@ -114,7 +116,8 @@ def save_codebook(table: LakeTable, codebook: Codebook) -> None:
     parts, cells, width = codebook.centres.shape
     part, cell_no = np.divmod(np.arange(parts * cells), cells)
     centres, means = (list(values.reshape(-1, width)) for values in (codebook.centres, codebook.means))
-    rows = pa.table({"part": part, "cell_no": cell_no, "centre": centres, "mean": means, "size": codebook.sizes.ravel()})
+    sizes = codebook.sizes.ravel()
+    rows = pa.table({"part": part, "cell_no": cell_no, "centre": centres, "mean": means, "size": sizes})
     table.replace(table.partitions, table.spark.createDataFrame(rows).coalesce(1))
 
 

@@ -15,9 +15,6 @@ from lakeweir.sources.table import BatchId, LakeTable, Layout
 
 CHUNK_KEY = ("file_id", "page_no", "chunk_no")
 
-# A removal that a listing reveals keeps the time of the version it ends, and wins by having the highest id.
-_REMOVAL_ID = 2**63 - 1
-
 CHUNK_COLUMNS = {
     "file_path": "string",
     "page_no": "int",
@@ -74,19 +71,28 @@ class DocumentIndex:
         with winning_rows(self.versions, files.select(*self.versions.layout.columns)) as winners:
             if self.versions.version.number and winners.isEmpty():
                 return
-            paths = winners.select("file_path")
-            current = files.join(winners, ["file_path", "file_id"], "left_semi").dropDuplicates(["file_path", "file_id"])
-            with cached(load_pages(current, self.extractor)) as pages:
-                chunks = self._embedded(chunk_pages(pages, self.chunking), "chunk_text", CHUNK_KEY)
-                replace_keys(self.chunks, paths, chunks, batch, notes={"embedder": self.embedder.name})
-                replace_keys(self.unreadable, paths, pages.where(~F.col("readable")), batch)
+            version = ["file_path", "file_id"]
+            self._replace_files(winners, files.join(winners, version, "left_semi").dropDuplicates(version), batch)
             # Committed last: after a failure the same versions win again and their chunks are replaced again.
             store_winners(self.versions, winners, batch)
 
     def mirror(self, files: DataFrame) -> None:
-        """Refresh from a complete listing, such as a folder's: a path that it lacks has been removed."""
-        gone = self.versions.read().join(files, "file_path", "left_anti").where(F.col("file_id") != _REMOVAL_ID)
-        self.refresh(files.unionByName(gone.withColumn("file_id", F.lit(_REMOVAL_ID)), allowMissingColumns=True))
+        """Make the index match a complete listing with one version of each path, such as a folder's."""
+        version = ["file_path", "file_id"]
+        known, listed = self.versions.read(), files.select(*self.versions.layout.columns)
+        differences = known.join(listed, version, "left_anti").unionByName(listed.join(known, version, "left_anti"))
+        with cached(differences.select("file_path").distinct()) as paths:
+            if not paths.isEmpty():
+                changed = files.join(paths, "file_path", "left_semi")
+                self._replace_files(paths, changed)
+                replace_keys(self.versions, paths, changed)
+
+    def _replace_files(self, paths: DataFrame, files: DataFrame, batch: BatchId | None = None) -> None:
+        paths, notes = paths.select("file_path"), {"embedder": self.embedder.name}
+        with cached(load_pages(files, self.extractor)) as pages:
+            chunks = self._embedded(chunk_pages(pages, self.chunking), "chunk_text", CHUNK_KEY)
+            replace_keys(self.chunks, paths, chunks, batch, notes)
+            replace_keys(self.unreadable, paths, pages.where(~F.col("readable")), batch)
 
     def search(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
         """The `k` chunks nearest to each `question_text`."""

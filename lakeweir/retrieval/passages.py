@@ -42,5 +42,6 @@ def passage_problems(passages: DataFrame, dimensions: int = STORED_DIMENSIONS) -
         .when(is_zero(vector), "zero_vector")
         .when(is_blank(F.col("passage_text")), "blank_text")
     )
-    checked = passages.select("passage_id", "source_id", problem.alias("problem"), F.array_size(vector).alias("dimensions"))
+    length = F.array_size(vector).alias("dimensions")
+    checked = passages.select("passage_id", "source_id", problem.alias("problem"), length)
     return checked.where(F.col("problem").isNotNull())

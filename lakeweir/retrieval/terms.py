@@ -37,7 +37,8 @@ def search_by_terms(weights: LakeTable, questions: DataFrame, passages: DataFram
 
 def _weighted_terms(texts: DataFrame, key: str, text_column: str, weights: LakeTable) -> DataFrame:
     """Each text's known terms and their weights. Spread by key, both groupings need no further shuffle."""
-    occurrences = spread(texts.select(key, text_column), key).select(key, F.explode(words(F.col(text_column))).alias("term"))
+    term = F.explode(words(F.col(text_column))).alias("term")
+    occurrences = spread(texts.select(key, text_column), key).select(key, term)
     counts = occurrences.groupBy(key, "term").count()
     known = lookup(counts, weights.read().select("term", "idf"), ["term"], "inner", spread_by=[key])
     weighted = F.struct("term", (F.col("count") * F.col("idf")).alias("weight"))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -60,10 +62,10 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into shared storage: the lineage is cut and a lost executor loses nothing."""
+def materialize(rows: DataFrame, label: str, location: str | None = None) -> DataFrame:
+    """Write `rows` to a new folder, by default a scratch one, and read them back. No lost executor can undo it."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    path = location or scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -79,3 +81,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives `start(function, *arguments)`, for writes to different tables that need not wait for each other.
+
+    The block ends when all have finished, and fails if any of them did.
+    """
+    started = []
+    with ThreadPoolExecutor() as threads:
+
+        def start(function: Callable, *arguments) -> None:
+            started.append(threads.submit(inheritable_thread_target(spark)(function), *arguments))
+
+        yield start
+    for write in started:
+        write.result()

@@ -26,13 +26,15 @@ def read_document_folder(spark: SparkSession, location: str) -> DataFrame:
 def read_checkpoint_folder(spark: SparkSession, location: str) -> DataFrame:
     """One checkpoint, or a folder of them, with the columns of `checkpoint_files`.
 
-    A run is named after the folder that holds its `offsets` and `commits`.
+    A run is named after the folder that holds its `offsets` and `commits`. A stream over files counts its
+    batches of files rather than offsets; that count is shown as the only partition of a topic `files`.
     """
     folder = Folder(spark, location)
     path = F.col("file_path")
     own_run = F.when(path.rlike(r"\A((offsets|commits)/[^/]+|metadata)\z"), folder.location.rpartition("/")[2])
+    text = F.regexp_replace(utf8_text(F.col("file_bytes")), r'\{"logOffset":(\d+)\}', '{"files":{"0":$1}}')
     return _read_files(spark, folder).select(
         F.concat_ws("/", F.lit("checkpoint"), own_run, path).alias("file_path"),
         "modified_at",
-        utf8_text(F.col("file_bytes")).alias("file_text"),
+        text.alias("file_text"),
     )

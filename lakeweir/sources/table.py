@@ -9,6 +9,7 @@ one writer at a time.
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
@@ -22,6 +23,8 @@ from lakeweir.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+FOLDERS_BEFORE_COMPACTING = 256
+
 # The values of a table's folder columns, as text.
 Partition = tuple[str, ...]
 
@@ -39,6 +42,7 @@ class Layout:
 
     With more than one bucket, each partition is divided further by a hash of the first key column, so a
     change to a few keys reads and rewrites only their share of it. Partition columns must not be null.
+    With `self_compacting`, a partition is gathered into one folder whenever appends have left it in many.
     """
 
     columns: Columns
@@ -47,6 +51,7 @@ class Layout:
     partition_by: Sequence[str] = ()
     buckets: int = 1
     max_rows_per_file: int = 0
+    self_compacting: bool = False
 
     @property
     def folder_columns(self) -> list[str]:
@@ -101,7 +106,7 @@ class LakeTable:
         self.location = self._root.location
         self.data_location = f"{self.location}/data"
         number = self._last_version_number() if version is None else version
-        if number:
+        if number > 0:
             stored = json.loads(self._root.read_text(_version_file(number)))
             self.version = Version(**{**stored, "layout": Layout(**stored["layout"])})
         elif layout:
@@ -141,9 +146,9 @@ class LakeTable:
         """The partitions in which the given keys can be stored."""
         return self.read(self.partitions_for(keys))
 
-    def read_written_since(self, earlier: Version) -> DataFrame:
-        """The rows of the folders that were added after an earlier version."""
-        return self._scan(sorted(set(self.version.folders) - set(earlier.folders)))
+    def read_apart_from(self, other: Version) -> DataFrame:
+        """The rows of the folders that another version of the table does not have."""
+        return self._scan(sorted(set(self.version.folders) - set(other.folders)))
 
     def read_stream(self) -> DataFrame:
         """Follow an append-only table. Rows of a write that failed and was repeated arrive twice."""
@@ -162,9 +167,12 @@ class LakeTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """In one step, drop the contents of `partitions` and add `rows`. A replayed batch changes nothing."""
-        if not self.has_applied(batch):
-            kept = [folder for folder in self.version.folders if _partition_of(folder) not in partitions]
-            self._publish(self.layout, [*kept, *self._write(rows, self.layout)], batch, notes)
+        if self.has_applied(batch):
+            return
+        kept = [folder for folder in self.version.folders if _partition_of(folder) not in partitions]
+        self._publish(self.layout, [*kept, *self._write(rows, self.layout)], batch, notes)
+        if self.layout.self_compacting:
+            self.compact(FOLDERS_BEFORE_COMPACTING)
 
     def rebucket(self, buckets: int) -> None:
         """Rewrite a table that has outgrown its buckets."""
@@ -173,12 +181,10 @@ class LakeTable:
         layout = replace(self.layout, buckets=buckets)
         self._publish(layout, self._write(self.read(), layout))
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders."""
-        seen, fragmented = set(), set()
-        for partition in map(_partition_of, self.version.folders):
-            (fragmented if partition in seen else seen).add(partition)
-        if fragmented:
+    def compact(self, folders: int = 2) -> None:
+        """Rewrite each partition that appends have spread over at least so many folders."""
+        counts = Counter(map(_partition_of, self.version.folders))
+        if fragmented := {partition for partition, count in counts.items() if count >= folders}:
             self.replace(fragmented, self.read(fragmented))
 
     def obsolete_folders(self) -> list[str]:
@@ -205,6 +211,7 @@ class LakeTable:
             placed = placed.hint("rebalance", *layout.folder_columns)
         write = f"write={uuid.uuid4().hex}"
         writer = placed.write.option("maxRecordsPerFile", layout.max_rows_per_file)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.partitionBy(*layout.folder_columns).parquet(f"{self.data_location}/{write}")
         written = self._root.glob("/".join(["data", write, *(f"{name}=*" for name in layout.folder_columns)]))
         return [folder.removeprefix("data/") for folder in written]

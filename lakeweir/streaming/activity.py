@@ -4,7 +4,7 @@ Each job keeps the identities of the changes it has seen, so copies count once.
 before those identities: whichever of the two writes a crash follows, the replayed batch ends up in both once.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,11 @@ SESSION_GAP_MILLIS = 30 * 60 * 1000
 
 def _open_seen(spark: SparkSession, location: str, buckets: int) -> LakeTable:
     columns = {"id": "string", "topic": "string", "ts_ms": "bigint", "lsn": "bigint", "capture_date": "date"}
-    return LakeTable(spark, location, Layout(columns, CHANGE_IDENTITY, partition_by=("capture_date",), buckets=buckets))
+    layout = Layout(columns, CHANGE_IDENTITY, partition_by=("capture_date",), buckets=buckets, self_compacting=True)
+    return LakeTable(spark, location, layout)
 
 
-def _identified(decoded: DataFrame, *columns) -> DataFrame:
+def _identified(decoded: DataFrame, *columns: Column | str) -> DataFrame:
     return valid_records(decoded).select(*CHANGE_IDENTITY, utc_date(F.col("ts_ms")).alias("capture_date"), *columns)
 
 
@@ -77,5 +78,6 @@ class EditSessions:
         slots = spans.groupBy("id", floor_divide(F.col("start_ms"), self.gap_millis).alias("slot")).agg(*merged)
         by_start = Window.partitionBy("id").orderBy("start_ms")
         pause = F.col("start_ms") - F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = slots.withColumn("opens", pause > self.gap_millis).withColumn("session", F.count_if("opens").over(by_start))
+        marked = slots.withColumn("opens", pause > self.gap_millis)
+        numbered = marked.withColumn("session", F.count_if("opens").over(by_start))
         return numbered.groupBy("id", "session").agg(*merged).drop("session")

@@ -11,7 +11,7 @@ from lakeweir.jobs.replicas import apply_log, open_replica, seed_replica
 from lakeweir.operators.capture import log_changes
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.merge import replace_keys
-from lakeweir.session import cached
+from lakeweir.session import cached, side_by_side
 from lakeweir.shop import ADDRESSES, USERS
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 from lakeweir.streaming.runner import Schedule, run_batches
@@ -36,8 +36,9 @@ class AddressView:
 
     def seed(self, users: DataFrame, addresses: DataFrame) -> None:
         """Start from the extracts, unless that has been done."""
-        seed_replica(self.users, users)
-        seed_replica(self.addresses, addresses)
+        with side_by_side(self.view.spark) as start:
+            start(seed_replica, self.users, users)
+            start(seed_replica, self.addresses, addresses)
         if not self.view.version.number:
             self.view.append(self._joined(self.addresses.read()))
 
@@ -46,8 +47,9 @@ class AddressView:
         return run_batches(of_both_tables, self._handle, schedule)
 
     def _handle(self, log: DataFrame, batch: BatchId) -> None:
-        apply_log(self.users, USERS, log, self.extract_time, batch)
-        apply_log(self.addresses, ADDRESSES, log, self.extract_time, batch)
+        with side_by_side(self.view.spark) as start:
+            start(apply_log, self.users, USERS, log, self.extract_time, batch)
+            start(apply_log, self.addresses, ADDRESSES, log, self.extract_time, batch)
         with cached(self._affected_addresses(log)) as affected:
             replace_keys(self.view, affected.select(F.col("id").alias("address_id")), self._joined(affected), batch)
 

@@ -19,6 +19,7 @@ def open_archive(spark: SparkSession, location: str, flush_size: int = FLUSH_SIZ
         RECORD_IDENTITY,
         partition_by=("topic", "partition_no", "arrival_date"),
         max_rows_per_file=flush_size,
+        self_compacting=True,
     )
     return LakeTable(spark, location, layout)
 

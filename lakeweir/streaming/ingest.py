@@ -11,6 +11,7 @@ from lakeweir.jobs.lake import merge_changes
 from lakeweir.jobs.quarantine import quarantined
 from lakeweir.operators.envelope import CHANGE_ORDER, change_columns, decode_records, restore_timestamps, table_changes
 from lakeweir.operators.merge import append_unseen, upsert
+from lakeweir.session import side_by_side
 from lakeweir.shop import SERVER_NAME, TABLES, USERS
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 from lakeweir.streaming.runner import Schedule, run_batches
@@ -52,11 +53,11 @@ def mirror_tables(
     """Replicate all published tables from one stream, with one checkpoint."""
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        decoded = decode_records(rows, TABLES, server)
-        with quarantined(decoded, ["topic", "id", "after", *CHANGE_COLUMNS], rejects, batch) as changes:
+        decoded, columns = decode_records(rows, TABLES, server), ["topic", "id", "after", *CHANGE_COLUMNS]
+        with quarantined(decoded, columns, rejects, batch) as changes, side_by_side(rejects.spark) as start:
             for table in TABLES:
                 flat = changes.where(F.col("topic") == table.topic(server)).select(*change_columns(table))
-                upsert(mirrors[table.name], restore_timestamps(flat, table), batch)
+                start(upsert, mirrors[table.name], restore_timestamps(flat, table), batch)
 
     return run_batches(records, handle, schedule)
 

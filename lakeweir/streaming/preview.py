@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeweir.functions.text import utf8_text
 from lakeweir.jobs.lake import with_capture_date
-from lakeweir.operators.envelope import decode_records
+from lakeweir.operators.envelope import flatten_unchecked
 from lakeweir.shop import USERS, SourceTable
 from lakeweir.streaming.runner import Schedule
 
@@ -26,9 +26,7 @@ def raw_view(records: DataFrame, table: SourceTable = USERS) -> DataFrame:
 
 def decoded_view(records: DataFrame, table: SourceTable = USERS) -> DataFrame:
     """Every record of the table's topic as a flat row, with null for whatever cannot be read."""
-    readable = "if(fault <=> 'malformed', NULL, struct(after.*, op, ts_ms)) AS readable"
-    decoded = decode_records(records, [table]).selectExpr(*_POSITION, readable)
-    return with_capture_date(decoded.select(*_POSITION, "readable.*"))
+    return with_capture_date(flatten_unchecked(records, table).select(*_POSITION, *table.columns, "op", "ts_ms"))
 
 
 def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int = 20) -> StreamingQuery:
@@ -39,6 +37,12 @@ def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int = 20)
     return schedule.writer(view).foreachBatch(lambda rows, _: rows.show(rows_per_batch, truncate=False)).start()
 
 
+def print_continuously(view: DataFrame, schedule: Schedule) -> StreamingQuery:
+    """Print without micro-batches, for the lowest delay. It needs a source such as Kafka; files will not do."""
+    writer = schedule.writer(view).trigger(continuous=schedule.interval)
+    return writer.format("console").option("truncate", "false").start()
+
+
 def save_stream(view: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Write all rows to a Parquet folder."""
     return schedule.writer(view).format("parquet").start(location)

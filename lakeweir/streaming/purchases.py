@@ -11,6 +11,7 @@ from lakeweir.operators.capture import log_changes
 from lakeweir.operators.envelope import CHANGE_ORDER, table_changes
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.merge import fold_into, store_winners, unseen_rows, winning_rows
+from lakeweir.session import side_by_side
 from lakeweir.shop import CREATE, PAYMENTS, PURCHASES, SourceTable
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 from lakeweir.streaming.ingest import CHANGE_COLUMNS
@@ -25,7 +26,8 @@ def _created(log: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def _open_by_commit_date(spark: SparkSession, location: str, key: tuple[str, ...], **columns: str) -> LakeTable:
-    return LakeTable(spark, location, Layout({**columns, "commit_date": "date"}, key, partition_by=("commit_date",)))
+    layout = Layout({**columns, "commit_date": "date"}, key, partition_by=("commit_date",), self_compacting=True)
+    return LakeTable(spark, location, layout)
 
 
 def open_enriched_purchases(spark: SparkSession, location: str) -> LakeTable:
@@ -103,14 +105,18 @@ class PaymentMatcher:
         )
         payments = payments.withColumn("paid_micros", committed).select(*self.payments.layout.columns)
 
-        with unseen_rows(self.purchases, purchases) as new_purchases, unseen_rows(self.payments, payments) as new_payments:
+        with (
+            unseen_rows(self.purchases, purchases) as new_purchases,
+            unseen_rows(self.payments, payments) as new_payments,
+        ):
             old_purchases = self.purchases.read_near(_under_both_dates(new_payments, -1))
             old_payments = self.payments.read_near(_under_both_dates(new_purchases, 1))
             of_new_payments = _pairs(new_payments, old_purchases.unionByName(new_purchases))
             # The pairs are committed first, so a replay that finds either side stored has nothing left to pair.
             self.pairs.append(of_new_payments.unionByName(_pairs(old_payments, new_purchases)), batch)
-            self.purchases.append(new_purchases, batch)
-            self.payments.append(new_payments, batch)
+            with side_by_side(self.pairs.spark) as start:
+                start(self.purchases.append, new_purchases, batch)
+                start(self.payments.append, new_payments, batch)
 
 
 def _under_both_dates(rows: DataFrame, days: int) -> DataFrame:

@@ -25,11 +25,15 @@ class Schedule:
     trigger_seconds: float = TRIGGER_SECONDS
     until_caught_up: bool = False
 
+    @property
+    def interval(self) -> str:
+        return f"{int(self.trigger_seconds * 1000)} milliseconds"
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.until_caught_up:
             return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{int(self.trigger_seconds * 1000)} milliseconds")
+        return writer.trigger(processingTime=self.interval)
 
 
 def run_batches(stream: DataFrame, handle: BatchHandler, schedule: Schedule) -> StreamingQuery:

@@ -20,6 +20,7 @@ EXTRACT_TIME = datetime(2024, 3, 12)
 # 02:30 on this day does not exist in the time zone of the tests' session.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 SKIPPED_HOUR_MS = 1_710_037_800_000
+BEFORE_THE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 5)
 
 
 def write_awkward_data(source, target):
@@ -92,8 +93,15 @@ def _topic_records():
         *(b"", b"null", b"{}", b"5", b'"text"', b'{"payload":[]}', b'{"payload":{}}', None),
     ]
     purchases = [
-        envelope("hot", chance.choice("cuuuud"), start + n // 2, n, valor=chance.choice(["1,5", "-2.25", "R$ 3", None]),
-                 status_pedido=chance.choice(["Criado", "Enviado", None]), metodo_pagamento=f"method {n}")
+        envelope(
+            "hot",
+            chance.choice("cuuuud"),
+            ts_ms=start + n // 2,
+            lsn=n,
+            valor=chance.choice(["1,5", "-2.25", "R$ 3", None]),
+            status_pedido=chance.choice(["Criado", "Enviado", None]),
+            metodo_pagamento=f"method {n}",
+        )
         for n in chance.sample(range(120), 120)
     ]
     return [
@@ -130,9 +138,10 @@ def _log_rows():
         return {"tx_id": 1, "commit_ts": EXTRACT_TIME + after, "op": op, "row_id": row_id, **names, **image}
 
     day, tick = timedelta(days=1), timedelta(microseconds=1)
+    odd_times = {"created_at": datetime(1, 1, 1), "updated_at": SKIPPED_HOUR}
     rows = [
         row("usuario.usuario", "early", after=-tick, nome="before the snapshot"),
-        row("usuario.usuario", ODD_TEXT, nome=ODD_TEXT, sobrenome="", created_at=datetime(1, 1, 1), updated_at=SKIPPED_HOUR),
+        row("usuario.usuario", ODD_TEXT, nome=ODD_TEXT, sobrenome="", **odd_times),
         row("usuario.usuario", "no image", "u"),
         row("usuario.usuario", "hot", "u", day, nome="later commit, earlier position"),
         *(row("usuario.usuario", "hot", "u", 999 * tick, idade=n) for n in range(80)),
@@ -168,7 +177,8 @@ def _staged_lines():
 
 def _checkpoint_files():
     def offsets(*ends, second_line='{"batchTimestampMs":5}'):
-        return f"v1\n{second_line}\n" + json.dumps({"postgres.usuario.usuario": dict(enumerate(ends)), "gone": {"9": 1}})
+        positions = {"postgres.usuario.usuario": dict(enumerate(ends)), "gone": {"9": 1}}
+        return f"v1\n{second_line}\n" + json.dumps(positions)
 
     texts = {
         **{f"long/offsets/{n}": offsets(n % 7, *([n] if n % 3 else [])) for n in range(60)},
@@ -228,7 +238,7 @@ def _source_rows():
     ]
     return {
         "usuario": [
-            {"id": "hot", "nome": ODD_TEXT, "created_at": SKIPPED_HOUR, "updated_at": datetime(1969, 12, 31, 23, 59, 59, 5)},
+            {"id": "hot", "nome": ODD_TEXT, "created_at": SKIPPED_HOUR, "updated_at": BEFORE_THE_EPOCH},
             {"id": "all-null"},
             {"id": "tie"},
             {"id": "overlong", "email": "x" * 256},
@@ -251,12 +261,13 @@ def _vectors():
     unit = [1.0] + [0.0] * 63
     odd = [None, [], unit[:63], [*unit, 0.0], [0.0] * 64, [-0.0] * 64]
     odd += [[bad, *unit[1:]] for bad in (None, float("nan"), float("inf"), float("-inf"), 1e6)]
+    texts, asked = [None, "{question} %s", " "], {"source_id": 99, "question_text": "{context} s?"}
     passages = [
-        {"passage_id": 10**6 - n, "source_id": 99, "passage_text": [None, "{question} %s", " "][n % 3], "embedding": vector}
+        {"passage_id": 10**6 - n, "source_id": 99, "passage_text": texts[n % 3], "embedding": vector}
         for n, vector in enumerate(odd + [unit] * 60)
     ]
     questions = [
-        {"question_id": 10**6 + n, "asked_at": SKIPPED_HOUR, "source_id": 99, "question_text": "{context} s?", "embedding": vector}
+        {"question_id": 10**6 + n, "asked_at": SKIPPED_HOUR, **asked, "embedding": vector}
         for n, vector in enumerate([*odd, unit])
     ]
     return {"passages": passages, "questions": questions}

@@ -25,14 +25,16 @@ def run(spark, awkward_dir, tmp_path, monkeypatch, capsys):
 
 
 def test_capture_ingest_publish_and_query(spark, awkward_dir, run):
-    run("capture --data $DATA --topics $OUT/topics --snapshot-time 2024-03-12")
-    run("ingest --source $OUT/topics --table $OUT/lake --rejects $OUT/bad --checkpoint $OUT/run --current-only --until-caught-up")
+    run("capture --data-dir $DATA --topics $OUT/topics --snapshot-time 2024-03-12")
+    places = "--table $OUT/lake --rejects $OUT/bad --checkpoint $OUT/run"
+    run(f"ingest --source $OUT/topics {places} --current-only --until-caught-up")
     run("purge-deleted --table $OUT/lake")
     run("publish --table $OUT/lake --schema operated --schema-location $OUT --name usuarios")
 
-    assert_matches_sql(restore_timestamps(spark.table("operated.usuarios"), USERS), awkward_dir, "replicate_users_end_to_end")
+    published = restore_timestamps(spark.table("operated.usuarios"), USERS)
+    assert_matches_sql(published, awkward_dir, "replicate_users_end_to_end")
     statement = "SELECT lake.nome FROM operated.usuarios lake JOIN usuario USING (id) WHERE id = 'hot'"
-    assert "later commit" in run(f'sql --data $DATA --statement "{statement}"')
+    assert "later commit" in run(f'sql --data-dir $DATA --statement "{statement}"')
     assert "continue" in run("audit-checkpoints --folder $OUT/run --restart-points")
     assert "year=2024" in run("list-obsolete --table $OUT/lake")
 
@@ -49,7 +51,8 @@ def test_merge_and_compact(spark, awkward_dir, tmp_path, run):
     run("import-lake --rows $DATA/lake_usuarios.parquet --table $OUT/lake --current-only")
     run("merge --source $DATA/topic_records.parquet --table $OUT/lake")
     run("compact --table $OUT/lake")
-    assert_matches_sql(without_deletes(LakeTable(spark, str(tmp_path / "lake")).read()), awkward_dir, "merge_changes_global")
+    lake = LakeTable(spark, str(tmp_path / "lake"))
+    assert_matches_sql(without_deletes(lake.read()), awkward_dir, "merge_changes_global")
 
 
 def test_previews_are_not_truncated(run):
@@ -64,17 +67,50 @@ def test_a_folder_of_checkpoints_is_audited(spark, tmp_path, run):
         (offsets / str(batch)).write_text('v1\n\n{"topic":{"0":%d}}' % offset)
     run("audit-checkpoints --folder $OUT/checkpoints --output $OUT/report")
     report = spark.read.parquet(str(tmp_path / "report"))
-    assert tuples_of(report, "run_id", "advance", "movement") == [("first run", -47, "reset"), ("first run", None, "first")]
+    movements = tuples_of(report, "run_id", "advance", "movement")
+    assert movements == [("first run", -47, "reset"), ("first run", None, "first")]
 
 
 def test_index_and_ask(tmp_path, run):
     (tmp_path / "docs").mkdir()
     (tmp_path / "docs" / "letter.txt").write_text("Sales grew. The warehouse moved to the harbour. Costs fell.")
     assert run("index-documents --documents $OUT/docs --index $OUT/index").startswith("1 chunks")
-    assert "moved to the harbour" in run("ask --index $OUT/index --answers $OUT/answers --question 'Where is the warehouse?'")
-
-
-def test_queries_are_run_by_name(run):
-    assert "compra_id" in run("query --name check_payment_status --data $DATA")
-    with pytest.raises(SystemExit, match="stream_users_to_lake"):
-        run("query --name nothing --data $DATA")
+    printed = run("ask --index $OUT/index --answers $OUT/answers --question 'Where is the warehouse?'")
+    assert "moved to the harbour" in printed
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("mirror --source $DATA/topic_records.parquet --rejects $OUT/bad --location", "endereco"),
+        ("log-changes --source $DATA/topic_records.parquet --location", ""),
+        ("count-changes --source $DATA/topic_records.parquet --location", "totals"),
+        ("track-sessions --source $DATA/topic_records.parquet --location", "sessions"),
+        ("total-purchases --source $DATA/topic_records.parquet --location", "totals"),
+        ("enrich-purchases --log $DATA/wal_changes.parquet --users $DATA/usuario.parquet --location", ""),
+        ("match-payments --log $DATA/wal_changes.parquet --location", "pairs"),
+        (
+            "join-addresses --data-dir $DATA --log $DATA/wal_changes.parquet --extract-time 2024-03-12 --location",
+            "view",
+        ),
+        ("follow-documents --documents $DATA/doc_files.parquet --index", "chunks"),
+        ("follow-questions --questions $DATA/questions.parquet --passages $DATA/passages.parquet --answers", "answers"),
+    ],
+    ids=lambda value: value.partition(" ")[0],
+)
+def test_streaming_commands_fill_their_tables(spark, tmp_path, run, command, table):
+    run(f"{command} $OUT/tables --checkpoint $OUT/run --until-caught-up")
+    assert not LakeTable(spark, str(tmp_path / "tables" / table)).read().isEmpty()
+
+
+def test_unwrapped_rejects_are_replayed_and_show_as_changes(run):
+    places = "--table $OUT/lake --rejects $OUT/bad"
+    run(f"ingest --source $DATA/topic_records.parquet {places} --checkpoint $OUT/run --until-caught-up")
+    run(f"replay-unwrapped {places}")
+    assert "@example." in run("read --table $OUT/lake --since-version 1")
+    assert "@example." not in run("read --table $OUT/lake --since-version 2")
+
+
+def test_queries_are_run_by_name_with_their_parameters(run):
+    printed = run("query check_payment_status --data-dir $DATA --allowed Rejeitado Expirado")
+    assert "Pago" in printed and "Expirado" not in printed

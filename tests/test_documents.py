@@ -66,7 +66,13 @@ def slow_nearest(text, vectors):
 def slow_page_chunks(folder):
     pages = expected_result(folder, "load_document_pages").sort_by([("file_id", "ascending"), ("page_no", "ascending")])
     return [
-        {"file_path": page["file_path"], "page_no": page["page_no"], "chunk_no": n, "file_id": page["file_id"], "chunk_text": text}
+        {
+            "file_path": page["file_path"],
+            "page_no": page["page_no"],
+            "chunk_no": n,
+            "file_id": page["file_id"],
+            "chunk_text": text,
+        }
         for page in pages.to_pylist()
         for n, text in enumerate(slow_chunks(page["page_text"] or ""))
     ]
@@ -131,9 +137,17 @@ def test_every_page_of_every_pdf_file_is_extracted(spark, large_dir):
     assert pages.where("page_text LIKE '%ã%'").count() > len(counts) / 2
 
 
+def test_answers_can_quote_pdf_files(spark, data_dir):
+    pages = tuples_of(retrieval.extract_pdf_pages(spark, data_dir), "page_text")
+    answers = retrieval.answer_questions_with_pdfs(spark, data_dir)
+    contexts = "".join(context for (context,) in tuples_of(answers, "context"))
+    assert any(chunk in contexts for (page,) in pages for chunk in slow_chunks(page))
+
+
 def test_chunks_and_the_stored_index(spark, awkward_dir):
     chunks = retrieval.chunk_pages(spark, awkward_dir)
-    assert_same_rows(rows_of(chunks), [{name: row[name] for name in chunks.columns} for row in slow_page_chunks(awkward_dir)])
+    expected = [{name: row[name] for name in chunks.columns} for row in slow_page_chunks(awkward_dir)]
+    assert_same_rows(rows_of(chunks), expected)
     assert_same_rows(rows_of(retrieval.build_document_index(spark, awkward_dir)), slow_index(awkward_dir))
 
 
@@ -175,14 +189,16 @@ def test_a_text_corpus_is_searched_exactly(spark, awkward_dir):
 def test_a_folder_is_indexed_and_only_its_changes_are_embedded_again(spark, tmp_path):
     folder, model = tmp_path / "my documents", RecordingModel(str(tmp_path / "calls"))
     (folder / "sub folder").mkdir(parents=True)
-    files = {"sub folder/a 100%.txt": b"one\ftwo", "b.pdf": made_up_pdf(b"BT (three) Tj ET"), "c.txt": b"\xff", "d": b"four"}
+    pdf = made_up_pdf(b"BT (three) Tj ET")
+    files = {"sub folder/a 100%.txt": b"one\ftwo", "b.pdf": pdf, "c.txt": b"\xff", "d": b"four"}
     for name, data in files.items():
         (folder / name).write_bytes(data)
 
     def mirrored(listing=lambda files: files):
         index = DocumentIndex(spark, str(tmp_path / "index"), model, text_or_pdf_pages)
         index.mirror(listing(read_document_folder(spark, str(folder))))
-        return tuples_of(index.chunks.read(), "file_path", "chunk_text"), tuples_of(index.unreadable.read(), "file_path")
+        unreadable = tuples_of(index.unreadable.read(), "file_path")
+        return tuples_of(index.chunks.read(), "file_path", "chunk_text"), unreadable
 
     kept = [("b.pdf", "three"), ("sub folder/a 100%.txt", "one"), ("sub folder/a 100%.txt", "two")]
     assert mirrored() == mirrored() == (sorted([*kept, ("d", "four")]), [("c.txt",)])
@@ -198,11 +214,13 @@ def test_stored_vectors_and_answers_are_not_asked_for_again(spark, awkward_dir,
     model, store = RecordingModel(str(tmp_path / "calls")), str(tmp_path / "vectors")
     chunks = [chunk["chunk_text"] for chunk in slow_page_chunks(awkward_dir)]
     for _ in range(2):
-        embedded = tuples_of(retrieval.embed_with_hosted_model(spark, awkward_dir, model, store), "chunk_text", "embedding")
+        vectors = retrieval.embed_with_hosted_model(spark, awkward_dir, model, store)
+        embedded = tuples_of(vectors, "chunk_text", "embedding")
         assert embedded == sorted(((text, slow_vector(text)) for text in chunks), key=repr)
     assert model.texts() == sorted(set(chunks))
 
-    index = DocumentIndex(spark, str(tmp_path / "index"), model, vector_store=calls.embedding_store(spark, store, model))
+    stored_vectors = calls.embedding_store(spark, store, model)
+    index = DocumentIndex(spark, str(tmp_path / "index"), model, vector_store=stored_vectors)
     completions = calls.completion_store(spark, str(tmp_path / "completions"), model)
     answers = open_answers(spark, str(tmp_path / "answers"))
     questions = frame_of(spark, "questions", [{"question_id": n, "question_text": "why?"} for n in range(2)])

@@ -11,7 +11,16 @@ from lakeweir.jobs import rejection_model
 from lakeweir.operators.envelope import decode_records, valid_records
 from lakeweir.plans import analytics, feed
 from lakeweir.sources.datasets import read_dataset
-from tests.support import CLUSTER_LIKE, DAY_MS, read_rows, rows_of, run_duckdb, session_settings, tuples_of
+from tests.support import (
+    CLUSTER_LIKE,
+    DAY_MS,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    run_duckdb,
+    session_settings,
+    tuples_of,
+)
 
 METHOD_RATE_SQL = """
     WITH examples AS (
@@ -78,7 +87,8 @@ def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, large_dir):
     reported = {(topic, key): estimate for topic, key, estimate in tuples_of(feed.approx_hot_keys(spark, large_dir))}
 
     assert reported and {key for key, count in counts.items() if count > 2 * tolerance} <= set(reported)
-    assert all(counts[key] >= tolerance and abs(estimate - counts[key]) <= tolerance for key, estimate in reported.items())
+    for key, estimate in reported.items():
+        assert counts[key] >= tolerance and abs(estimate - counts[key]) <= tolerance
 
 
 def test_the_rejection_model_beats_rates_by_method_on_later_payments(spark, large_dir):

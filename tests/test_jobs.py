@@ -69,7 +69,8 @@ def test_bootstrapping_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (tuples_of(source_tables.bootstrap(spark, extracts, str(tmp_path), "_again")) for _ in range(2))
     assert first == second
     assert dict(spark.table("compras_again.pagamento").dtypes) == PAYMENTS.columns
-    assert ("of a refused purchase", "orphan") in tuples_of(spark.table("compras_again.pagamento_refused"), "id", "outcome")
+    refused = spark.table("compras_again.pagamento_refused")
+    assert ("of a refused purchase", "orphan") in tuples_of(refused, "id", "outcome")
     with pytest.raises(ValueError, match="exists already"):
         source_tables.bootstrap(spark, extracts, str(tmp_path / "elsewhere"), "_again")
 

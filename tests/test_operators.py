@@ -1,5 +1,6 @@
 """The skew-proof operators against their plain counterparts, and the plans that they promise."""
 
+import json
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from lakeweir.functions import time
 from lakeweir.operators.capture import diff_snapshots
 from lakeweir.operators.components import connected_components
-from lakeweir.operators.envelope import decode_records, distinct_changes
+from lakeweir.operators.envelope import decode_records, distinct_changes, rewrap
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.ordered import earlier_max, earlier_sum, following, previous, scan_in_order
 from lakeweir.plans import analytics, integrity
-from lakeweir.session import scratch_folder
+from lakeweir.session import scratch_folder, side_by_side
+from lakeweir.sources.database import page_ranges
 from lakeweir.sources.datasets import read_dataset
-from tests.support import envelope, frame_of, read_rows, records, session_settings, tuples_of
+from tests.support import envelope, frame_of, payload, read_rows, records, session_settings, tuples_of
 
 
 def largest_task_share(rows):
@@ -47,9 +49,11 @@ def groups_by_flooding(links):
 def test_scans_agree_with_windows_over_whole_keys(spark, cluster_like):
     chance = random.Random(2)
     keys = ["hot"] * 12 + [None] * 5 + ["a", "i", "z"]
-    values = [(chance.choice(keys), n or None, chance.randrange(99) if chance.random() < 0.02 else None) for n in range(900)]
+    values = [
+        (chance.choice(keys), n or None, chance.randrange(99) if chance.random() < 0.02 else None) for n in range(900)
+    ]
     rows, value = spark.createDataFrame(values, "key string, position int, value int"), F.col("value")
-    scans = {"before": previous(value), "after": following(value), "most": earlier_max(value), "total": earlier_sum(value)}
+    scans = dict(before=previous(value), after=following(value), most=earlier_max(value), total=earlier_sum(value))
 
     in_order = Window.partitionBy("key").orderBy("position")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +69,8 @@ def test_scans_agree_with_windows_over_whole_keys(spark, cluster_like):
 
 def test_a_scan_spreads_a_single_key_over_many_tasks(spark, cluster_like):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        numbered = scan_in_order(spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], n=earlier_sum(F.lit(1)))
+        rows = spark.range(20_000).withColumn("key", F.lit(1))
+        numbered = scan_in_order(rows, ["key"], ["id"], n=earlier_sum(F.lit(1)))
         in_place = numbered.where("n = id")
         assert in_place.count() == 20_000
         assert largest_task_share(in_place) < 0.25
@@ -74,7 +79,8 @@ def test_a_scan_spreads_a_single_key_over_many_tasks(spark, cluster_like):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join_and_spreads_hot_keys(spark, cluster_like, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 500 END AS key"
-    facts, dimension = spark.range(9000).selectExpr("id", key), spark.range(400).selectExpr("id AS key", "-id AS detail")
+    facts = spark.range(9000).selectExpr("id", key)
+    dimension = spark.range(400).selectExpr("id AS key", "-id AS detail")
     joined = lookup(facts, dimension, ["key"], how, spread_by=["id"])
 
     assert tuples_of(joined) == tuples_of(facts.join(dimension, "key", how))
@@ -86,7 +92,8 @@ def test_components_of_a_chain_a_star_and_loose_pairs(spark, finishing_edges):
     chain = random.Random(4).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((100, n) for n in range(101, 200)), (300, 301), (301, 300), (400, 400)]
     found = {}
-    for node, component in tuples_of(connected_components(spark.createDataFrame(links, "a int, b int"), finishing_edges)):
+    edges = spark.createDataFrame(links, "a int, b int")
+    for node, component in tuples_of(connected_components(edges, finishing_edges)):
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == groups_by_flooding(links)
 
@@ -116,7 +123,8 @@ def test_applying_a_diff_to_the_old_state_gives_the_new(spark):
 
 def test_epoch_conversions_are_exact_and_ignore_the_time_zone(spark):
     micros = [-(2**63) + 1, -1001, -1, 0, 1_710_037_800_000_001, 2**63 - 1]
-    moments = spark.createDataFrame([(n,) for n in micros], "n bigint").withColumn("t", time.from_epoch_micros(F.col("n")))
+    numbers = spark.createDataFrame([(n,) for n in micros], "n bigint")
+    moments = numbers.withColumn("t", time.from_epoch_micros(F.col("n")))
     converted = moments.select("n", time.epoch_micros(F.col("t")), time.epoch_millis(F.col("t")))
     assert tuples_of(converted) == sorted(((n, n, n // 1000) for n in micros), key=repr)
     assert time.millis_of(datetime(1970, 1, 1, tzinfo=timezone(timedelta(hours=-3)))) == 3 * 3_600_000
@@ -143,6 +151,26 @@ def test_only_strict_json_is_well_formed(spark):
     ]
 
 
+def test_only_sound_bare_payloads_are_recovered(spark):
+    bare = [payload("a"), payload("a"), payload("b", "d"), payload("mistyped", idade="x"), payload(None)]
+    values = [*(json.dumps(value).encode() for value in bare), envelope("wrapped"), None]
+    recovered = distinct_changes(rewrap(frame_of(spark, "topic_records", records(values))))
+    assert tuples_of(recovered, "id", "op") == [("a", "u"), ("b", "d")]
+
+
+def test_page_ranges_cover_a_table_without_overlap():
+    assert page_ranges(0, 4) == ["ctid >= '(0,0)'"]
+    assert page_ranges(11, 2) == ["ctid >= '(0,0)' AND ctid < '(5,0)'", "ctid >= '(5,0)'"]
+
+
+def test_a_failed_side_write_fails_the_block_after_the_others_finish(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError), side_by_side(spark) as start:
+        start(lambda: 1 / 0)
+        start(lambda: finished.append(spark.range(3).count()))
+    assert finished == [3]
+
+
 def test_each_record_is_parsed_by_one_expression_for_its_table(spark, data_dir, capsys):
     plan = plan_of(distinct_changes(read_dataset(spark, data_dir, "topic_records")).where("op = 'd'"), capsys)
     assert plan.count("from_json(") == 4
@@ -150,7 +178,8 @@ def test_each_record_is_parsed_by_one_expression_for_its_table(spark, data_dir,
 
 
 def test_filters_and_rank_limits_are_pushed_down(spark, data_dir, capsys):
-    assert "PushedFilters: [IsNotNull(status), Not(In(status" in plan_of(integrity.check_payment_status(spark, data_dir), capsys)
+    status_check = plan_of(integrity.check_payment_status(spark, data_dir), capsys)
+    assert "PushedFilters: [IsNotNull(status), Not(In(status" in status_check
     assert "row_number(), 10, Partial" in plan_of(analytics.top_buyers_by_state(spark, data_dir), capsys)
 
 

@@ -1,6 +1,8 @@
 """Every stream, fed in shuffled parts with restarts and a crash between its writes, gives the batch result."""
 
 import hashlib
+import time
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -22,7 +24,7 @@ from lakeweir.streaming.activity import ChangeCounts, EditSessions
 from lakeweir.streaming.address_view import AddressView
 from lakeweir.streaming.archive import archive_stream, open_archive
 from lakeweir.streaming.ingest import ingest_users, log_user_changes, mirror_tables, open_change_log, open_mirrors
-from lakeweir.streaming.preview import raw_view
+from lakeweir.streaming.preview import decoded_view, print_continuously, raw_view
 from lakeweir.streaming.purchases import PaymentMatcher, PurchaseTotals, enrich_purchases, open_enriched_purchases
 from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
 from lakeweir.streaming.runner import Schedule
@@ -31,6 +33,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliveries,
+    envelope,
     expected_result,
     frame_of,
     read_rows,
@@ -80,7 +83,8 @@ def at(tmp_path):
 @pytest.mark.parametrize(("key", "query"), [(DAILY_KEY, "stream_users_to_lake"), (GLOBAL_KEY, "stream_current_users")])
 def test_user_ingestion(spark, awkward_dir, feed, at, key, query):
     def start(stream, schedule):
-        return ingest_users(stream, open_lake(spark, at(), key, buckets=2), open_rejects(spark, at("rejects")), schedule)
+        rejects = open_rejects(spark, at("rejects"))
+        return ingest_users(stream, open_lake(spark, at(), key, buckets=2), rejects, schedule)
 
     feed("topic_records", start)
     lake = open_lake(spark, at(), key).read()
@@ -140,7 +144,11 @@ def test_purchase_totals(spark, awkward_dir, feed, at):
 
 def test_enriched_purchases(spark, awkward_dir, feed, at):
     users = read_dataset(spark, awkward_dir, "usuario")
-    feed("wal_changes", lambda log, schedule: enrich_purchases(log, users, open_enriched_purchases(spark, at()), schedule))
+
+    def start(log, schedule):
+        return enrich_purchases(log, users, open_enriched_purchases(spark, at()), schedule)
+
+    feed("wal_changes", start)
     assert_matches_sql(open_enriched_purchases(spark, at()).read(), awkward_dir, "stream_enrich_purchases")
 
 
@@ -161,7 +169,8 @@ def test_address_view(spark, awkward_dir, feed, at):
 
 def test_a_refreshed_index_equals_one_built_at_once(spark, awkward_dir, feed, at):
     feed("doc_files", lambda files, schedule: refresh_index(files, DocumentIndex(spark, at(), buckets=2), schedule))
-    assert tuples_of(DocumentIndex(spark, at()).chunks.read()) == tuples_of(retrieval.build_document_index(spark, awkward_dir))
+    built_at_once = retrieval.build_document_index(spark, awkward_dir)
+    assert tuples_of(DocumentIndex(spark, at()).chunks.read()) == tuples_of(built_at_once)
 
 
 def test_each_arriving_question_is_answered_once(spark, awkward_dir, feed, at):
@@ -191,7 +200,8 @@ def test_a_live_stream_takes_up_files_as_they_arrive(spark, awkward_dir, tmp_pat
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     lake, schedule = open_lake(spark, at()), Schedule(at("new/checkpoint"), trigger_seconds=0.2)
-    query = ingest_users(stream_parquet(spark, str(inbox), "topic_records"), lake, open_rejects(spark, at("rejects")), schedule)
+    stream = stream_parquet(spark, str(inbox), "topic_records")
+    query = ingest_users(stream, lake, open_rejects(spark, at("rejects")), schedule)
     try:
         for number, part in enumerate(deliveries(awkward_dir, "topic_records", 2)):
             pq.write_table(part, tmp_path / "upload")
@@ -203,6 +213,21 @@ def test_a_live_stream_takes_up_files_as_they_arrive(spark, awkward_dir, tmp_pat
     assert_matches_sql(lake.read(), awkward_dir, "stream_users_to_lake")
 
 
+@pytest.mark.parametrize("view", [raw_view, decoded_view])
+def test_previews_run_under_continuous_processing(spark, at, view):
+    ticks = spark.readStream.format("rate").options(rowsPerSecond=20, numPartitions=1).load()
+    record = {"record_key": b"key", "record_value": envelope("a"), "topic": USERS.topic(), "partition_no": 0}
+    constants = {name: F.lit(value) for name, value in record.items()}
+    stream = ticks.toDF("record_ts", "record_offset").withColumns(constants)
+    query = print_continuously(view(stream), Schedule(at(), trigger_seconds=0.2))
+    try:
+        deadline = time.monotonic() + 60
+        while not Path(at(), "commits", "3").exists():
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
 def test_bytes_that_are_no_text_are_previewed_with_a_replacement_character(spark):
     view = raw_view(frame_of(spark, "topic_records", records([b"a\xffb", b"", None])))
     assert tuples_of(view, "record_offset", "value_text") == [(0, "a�b"), (1, ""), (2, None)]

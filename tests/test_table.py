@@ -109,6 +109,15 @@ def test_compacting_and_rebucketing_keep_the_rows(spark, table):
     assert tuples_of(table.read()) == everything
 
 
+def test_a_self_compacting_table_does_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sources.table.FOLDERS_BEFORE_COMPACTING", 3)
+    log = LakeTable(spark, str(tmp_path), Layout(COLUMNS, partition_by=("zone",), self_compacting=True))
+    for number in (0, 1, 2, 2, 3):
+        log.append(rows(spark, ("a", number, "x")), BatchId("stream", number))
+    assert len(log.version.folders) == 2
+    assert tuples_of(log.read(), "seq") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_table_is_not_opened_with_another_key_or_where_there_is_none(spark, table):
     with pytest.raises(FileNotFoundError):
         LakeTable(spark, table.location)

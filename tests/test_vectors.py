@@ -57,7 +57,8 @@ def test_approximate_search_probes_more_where_there_are_no_clusters(spark, tmp_p
     questions, passages = noise[:100], noise[100:]
     index = CellIndex(spark, str(tmp_path))
     index.build(spark.createDataFrame(pa.table({"passage_id": range(5000), "embedding": from_matrix(passages)})))
-    hits = index.search(spark.createDataFrame(pa.table({"question_id": range(100), "embedding": from_matrix(questions)})))
+    asked = pa.table({"question_id": range(100), "embedding": from_matrix(questions)})
+    hits = index.search(spark.createDataFrame(asked))
     assert share_of_right_hits(tuples_of(hits), dict(enumerate(questions)), dict(enumerate(passages))) >= 0.9
 
 
@@ -77,7 +78,8 @@ def test_cells_are_settled_tight_and_repeatable(spark, request, folder):
     first_means = cell_means(vectors, first_cells)
     assert (reported**2).sum() <= ((vectors - [first_means[cell] for cell in first_cells]) ** 2).sum() + 1e-9
     with session_settings(spark, CLUSTER_LIKE):
-        assert sorted(tuples_of(retrieval.train_index_cells(spark, folder), "passage_id", "cell_no")) == list(zip(ids, cells))
+        again = retrieval.train_index_cells(spark, folder)
+        assert sorted(tuples_of(again, "passage_id", "cell_no")) == list(zip(ids, cells))
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
@@ -89,6 +91,7 @@ def test_codes_of_sixteen_bytes_keep_four_fifths_of_the_variance(spark, request,
 
     assert [row["passage_id"] for row in rows] == list(passages) and {len(row["code"]) for row in rows} == {16}
     assert len({(tuple(vector), row["code"]) for vector, row in zip(vectors, rows)}) == len(set(map(tuple, vectors)))
-    assert ((vectors - [row["decoded"] for row in rows]) ** 2).sum() <= 0.2 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    error = ((vectors - [row["decoded"] for row in rows]) ** 2).sum()
+    assert error <= 0.2 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     with session_settings(spark, CLUSTER_LIKE):
         assert rows_of(retrieval.compress_index_vectors(spark, folder).orderBy("passage_id")) == rows
