@@ -15,7 +15,7 @@ from lakeweir.retrieval.calls import completion_store, embedding_store
 from lakeweir.retrieval.cells import CellIndex
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
 from lakeweir.retrieval.compression import CompressedVectors
-from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel, embedding_of
+from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, is_pdf, load_pages, pdf_pages, text_or_pdf_pages, text_pages
 from lakeweir.retrieval.passages import nearest_passages, passage_problems, passage_prompts, searchable
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE
@@ -62,12 +62,8 @@ def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = Hashing
         )
         for kind in ("passage", "question")
     )
-    return spread(texts, "item_id").select(
-        "kind",
-        "item_id",
-        F.size(words(F.col("text"))).cast("bigint").alias("token_count"),
-        embedding_of(F.col("text"), embedder).alias("embedding"),
-    )
+    counted = spread(texts, "item_id").withColumn("token_count", F.size(words(F.col("text"))).cast("bigint"))
+    return with_embedding(counted, "text", embedder).drop("text")
 
 
 def embed_with_hosted_model(

@@ -57,8 +57,11 @@ def hot_keys(records: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED_KEYS})").alias("sketch"), F.count("*").alias("records"))
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch", "sum(records) AS records")
-    counts = merged.where("records > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS}))", "records")
+    # Grouped by a constant, because the sketches cannot be combined by a task that has none.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"), F.sum("records").alias("records")
+    )
+    counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS}))", "records")
     parts = F.split("item", ":", 2)
     topic_length = parts[0].cast("int")
     return counts.where(F.col("count") > share * F.col("records")).select(

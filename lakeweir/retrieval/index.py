@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeweir.operators.merge import replace_keys, store_winners, unseen_rows, winning_rows
 from lakeweir.retrieval.calls import CallStore
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
-from lakeweir.retrieval.models import Embedder, HashingEmbedder, embedding_of
+from lakeweir.retrieval.models import Embedder, HashingEmbedder, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, load_pages, text_pages
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE, answerable, with_prompts
 from lakeweir.retrieval.search import NEAREST, Search
@@ -102,7 +102,7 @@ class DocumentIndex:
     def _embedded(self, rows: DataFrame, text_column: str, row_key: tuple[str, ...]) -> DataFrame:
         if self.vector_store:
             return self.vector_store.attach(rows, text_column, "embedding", row_key)
-        return rows.withColumn("embedding", embedding_of(F.col(text_column), self.embedder))
+        return with_embedding(rows, text_column, self.embedder)
 
 
 def open_answers(spark: SparkSession, location: str) -> LakeTable:

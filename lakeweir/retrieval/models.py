@@ -8,7 +8,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.vectors import from_matrix
@@ -80,10 +80,10 @@ class QuotingModel:
         return " ".join(max(shared, key=shared.get).split()[: settings.max_tokens])
 
 
-def embedding_of(text: Column, embedder: Embedder) -> Column:
-    """Embed a text column in Arrow batches. Null counts as the empty text."""
+def with_embedding(rows: DataFrame, text_column: str, embedder: Embedder) -> DataFrame:
+    """Add the `embedding` of a text column, computed in Arrow batches. Null counts as the empty text."""
 
     def embed_all(texts: pa.Array) -> pa.Array:
         return from_matrix(embedder.embed(texts.to_pylist()))
 
-    return F.arrow_udf(embed_all, "array<float>")(F.coalesce(text, F.lit("")))
+    return rows.withColumn("embedding", F.arrow_udf(embed_all, "array<float>")(F.coalesce(text_column, F.lit(""))))

@@ -80,7 +80,7 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, large_dir,
             assert sum(value <= estimate for value in values) >= (share - 0.005) * count
 
 
-def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, large_dir):
+def test_hot_keys_are_all_found_and_cold_ones_are_not(spark, cluster_like, large_dir):
     keyed = (row for row in read_rows(large_dir, "topic_records") if row["record_key"] is not None)
     counts = Counter((row["topic"], row["record_key"].decode()) for row in keyed)
     tolerance = 0.001 * counts.total()
