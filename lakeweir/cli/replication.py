@@ -26,9 +26,18 @@ def bootstrap(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
     return source_tables.bootstrap(spark, read_extracts(spark, data_dir), location).orderBy("table_name", "outcome")
 
 
-def insert_users(spark: SparkSession, staged: str, table: str, refused: str, load_time: datetime | None = None) -> None:
-    """Validate the STAGED user lines and append the good ones to TABLE."""
+def insert_users(
+    spark: SparkSession,
+    staged: str,
+    table: str,
+    refused: str,
+    extract: str | None = None,
+    load_time: datetime | None = None,
+) -> None:
+    """Validate the STAGED user lines and append the good ones to TABLE, which starts from EXTRACT if it is new."""
     users, refused_lines = source_tables.open_users(spark, table), source_tables.open_refused_lines(spark, refused)
+    if extract:
+        source_tables.seed_users(users, read_parquet(spark, extract, "usuario"))
     source_tables.insert_users(users, refused_lines, read_parquet(spark, staged, "usuario_loads"), load_time)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.time import timestamp_literal
 from lakeweir.operators.constraints import converted, is_too_long, type_problem
-from lakeweir.operators.joins import lookup, union_all
+from lakeweir.operators.joins import lookup, narrowed, union_all
 from lakeweir.operators.merge import append_unseen
-from lakeweir.session import cached
-from lakeweir.shop import TABLES, USERS, SourceTable
+from lakeweir.session import cached, materialize, side_by_side
+from lakeweir.shop import TABLES, USERS, ForeignKey, SourceTable
 from lakeweir.sources.catalog import create_schema, insert_missing, register_folder
 from lakeweir.sources.datasets import DATASET_COLUMNS
 from lakeweir.sources.table import LakeTable, Layout
@@ -33,9 +33,9 @@ def bootstrap(
         register_folder(spark, name, table.columns, folder)
         register_folder(spark, f"{name}_refused", {**table.columns, "outcome": "string"}, f"{folder}_refused")
 
-        with cached(_with_outcome(extracts[table.name], table, loaded_ids)) as checked:
-            insert_missing(checked.where("outcome = 'loaded'"), name, ["id"])
-            insert_missing(checked.where("outcome <> 'loaded'"), f"{name}_refused", ["id"])
+        with cached(_with_outcome(extracts[table.name], table, loaded_ids)) as checked, side_by_side(spark) as start:
+            start(insert_missing, checked.where("outcome = 'loaded'"), name, ["id"])
+            start(insert_missing, checked.where("outcome <> 'loaded'"), f"{name}_refused", ["id"])
 
         loaded_ids[table.name] = spark.table(name).select("id")
         stored = spark.table(name).select(F.lit("loaded").alias("outcome"))
@@ -61,6 +61,12 @@ def open_users(spark: SparkSession, location: str, buckets: int = 1) -> LakeTabl
     return LakeTable(spark, location, Layout({**USERS.columns, "line_id": "bigint"}, key=("id",), buckets=buckets))
 
 
+def seed_users(users: LakeTable, extract: DataFrame) -> None:
+    """Load the extract, unless the table has been started before."""
+    if not users.version.number:
+        users.append(extract.withColumn("line_id", F.lit(None)))
+
+
 def open_refused_lines(spark: SparkSession, location: str) -> LakeTable:
     columns = {**DATASET_COLUMNS["usuario_loads"], "reason": "string"}
     return LakeTable(spark, location, Layout(columns, key=("line_id",)))
@@ -74,7 +80,7 @@ def insert_users(users: LakeTable, refused: LakeTable, staged: DataFrame, load_t
     problems = (F.concat(F.lit(f"{name}_"), type_problem(F.col(name), kind)) for name, kind in USERS.columns.items())
     checked = staged.withColumn("reason", F.coalesce(F.when(F.col("id").isNull(), "null_key"), *problems))
     first_lines = checked.where(F.col("reason").isNull()).groupBy("id").agg(F.min("line_id").alias("first_line"))
-    stored = users.read().select("id", F.lit(True).alias("is_stored"), F.col("line_id").alias("stored_line"))
+    stored = narrowed(users.read(), staged, ["id"]).selectExpr("id", "true AS is_stored", "line_id AS stored_line")
     lines = lookup(checked, first_lines.join(stored, "id", "left"), ["id"], "left", spread_by=["line_id"])
     is_repeat = F.col("line_id") > F.col("first_line")
     key_problem = F.when(F.col("is_stored"), "existing_key").when(is_repeat, "duplicate_key")
@@ -91,24 +97,20 @@ def insert_users(users: LakeTable, refused: LakeTable, staged: DataFrame, load_t
 def erase_users(extracts: Mapping[str, DataFrame], deleted: DataFrame, location: str) -> DataFrame:
     """Carry the deletes of users (`id`, `ts_ms`) down the foreign keys, and return the erased rows.
 
-    Each table is written in one pass: `<location>/<table>/erased=false` is the cleaned table, and
-    `erased=true` keeps nothing of a row but its id and the delete that erased it.
+    The cleaned tables are written to `<location>/<table>`. Of an erased row, `<location>/erased/<table>` keeps
+    only the id and the delete that erased it.
     """
-    cause = ["user_id", "deleted_ms"]
-    causes = {USERS.name: deleted.select("id", F.col("id").alias("user_id"), F.col("ts_ms").alias("deleted_ms"))}
+    causes = {USERS.name: deleted.selectExpr("id", "id AS user_id", "ts_ms AS deleted_ms")}
     report = []
-    for table in TABLES:
-        link = table.foreign_key
-        column, parent = (link.column, link.parent) if link else ("id", table.name)
-        parents = causes[parent].withColumnRenamed("id", column)
-        marked = lookup(extracts[table.name], parents, [column], "left", spread_by=["id"])
-        is_erased = F.col("user_id").isNotNull()
-        kept_values = (F.when(~is_erased, F.col(name)).alias(name) for name in table.value_columns)
-        rows = marked.select("id", *kept_values, *cause, is_erased.alias("erased"))
-        rows.write.partitionBy("erased").parquet(f"{location}/{table.name}")
-
-        written = rows.sparkSession.read.schema(rows.schema).parquet(f"{location}/{table.name}")
-        erased = written.where("erased").select("id", *cause)
-        causes.setdefault(table.name, erased)
-        report.append(erased.select(F.lit(table.name).alias("table_name"), "*"))
+    with side_by_side(deleted.sparkSession) as start:
+        for table in TABLES:
+            rows, link = extracts[table.name], table.foreign_key or ForeignKey("id", table.name)
+            owned = rows.select("id", F.col(link.column).alias("owner"))
+            owners = causes[link.parent].withColumnRenamed("id", "owner")
+            doomed = lookup(owned, owners, ["owner"], "inner", spread_by=["id"]).drop("owner")
+            erased = materialize(doomed, "erased", f"{location}/erased/{table.name}")
+            start(rows.join(erased, "id", "left_anti").write.parquet, f"{location}/{table.name}")
+            # A user's children go even if the users table lacks the user, so its causes stay the deletes.
+            causes.setdefault(table.name, erased)
+            report.append(erased.select(F.lit(table.name).alias("table_name"), "*"))
     return union_all(report)

@@ -16,6 +16,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def narrowed(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Prepare a large table for a left or anti join with a small batch, by dropping the keys that the batch lacks.
+
+    Spark cannot broadcast the left side of such a join and would shuffle the whole table. The batch's keys
+    are broadcast only within the threshold; otherwise `stored` is returned as it is.
+    """
+    keys = incoming.select(F.struct(*key).alias("_wanted"))
+    if is_small(stored) or not is_small(keys):
+        return stored
+    return stored.join(F.broadcast(keys), F.struct(*key) == F.col("_wanted"), "left_semi")
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Join `facts`, where any key (null too) may be very frequent, to a `dimension` with few rows per key.
 
@@ -25,7 +37,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str,
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if is_small(dimension) or is_small(facts):
-        return facts.join(dimension, list(key), how)
+        return facts.join(narrowed(dimension, facts, key), list(key), how)
     hot_keys = F.broadcast(_hot_keys(facts, key))
     shares = F.coalesce("_shares", F.lit(1))
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.operators.joins import narrowed
 from lakeweir.session import cached
 from lakeweir.sources.table import BatchId, LakeTable
 
@@ -33,7 +34,8 @@ def winning_rows(table: LakeTable, rows: DataFrame, remember: Sequence[str] = ()
     key, order = list(table.layout.key), table.layout.order
     remembered = dict.fromkeys([*key, *order, *table.layout.partition_by, *remember])
     with cached(latest_per_key(rows, key, order)) as incoming:
-        stored = table.read_near(incoming.select(*key)).select(*key, F.struct(*remembered).alias("replaced"))
+        candidates = narrowed(table.read_near(incoming.select(*key)), incoming, key)
+        stored = candidates.select(*key, F.struct(*remembered).alias("replaced"))
         stored_position = F.struct(*(f"replaced.{name}" for name in order))
         is_later = F.col("replaced").isNull() | (F.struct(*order) > stored_position)
         with cached(incoming.join(stored, key, "left").where(is_later)) as winners:
@@ -82,7 +84,8 @@ def unseen_rows(table: LakeTable, rows: DataFrame) -> Iterator[DataFrame]:
         if not table.partitions:
             yield incoming
             return
-        stored = table.read_near(incoming).select(*(F.col(name).alias(f"_stored_{name}") for name in key))
+        candidates = narrowed(table.read_near(incoming), incoming, key)
+        stored = candidates.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
         is_stored = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
         with cached(incoming.join(stored, is_stored, "left_anti")) as unseen:
             yield unseen

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 COSTLY_WORK_BYTES_PER_TASK = 32 << 20
 INPUT_BYTES_PER_BUCKET = 16 << 30
 
+# Every bucket is a folder in every partition. A bucket that is still too large is written as many files.
+MOST_BUCKETS = 256
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from the sizes of the files. It runs no job."""
@@ -25,7 +28,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def buckets_for(source: DataFrame) -> int:
     """A bucket count for a new table that will be filled from `source`."""
-    return max(1, math.ceil(estimated_bytes(source) / INPUT_BYTES_PER_BUCKET))
+    return min(MOST_BUCKETS, 1 + estimated_bytes(source) // INPUT_BYTES_PER_BUCKET)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

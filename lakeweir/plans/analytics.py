@@ -93,7 +93,7 @@ def publish_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view that shows the lake with one current row for each user."""
-    schema = _new_schema(spark, "lake")
+    schema = _new_schema(spark, "reporting")
     table, view = f"{schema}.{sql_access.LAKE_TABLE}", f"{schema}.current_users"
     sql_access.register_dataset(spark, data_dir, "lake_usuarios", table)
     sql_access.create_current_users_view(spark, view, table)

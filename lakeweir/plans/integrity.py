@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.jobs.source_tables import bootstrap, erase_users, insert_users, open_refused_lines, open_users
+from lakeweir.jobs.source_tables import bootstrap, erase_users, insert_users, open_refused_lines, open_users, seed_users
 from lakeweir.operators import constraints
 from lakeweir.plans.inputs import dataset_buckets, read_user_versions
 from lakeweir.reports.users import deleted_users, reconcile
@@ -28,7 +28,7 @@ def insert_staged_users(
     """The users table after inserting the staged lines that pass validation."""
     folder = scratch_folder(spark, "user-load")
     users = open_users(spark, f"{folder}/usuario", dataset_buckets(spark, data_dir, "usuario"))
-    users.append(read_dataset(spark, data_dir, "usuario").withColumn("line_id", F.lit(None)))
+    seed_users(users, read_dataset(spark, data_dir, "usuario"))
     staged = read_dataset(spark, data_dir, "usuario_loads")
     insert_users(users, open_refused_lines(spark, f"{folder}/refused"), staged, load_time)
     return users.read().select(*USERS.columns, F.col("line_id").isNotNull().alias("inserted"))

@@ -30,10 +30,10 @@ def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def _document_index(
-    spark: SparkSession, data_dir: str, embedder: Embedder, extractor: PageExtractor
+    spark: SparkSession, data_dir: str, location: str, embedder: Embedder, extractor: PageExtractor
 ) -> indexing.DocumentIndex:
     buckets = dataset_buckets(spark, data_dir, "doc_files")
-    index = indexing.DocumentIndex(spark, scratch_folder(spark, "document-index"), embedder, extractor, buckets=buckets)
+    index = indexing.DocumentIndex(spark, location, embedder, extractor, buckets=buckets)
     index.refresh(read_dataset(spark, data_dir, "doc_files"))
     return index
 
@@ -76,10 +76,15 @@ def embed_with_hosted_model(
 
 
 def build_document_index(
-    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), extractor: PageExtractor = text_pages
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder = HashingEmbedder(),
+    extractor: PageExtractor = text_pages,
+    store: str | None = None,
 ) -> DataFrame:
-    """The stored index: the chunks and vectors of each file's current version."""
-    return _document_index(spark, data_dir, embedder, extractor).chunks.read()
+    """The stored chunks and vectors of each file's current version. An index at `store` is only refreshed."""
+    location = store or scratch_folder(spark, "document-index")
+    return _document_index(spark, data_dir, location, embedder, extractor).chunks.read()
 
 
 def answer_questions(
@@ -88,9 +93,11 @@ def answer_questions(
     embedder: Embedder = HashingEmbedder(),
     model: LanguageModel = QuotingModel(),
     extractor: PageExtractor = text_pages,
+    store: str | None = None,
 ) -> DataFrame:
-    """Index the documents, then store and return each question's context, prompt and answer."""
-    index, folder = _document_index(spark, data_dir, embedder, extractor), scratch_folder(spark, "answers")
+    """Each question's context, prompt and answer from the documents. An index and answers at `store` are reused."""
+    folder = store or scratch_folder(spark, "answers")
+    index = _document_index(spark, data_dir, f"{folder}/index", embedder, extractor)
     answers = indexing.open_answers(spark, f"{folder}/answers")
     completions = completion_store(spark, f"{folder}/completions", model)
     indexing.answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)
@@ -153,7 +160,7 @@ def retrieve_by_term_weights(spark: SparkSession, data_dir: str, k: int = NEARES
 def train_index_cells(spark: SparkSession, data_dir: str, cells: int = 32) -> DataFrame:
     """Each passage's cell in a stored, partitioned index, and its distance from the cell's mean."""
     index = CellIndex(spark, scratch_folder(spark, "cell-index"))
-    index.build(searchable(read_dataset(spark, data_dir, "passages")), cells)
+    index.build(searchable(read_dataset(spark, data_dir, "passages")), cells, settle=True)
     return index.entries.read().drop("embedding")
 
 
@@ -163,8 +170,7 @@ def approx_retrieve_passages(
     """The nearest passages within the cells near each question. An index at `store` is built once and reused."""
     questions, passages = map(searchable, _questions_and_passages(spark, data_dir))
     index = CellIndex(spark, store or scratch_folder(spark, "cell-index"))
-    # Probing adapts to the cells' borders, so roughly settled cells serve as well as converged ones.
-    index.build(passages, settled_share=0.15)
+    index.build(passages)
     return index.search(questions, k)
 
 

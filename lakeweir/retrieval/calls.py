@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakeweir.operators.joins import lookup
+from lakeweir.operators.joins import lookup, narrowed
 from lakeweir.retrieval.models import Embedder, GenerationSettings, LanguageModel
 from lakeweir.session import cached
 from lakeweir.sources.table import LakeTable, Layout
@@ -60,7 +60,8 @@ class CallStore:
         before, schema = self.table.version, self.table.read().schema
         call_all = _caller(self._call, self._texts_per_call, to_arrow_schema(schema))
         texts = requests.where(F.col("text").isNotNull()).distinct()
-        with cached(texts.join(self._finished(), "request", "left_anti")) as missing:
+        finished = narrowed(self._finished().select("request"), requests, ["request"])
+        with cached(texts.join(finished, "request", "left_anti")) as missing:
             commits = min(math.ceil(missing.count() / TEXTS_PER_COMMIT), MOST_COMMITS)
             for commit in range(commits):
                 stage = missing.where(F.pmod(F.xxhash64("request"), F.lit(commits)) == commit)

@@ -18,6 +18,9 @@ from lakeweir.sources.table import LakeTable, Layout
 MOST_CELLS = 4096
 MOST_PASSES = 100
 
+# Training ends once less than this share of the passages lie nearer to another cell's mean than to their own.
+ROUGH, SETTLED = 0.15, 0.04
+
 # A question probes its nearest cells, and any other cell whose border is within this share of the question's
 # distance from its own centre. Where the vectors form no clear clusters, it therefore probes more.
 FEWEST_PROBES = 4
@@ -41,16 +44,17 @@ class CellIndex:
         )
         self.codebook = load_codebook(self.cells)
 
-    def build(self, passages: DataFrame, cells: int | None = None, settled_share: float = 0.04) -> None:
+    def build(self, passages: DataFrame, cells: int | None = None, settle: bool = False) -> None:
         """Learn the cells and store every passage in its own. A finished index is left as it is.
 
-        Training goes on until less than `settled_share` of the passages lie nearer to another cell's mean.
+        Rough cells are enough for `search`. With `settle`, training starts from the passages with the lowest ids,
+        only ever improves on them, and goes on until almost every passage is nearest to its own cell's mean.
         """
         if self.codebook:
             return
         with cached(passages.select("passage_id", "embedding")) as vectors:
             cells = cells or cells_for(vectors.count())
-            self.codebook = train_codebook(vectors, cells, 1, MOST_PASSES, settled_share)
+            self.codebook = train_codebook(vectors, cells, 1, MOST_PASSES, SETTLED if settle else ROUGH, by_id=settle)
             if self.codebook:
                 self.entries.replace(self.entries.partitions, _assigned(vectors, self.codebook))
                 save_codebook(self.cells, self.codebook)

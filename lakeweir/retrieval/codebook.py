@@ -1,7 +1,7 @@
 """K-means over all vectors of an index, whole or cut into parts that are clustered side by side.
 
-Spark's own KMeans draws its start from the partitioning and fits one space at a time. Starting from the first
-distinct vectors makes the result depend on the data alone, and all parts share each pass over the table.
+Spark's own KMeans draws its start from the partitioning and fits one space at a time. Here the start
+depends on the data alone, so the result does too, and all parts share each pass over the table.
 """
 
 from collections.abc import Iterator
@@ -40,14 +40,14 @@ class Codebook:
 
 
 def train_codebook(
-    vectors: DataFrame, cells: int, parts: int, passes: int, settled_share: float = 0
+    vectors: DataFrame, cells: int, parts: int, passes: int, settled_share: float = 0, by_id: bool = False
 ) -> Codebook | None:
     """Cluster the `embedding` of rows keyed by `passage_id`; None if there are no rows.
 
-    Training ends after `passes` passes, or once less than `settled_share` of the vectors lie nearer to
-    another cell's mean than to their own.
+    Training starts from the distinct vectors with the lowest hashes, or `by_id` the lowest ids. It ends after
+    `passes` passes, or once less than `settled_share` of the vectors lie nearer to another cell's mean.
     """
-    seeds = _first_distinct(vectors, cells)
+    seeds = _first_distinct(vectors, cells, "passage_id" if by_id else "hash")
     if not len(seeds):
         return None
     centres = to_matrix(seeds).reshape(len(seeds), parts, -1).swapaxes(0, 1)
@@ -62,9 +62,9 @@ def train_codebook(
     return codebook
 
 
-def _first_distinct(vectors: DataFrame, count: int) -> pa.ChunkedArray:
-    first_ids = vectors.groupBy(F.xxhash64("embedding")).agg(F.min("passage_id").alias("passage_id"))
-    chosen = first_ids.select("passage_id").orderBy("passage_id").limit(count)
+def _first_distinct(vectors: DataFrame, count: int, order: str) -> pa.ChunkedArray:
+    first_ids = vectors.groupBy(F.xxhash64("embedding").alias("hash")).agg(F.min("passage_id").alias("passage_id"))
+    chosen = first_ids.orderBy(order).limit(count).select("passage_id")
     return vectors.join(F.broadcast(chosen), "passage_id").toArrow().sort_by("passage_id")["embedding"]
 
 

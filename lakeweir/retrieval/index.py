@@ -10,7 +10,7 @@ from lakeweir.retrieval.models import Embedder, HashingEmbedder, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, load_pages, text_pages
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE, answerable, with_prompts
 from lakeweir.retrieval.search import NEAREST, Search
-from lakeweir.session import cached
+from lakeweir.session import cached, side_by_side
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 
 CHUNK_KEY = ("file_id", "page_no", "chunk_no")
@@ -89,10 +89,10 @@ class DocumentIndex:
 
     def _replace_files(self, paths: DataFrame, files: DataFrame, batch: BatchId | None = None) -> None:
         paths, notes = paths.select("file_path"), {"embedder": self.embedder.name}
-        with cached(load_pages(files, self.extractor)) as pages:
+        with cached(load_pages(files, self.extractor)) as pages, side_by_side(self.chunks.spark) as start:
             chunks = self._embedded(chunk_pages(pages, self.chunking), "chunk_text", CHUNK_KEY)
-            replace_keys(self.chunks, paths, chunks, batch, notes)
-            replace_keys(self.unreadable, paths, pages.where(~F.col("readable")), batch)
+            start(replace_keys, self.chunks, paths, chunks, batch, notes)
+            start(replace_keys, self.unreadable, paths, pages.where(~F.col("readable")), batch)
 
     def search(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
         """The `k` chunks nearest to each `question_text`."""

@@ -96,8 +96,8 @@ def _partition_of(folder: str) -> Partition:
 class LakeTable:
     """The table at `location` as it was when opened, plus the changes made through this object.
 
-    `layout` describes a table that does not exist yet; an existing table keeps its own. `version` opens
-    an earlier state for reading.
+    `layout` describes a table that does not exist yet. An existing table keeps its own, except for the size of
+    its future files. `version` opens an earlier state for reading.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None, version: int | None = None):
@@ -113,8 +113,11 @@ class LakeTable:
             self.version = Version(layout)
         else:
             raise FileNotFoundError(f"There is no table at {location}")
-        if layout and not layout.has_same_rows_as(self.layout):
-            raise ValueError(f"The table at {location} has other columns or another key: {self.layout}")
+        if layout:
+            if not layout.has_same_rows_as(self.layout):
+                raise ValueError(f"The table at {location} has other columns or another key: {self.layout}")
+            resized = replace(self.layout, max_rows_per_file=layout.max_rows_per_file)
+            self.version = replace(self.version, layout=resized)
 
     @property
     def layout(self) -> Layout:

@@ -4,6 +4,8 @@ A count shows every record that is lost or applied twice, so the drill proves on
 storage that the checkpoint and the table together apply each record exactly once.
 """
 
+from contextlib import suppress
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,32 +31,48 @@ def open_counted_users(spark: SparkSession, location: str, buckets: int = 1) ->
 
 
 def ingest_counted_users(
-    records: DataFrame, users: LakeTable, schedule: Schedule, crash_after_write: bool = False
+    records: DataFrame, users: LakeTable, schedule: Schedule, crash_in_batch: int | None = None
 ) -> StreamingQuery:
     def combine(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["id"], CHANGE_ORDER, records=F.sum("records"))
 
     def handle(changes: DataFrame, batch: BatchId) -> None:
         fold_into(users, changes.withColumn("records", F.lit(1)), combine, batch)
-        if crash_after_write:
+        if batch.number == crash_in_batch:
             raise PlannedCrash
 
     return run_batches(table_changes(records, USERS), handle, schedule)
 
 
 def run_restart_drill(records: DataFrame, location: str, buckets: int = 1) -> LakeTable:
-    """Deliver all records in three parts: one is committed, one is cut short by a crash, one follows it."""
-    spark = records.sparkSession
-    inbox, schedule = f"{location}/inbox", Schedule(f"{location}/checkpoint", until_caught_up=True)
-    records = records.where(F.col("topic") == USERS.topic())
-    part = F.pmod(F.xxhash64(*RECORD_IDENTITY), F.lit(3))
-    for number, crashes in enumerate((False, True, False)):
-        records.where(part == number).write.mode("append").parquet(inbox)
-        stream = stream_parquet(spark, inbox, "topic_records")
+    """Ingest all user records in two runs that share a checkpoint.
+
+    The records arrive in three parts. The first run commits one and crashes on the next, after writing it.
+    The last part arrives while the job is down.
+    """
+    spark, inbox, checkpoint = records.sparkSession, f"{location}/inbox", f"{location}/checkpoint"
+
+    def deliver(part: int) -> None:
+        is_in_part = F.pmod(F.xxhash64(*RECORD_IDENTITY), F.lit(3)) == part
+        records.where((F.col("topic") == USERS.topic()) & is_in_part).write.mode("append").parquet(inbox)
+
+    def start(schedule: Schedule, crash_in_batch: int | None = None) -> StreamingQuery:
         users = open_counted_users(spark, f"{location}/users", buckets)
-        try:
-            ingest_counted_users(stream, users, schedule, crash_after_write=crashes).awaitTermination()
-        except StreamingQueryException as failure:
-            if not crashes or PlannedCrash.__name__ not in str(failure):
-                raise
-    return users
+        return ingest_counted_users(stream_parquet(spark, inbox, "topic_records"), users, schedule, crash_in_batch)
+
+    deliver(0)
+    first_run = start(Schedule(checkpoint, trigger_seconds=0.1), crash_in_batch=1)
+    try:
+        # A first part too large for one batch brings the crash forward. It is raised again below.
+        with suppress(StreamingQueryException):
+            first_run.processAllAvailable()
+        deliver(1)
+        first_run.awaitTermination()
+    except StreamingQueryException as failure:
+        if PlannedCrash.__name__ not in str(failure):
+            raise
+    finally:
+        first_run.stop()
+    deliver(2)
+    start(Schedule(checkpoint, until_caught_up=True)).awaitTermination()
+    return LakeTable(spark, f"{location}/users")

@@ -103,12 +103,13 @@ def test_streaming_commands_fill_their_tables(spark, tmp_path, run, command, tab
     assert not LakeTable(spark, str(tmp_path / "tables" / table)).read().isEmpty()
 
 
-def test_unwrapped_rejects_are_replayed_and_show_as_changes(run):
+def test_unwrapped_rejects_are_replayed_and_show_as_changes(spark, tmp_path, run):
     places = "--table $OUT/lake --rejects $OUT/bad"
     run(f"ingest --source $DATA/topic_records.parquet {places} --checkpoint $OUT/run --until-caught-up")
     run(f"replay-unwrapped {places}")
-    assert "@example." in run("read --table $OUT/lake --since-version 1")
-    assert "@example." not in run("read --table $OUT/lake --since-version 2")
+    run("read --table $OUT/lake --since-version 1 --output $OUT/changes")
+    # Every other bare record is mistyped, or superseded by a later change of the same day.
+    assert tuples_of(spark.read.parquet(str(tmp_path / "changes")), "id", "op", "new_op") == [("bare", "c", "d")]
 
 
 def test_queries_are_run_by_name_with_their_parameters(run):

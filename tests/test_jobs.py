@@ -101,11 +101,10 @@ def test_every_row_is_either_erased_or_kept_unchanged(spark, awkward_dir, tmp_pa
 
     assert {name for name, _ in erased} == {table.name for table in TABLES}
     for table in TABLES:
-        cleaned = spark.read.parquet(str(tmp_path / table.name / "erased=false")).select(*table.columns)
+        cleaned = spark.read.parquet(str(tmp_path / table.name))
         remaining = [row for row in rows_of(extracts[table.name]) if (table.name, row["id"]) not in erased]
         assert_same_rows(rows_of(cleaned), remaining)
-        traces = spark.read.parquet(str(tmp_path / table.name / "erased=true")).select(*table.value_columns)
-        assert traces.dropna("all").isEmpty()
+        assert spark.read.parquet(str(tmp_path / "erased" / table.name)).columns == ["id", "user_id", "deleted_ms"]
 
 
 def test_a_published_lake_takes_inserts_and_later_partitions(spark, data_dir, tmp_path):

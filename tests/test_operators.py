@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from lakeweir.functions import time
 from lakeweir.operators.capture import diff_snapshots
 from lakeweir.operators.components import connected_components
 from lakeweir.operators.envelope import decode_records, distinct_changes, rewrap
-from lakeweir.operators.joins import lookup
+from lakeweir.operators.joins import lookup, narrowed
 from lakeweir.operators.ordered import earlier_max, earlier_sum, following, previous, scan_in_order
 from lakeweir.plans import analytics, integrity
 from lakeweir.session import scratch_folder, side_by_side
@@ -87,6 +88,14 @@ def test_a_salted_lookup_equals_a_join_and_spreads_hot_keys(spark, cluster_like,
     assert largest_task_share(joined) < 0.3 < largest_task_share(facts.join(dimension, "key", how))
 
 
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch(spark):
+    stored = spark.range(5000).selectExpr("id % 1000 AS id", "nullif(id % 3, 0) AS lsn")
+    batch = spark.sql("SELECT * FROM VALUES (7, 1), (9, NULL) AS batch(id, lsn)")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert set(tuples_of(narrowed(stored, batch, ["id", "lsn"]))) == {(7, 1), (9, None)}
+        assert narrowed(stored, stored, ["id"]) is stored
+
+
 @pytest.mark.parametrize("finishing_edges", [0, 30])
 def test_components_of_a_chain_a_star_and_loose_pairs(spark, finishing_edges):
     chain = random.Random(4).sample(range(40), 40)
@@ -187,3 +196,9 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
+
+
+def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "job")
