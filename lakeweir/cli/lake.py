@@ -59,9 +59,9 @@ def compact(spark: SparkSession, table: str, buckets: int | None = None) -> None
         stored.compact()
 
 
-def list_obsolete(spark: SparkSession, table: str) -> None:
-    """Print the folders that the table's current version no longer uses."""
-    for folder in LakeTable(spark, table).obsolete_folders():
+def list_obsolete(spark: SparkSession, table: str, keep_from_version: int | None = None) -> None:
+    """Print the folders that no version from KEEP_FROM_VERSION on needs, by default from the current one."""
+    for folder in LakeTable(spark, table, version=keep_from_version).obsolete_folders():
         print(folder)
 
 

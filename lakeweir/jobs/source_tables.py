@@ -89,9 +89,9 @@ def insert_users(users: LakeTable, refused: LakeTable, staged: DataFrame, load_t
     stamp = timestamp_literal(load_time or datetime.now(UTC))
     values = {name: converted(F.col(name), kind) for name, kind in USERS.columns.items()}
     values |= {name: F.coalesce(values[name], stamp) for name in ("created_at", "updated_at")}
-    with cached(pending.select(*staged.columns, F.coalesce("reason", key_problem).alias("reason"))) as judged:
-        append_unseen(refused, judged.where(F.col("reason").isNotNull()))
-        users.append(judged.where(F.col("reason").isNull()).withColumns(values))
+    with cached(pending.select(*staged.columns, F.coalesce("reason", key_problem).alias("reason"))) as sorted_lines:
+        append_unseen(refused, sorted_lines.where(F.col("reason").isNotNull()))
+        users.append(sorted_lines.where(F.col("reason").isNull()).withColumns(values))
 
 
 def erase_users(extracts: Mapping[str, DataFrame], deleted: DataFrame, location: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """What Spark knows about the size of a DataFrame and of the cluster, for choosing a strategy."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-COSTLY_WORK_BYTES_PER_TASK = 32 << 20
+# With this much input for each core, the file splits alone keep a cluster evenly busy.
+WELL_SPLIT_BYTES_PER_CORE = 256 << 20
+
 INPUT_BYTES_PER_BUCKET = 16 << 30
 
 # Every bucket is a folder in every partition. A bucket that is still too large is written as many files.
@@ -32,7 +32,6 @@ def buckets_for(source: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out evenly by a unique key before costly per-row work, so one big file delays no task."""
+    """Before costly per-row work, deal a modest input over all cores by a unique key. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    by_size = math.ceil(estimated_bytes(rows) / COSTLY_WORK_BYTES_PER_TASK)
-    return rows.repartition(max(cores, min(by_size, shuffle_partitions(rows.sparkSession))), *key)
+    return rows if estimated_bytes(rows) >= cores * WELL_SPLIT_BYTES_PER_CORE else rows.repartition(cores, *key)

@@ -12,6 +12,7 @@ from lakeweir.reports import changes, checkpoints, topics
 from lakeweir.session import scratch_folder
 from lakeweir.shop import DELETE, USERS
 from lakeweir.sources.datasets import RECORD_IDENTITY, read_dataset
+from lakeweir.sources.files import read_checkpoint_folder
 from lakeweir.streaming.runner import TRIGGER_SECONDS
 
 
@@ -94,9 +95,10 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.partition_skew(read_topics(spark, data_dir))
 
 
-def audit_checkpoint_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement of every partition's offset, batch by batch, in every streaming run."""
-    return checkpoints.offset_movements(read_dataset(spark, data_dir, "checkpoint_files"))
+def audit_checkpoint_offsets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The movement of every partition's offset, batch by batch, in the dataset's runs or those in `folder`."""
+    files = read_checkpoint_folder(spark, folder) if folder else read_dataset(spark, data_dir, "checkpoint_files")
+    return checkpoints.offset_movements(files)
 
 
 def checkpoint_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:

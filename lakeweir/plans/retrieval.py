@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.text import words
 from lakeweir.operators.joins import union_all
-from lakeweir.operators.sizing import spread
-from lakeweir.plans.inputs import dataset_buckets
+from lakeweir.operators.sizing import buckets_for, spread
 from lakeweir.retrieval import index as indexing
 from lakeweir.retrieval.calls import completion_store, embedding_store
 from lakeweir.retrieval.cells import CellIndex
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
 from lakeweir.retrieval.compression import CompressedVectors
+from lakeweir.retrieval.index import DocumentIndex
 from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, is_pdf, load_pages, pdf_pages, text_or_pdf_pages, text_pages
 from lakeweir.retrieval.passages import nearest_passages, passage_problems, passage_prompts, searchable
@@ -23,24 +23,26 @@ from lakeweir.retrieval.search import NEAREST, Search
 from lakeweir.retrieval.terms import fit_term_weights, open_term_weights, search_by_terms
 from lakeweir.session import materialize, scratch_folder
 from lakeweir.sources.datasets import read_dataset
+from lakeweir.sources.files import read_document_folder
 
 
 def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_dataset(spark, data_dir, "questions"), read_dataset(spark, data_dir, "passages")
 
 
-def _document_index(
-    spark: SparkSession, data_dir: str, location: str, embedder: Embedder, extractor: PageExtractor
-) -> indexing.DocumentIndex:
-    buckets = dataset_buckets(spark, data_dir, "doc_files")
-    index = indexing.DocumentIndex(spark, location, embedder, extractor, buckets=buckets)
-    index.refresh(read_dataset(spark, data_dir, "doc_files"))
-    return index
+def _open_index(files: DataFrame, location: str, embedder: Embedder, extractor: PageExtractor) -> DocumentIndex:
+    return DocumentIndex(files.sparkSession, location, embedder, extractor, buckets=buckets_for(files))
 
 
-def load_document_pages(spark: SparkSession, data_dir: str, extractor: PageExtractor = text_pages) -> DataFrame:
-    """The pages of every version of every file, and one row for each file that cannot be read."""
-    return load_pages(read_dataset(spark, data_dir, "doc_files"), extractor).drop("problem")
+def _read_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return read_document_folder(spark, folder) if folder else read_dataset(spark, data_dir, "doc_files")
+
+
+def load_document_pages(
+    spark: SparkSession, data_dir: str, extractor: PageExtractor = text_pages, folder: str | None = None
+) -> DataFrame:
+    """The pages of every file version in the dataset, or in `folder`, and a row for each that cannot be read."""
+    return load_pages(_read_files(spark, data_dir, folder), extractor).drop("problem")
 
 
 def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +82,17 @@ def build_document_index(
     data_dir: str,
     embedder: Embedder = HashingEmbedder(),
     extractor: PageExtractor = text_pages,
+    folder: str | None = None,
     store: str | None = None,
 ) -> DataFrame:
     """The stored chunks and vectors of each file's current version. An index at `store` is only refreshed."""
-    location = store or scratch_folder(spark, "document-index")
-    return _document_index(spark, data_dir, location, embedder, extractor).chunks.read()
+    files = _read_files(spark, data_dir, folder)
+    index = _open_index(files, store or scratch_folder(spark, "document-index"), embedder, extractor)
+    if folder:
+        index.mirror(files)
+    else:
+        index.refresh(files)
+    return index.chunks.read()
 
 
 def answer_questions(
@@ -96,8 +104,9 @@ def answer_questions(
     store: str | None = None,
 ) -> DataFrame:
     """Each question's context, prompt and answer from the documents. An index and answers at `store` are reused."""
-    folder = store or scratch_folder(spark, "answers")
-    index = _document_index(spark, data_dir, f"{folder}/index", embedder, extractor)
+    files, folder = read_dataset(spark, data_dir, "doc_files"), store or scratch_folder(spark, "answers")
+    index = _open_index(files, f"{folder}/index", embedder, extractor)
+    index.refresh(files)
     answers = indexing.open_answers(spark, f"{folder}/answers")
     completions = completion_store(spark, f"{folder}/completions", model)
     indexing.answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)

@@ -1,6 +1,8 @@
 """Reports on the changes inside the table topics."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from lakeweir.operators.envelope import (
 )
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.ordered import earlier_max, previous, scan_in_order
-from lakeweir.shop import CREATE, DELETE, PURCHASES, READ, TABLES, UPDATE, SourceTable
+from lakeweir.shop import CREATE, DELETE, OPERATIONS, PURCHASES, READ, TABLES, UPDATE, SourceTable
 
 ROW_KEY = ("id", "topic")
 
@@ -47,7 +49,13 @@ def lineage(records: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def changes_with_operation(records: DataFrame, operations: Sequence[str]) -> DataFrame:
-    chosen = valid_records(decode_records(records)).where(F.col("op").isin(list(operations)))
+    """The changes with one of the operation codes. A record whose text lacks those codes is not even parsed."""
+    # JSON can spell a one-letter string in only two ways.
+    codes = [code for code in OPERATIONS if code in operations]
+    spellings = [*codes, *(f"\\u{ord(code):04x}" for code in codes)]
+    mentions = (F.col("record_value").cast("string").contains(f'"{spelling}"') for spelling in spellings)
+    candidates = records.where(reduce(operator.or_, mentions, F.lit(False)))
+    chosen = valid_records(decode_records(candidates)).where(F.col("op").isin(list(operations)))
     changes = drop_copies(chosen.select("topic", "id", *CHANGE_ORDER, "op"))
     return changes.withColumn("captured_at", format_epoch_millis(F.col("ts_ms")))
 
@@ -88,10 +96,10 @@ def impossible_sequences(records: DataFrame) -> DataFrame:
         .when((F.col("op") == CREATE) & ~follows_delete, "create_on_live_row")
         .when(F.col("op").isin(UPDATE, DELETE) & follows_delete, "change_after_delete")
     )
-    judged = compared.withColumns(
+    checked = compared.withColumns(
         {"previous_op": F.col("before.op"), "previous_ts_ms": F.col("before.ts_ms"), "problem": problem}
     )
-    return judged.drop("before").where(F.col("problem").isNotNull())
+    return checked.drop("before").where(F.col("problem").isNotNull())
 
 
 def overtaken_changes(records: DataFrame) -> DataFrame:

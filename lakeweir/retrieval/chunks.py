@@ -59,7 +59,7 @@ def chunk_texts(
 ) -> DataFrame:
     """Replace a text column with one row for each chunk, numbered by `chunk_no` from 0.
 
-    The rows are first dealt out by `row_key`, so the pages of one long file are chunked and embedded in parallel.
+    The rows are spread by `row_key`, so the pages of one long file are chunked and embedded in parallel.
     """
 
     def split_all(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.text import words
 from lakeweir.operators.joins import lookup
-from lakeweir.operators.sizing import spread
+from lakeweir.operators.sizing import shuffle_partitions, spread
 from lakeweir.retrieval.search import NEAREST, Pairs, Search, to_decimals
 from lakeweir.sources.table import LakeTable, Layout
 
@@ -19,7 +19,8 @@ def open_term_weights(spark: SparkSession, location: str) -> LakeTable:
 
 def fit_term_weights(weights: LakeTable, passages: DataFrame) -> None:
     """Store each term's smoothed inverse document frequency in place of the previous weights."""
-    terms = passages.select(F.explode(F.array_distinct(words(F.col("passage_text")))).alias("term"))
+    texts = spread(passages.select("passage_id", "passage_text"), "passage_id")
+    terms = texts.select(F.explode(F.array_distinct(words(F.col("passage_text")))).alias("term"))
     counted = terms.groupBy("term").agg(F.count("*").alias("passages"))
     idf = 1 + F.log((1 + passages.count()) / (1 + F.col("passages")))
     weights.replace(weights.partitions, counted.withColumn("idf", idf))
@@ -36,9 +37,9 @@ def search_by_terms(weights: LakeTable, questions: DataFrame, passages: DataFram
 
 
 def _weighted_terms(texts: DataFrame, key: str, text_column: str, weights: LakeTable) -> DataFrame:
-    """Each text's known terms and their weights. Spread by key, both groupings need no further shuffle."""
+    """Each text's known terms and their weights. Shuffling the texts once spares their many terms two shuffles."""
     term = F.explode(words(F.col(text_column))).alias("term")
-    occurrences = spread(texts.select(key, text_column), key).select(key, term)
+    occurrences = texts.repartition(shuffle_partitions(texts.sparkSession), key).select(key, term)
     counts = occurrences.groupBy(key, "term").count()
     known = lookup(counts, weights.read().select("term", "idf"), ["term"], "inner", spread_by=[key])
     weighted = F.struct("term", (F.col("count") * F.col("idf")).alias("weight"))

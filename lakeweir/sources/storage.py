@@ -32,6 +32,9 @@ class Folder:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString().removeprefix(f"{self.location}/") for match in matches]
 
+    def modified_millis(self, name: str) -> int:
+        return self._files.getFileStatus(self._path(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

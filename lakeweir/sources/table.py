@@ -191,12 +191,21 @@ class LakeTable:
             self.replace(fragmented, self.read(fragmented))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that only earlier versions or failed jobs use, for the storage's own clean-up."""
-        holding_files = set()
-        for depth in range(len(self.layout.partition_by) + 2):
-            files = self._root.glob("data/write=*" + "/*=*" * depth + "/*.parquet")
-            holding_files.update(file.removeprefix("data/").rpartition("/")[0] for file in files)
-        return [f"{self.data_location}/{folder}" for folder in sorted(holding_files - set(self.version.folders))]
+        """The folders that neither this version nor a later one needs, for the storage's own clean-up.
+
+        A folder written after this version may belong to a later one or to a running job, and is never listed.
+        """
+        published, current = self._root.modified_millis(_version_file(self.version.number)), set(self.version.folders)
+        a_file_in = {
+            file.removeprefix("data/").rpartition("/")[0]: file
+            for depth in range(len(self.layout.partition_by) + 2)
+            for file in self._root.glob("data/write=*" + "/*=*" * depth + "/*.parquet")
+        }
+        return sorted(
+            f"{self.data_location}/{folder}"
+            for folder, file in a_file_in.items()
+            if folder not in current and self._root.modified_millis(file) < published
+        )
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = self.layout.columns

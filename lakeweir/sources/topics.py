@@ -14,6 +14,9 @@ from lakeweir.sources.table import LakeTable, is_lake_table
 
 KAFKA_SCHEME = "kafka://"
 
+# A backlog is read in tasks of this size, however few partitions the topic has, and one task for a core in a batch.
+RECORDS_PER_TASK = 1_000_000
+
 
 def kafka_options(source: str, topics: Sequence[str]) -> dict[str, str]:
     """Subscribe from the first offset, so the snapshot is not missed, and carry on past lost offsets."""
@@ -22,7 +25,7 @@ def kafka_options(source: str, topics: Sequence[str]) -> dict[str, str]:
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
-        "maxRecordsPerPartition": "1000000",
+        "maxRecordsPerPartition": str(RECORDS_PER_TASK),
     }
 
 
@@ -52,7 +55,9 @@ def to_kafka_columns(records: DataFrame) -> DataFrame:
 def stream_records(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
     """The records of `topics` as a stream, from their start."""
     if source.startswith(KAFKA_SCHEME):
-        return from_kafka_columns(spark.readStream.format("kafka").options(**kafka_options(source, topics)).load())
+        reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
+        batch_size = RECORDS_PER_TASK * spark.sparkContext.defaultParallelism
+        return from_kafka_columns(reader.option("maxOffsetsPerTrigger", batch_size).load())
     if is_lake_table(spark, source):
         records = LakeTable(spark, source).read_stream()
     else:

@@ -65,6 +65,7 @@ def _topic_records():
         envelope("dst", "d", SKIPPED_HOUR_MS + 999),
         envelope(12345, nome=7, sobrenome=True),
         envelope("tie", "d", start, None),
+        envelope("escaped", "d").replace(b'"d"', rb'"\u0064"').replace(b'"op"', rb'"\u006fp"'),
         envelope("all-null", "c"),
         envelope("all-null", "u", start + 1),
         envelope("at-moment", "c", start + DAY_MS, nome="just in"),

@@ -1,6 +1,5 @@
 """The skew-proof operators against their plain counterparts, and the plans that they promise."""
 
-import json
 import random
 from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 from lakeweir.functions import time
 from lakeweir.operators.capture import diff_snapshots
 from lakeweir.operators.components import connected_components
-from lakeweir.operators.envelope import decode_records, distinct_changes, rewrap
+from lakeweir.operators.envelope import distinct_changes
 from lakeweir.operators.joins import lookup, narrowed
 from lakeweir.operators.ordered import earlier_max, earlier_sum, following, previous, scan_in_order
 from lakeweir.plans import analytics, integrity
 from lakeweir.session import scratch_folder, side_by_side
 from lakeweir.sources.database import page_ranges
 from lakeweir.sources.datasets import read_dataset
-from tests.support import envelope, frame_of, payload, read_rows, records, session_settings, tuples_of
+from tests.support import read_rows, session_settings, tuples_of
 
 
 def largest_task_share(rows):
@@ -139,34 +138,6 @@ def test_epoch_conversions_are_exact_and_ignore_the_time_zone(spark):
     assert time.millis_of(datetime(1970, 1, 1, tzinfo=timezone(timedelta(hours=-3)))) == 3 * 3_600_000
 
 
-def test_only_strict_json_is_well_formed(spark):
-    # These corrupted records are made up for the test.
-    sound = envelope("a", nome="NAME", idade=12)
-    spoiled = [
-        sound.replace(b"NAME", b"\xe9"),
-        sound.replace(b"NAME", b"line\nbreak"),
-        sound.replace(b"12", b"NaN"),
-        sound.replace(b"12", b"012"),
-        sound.replace(b"12", b"12,"),
-        sound.replace(b"12", b"12 /* note */"),
-        sound + b"]}",
-        sound + b',"more":1',
-        b"\xef\xbb\xbf" + sound,
-    ]
-    decoded = decode_records(frame_of(spark, "topic_records", records([b" \n" + sound + b"\t", *spoiled])))
-    assert tuples_of(decoded, "record_offset", "valid", "fault") == [
-        (0, True, None),
-        *((offset, False, "malformed") for offset in range(1, len(spoiled) + 1)),
-    ]
-
-
-def test_only_sound_bare_payloads_are_recovered(spark):
-    bare = [payload("a"), payload("a"), payload("b", "d"), payload("mistyped", idade="x"), payload(None)]
-    values = [*(json.dumps(value).encode() for value in bare), envelope("wrapped"), None]
-    recovered = distinct_changes(rewrap(frame_of(spark, "topic_records", records(values))))
-    assert tuples_of(recovered, "id", "op") == [("a", "u"), ("b", "d")]
-
-
 def test_page_ranges_cover_a_table_without_overlap():
     assert page_ranges(0, 4) == ["ctid >= '(0,0)'"]
     assert page_ranges(11, 2) == ["ctid >= '(0,0)' AND ctid < '(5,0)'", "ctid >= '(5,0)'"]

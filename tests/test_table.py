@@ -67,6 +67,7 @@ def test_a_reader_keeps_its_version_and_earlier_versions_can_be_opened(spark, ta
 
     assert tuples_of(reader) == tuples_of(LakeTable(spark, table.location, version=1).read()) == [("a", 1, "x")]
     assert [folder.split("/")[-2] for folder in table.obsolete_folders()] == ["zone=x"]
+    assert LakeTable(spark, table.location, version=1).obsolete_folders() == []
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table):
