@@ -51,9 +51,18 @@ def earlier_sum(value: Column) -> Scan:
 
 def scan_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add a column for each scan along the rows of `key`, sorted by `order` with nulls first."""
+    return scan_slices(with_slices(rows, key, order), key, order, **scans).drop("_slice")
+
+
+def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, which rises with key and order."""
+    return rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+
+
+def scan_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """`scan_in_order` for rows that have their slices. They keep them, so a second scan need not cut them again."""
     # Range boundaries come from a sample, so the slices are stored for all their readers to agree.
-    ranged = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
+    sliced = materialize(rows, "slices")
     in_slice = sliced.withColumns(
         {name: scan.over_frame(scan.value).over(_frame([*key, "_slice"], order, scan)) for name, scan in scans.items()}
     )

@@ -13,7 +13,7 @@ from lakeweir.operators.components import connected_components
 from lakeweir.operators.envelope import CHANGE_ORDER, drop_copies, row_image
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.merge import latest_per_key
-from lakeweir.operators.ordered import earlier_sum, following, previous, scan_in_order
+from lakeweir.operators.ordered import earlier_sum, following, previous, scan_in_order, scan_slices, with_slices
 from lakeweir.session import materialize
 from lakeweir.shop import DELETE, UPDATE, USERS
 
@@ -77,10 +77,11 @@ def net_changes(versions: DataFrame, start: datetime, end: datetime) -> DataFram
 def history_periods(versions: DataFrame) -> DataFrame:
     """One row for each period in which a user's details stayed the same. `versions` must be free of copies."""
     states = versions.select("id", *VERSION_ORDER, _live(DETAILS).alias("details"))
-    compared = scan_in_order(states, ["id"], VERSION_ORDER, before=previous(F.struct("details")))
+    sliced = with_slices(states, ["id"], VERSION_ORDER)
+    compared = scan_slices(sliced, ["id"], VERSION_ORDER, before=previous(F.struct("details")))
     turns = compared.where(~F.col("details").eqNullSafe(F.col("before.details"))).drop("before")
     opens = F.col("details").isNotNull()
-    periods = scan_in_order(
+    periods = scan_slices(
         turns, ["id"], VERSION_ORDER, earlier=earlier_sum(opens.cast("int")), valid_to_ms=following(F.col("ts_ms"))
     )
     return periods.where(opens).select(

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,9 @@ class CallStore:
         finished = narrowed(self._finished().select("request"), requests, ["request"])
         with cached(texts.join(finished, "request", "left_anti")) as missing:
             commits = min(math.ceil(missing.count() / TEXTS_PER_COMMIT), MOST_COMMITS)
-            for commit in range(commits):
-                stage = missing.where(F.pmod(F.xxhash64("request"), F.lit(commits)) == commit)
+            # Requests are hexadecimal hashes, so equal ranges of them, up to "g", are stages of equal size.
+            for start, end in pairwise([*(f"{256 * commit // commits:02x}" for commit in range(commits)), "g"]):
+                stage = missing.where((F.col("request") >= start) & (F.col("request") < end))
                 self.table.append(stage.repartition(self._concurrency, "request").mapInArrow(call_all, schema))
         failures, example = self.table.read_apart_from(before).select(F.count("error"), F.min("error")).first()
         if failures:

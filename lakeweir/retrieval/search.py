@@ -20,13 +20,22 @@ from lakeweir.operators.joins import lookup
 from lakeweir.session import cached, materialize
 
 NEAREST = 4
+
+# Costs are compared at six decimals, so two that are within the margin may turn out to tie.
 DECIMALS = 6
+TIE_MARGIN = 2 * 10.0**-DECIMALS
 
+# Questions are broadcast while their feature arrays have at most this many elements: 16 MB of vectors.
 BROADCAST_FEATURES = 4_000_000
+
+# Up to this many `within` values are handed to the scan as a filter, which skips the other groups' files.
 PUSHED_DOWN_GROUPS = 4096
-QUESTIONS_PER_BLOCK = 20_000
-ITEMS_PER_BLOCK = 100_000
 
+# Blocks large enough that scoring one costs far more than shuffling it.
+QUESTIONS_PER_BLOCK = 8192
+ITEMS_PER_BLOCK = 32_768
+
+# These bound the matrices that a task holds at once.
 _QUESTIONS_PER_TILE = 256
 _ITEMS_PER_TILE = 8192
 _PAIRS_PER_STEP = 4096
@@ -43,17 +52,28 @@ def to_decimals(values: np.ndarray) -> np.ndarray:
     return np.floor(values * 10**DECIMALS + 0.5) / 10**DECIMALS
 
 
+def kth_lowest_bound(costs: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a cost that is no lower than its k-th lowest and seldom higher.
+
+    The k-th lowest among the minima of groups of columns is one, and is found much faster than the true one.
+    """
+    rows, columns = costs.shape
+    groups = min(columns, 64 * k)
+    minima = costs[:, : columns - columns % groups].reshape(rows, -1, groups).min(axis=1)
+    place = min(k, groups) - 1
+    return np.partition(minima, place, axis=1)[:, place]
+
+
 def euclidean_scorer(question_vectors: pa.Array, item_vectors: pa.Array, k: int) -> Pairs:
     """A matrix product picks the candidates, and their distances are then computed term by term."""
     questions, items = to_matrix(question_vectors), to_matrix(item_vectors)
     question_norms = (questions**2).sum(axis=1)
     shifted = (-2 * questions) @ items.T
     shifted += (items**2).sum(axis=1)
-    last = min(k, len(items)) - 1
-    kth = np.maximum(np.partition(shifted, last, axis=1)[:, last] + question_norms, 0)
-    # Wide enough for the product's floating-point error and for every distance that ties at six decimals.
+    kth = np.maximum(kth_lowest_bound(shifted, k) + question_norms, 0)
+    # The slack covers the floating-point error of the product.
     slack = 1e-11 * (question_norms + kth)
-    reach = (np.sqrt(kth + slack) + 2 * 10.0**-DECIMALS) ** 2 + slack
+    reach = (np.sqrt(kth + slack) + TIE_MARGIN) ** 2 + slack
     rows, columns = np.divmod(np.flatnonzero(shifted <= (reach - question_norms)[:, None]), len(items))
     distances = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_PER_STEP):

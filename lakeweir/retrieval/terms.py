@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.text import words
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.sizing import shuffle_partitions, spread
-from lakeweir.retrieval.search import NEAREST, Pairs, Search, to_decimals
+from lakeweir.retrieval.search import NEAREST, TIE_MARGIN, Pairs, Search, kth_lowest_bound, to_decimals
 from lakeweir.sources.table import LakeTable, Layout
 
 
@@ -65,11 +65,10 @@ def _cosine_scorer(questions: pa.Array, passages: pa.Array, k: int) -> Pairs:
     starts = np.searchsorted(offered[by_term], np.arange(len(vocabulary) + 1))
     passage_rows, passage_weights = passage_rows[by_term], passage_weights[by_term]
 
-    scores = np.zeros((len(questions), len(passages)))
+    costs = np.zeros((len(questions), len(passages)))
     for row, term, weight in zip(question_rows, asked, question_weights):
         postings = slice(starts[term], starts[term + 1])
-        scores[row][passage_rows[postings]] += weight * passage_weights[postings]
-    place = max(len(passages) - k, 0)
-    floor = np.maximum(np.partition(scores, place, axis=1)[:, [place]] - 2e-6, 0)
-    rows, columns = np.divmod(np.flatnonzero(scores > floor), len(passages))
-    return rows, columns, -to_decimals(scores[rows, columns])
+        costs[row][passage_rows[postings]] -= weight * passage_weights[postings]
+    reach = np.minimum(kth_lowest_bound(costs, k) + TIE_MARGIN, 0)
+    rows, columns = np.divmod(np.flatnonzero(costs < reach[:, None]), len(passages))
+    return rows, columns, -to_decimals(-costs[rows, columns])

@@ -29,8 +29,20 @@ class Folder:
         return self._files.isFile(self._path(""))
 
     def glob(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return [match.getPath().toString().removeprefix(f"{self.location}/") for match in matches]
+        return [self._name(match) for match in self._matches(pattern)]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that fits the pattern. Hadoop sorts the matches, so the others are never fetched."""
+        matches = self._matches(pattern)
+        return self._name(matches[len(matches) - 1]) if matches else None
+
+    def _matches(self, pattern: str):
+        if any(character in self.location for character in "*?[]{}\\"):
+            raise ValueError(f"{self.location} would be taken for a pattern; choose a plainer location")
+        return self._files.globStatus(self._path(pattern)) or []
+
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.location}/")
 
     def modified_millis(self, name: str) -> int:
         return self._files.getFileStatus(self._path(name)).getModificationTime()

@@ -12,6 +12,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -238,14 +239,8 @@ class LakeTable:
         log.info("%s is at version %d, with %d folders", self.location, version.number, len(folders))
 
     def _last_version_number(self) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last without listing them all."""
-        number, step = 0, 1
-        while step:
-            if self._root.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
+        last = self._root.last_match("versions/*.json")
+        return int(PurePosixPath(last).stem) if last else 0
 
 
 def _version_file(number: int) -> str:
@@ -253,4 +248,4 @@ def _version_file(number: int) -> str:
 
 
 def is_lake_table(spark: SparkSession, location: str) -> bool:
-    return Folder(spark, location).exists(_version_file(1))
+    return Folder(spark, location).exists("versions")

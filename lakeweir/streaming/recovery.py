@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeweir.functions.time import epoch_micros, from_epoch_micros
 from lakeweir.operators.envelope import CHANGE_ORDER, table_changes
 from lakeweir.operators.merge import fold_into, latest_per_key
 from lakeweir.shop import USERS
-from lakeweir.sources.datasets import RECORD_IDENTITY, stream_parquet
+from lakeweir.sources.datasets import stream_parquet
 from lakeweir.sources.table import BatchId, LakeTable, Layout
 from lakeweir.streaming.ingest import CHANGE_COLUMNS
 from lakeweir.streaming.runner import Schedule, run_batches
@@ -51,10 +52,10 @@ def run_restart_drill(records: DataFrame, location: str, buckets: int = 1) -> La
     The last part arrives while the job is down.
     """
     spark, inbox, checkpoint = records.sparkSession, f"{location}/inbox", f"{location}/checkpoint"
+    parts = _thirds_by_arrival(records.where(F.col("topic") == USERS.topic()))
 
     def deliver(part: int) -> None:
-        is_in_part = F.pmod(F.xxhash64(*RECORD_IDENTITY), F.lit(3)) == part
-        records.where((F.col("topic") == USERS.topic()) & is_in_part).write.mode("append").parquet(inbox)
+        parts[part].write.mode("append").parquet(inbox)
 
     def start(schedule: Schedule, crash_in_batch: int | None = None) -> StreamingQuery:
         users = open_counted_users(spark, f"{location}/users", buckets)
@@ -76,3 +77,10 @@ def run_restart_drill(records: DataFrame, location: str, buckets: int = 1) -> La
     deliver(2)
     start(Schedule(checkpoint, until_caught_up=True)).awaitTermination()
     return LakeTable(spark, f"{location}/users")
+
+
+def _thirds_by_arrival(records: DataFrame) -> list[DataFrame]:
+    arrival = F.col("record_ts")
+    cuts = records.select(F.percentile_approx(epoch_micros(arrival), [1 / 3, 2 / 3], 100)).first()[0] or [0, 0]
+    early, late = (from_epoch_micros(F.lit(cut)) for cut in cuts)
+    return [records.where(part) for part in (arrival < early, arrival.between(early, late), arrival > late)]

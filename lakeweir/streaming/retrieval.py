@@ -43,10 +43,12 @@ def answer_stream(
     )
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
-        with unseen_rows(answers, rows) as fresh:
-            with cached(passage_prompts(fresh.where("outcome = 'answered'"), passages)) as prompts:
-                answered = completions.attach(prompts, "prompt", "answer", row_key=["question_id"])
-                answered = answered.select("question_id", F.col("hits.passage_id").alias("passage_ids"), "answer")
-                answers.append(fresh.join(answered, "question_id", "left"), batch)
+        with (
+            unseen_rows(answers, rows) as fresh,
+            cached(passage_prompts(fresh.where("outcome = 'answered'"), passages)) as prompts,
+        ):
+            answered = completions.attach(prompts, "prompt", "answer", row_key=["question_id"])
+            answered = answered.selectExpr("question_id", "ifnull(hits.passage_id, array()) AS passage_ids", "answer")
+            answers.append(fresh.join(answered, "question_id", "left"), batch)
 
     return run_batches(questions.withColumn("outcome", outcome), handle, schedule)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs import source_tables, sql_access
 from lakeweir.jobs.capture import CaptureSettings, capture, open_topics
-from lakeweir.operators.envelope import SOURCE_FIELDS, decode_records
+from lakeweir.jobs.replication import replicate_users
+from lakeweir.operators.envelope import SOURCE_FIELDS, decode_records, restore_timestamps
 from lakeweir.plans.capture import capture_users_to_topic
 from lakeweir.plans.inputs import EXTRACT_TIME
 from lakeweir.shop import PAYMENTS, TABLES, USERS
 from lakeweir.sources.datasets import read_dataset, read_extracts
-from tests.support import assert_same_rows, frame_of, rows_of, run_duckdb, tuples_of
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, rows_of, run_duckdb, tuples_of
 
 PUBLISHED_USERS_SQL = """
     SELECT * REPLACE (epoch_us(created_at) AS created_at, epoch_us(updated_at) AS updated_at)
@@ -64,6 +65,13 @@ def test_capture_resumes_and_publishes_nothing_twice(spark, data_dir, tmp_path):
         assert list(json.loads(record["record_value"])["payload"]["source"]) == list(SOURCE_FIELDS)
 
 
+def test_the_whole_flow_resumes_when_the_log_has_grown(spark, awkward_dir, tmp_path):
+    users, log = (read_dataset(spark, awkward_dir, name) for name in ("usuario", "wal_changes"))
+    for known_log in (log.where("lsn < 1050000000000000"), log):
+        name = replicate_users(users, known_log, EXTRACT_TIME, str(tmp_path), "resumed", buckets=2)
+    assert_matches_sql(restore_timestamps(spark.table(name), USERS), awkward_dir, "replicate_users_end_to_end")
+
+
 def test_bootstrapping_again_changes_nothing(spark, awkward_dir, tmp_path):
     extracts = read_extracts(spark, awkward_dir)
     first, second = (tuples_of(source_tables.bootstrap(spark, extracts, str(tmp_path), "_again")) for _ in range(2))

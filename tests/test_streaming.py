@@ -2,6 +2,7 @@
 
 import hashlib
 import time
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -19,6 +20,7 @@ from lakeweir.retrieval.index import DocumentIndex
 from lakeweir.shop import USERS
 from lakeweir.sources.datasets import RECORD_IDENTITY, read_dataset, stream_parquet
 from lakeweir.sources.storage import Folder
+from lakeweir.sources.table import LakeTable
 from lakeweir.sources.topics import from_kafka_columns, kafka_options, to_kafka_columns
 from lakeweir.streaming.activity import ChangeCounts, EditSessions
 from lakeweir.streaming.address_view import AddressView
@@ -26,6 +28,7 @@ from lakeweir.streaming.archive import archive_stream, open_archive
 from lakeweir.streaming.ingest import ingest_users, log_user_changes, mirror_tables, open_change_log, open_mirrors
 from lakeweir.streaming.preview import decoded_view, print_continuously, raw_view
 from lakeweir.streaming.purchases import PaymentMatcher, PurchaseTotals, enrich_purchases, open_enriched_purchases
+from lakeweir.streaming.recovery import run_restart_drill
 from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
 from lakeweir.streaming.runner import Schedule
 from tests.fakes import RecordingModel
@@ -196,6 +199,19 @@ def test_each_arriving_question_is_answered_once(spark, awkward_dir, feed, at):
     assert len(model.texts()) == len({answer for *_, answer in answers if answer})
 
 
+def test_the_restart_drill_replays_the_batch_that_it_cut_short(spark, awkward_dir, at, monkeypatch):
+    handled, has_applied = [], LakeTable.has_applied
+
+    def note_batch(table, batch):
+        handled.append((batch.number, has_applied(table, batch)))
+        return handled[-1][1]
+
+    monkeypatch.setattr(LakeTable, "has_applied", note_batch)
+    users = run_restart_drill(read_dataset(spark, awkward_dir, "topic_records"), at(), buckets=2)
+    assert [step for step, _ in groupby(handled)] == [(0, False), (1, False), (1, True), (2, False)]
+    assert_matches_sql(users.read(), awkward_dir, "stream_resume_after_stop")
+
+
 def test_a_live_stream_takes_up_files_as_they_arrive(spark, awkward_dir, tmp_path, at):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

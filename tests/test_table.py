@@ -1,5 +1,6 @@
 """Lake tables and the merges into them."""
 
+import json
 import random
 from datetime import date
 
@@ -127,6 +128,20 @@ def test_a_table_is_not_opened_with_another_key_or_where_there_is_none(spark, ta
         LakeTable(spark, table.location, Layout(COLUMNS, ("id", "zone")))
 
 
+def test_the_last_version_is_found_among_many_and_without_the_first(spark, table, tmp_path):
+    table.append(rows(spark))
+    state = json.loads((tmp_path / "a table" / "versions" / "000000000001.json").read_text())
+    (tmp_path / "expired" / "versions").mkdir(parents=True)
+    for number in random.Random(1).sample(range(95, 130), 35):
+        (tmp_path / "expired" / "versions" / f"{number:012d}.json").write_text(json.dumps({**state, "number": number}))
+    assert LakeTable(spark, str(tmp_path / "expired")).version.number == 129
+
+
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        LakeTable(spark, str(tmp_path / "lake[1]"), Layout(COLUMNS))
+
+
 def test_a_registered_table_shows_the_version_last_published(spark, table, tmp_path):
     create_schema(spark, "published", str(tmp_path))
     upsert(table, rows(spark, ("a", 1, "it's/x"), ("hidden", 0, "y")))

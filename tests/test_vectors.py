@@ -42,6 +42,11 @@ def test_questions_too_many_to_broadcast_are_searched_in_blocks(spark, awkward_d
     assert_matches_sql(getattr(retrieval, query)(spark, awkward_dir), awkward_dir, query)
 
 
+@pytest.mark.parametrize("query", ["retrieve_nearest_passages", "retrieve_by_term_weights"])
+def test_search_is_exact_over_thousands_of_passages(spark, large_dir, query):
+    assert_matches_sql(getattr(retrieval, query)(spark, large_dir), large_dir, query)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_approximate_search_finds_nine_hits_in_ten(spark, request, tmp_path, folder):
     folder = request.getfixturevalue(folder)
