@@ -1,25 +1,34 @@
 """Every query that SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakeweir.plans import named_queries
 from lakeweir.plans.sql import expected_result_sql
-from tests.support import assert_same_rows, expected_result
+from tests.support import CLUSTER_LIKE, assert_same_rows, expected_result, session_settings
 
-QUERIES = sorted(expected_result_sql())
+# Typical data as it is, and awkward data on the paths that large inputs take.
+SETTINGS = {"data_dir": {}, "awkward_dir": CLUSTER_LIKE}
 
 
-def check(spark, folder, name):
-    actual, expected = named_queries()[name](spark, folder).toArrow(), expected_result(folder, name)
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+@pytest.fixture(scope="module", params=SETTINGS)
+def results(spark, request):
+    """The data folder, and the outcome of each selected query on it. Small jobs mostly wait, so four run at once."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["results"] == request.param]
 
+    def run(name):
+        return named_queries()[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_typical_data(spark, data_dir, name):
-    check(spark, data_dir, name)
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as threads:
+        return folder, {name: threads.submit(run, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_awkward_data_on_the_paths_for_large_inputs(spark, cluster_like, awkward_dir, name):
-    check(spark, awkward_dir, name)
+@pytest.mark.parametrize("name", expected_result_sql())
+def test_query(results, name):
+    folder, outcomes = results
+    actual, expected = outcomes[name].result(), expected_result(folder, name)
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
