@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.jobs import lake as jobs
 from lakeweir.jobs.sql_access import run_sql
+from lakeweir.operators.buffer import UpsertBuffer, read_fresh
 from lakeweir.operators.capture import changes_since
 from lakeweir.operators.envelope import rewrap, table_changes
 from lakeweir.reports import checkpoints
@@ -17,6 +18,13 @@ from lakeweir.sources.table import LakeTable
 from lakeweir.sources.topics import read_records
 
 
+def _open_merged(spark: SparkSession, location: str) -> LakeTable:
+    """The table, after merging any batches that a stream left waiting."""
+    table = LakeTable(spark, location)
+    UpsertBuffer(table).flush()
+    return table
+
+
 def import_lake(spark: SparkSession, rows: str, table: str, current_only: bool = False, buckets: int = 1) -> None:
     """Start a lake at TABLE from the Parquet ROWS of an older one."""
     lake = jobs.open_lake(spark, table, jobs.GLOBAL_KEY if current_only else jobs.DAILY_KEY, buckets)
@@ -36,23 +44,23 @@ def replay_unwrapped(spark: SparkSession, rejects: str, table: str) -> None:
 
 def purge_deleted(spark: SparkSession, table: str) -> None:
     """Remove the users whose last row is a delete, and all delete markers, from the lake."""
-    lake = LakeTable(spark, table)
+    lake = _open_merged(spark, table)
     jobs.purge_users(lake, jobs.deleted_ids(lake))
 
 
 def repair_dates(spark: SparkSession, table: str) -> None:
     """Move lake rows that were dated in another time zone to their UTC day."""
-    print(f"Moved {jobs.repair_dates(LakeTable(spark, table)).count()} rows")
+    print(f"Moved {jobs.repair_dates(_open_merged(spark, table)).count()} rows")
 
 
 def backfill(spark: SparkSession, source: str, table: str, first_day: date, last_day: date) -> None:
     """Rebuild a range of the lake's days from the raw records in SOURCE, usually the archive."""
-    jobs.rebuild_days(LakeTable(spark, table), read_records(spark, source, [USERS.topic()]), first_day, last_day)
+    jobs.rebuild_days(_open_merged(spark, table), read_records(spark, source, [USERS.topic()]), first_day, last_day)
 
 
 def compact(spark: SparkSession, table: str, buckets: int | None = None) -> None:
-    """Merge the small files that appends left in a table, or divide it into a new number of BUCKETS."""
-    stored = LakeTable(spark, table)
+    """Merge a table's waiting batches and small files, or divide it into a new number of BUCKETS."""
+    stored = _open_merged(spark, table)
     if buckets:
         stored.rebucket(buckets)
     else:
@@ -73,6 +81,8 @@ def publish(spark: SparkSession, table: str, schema: str, schema_location: str,
 
 def read(spark: SparkSession, table: str, version: int | None = None, since_version: int | None = None) -> DataFrame:
     """Read a table as it is, as it was at VERSION, or only what changed after SINCE_VERSION."""
+    if version is None and since_version is None:
+        return read_fresh(spark, table)
     stored = LakeTable(spark, table, version=version)
     return stored.read() if since_version is None else changes_since(stored, since_version)
 

@@ -75,16 +75,17 @@ def ingest(
     schedule: Schedule,
     current_only: bool = False,
     buckets: int = 1,
+    merge_every: int = 1,
     server: str = SERVER_NAME,
 ) -> None:
     """Stream the user topic into the lake at TABLE.
 
     SOURCE is kafka://host:port or a folder of records. The lake keeps a row for each user and day, or with
-    --current-only one for each user.
+    --current-only one for each user. A very large lake is rewritten less if it takes MERGE_EVERY batches at once.
     """
     lake = open_lake(spark, table, GLOBAL_KEY if current_only else DAILY_KEY, buckets)
     records = stream_records(spark, source, [USERS.topic(server)])
-    ingest_users(records, lake, open_rejects(spark, rejects), schedule, server).awaitTermination()
+    ingest_users(records, lake, open_rejects(spark, rejects), schedule, server, merge_every).awaitTermination()
 
 
 def mirror(
@@ -94,12 +95,13 @@ def mirror(
     rejects: str,
     schedule: Schedule,
     buckets: int = 1,
+    merge_every: int = 1,
     server: str = SERVER_NAME,
 ) -> None:
     """Stream all four table topics into one typed table each under LOCATION."""
     records = stream_records(spark, source, [table.topic(server) for table in TABLES])
     mirrors = open_mirrors(spark, location, buckets)
-    mirror_tables(records, mirrors, open_rejects(spark, rejects), schedule, server).awaitTermination()
+    mirror_tables(records, mirrors, open_rejects(spark, rejects), schedule, server, merge_every).awaitTermination()
 
 
 def archive(

@@ -54,10 +54,10 @@ def import_rows(lake: LakeTable, rows: DataFrame) -> None:
 
 def merge_changes(lake: LakeTable, changes: DataFrame, batch: BatchId | None = None) -> None:
     """Upsert flat user changes, each into the partition of its UTC capture day."""
-    upsert(lake, _as_lake_rows(changes), batch)
+    upsert(lake, as_lake_rows(changes), batch)
 
 
-def _as_lake_rows(changes: DataFrame) -> DataFrame:
+def as_lake_rows(changes: DataFrame) -> DataFrame:
     return with_capture_date(changes).withColumn("origin", F.lit(FROM_TOPIC))
 
 
@@ -106,7 +106,7 @@ def rebuild_days(lake: LakeTable, records: DataFrame, first_day: date, last_day:
     if tuple(lake.layout.key) != DAILY_KEY:
         raise ValueError("Days can be rebuilt only in a lake with one row for each user and day")
     changes = table_changes(records, USERS).where(utc_date(F.col("ts_ms")).between(first_day, last_day))
-    rebuilt = latest_per_key(_as_lake_rows(changes), DAILY_KEY, LAKE_ORDER)
+    rebuilt = latest_per_key(as_lake_rows(changes), DAILY_KEY, LAKE_ORDER)
     lake.replace(_partitions_between(lake, first_day, last_day), rebuilt)
 
 

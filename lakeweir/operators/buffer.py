@@ -1,0 +1,55 @@
+"""Upserts that are collected and merged together, for tables too large to rewrite with every batch.
+
+A batch with keys in most buckets costs nearly as much rewriting as a hundred such batches together. Parked
+in a small table beside the large one, a batch costs only its own size and can be read at once.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeweir.operators.merge import latest_per_key, upsert
+from lakeweir.sources.table import BatchId, LakeTable, Layout, is_lake_table
+
+
+class UpsertBuffer:
+    """Merges into `table` once for every `merge_every` batches. Until then only `read_fresh` shows them."""
+
+    def __init__(self, table: LakeTable, merge_every: int = 1):
+        self._table, self._merge_every = table, merge_every
+        self._parked = LakeTable(table.spark, _buffer_location(table.location), Layout(table.layout.columns))
+
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        # An empty table has nothing to rewrite, so its first batch goes straight in.
+        if self._merge_every > 1 and self._table.partitions:
+            latest = latest_per_key(rows, self._table.layout.key, self._table.layout.order)
+            self._parked.append(latest, batch, notes={"waiting": self._waiting + 1})
+        else:
+            upsert(self._table, rows, batch)
+        if self._waiting >= self._merge_every:
+            self.flush()
+
+    def flush(self) -> None:
+        """Merge what is waiting. After a failure between the two commits it is merged again, to no effect."""
+        if self._waiting:
+            upsert(self._table, self._parked.read())
+            self._parked.replace(self._parked.partitions, self._parked.read(partitions=()), notes={"waiting": 0})
+
+    @property
+    def _waiting(self) -> int:
+        return self._parked.version.notes.get("waiting", 0)
+
+
+def read_fresh(spark: SparkSession, location: str) -> DataFrame:
+    """A table with any waiting batches applied. Only the stored rows of their keys are compared with them."""
+    if not is_lake_table(spark, _buffer_location(location)):
+        return LakeTable(spark, location).read()
+    # The buffer is opened first: rows that leave it meanwhile are then found in the table.
+    waiting = LakeTable(spark, _buffer_location(location)).read()
+    table = LakeTable(spark, location)
+    stored, key = table.read(), list(table.layout.key)
+    contested = stored.join(waiting, key, "left_semi").unionByName(waiting)
+    fresh = stored.join(waiting, key, "left_anti").unionByName(latest_per_key(contested, key, table.layout.order))
+    return fresh.select(*stored.columns)
+
+
+def _buffer_location(table_location: str) -> str:
+    return f"{table_location}/buffer"

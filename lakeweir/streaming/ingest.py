@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeweir.functions.time import utc_date
-from lakeweir.jobs.lake import merge_changes
+from lakeweir.jobs.lake import as_lake_rows
 from lakeweir.jobs.quarantine import quarantined
+from lakeweir.operators.buffer import UpsertBuffer
 from lakeweir.operators.envelope import CHANGE_ORDER, change_columns, decode_records, restore_timestamps, table_changes
-from lakeweir.operators.merge import append_unseen, upsert
+from lakeweir.operators.merge import append_unseen
 from lakeweir.session import side_by_side
 from lakeweir.shop import SERVER_NAME, TABLES, USERS
 from lakeweir.sources.table import BatchId, LakeTable, Layout
@@ -20,13 +21,22 @@ CHANGE_COLUMNS = {"op": "string", "ts_ms": "bigint", "lsn": "bigint"}
 
 
 def ingest_users(
-    records: DataFrame, lake: LakeTable, rejects: LakeTable, schedule: Schedule, server: str = SERVER_NAME
+    records: DataFrame,
+    lake: LakeTable,
+    rejects: LakeTable,
+    schedule: Schedule,
+    server: str = SERVER_NAME,
+    merge_every: int = 1,
 ) -> StreamingQuery:
-    """Decode the user topic and upsert each micro-batch into the lake. Invalid records go to `rejects`."""
+    """Decode the user topic and upsert each micro-batch into the lake. Invalid records go to `rejects`.
+
+    For a very large lake, `merge_every` merges so many batches in one rewrite; see `UpsertBuffer`.
+    """
+    writer = UpsertBuffer(lake, merge_every)
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         with quarantined(decode_records(rows, [USERS], server), change_columns(USERS), rejects, batch) as changes:
-            merge_changes(lake, changes, batch)
+            writer.upsert(as_lake_rows(changes), batch)
 
     return run_batches(records.where(F.col("topic") == USERS.topic(server)), handle, schedule)
 
@@ -49,15 +59,17 @@ def mirror_tables(
     rejects: LakeTable,
     schedule: Schedule,
     server: str = SERVER_NAME,
+    merge_every: int = 1,
 ) -> StreamingQuery:
     """Replicate all published tables from one stream, with one checkpoint."""
+    writers = {name: UpsertBuffer(mirror, merge_every) for name, mirror in mirrors.items()}
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
         decoded, columns = decode_records(rows, TABLES, server), ["topic", "id", "after", *CHANGE_COLUMNS]
         with quarantined(decoded, columns, rejects, batch) as changes, side_by_side(rejects.spark) as start:
             for table in TABLES:
                 flat = changes.where(F.col("topic") == table.topic(server)).select(*change_columns(table))
-                start(upsert, mirrors[table.name], restore_timestamps(flat, table), batch)
+                start(writers[table.name].upsert, restore_timestamps(flat, table), batch)
 
     return run_batches(records, handle, schedule)
 

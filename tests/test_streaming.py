@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs.lake import DAILY_KEY, GLOBAL_KEY, open_lake, without_deletes
 from lakeweir.jobs.quarantine import open_rejects
+from lakeweir.operators.buffer import read_fresh
 from lakeweir.plans import retrieval
 from lakeweir.plans.inputs import EXTRACT_TIME
 from lakeweir.retrieval.calls import completion_store
@@ -94,6 +95,16 @@ def test_user_ingestion(spark, awkward_dir, feed, at, key, query):
     assert_matches_sql(lake if key == DAILY_KEY else without_deletes(lake), awkward_dir, query)
 
 
+def test_buffered_user_ingestion(spark, awkward_dir, feed, at):
+    def start(stream, schedule):
+        lake, rejects = open_lake(spark, at(), GLOBAL_KEY), open_rejects(spark, at("rejects"))
+        return ingest_users(stream, lake, rejects, schedule, merge_every=5)
+
+    feed("topic_records", start, crash_after=2)
+    assert LakeTable(spark, at()).version.number == 1
+    assert_matches_sql(without_deletes(read_fresh(spark, at())), awkward_dir, "stream_current_users")
+
+
 def test_mirrors_of_all_tables_and_their_rejects(spark, awkward_dir, feed, at):
     def start(stream, schedule):
         return mirror_tables(stream, open_mirrors(spark, at()), open_rejects(spark, at("rejects")), schedule)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeweir.jobs import lake as jobs
+from lakeweir.operators.buffer import UpsertBuffer, read_fresh
 from lakeweir.operators.envelope import table_changes
 from lakeweir.operators.merge import append_unseen, fold_into, upsert
 from lakeweir.shop import USERS
@@ -54,6 +55,22 @@ def test_an_upsert_rewrites_only_the_partition_of_a_superseded_row(spark, table)
     assert tuples_of(table.read().where("id IN ('0', '1')")) == [("0", 2, "zone 1"), ("1", 1, "zone 1")]
 
 
+def test_buffered_batches_are_readable_at_once_and_merged_together(spark, table):
+    chance, seen, versions = random.Random(9), [], []
+    log = [(str(chance.randrange(9)), seq, chance.choice("xy")) for seq in chance.sample(range(30), 30)]
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        seen += log[6 * number : 6 * number + 6]
+        reopened = LakeTable(spark, table.location, table.layout)
+        UpsertBuffer(reopened, merge_every=3).upsert(rows(spark, *seen[-6:]), BatchId("stream", number))
+        latest = {row[0]: row for row in sorted(seen, key=lambda row: row[1])}
+        assert tuples_of(read_fresh(spark, table.location)) == sorted(latest.values(), key=repr)
+        versions.append(reopened.version.number)
+
+    assert versions == [1, 1, 1, 1, 2, 2, 2]
+    UpsertBuffer(reopened).flush()
+    assert tuples_of(reopened.read()) == sorted(latest.values(), key=repr)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(rows(spark, ("a", 1, "x")))
     with pytest.raises(Exception, match="out of luck"):
