@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.text import words
 from lakeweir.operators.joins import lookup
-from lakeweir.operators.sizing import shuffle_partitions, spread
+from lakeweir.operators.sizing import spread
 from lakeweir.retrieval.search import NEAREST, TIE_MARGIN, Pairs, Search, kth_lowest_bound, to_decimals
 from lakeweir.sources.table import LakeTable, Layout
 
@@ -39,7 +39,7 @@ def search_by_terms(weights: LakeTable, questions: DataFrame, passages: DataFram
 def _weighted_terms(texts: DataFrame, key: str, text_column: str, weights: LakeTable) -> DataFrame:
     """Each text's known terms and their weights. Shuffling the texts once spares their many terms two shuffles."""
     term = F.explode(words(F.col(text_column))).alias("term")
-    occurrences = texts.repartition(shuffle_partitions(texts.sparkSession), key).select(key, term)
+    occurrences = texts.repartition(key).select(key, term)
     counts = occurrences.groupBy(key, "term").count()
     known = lookup(counts, weights.read().select("term", "idf"), ["term"], "inner", spread_by=[key])
     weighted = F.struct("term", (F.col("count") * F.col("idf")).alias("weight"))
