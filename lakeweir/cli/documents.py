@@ -89,8 +89,8 @@ def ask(
         asked = spark.sql("SELECT xxhash64(:text) AS question_id, :text AS question_text", {"text": question})
     stored = open_answers(spark, f"{answers}/answers")
     completions = _open_completions(spark, answers, model_url, model_name, token_variable)
-    chunks = _open_index(spark, index, embedder_url, embedder_name, token_variable)
-    answer_from_index(chunks, asked, completions, stored)
+    documents = _open_index(spark, index, embedder_url, embedder_name, token_variable)
+    answer_from_index(documents, asked, completions, stored)
     stored.read().join(asked, "question_id").select("question_text", "answer").show(truncate=False, vertical=True)
 
 

@@ -36,6 +36,7 @@ def pdf_page_texts(data: bytes) -> list[str]:
 
 
 def simple_pdf_page_texts(data: bytes) -> list[str]:
+    """The reader that needs no package."""
     if b"%%EOF" not in data[-1024:]:
         raise ValueError("the file is cut short")
     if feature := _UNSUPPORTED.search(data):

@@ -32,10 +32,12 @@ def open_lake(spark: SparkSession, location: str, key: tuple[str, ...] = DAILY_K
 
 
 def stored_date() -> Column:
+    """The date of the partition in which a lake row lies."""
     return F.make_date(*DATE_PARTS)
 
 
 def with_capture_date(rows: DataFrame) -> DataFrame:
+    """Set `ts_unix`, `year`, `month` and `day` from the capture time `ts_ms`."""
     return rows.withColumns(capture_date_parts(F.col("ts_ms")))
 
 
@@ -58,6 +60,7 @@ def merge_changes(lake: LakeTable, changes: DataFrame, batch: BatchId | None = N
 
 
 def as_lake_rows(changes: DataFrame) -> DataFrame:
+    """Flat user changes with the columns that the lake stores."""
     return with_capture_date(changes).withColumn("origin", F.lit(FROM_TOPIC))
 
 

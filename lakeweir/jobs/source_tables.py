@@ -68,6 +68,7 @@ def seed_users(users: LakeTable, extract: DataFrame) -> None:
 
 
 def open_refused_lines(spark: SparkSession, location: str) -> LakeTable:
+    """The staged lines that were not inserted, unchanged, each with its `reason`."""
     columns = {**DATASET_COLUMNS["usuario_loads"], "reason": "string"}
     return LakeTable(spark, location, Layout(columns, key=("line_id",)))
 

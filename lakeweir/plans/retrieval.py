@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from lakeweir.functions.text import words
 from lakeweir.operators.joins import union_all
 from lakeweir.operators.sizing import buckets_for, spread
-from lakeweir.retrieval import index as indexing
 from lakeweir.retrieval.calls import completion_store, embedding_store
 from lakeweir.retrieval.cells import CellIndex
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
 from lakeweir.retrieval.compression import CompressedVectors
-from lakeweir.retrieval.index import DocumentIndex
+from lakeweir.retrieval.index import CHUNK_KEY, DocumentIndex, answer_from_index, open_answers, page_chunks
 from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, is_pdf, load_pages, pdf_pages, text_or_pdf_pages, text_pages
 from lakeweir.retrieval.passages import nearest_passages, passage_problems, passage_prompts, searchable
@@ -53,7 +52,7 @@ def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_pages(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
     """The overlapping chunks of every page of every text file."""
-    return indexing.chunk_pages(load_document_pages(spark, data_dir), chunking).drop("file_path")
+    return page_chunks(load_document_pages(spark, data_dir), chunking).drop("file_path")
 
 
 def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder()) -> DataFrame:
@@ -74,7 +73,7 @@ def embed_with_hosted_model(
     """Every document chunk with its vector. Run again with the same `store`, it repeats no finished call."""
     vectors = embedding_store(spark, store or scratch_folder(spark, "vectors"), embedder)
     chunks = materialize(chunk_pages(spark, data_dir), "chunks")
-    return vectors.attach(chunks, "chunk_text", "embedding", indexing.CHUNK_KEY)
+    return vectors.attach(chunks, "chunk_text", "embedding", CHUNK_KEY)
 
 
 def build_document_index(
@@ -107,9 +106,9 @@ def answer_questions(
     files, folder = read_dataset(spark, data_dir, "doc_files"), store or scratch_folder(spark, "answers")
     index = _open_index(files, f"{folder}/index", embedder, extractor)
     index.refresh(files)
-    answers = indexing.open_answers(spark, f"{folder}/answers")
+    answers = open_answers(spark, f"{folder}/answers")
     completions = completion_store(spark, f"{folder}/completions", model)
-    indexing.answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)
+    answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)
     return answers.read()
 
 

@@ -61,7 +61,11 @@ def changes_with_operation(records: DataFrame, operations: Sequence[str]) -> Dat
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """The fields that row images carry without being declared, or lack, by topic."""
+    """The fields that row images carry without being declared, or lack, by topic.
+
+    Decoding drops an `undeclared` field and reads a `missing` one as null, both silently, so this is where a
+    change to a source table's columns shows.
+    """
     upserts = valid_records(decode_records(records)).where(F.col("op") != DELETE)
     members = "json_object_keys(get_json_object(CAST(record_value AS STRING), '$.payload.after'))"
     declared = F.coalesce(*(F.when(F.col("topic") == table.topic(), F.lit(list(table.columns))) for table in TABLES))
@@ -86,7 +90,10 @@ def precombined(records: DataFrame) -> DataFrame:
 
 
 def impossible_sequences(records: DataFrame) -> DataFrame:
-    """The changes that cannot follow the one before them, a sign of lost or misordered events."""
+    """The changes that cannot follow the one before them, a sign of lost or misordered events.
+
+    A change with its predecessor's log position was merely captured again, and is not reported.
+    """
     before = previous(F.struct("op", *CHANGE_ORDER))
     compared = scan_in_order(distinct_changes(records), ROW_KEY, CHANGE_ORDER, before=before)
     follows_delete = F.col("before.op") == DELETE
@@ -103,7 +110,10 @@ def impossible_sequences(records: DataFrame) -> DataFrame:
 
 
 def overtaken_changes(records: DataFrame) -> DataFrame:
-    """The changes that arrived after a newer one of the same row, and would undo it if the last write won."""
+    """The changes that arrived after a newer one of the same row, and would undo it if the last write won.
+
+    A change arrives with its first copy. `behind_ms` is how much newer the newest change that overtook it is.
+    """
     valid = valid_records(decode_records(records))
     arrivals = valid.groupBy(*CHANGE_IDENTITY).agg(F.min("op").alias("op"), F.min("record_ts").alias("arrived_at"))
     # Changes that arrived together are sorted oldest first, so none of them counts as overtaking another.
@@ -114,7 +124,10 @@ def overtaken_changes(records: DataFrame) -> DataFrame:
 
 
 def transactions(records: DataFrame) -> DataFrame:
-    """Each source transaction across the topics, with the number of its events that never arrived."""
+    """Each source transaction across the topics, with the number of its events that never arrived.
+
+    Events are numbered from 1 within a transaction, so a loss shows as a gap. Losses at the end cannot be seen.
+    """
     events = valid_records(decode_records(records)).select(
         F.col("transaction.id").alias("transaction_id"), "transaction.total_order", "topic", "record_ts"
     )
@@ -135,7 +148,10 @@ def transactions(records: DataFrame) -> DataFrame:
 
 
 def status_transitions(records: DataFrame) -> DataFrame:
-    """How often and how fast purchases move from one order status to another."""
+    """How often and how fast purchases move from one order status to another.
+
+    A move is two consecutive changes with different statuses. A delete or a null status in between breaks it.
+    """
     status = F.when(F.col("op") != DELETE, F.col("after.status_pedido")).alias("to_status")
     changes = distinct_changes(records, status, tables=[PURCHASES]).select("id", *CHANGE_ORDER, "to_status")
     compared = scan_in_order(changes, ["id"], CHANGE_ORDER, before=previous(F.struct("to_status", "ts_ms")))

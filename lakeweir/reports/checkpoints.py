@@ -1,4 +1,9 @@
-"""What the checkpoint files of streaming runs say about their progress."""
+"""What the checkpoint files of streaming runs say about their progress.
+
+Spark writes `offsets/N` when it plans batch N and `commits/N` when the batch has finished. An offsets file is
+readable if its first line is `v1` and its third is a JSON object of the next offset by topic and partition. Its
+second line, which may be blank, holds the batch's time.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +74,11 @@ def offset_movements(files: DataFrame) -> DataFrame:
 
 
 def restart_points(files: DataFrame) -> DataFrame:
-    """Where each run would resume, and whether it would replay a batch."""
+    """Where each run would resume, and whether it would replay a batch.
+
+    A run starts `fresh` without offsets files, is `corrupt` if its last one is unreadable, must `replay` that
+    batch if it has no commit, and otherwise can `continue`.
+    """
     is_planned, is_commit = F.col("kind") == "offsets", F.col("kind") == "commits"
     batches = (
         _with_offsets(_run_files(files))
@@ -102,7 +111,11 @@ def restart_points(files: DataFrame) -> DataFrame:
 
 
 def throughput(files: DataFrame, trigger_millis: int) -> DataFrame:
-    """Each micro-batch's records, duration and rate, and whether it took longer than the trigger interval."""
+    """Each micro-batch's records, duration and rate, and whether it took longer than the trigger interval.
+
+    Records are the growth of the offsets since the previous readable batch, a reset counting as none. The
+    duration runs from the offsets file to the commit file.
+    """
 
     def total(counts: Column) -> Column:
         zero = F.lit(0).cast("bigint")
@@ -140,6 +153,7 @@ def backlog(files: DataFrame, records: DataFrame) -> DataFrame:
         .drop("record_ts")
     )
     timeline = marks.unionByName(arrivals, allowMissingColumns=True)
+    # A mark counts as no record, and so sorts before the records of its own instant, which are not later.
     order = ["age", "records", "record_offset", "run_id"]
     counted = scan_in_order(timeline, TOPIC_PARTITION, order, later_records=earlier_sum(F.col("records")))
 

@@ -39,7 +39,10 @@ def _with_payment_counts(purchases: DataFrame, payments: DataFrame) -> DataFrame
 
 
 def user_profiles(users: DataFrame, addresses: DataFrame, purchases: DataFrame, payments: DataFrame) -> DataFrame:
-    """One analytical row for each user."""
+    """One analytical row for each user.
+
+    The city and state are those of the address updated last. Money that cannot be read as an amount adds nothing.
+    """
     spending = (
         _with_payment_counts(purchases, payments)
         .groupBy("usuario_id")
@@ -61,7 +64,11 @@ def user_profiles(users: DataFrame, addresses: DataFrame, purchases: DataFrame,
 
 
 def monthly_revenue(purchases: DataFrame) -> DataFrame:
-    """Purchases and paid revenue by month and payment method, with subtotals for each month and a total."""
+    """Purchases and paid revenue by month and payment method, with subtotals for each month and a total.
+
+    Methods are compared without case and padding. A missing month or method is `unknown`, so null marks a
+    subtotal.
+    """
     month = F.date_format(F.col("created_at").cast("date"), "yyyy-MM")
     method = F.nullif(F.lower(F.trim("metodo_pagamento")), F.lit(""))
     labelled = purchases.select(

@@ -17,7 +17,10 @@ SKETCH_MERGERS = 256
 
 
 def offset_breaks(records: DataFrame) -> DataFrame:
-    """The records whose offset does not follow their predecessor's: lost offsets and resets."""
+    """The records whose offset does not follow their predecessor's: lost offsets and resets.
+
+    Records are taken in order of arrival, since offsets start over after a reset.
+    """
     positions = records.select(*RECORD_IDENTITY).distinct()
     compared = scan_in_order(positions, TOPIC_PARTITION, ARRIVAL_ORDER, before=previous(F.struct(*ARRIVAL_ORDER)))
     step = F.col("record_offset") - F.col("before.record_offset")

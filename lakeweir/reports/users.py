@@ -33,6 +33,7 @@ def user_versions(lake_rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def last_versions(versions: DataFrame, *columns: str) -> DataFrame:
+    """Each user's last version, deletes included, with the given columns."""
     return latest_per_key(versions.select("id", "op", *columns, *VERSION_ORDER), ["id"], VERSION_ORDER)
 
 
@@ -68,14 +69,21 @@ def users_at(versions: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 
 
 def net_changes(versions: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The one change for each user that leads from their state at `start` to that at `end`."""
+    """The one change for each user that leads from their state at `start` to that at `end`.
+
+    Edits that cancel out, and users who came and went in between, give no row.
+    """
     net_op = net_operation(F.col("state_0.values"), F.col("state_1.values")).alias("net_op")
     changes = _states_at(versions, [start, end]).select("id", "state_1.values.*", net_op, "state_1.ts_ms")
     return changes.where(F.col("net_op").isNotNull())
 
 
 def history_periods(versions: DataFrame) -> DataFrame:
-    """One row for each period in which a user's details stayed the same. `versions` must be free of copies."""
+    """One row for each period in which a user's details stayed the same. `versions` must be free of copies.
+
+    A period ends, exclusively, at the next delete or change of details. The timestamps of the row itself are no
+    details, so touching them opens no period.
+    """
     states = versions.select("id", *VERSION_ORDER, _live(DETAILS).alias("details"))
     sliced = with_slices(states, ["id"], VERSION_ORDER)
     compared = scan_slices(sliced, ["id"], VERSION_ORDER, before=previous(F.struct("details")))

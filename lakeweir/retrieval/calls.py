@@ -96,6 +96,7 @@ def _caller(call: Callable[[list[str]], Sequence], texts_per_call: int, schema:
 def embedding_store(
     spark: SparkSession, location: str, embedder: Embedder, concurrency: int | None = None
 ) -> CallStore:
+    """Stored vectors, asked for 64 texts at a time."""
     return CallStore(spark, location, embedder.name, embedder.embed, "array<float>", 64, concurrency)
 
 
@@ -106,6 +107,8 @@ def completion_store(
     settings: GenerationSettings = GenerationSettings(),
     concurrency: int | None = None,
 ) -> CallStore:
+    """Stored completions. Another model or other settings make another request."""
+
     def complete_all(prompts: list[str]) -> list[str]:
         return [model.complete(prompt, settings) for prompt in prompts]
 

@@ -63,7 +63,8 @@ class CellIndex:
         """The `k` nearest passages in the cells that each question probes, with their true distances."""
         cell_no = F.explode(_probes(self.codebook, k)("embedding")) if self.codebook else F.lit(0)
         probes = questions.select("question_id", "embedding", cell_no.alias("cell_no"))
-        return Search("question_id", ["passage_id"], k, "cell_no").run(probes, self.entries.read().drop("distance"))
+        search = Search("question_id", ["passage_id"], k, within="cell_no")
+        return search.run(probes, self.entries.read().drop("distance"))
 
 
 def _assigned(vectors: DataFrame, codebook: Codebook) -> DataFrame:

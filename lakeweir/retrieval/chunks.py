@@ -26,6 +26,7 @@ class Chunking:
             raise ValueError("The overlap must be at least 0 and smaller than the chunk size")
 
     def split(self, text: str | None) -> list[str]:
+        """Cut at the coarsest separator, and long pieces at finer ones; pack short ones with a tail of overlap."""
         trimmed = (chunk.strip(WHITE_SPACE) for chunk in self._cut(text or "", self.separators))
         return [chunk for chunk in trimmed if chunk]
 

@@ -64,6 +64,7 @@ def train_codebook(
 
 def _first_distinct(vectors: DataFrame, count: int, order: str) -> pa.ChunkedArray:
     first_ids = vectors.groupBy(F.xxhash64("embedding").alias("hash")).agg(F.min("passage_id").alias("passage_id"))
+    # At most `count` rows, which bounds both the broadcast and what is fetched.
     chosen = first_ids.orderBy(order).limit(count).select("passage_id")
     return vectors.join(F.broadcast(chosen), "passage_id").toArrow().sort_by("passage_id")["embedding"]
 

@@ -47,6 +47,8 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class HostedEmbedder:
+    """The embedding model `name` at an endpoint."""
+
     endpoint: Endpoint
     name: str
     texts_per_request: int = 64
@@ -61,6 +63,8 @@ class HostedEmbedder:
 
 @dataclass(frozen=True)
 class HostedLanguageModel:
+    """The language model `name` at an endpoint."""
+
     endpoint: Endpoint
     name: str
 

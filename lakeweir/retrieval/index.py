@@ -25,7 +25,7 @@ CHUNK_COLUMNS = {
 }
 
 
-def chunk_pages(pages: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def page_chunks(pages: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The chunks of the readable pages. No chunk crosses a page."""
     readable = pages.where("readable").select("file_id", "file_path", "page_no", "page_text")
     return chunk_texts(readable, "page_text", ["file_id", "page_no"], chunking)
@@ -90,7 +90,7 @@ class DocumentIndex:
     def _replace_files(self, paths: DataFrame, files: DataFrame, batch: BatchId | None = None) -> None:
         paths, notes = paths.select("file_path"), {"embedder": self.embedder.name}
         with cached(load_pages(files, self.extractor)) as pages, side_by_side(self.chunks.spark) as start:
-            chunks = self._embedded(chunk_pages(pages, self.chunking), "chunk_text", CHUNK_KEY)
+            chunks = self._embedded(page_chunks(pages, self.chunking), "chunk_text", CHUNK_KEY)
             start(replace_keys, self.chunks, paths, chunks, batch, notes)
             start(replace_keys, self.unreadable, paths, pages.where(~F.col("readable")), batch)
 
@@ -106,6 +106,7 @@ class DocumentIndex:
 
 
 def open_answers(spark: SparkSession, location: str) -> LakeTable:
+    """One row for each answered question, with the context and prompt behind the answer."""
     columns = {
         "question_id": "bigint",
         "hit_count": "int",

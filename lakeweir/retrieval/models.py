@@ -45,6 +45,8 @@ class GenerationSettings:
 
 
 class LanguageModel(Protocol):
+    """Completes prompts. `name` tells apart the stored answers of different models."""
+
     name: str
 
     def complete(self, prompt: str, settings: GenerationSettings) -> str: ...

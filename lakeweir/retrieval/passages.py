@@ -19,9 +19,9 @@ def nearest_passages(
     questions: DataFrame, passages: DataFrame, *details: str, k: int = NEAREST, same_document: bool = False
 ) -> DataFrame:
     """Exactly the `k` nearest passages of each question, with the passage columns named in `details`."""
-    within = ["source_id"] if same_document else []
-    items = searchable(passages).select("passage_id", *details, *within, "embedding")
-    return Search("question_id", ["passage_id"], k, *within).run(searchable(questions), items)
+    items = searchable(passages).select("passage_id", *details, "embedding", *(["source_id"] if same_document else []))
+    search = Search("question_id", ["passage_id"], k, within="source_id" if same_document else None)
+    return search.run(searchable(questions), items)
 
 
 def passage_prompts(

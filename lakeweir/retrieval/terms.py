@@ -14,6 +14,7 @@ from lakeweir.sources.table import LakeTable, Layout
 
 
 def open_term_weights(spark: SparkSession, location: str) -> LakeTable:
+    """Each term, the number of passages that contain it, and its weight."""
     return LakeTable(spark, location, Layout({"term": "string", "passages": "bigint", "idf": "double"}, ("term",)))
 
 

@@ -8,8 +8,8 @@ from lakeweir.functions.time import from_epoch_micros
 from lakeweir.sources.storage import Folder
 
 
-def _read_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.location)
+def _read_files(spark: SparkSession, folder: Folder, names: str = "*") -> DataFrame:
+    files = spark.read.load(folder.location, "binaryFile", recursiveFileLookup="true", pathGlobFilter=names)
     return files.select(
         F.substr("path", F.lit(len(folder.location) + 2)).alias("file_path"),
         from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
@@ -33,7 +33,8 @@ def read_checkpoint_folder(spark: SparkSession, location: str) -> DataFrame:
     path = F.col("file_path")
     own_run = F.when(path.rlike(r"\A((offsets|commits)/[^/]+|metadata)\z"), folder.location.rpartition("/")[2])
     text = F.regexp_replace(utf8_text(F.col("file_bytes")), r'\{"logOffset":(\d+)\}', '{"files":{"0":$1}}')
-    return _read_files(spark, folder).select(
+    # The name pattern keeps the files of state stores, which can be large, from being read.
+    return _read_files(spark, folder, "{*[0-9],metadata}").select(
         F.concat_ws("/", F.lit("checkpoint"), own_run, path).alias("file_path"),
         "modified_at",
         text.alias("file_text"),

@@ -137,6 +137,7 @@ class LakeTable:
         known = {index: name for index, name in enumerate(self.layout.folder_columns) if name in placed.columns}
         if not known or not self.version.folders:
             return self.partitions
+        # What is fetched is one row for each partition, never the rows themselves.
         values = placed.select(*known.values()).distinct().select(*(F.col(n).cast("string") for n in known.values()))
         wanted = set(map(tuple, values.collect()))
         return {partition for partition in self.partitions if tuple(partition[index] for index in known) in wanted}

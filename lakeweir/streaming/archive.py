@@ -30,4 +30,5 @@ def archive_records(archive: LakeTable, records: DataFrame, batch: BatchId | Non
 
 
 def archive_stream(records: DataFrame, archive: LakeTable, schedule: Schedule) -> StreamingQuery:
+    """Archive each micro-batch, unparsed, invalid values and tombstones included."""
     return run_batches(records, lambda rows, batch: archive_records(archive, rows, batch), schedule)

@@ -31,6 +31,7 @@ def _open_by_commit_date(spark: SparkSession, location: str, key: tuple[str, ...
 
 
 def open_enriched_purchases(spark: SparkSession, location: str) -> LakeTable:
+    """The new purchases with their buyers, by commit date."""
     return _open_by_commit_date(
         spark,
         location,

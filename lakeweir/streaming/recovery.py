@@ -34,6 +34,8 @@ def open_counted_users(spark: SparkSession, location: str, buckets: int = 1) ->
 def ingest_counted_users(
     records: DataFrame, users: LakeTable, schedule: Schedule, crash_in_batch: int | None = None
 ) -> StreamingQuery:
+    """Fold the user topic into `users`. A drill names the batch after whose write the stream is to die."""
+
     def combine(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["id"], CHANGE_ORDER, records=F.sum("records"))
 

@@ -22,6 +22,7 @@ def refresh_index(files: DataFrame, index: DocumentIndex, schedule: Schedule) ->
 
 
 def open_answer_log(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
+    """One row for each question that arrived; its `outcome` is `answered`, `blank` or `no_vector`."""
     columns = {
         "question_id": "bigint",
         "asked_at": "timestamp_ntz",

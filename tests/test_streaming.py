@@ -18,8 +18,9 @@ from lakeweir.plans import retrieval
 from lakeweir.plans.inputs import EXTRACT_TIME
 from lakeweir.retrieval.calls import completion_store
 from lakeweir.retrieval.index import DocumentIndex
+from lakeweir.retrieval.models import QuotingModel
 from lakeweir.shop import USERS
-from lakeweir.sources.datasets import RECORD_IDENTITY, read_dataset, stream_parquet
+from lakeweir.sources.datasets import RECORD_IDENTITY, read_dataset, stream_dataset, stream_parquet
 from lakeweir.sources.storage import Folder
 from lakeweir.sources.table import LakeTable
 from lakeweir.sources.topics import from_kafka_columns, kafka_options, to_kafka_columns
@@ -210,6 +211,15 @@ def test_each_arriving_question_is_answered_once(spark, awkward_dir, feed, at):
     assert len(model.texts()) == len({answer for *_, answer in answers if answer})
 
 
+def test_questions_are_answered_even_from_an_empty_index(spark, data_dir, at):
+    questions, answers = stream_dataset(spark, data_dir, "questions"), open_answer_log(spark, at())
+    completions = completion_store(spark, at("completions"), QuotingModel())
+    schedule = Schedule(at("checkpoint"), until_caught_up=True)
+    answer_stream(questions, frame_of(spark, "passages", []), completions, answers, schedule).awaitTermination()
+    answered = answers.read().where("outcome = 'answered'").selectExpr("passage_ids", "answer IS NOT NULL")
+    assert tuples_of(answered.distinct()) == [([], True)]
+
+
 def test_the_restart_drill_replays_the_batch_that_it_cut_short(spark, awkward_dir, at, monkeypatch):
     handled, has_applied = [], LakeTable.has_applied
 
