@@ -59,7 +59,8 @@ def capture(
     """
     tables = [table_named(name) for name in include]
     if jdbc_url:
-        extracts = {table.name: read_source_table(spark, jdbc_url, table, jdbc_tasks) for table in tables}
+        # Numbering the records passes over a snapshot twice; the database should serve it once.
+        extracts = {table.name: read_source_table(spark, jdbc_url, table, jdbc_tasks).persist() for table in tables}
     else:
         extracts = {table.name: read_dataset(spark, data_dir, table.name) for table in tables}
     log = read_dataset(spark, data_dir, "wal_changes")

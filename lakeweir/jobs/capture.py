@@ -25,7 +25,10 @@ CREATE_TIME = 0
 
 @dataclass(frozen=True)
 class CaptureSettings:
-    """`snapshot_time` is when the extracts were taken: the log is followed from then on."""
+    """`snapshot_time` is when the extracts were taken: the log is followed from then on.
+
+    A topic keeps the snapshot time and the number of partitions with which it was started.
+    """
 
     snapshot_time: datetime
     include: Sequence[SourceTable] = (USERS,)
@@ -54,10 +57,10 @@ def _capture_table(
     topics: LakeTable, table: SourceTable, extract: DataFrame, log: DataFrame, settings: CaptureSettings
 ) -> None:
     topic = table.topic(settings.server)
-    progress = topics.version.notes.get(topic)
-    changes = log_changes(log, table, settings.snapshot_time).dropDuplicates(["lsn"])
-    if progress is None:
-        progress = {"last_lsn": None, "next_offsets": [0] * settings.partitions}
+    start = {"since": settings.snapshot_time.isoformat(), "last_lsn": None, "next_offsets": [0] * settings.partitions}
+    progress = topics.version.notes.get(topic, start)
+    changes = log_changes(log, table, datetime.fromisoformat(progress["since"])).dropDuplicates(["lsn"])
+    if progress is start:
         changes = snapshot_changes(extract, table, settings.snapshot_time).unionByName(changes)
     elif progress["last_lsn"] is not None:
         changes = changes.where(F.col("lsn") > progress["last_lsn"])
@@ -83,4 +86,5 @@ def _advanced(progress: dict, published: DataFrame) -> dict:
     for partition_no, records, lsn in published.groupBy("partition_no").agg(F.count("*"), last_in_log).collect():
         next_offsets[partition_no] += records
         positions.append(lsn)
-    return {"last_lsn": max((lsn for lsn in positions if lsn is not None), default=None), "next_offsets": next_offsets}
+    last_lsn = max((lsn for lsn in positions if lsn is not None), default=None)
+    return {**progress, "last_lsn": last_lsn, "next_offsets": next_offsets}

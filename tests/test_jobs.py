@@ -48,8 +48,9 @@ def test_capture_publishes_the_snapshot_and_then_the_log(spark, cluster_like, aw
 
 def test_capture_resumes_and_publishes_nothing_twice(spark, data_dir, tmp_path):
     extracts, log = read_extracts(spark, data_dir), read_dataset(spark, data_dir, "wal_changes")
-    settings = CaptureSettings(EXTRACT_TIME, (USERS, PAYMENTS), server="shop")
-    for known_log in (log.where("commit_ts < TIMESTAMP_NTZ '2024-03-15'"), log, log):
+    for run, known_log in enumerate((log.where("commit_ts < TIMESTAMP_NTZ '2024-03-15'"), log, log)):
+        # A later snapshot time on a rerun must not make it skip the changes in between.
+        settings = CaptureSettings(EXTRACT_TIME + timedelta(days=5 * run), (USERS, PAYMENTS), server="shop")
         capture(open_topics(spark, str(tmp_path)), extracts, known_log, settings)
 
     published = rows_of(decode_records(open_topics(spark, str(tmp_path)).read(), server="shop"))
