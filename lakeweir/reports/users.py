@@ -103,7 +103,7 @@ def history_periods(versions: DataFrame) -> DataFrame:
 
 
 def field_changes(changes: DataFrame) -> DataFrame:
-    """Each detail that an update changed, with its old and new value, judged by the change before it."""
+    """Each detail that an update changed, with its old and new value, compared with the change before it."""
     states = drop_copies(changes.select("id", *CHANGE_ORDER, "op", _live(DETAILS).alias("details")))
     compared = scan_in_order(states, ["id"], CHANGE_ORDER, before=previous(F.struct("details")))
     updates = compared.where((F.col("op") == UPDATE) & F.col("before.details").isNotNull())
