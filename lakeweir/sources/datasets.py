@@ -78,7 +78,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream, which takes up files as they arrive in the folder."""
-    reader = spark.readStream.schema(ddl(DATASET_COLUMNS[name]))
+    return stream_files(spark, path, ddl(DATASET_COLUMNS[name]), files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of any Parquet file or folder, whose `columns` are given in DDL."""
+    reader = spark.readStream.schema(columns)
     # By default a file is ignored if it was last modified a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
