@@ -74,3 +74,8 @@ def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def text_check() -> Column:
     """Tells apart the rows that share a `doc_id`."""
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_check")
+
+
+def lottery(column: str) -> Column:
+    """A number from 0 up to 1 that depends only on the value, for drawing samples that any run would draw."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)

@@ -5,11 +5,50 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.decontamination import find_overlaps
 from lakeweir.llm.exact_dedup import Deduplicator
+from lakeweir.llm.language import fit_language_model, identify_languages
+from lakeweir.llm.licenses import common_licenses, scan_licenses
+from lakeweir.llm.main_text import extract_main_text, fit_content_model, label_by_markup
+from lakeweir.llm.packing import pack_documents
+from lakeweir.llm.perplexity import score_documents
+from lakeweir.llm.pitman_yor import fit_pitman_yor
+from lakeweir.llm.repeats import remove_repeats
 from lakeweir.llm.simhash import near_duplicate_groups
+from lakeweir.llm.token_shards import write_token_shards
+from lakeweir.llm.tokenizer import Vocabulary
 from lakeweir.session import scratch_folder
 from lakeweir.sources.datasets import dataset_path, read_dataset
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is in its entirety, and those that its lines give notice of."""
+    found = scan_licenses(read_dataset(spark, data_dir, "documents"), common_licenses(spark))
+    return found.withColumn("notices", F.array_join("notices", ","))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that also learns from the pages that mark their article."""
+    pages = read_dataset(spark, data_dir, "pages")
+    articles = extract_main_text(pages, fit_content_model(label_by_markup(pages)))
+    return articles.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document, under a model that never saw the fifth of them that is `held_out`."""
+    documents, held_out = read_dataset(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = fit_pitman_yor(documents.where(~held_out))
+    counts = ["n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens")]
+    scores = score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the quarter of them that is `held_out`."""
+    documents, held_out = read_dataset(spark, data_dir, "documents"), _in_fold(2, of=4)
+    labels = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    switches = F.greatest(F.size("segments") - 1, F.lit(0)).alias("n_switches")
+    return labels.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words", switches)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     overlaps = find_overlaps(read_dataset(spark, data_dir, "documents"), read_dataset(spark, data_dir, "benchmark"))
@@ -34,3 +73,28 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text but for the case of A-Z."""
     stream = Deduplicator(spark, dataset_path(data_dir, "documents"), scratch_folder(spark, "exact-dedup"))
     return stream.catch_up().groups().withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also start elsewhere."""
+    removals = remove_repeats(read_dataset(spark, data_dir, "documents"))
+    spans = F.size("spans").cast("bigint").alias("n_spans")
+    return removals.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 512 to 8,192 tokens."""
+    return pack_documents(read_dataset(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, location: str | None = None, key: str = "epoch-0", tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as shuffled sequences of token ids, and list each sequence's place and checksum."""
+    documents, location = read_dataset(spark, data_dir, "documents"), location or scratch_folder(spark, "token-shards")
+    return write_token_shards(documents, location, Vocabulary.load(tokenizer), key)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A stable split by id. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
