@@ -13,6 +13,7 @@ any other. Pieces of equal length go in order of id, and sizes of equal cost in
 """
 
 import bisect
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -93,22 +94,31 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = LENGTH_COSTS,
 
 
 def _best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """The sequence and offset of each piece, and how many tokens each sequence holds."""
+    """The sequence and offset of each piece, and how many tokens each sequence holds. `lengths` must descend."""
     sequences, offsets, fills = [], [], []
     gaps: list[tuple[int, int]] = []
-    unplaced = sum(lengths)
+    ascending = lengths[::-1]
+    tokens_below = [0, *itertools.accumulate(ascending)]
+    unplaced, open_room = tokens_below[-1], 0
+
+    def expected_fill(size: int, length: int) -> int:
+        """Pieces of this length, and then the short ones that the open sequences have no room for."""
+        rest = size % length
+        spare = max(0, tokens_below[bisect.bisect_right(ascending, rest)] - open_room)
+        return min(unplaced, size - rest + min(rest, spare))
+
     for length in lengths:
         tightest = bisect.bisect_left(gaps, (length, 0))
         if tightest < len(gaps):
             room, sequence = gaps.pop(tightest)
         else:
-            _, room = min((costs[size] / min(size, unplaced), size) for size in costs if size >= length)
-            sequence = len(fills)
+            _, room = min((costs[size] / expected_fill(size, length), size) for size in costs if size >= length)
+            sequence, open_room = len(fills), open_room + room
             fills.append(0)
         sequences.append(sequence)
         offsets.append(fills[sequence])
         fills[sequence] += length
-        unplaced -= length
+        unplaced, open_room = unplaced - length, open_room - length
         if room > length:
             bisect.insort(gaps, (room - length, sequence))
     return sequences, offsets, fills
