@@ -60,14 +60,14 @@ def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     Only rows that are repeated pass through an aggregation. If they differ in other columns, the one whose JSON
     sorts first stays.
     """
-    row = F.struct(*[documents[place] for place in range(len(documents.columns))])
-    keyed = documents.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_check()).alias("key"), row.alias("row"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_check())
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     keys = wanted.select(F.struct("doc_id", "text_check").alias("key"), "repeats")
     single, repeated = keys.where("repeats = 1"), keys.where("repeats > 1")
     kept = keyed.join(single.hint("shuffle_hash"), "key", "left_semi")
     if not repeated.isEmpty():
         copies = keyed.join(repeated, "key", "left_semi")
-        kept = kept.union(copies.groupBy("key").agg(F.min_by("row", F.to_json("row"))))
+        kept = kept.union(copies.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
 
 

@@ -25,6 +25,9 @@ class _Page:
         self._chance, self._style, self._main_text = chance, style, []
 
     def build(self) -> tuple[str, str]:
+        if self._style == BARE and self._chance.random() < 0.25:
+            fragment = self._content("span", 200) + "".join(self._block() for _ in range(self._chance.randrange(3)))
+            return fragment, "\n".join(self._main_text)
         logo = self._chance.choice(["<h1>{}</h1>", "<h1><a href='/'>{}</a></h1>", "<p>{}</p>"]).format(self._words(3))
         top = self._some(self._part("header", logo + self._menu()), self._menu(), self._notice())
         middle = self._some(self._sidebar()) + self._article() + self._some(self._comments(), self._sidebar())

@@ -49,6 +49,7 @@ EQUIVALENT_SPELLINGS = {
     "practise": "practice",
     "programme": "program",
     "recognised": "recognized",
+    "sub licence": "sublicense",
     "sub license": "sublicense",
     "sublicence": "sublicense",
     "whilst": "while",
@@ -126,9 +127,9 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _digests(known: DataFrame) -> DataFrame:
-    forms = _canonical(known.select("license_id", "text")).groupBy(F.sha2("whole", 256).alias("digest"))
+    form = F.when(F.col("whole") != "", F.col("whole")).otherwise(F.get("lines", 0))
+    forms = _canonical(known.select("license_id", "text")).groupBy(F.sha2(form, 256).alias("digest"))
     digests = stored(forms.agg(F.min("license_id").alias("license_id")), "license-digests").dropna()
-    digests = digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
     return digests.hint("broadcast" if digests.count() <= BROADCAST_DIGESTS else "shuffle_hash")
 
 

@@ -65,4 +65,5 @@ def _limit_moments(customers: np.ndarray, appeal: np.ndarray, discount: float) -
         too_few = appeal * z * rest ** (discount - 1) < customers
         low, high = np.where(too_few, log_odds, low), np.where(too_few, high, log_odds)
     mean = appeal / discount * (1 - rest**discount)
-    return mean + 1, np.maximum(mean - customers / (1 + (1 - discount) * z / rest), 0)
+    # The limit lacks the one table that is certain.
+    return mean + 1 - mean / customers, np.maximum(mean - customers / (1 + (1 - discount) * z / rest), 0)
