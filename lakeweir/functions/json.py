@@ -1,5 +1,6 @@
 """Compact JSON writing, and strict parsing that tells broken text from a field of the wrong type."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
+# A field name that no author of a text can know.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def compact_json(value: Column) -> Column:
     """A struct as JSON without white space, nulls written."""
@@ -22,14 +26,16 @@ class JsonObject:
 
     def parse(self, text: str, read_as: str | None = None) -> str:
         """Parse a text. `read_as` is a type of the same shape whose fields have the names to look for."""
-        # from_json ignores what follows the first value. As the only item of an array, a text is read to its end.
-        framed = f"""concat('{{"items":[', try_validate_utf8({text}), '],"complete":true}}')"""
+        # from_json ignores what follows the first value. As an item of an array, a text is read to its end, and if it
+        # closed that array itself, the seals before and after it are no longer in the same one.
+        seal = f'{{"{_SEAL}":{{}}}}'
+        framed = f"""concat('{{"items":[{seal},', try_validate_utf8({text}), ',{seal}]}}')"""
         return f"CAST({_from_json(framed, read_as or self.object_type)} AS {_frame_type(self.object_type)})"
 
     @property
     def value(self) -> str:
         """The object. A field of the wrong type is null in it, and the others survive."""
-        return f"get({self.column}.items, 0)"
+        return f"get({self.column}.items, 1)"
 
     @property
     def is_clean(self) -> str:
@@ -44,11 +50,16 @@ class JsonObject:
 
     @property
     def _is_one_object(self) -> str:
-        return f"({self.column}.complete AND size({self.column}.items) = 1 AND {self.value} IS NOT NULL) IS TRUE"
+        sealed = " AND ".join(f"get({self.column}.items, {place}).{_SEAL} IS NOT NULL" for place in (0, 2))
+        return f"(size({self.column}.items) = 3 AND {sealed} AND {self.value} IS NOT NULL) IS TRUE"
 
 
 def _frame_type(item_type: str) -> str:
-    return f"struct<items array<{item_type}>, complete boolean, corrupt string>"
+    """A struct gets a field for the seal. A map of objects can hold it as it is."""
+    if item_type.startswith("struct<"):
+        fields = filter(None, [item_type.removeprefix("struct<").removesuffix(">"), f"{_SEAL} struct<>"])
+        item_type = f"struct<{', '.join(fields)}>"
+    return f"struct<items array<{item_type}>, corrupt string>"
 
 
 def _from_json(framed: str, item_type: str) -> str:

@@ -92,6 +92,19 @@ def test_only_strict_json_is_well_formed(spark):
     ]
 
 
+def test_no_text_around_an_envelope_can_close_the_frame_that_it_is_parsed_in(spark):
+    # These corrupted records are made up for the test.
+    chance, sound = random.Random(4), envelope("a")
+    pieces = [*b'] } [ { , : " 1 null {} "x" "items" ],"x":[1 ],"items":[ ],"complete":true} ]}'.split(), b" ", sound]
+    values = [
+        b"".join([*chance.choices(pieces, k=chance.choice([0, 0, 0, 2])), sound, *chance.choices(pieces, k=n % 5)])
+        for n in range(6000)
+    ]
+    decoded = decode_records(frame_of(spark, "topic_records", records(values)))
+    for value, valid, fault in tuples_of(decoded, "record_value", "valid", "fault"):
+        assert (fault, valid) == (slow_fault(value, TABLES[0]), fault is None), value
+
+
 def test_only_sound_bare_payloads_are_recovered(spark):
     bare = [payload("a"), payload("a"), payload("b", "d"), payload("mistyped", idade="x"), payload(None)]
     values = [*(json.dumps(value).encode() for value in bare), envelope("wrapped"), None]
