@@ -23,7 +23,11 @@ _SCHEDULE_PARAMETERS = inspect.signature(Schedule).parameters
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    run(build_parser(), arguments)
+
+
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
+    options = vars(parser.parse_args(arguments))
     command, local_cores, output = options.pop("command"), options.pop("local"), options.pop("output", None)
     if "checkpoint" in options:
         options["schedule"] = Schedule(**{name: options.pop(name) for name in _SCHEDULE_PARAMETERS})
@@ -36,13 +40,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lakeweir", description="Change-data capture and document retrieval.")
+def parser_for(program: str, description: str, *modules: types.ModuleType) -> tuple[argparse.ArgumentParser, Callable]:
+    """A parser with the modules' functions as its commands, and the means to add another command."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine rather than under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in public_functions(replication, views, lake, documents).items():
+    for name, command in public_functions(*modules).items():
         _add_command(commands.add_parser, name.replace("_", "-"), command)
-    query = commands.add_parser("query", help="Run a ready-made query over a folder of datasets.")
+    return parser, commands.add_parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    description = "Change-data capture and document retrieval."
+    parser, add_parser = parser_for("lakeweir", description, replication, views, lake, documents)
+    query = add_parser("query", help="Run a ready-made query over a folder of datasets.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
     for name, command in named_queries().items():
         _add_command(queries.add_parser, name, command)

@@ -6,21 +6,29 @@ from lakeweir.retrieval.calls import CallStore, completion_store, embedding_stor
 from lakeweir.retrieval.hosted import Endpoint, HostedEmbedder, HostedLanguageModel
 from lakeweir.retrieval.index import DocumentIndex, answer_from_index, open_answers
 from lakeweir.retrieval.models import QuotingModel
-from lakeweir.retrieval.pages import text_or_pdf_pages
+from lakeweir.retrieval.pages import pdf_pages, pypdf_pages, text_or
 from lakeweir.sources.datasets import read_parquet, stream_parquet
 from lakeweir.sources.files import read_document_folder
-from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
+from lakeweir.streaming.preview import print_rows
+from lakeweir.streaming.retrieval import (
+    answer_from_documents,
+    answer_stream,
+    open_answer_log,
+    open_document_answer_log,
+    refresh_index,
+)
 from lakeweir.streaming.runner import Schedule
 
 
 def _open_index(
-    spark: SparkSession, location: str, url: str | None, name: str, token_variable: str | None
+    spark: SparkSession, location: str, url: str | None, name: str, token_variable: str | None, pypdf: bool
 ) -> DocumentIndex:
+    extractor = text_or(pypdf_pages if pypdf else pdf_pages)
     if not url:
-        return DocumentIndex(spark, location, extractor=text_or_pdf_pages)
+        return DocumentIndex(spark, location, extractor=extractor)
     embedder = HostedEmbedder(Endpoint(url, token_variable), name)
     vectors = embedding_store(spark, f"{location}/vectors", embedder)
-    return DocumentIndex(spark, location, embedder, text_or_pdf_pages, vector_store=vectors)
+    return DocumentIndex(spark, location, embedder, extractor, vector_store=vectors)
 
 
 def _open_completions(
@@ -37,13 +45,15 @@ def index_documents(
     from_table: bool = False,
     embedder_url: str | None = None,
     embedder_name: str = "default",
+    pypdf: bool = False,
     token_variable: str | None = None,
 ) -> None:
     """Build or refresh INDEX from a folder of text and PDF files, or --from-table a table of file versions.
 
-    Only new and changed files are embedded, by the offline embedder unless EMBEDDER_URL names a service.
+    Only new and changed files are embedded, by the offline embedder unless EMBEDDER_URL names a service. PDF
+    files are read by the built-in reader, or with --pypdf by that package; give the same choice to every command.
     """
-    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable)
+    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable, pypdf)
     if from_table:
         stored.refresh(read_parquet(spark, documents, "doc_files"))
     else:
@@ -58,10 +68,11 @@ def follow_documents(
     schedule: Schedule,
     embedder_url: str | None = None,
     embedder_name: str = "default",
+    pypdf: bool = False,
     token_variable: str | None = None,
 ) -> None:
     """Keep INDEX current while rows arrive in DOCUMENTS, a table of file versions."""
-    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable)
+    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable, pypdf)
     refresh_index(stream_parquet(spark, documents, "doc_files"), stored, schedule).awaitTermination()
 
 
@@ -73,6 +84,7 @@ def ask(
     questions: str | None = None,
     embedder_url: str | None = None,
     embedder_name: str = "default",
+    pypdf: bool = False,
     model_url: str | None = None,
     model_name: str = "default",
     token_variable: str | None = None,
@@ -89,9 +101,32 @@ def ask(
         asked = spark.sql("SELECT xxhash64(:text) AS question_id, :text AS question_text", {"text": question})
     stored = open_answers(spark, f"{answers}/answers")
     completions = _open_completions(spark, answers, model_url, model_name, token_variable)
-    documents = _open_index(spark, index, embedder_url, embedder_name, token_variable)
-    answer_from_index(documents, asked, completions, stored)
-    stored.read().join(asked, "question_id").select("question_text", "answer").show(truncate=False, vertical=True)
+    documents = _open_index(spark, index, embedder_url, embedder_name, token_variable, pypdf)
+    answered = answer_from_index(documents, asked, completions, stored).join(asked, "question_id")
+    print_rows(answered.selectExpr("question_text AS question", "ifnull(answer, 'refused: ' || refusal) AS answer"))
+
+
+def serve_questions(
+    spark: SparkSession,
+    questions: str,
+    index: str,
+    answers: str,
+    schedule: Schedule,
+    documents: str | None = None,
+    embedder_url: str | None = None,
+    embedder_name: str = "default",
+    pypdf: bool = False,
+    model_url: str | None = None,
+    model_name: str = "default",
+    token_variable: str | None = None,
+) -> None:
+    """Answer the plain-text rows that arrive in QUESTIONS from INDEX, after indexing the folder DOCUMENTS if given."""
+    stored = _open_index(spark, index, embedder_url, embedder_name, token_variable, pypdf)
+    if documents:
+        stored.mirror(read_document_folder(spark, documents))
+    completions = _open_completions(spark, answers, model_url, model_name, token_variable)
+    asked, log = stream_parquet(spark, questions, "questions"), open_document_answer_log(spark, f"{answers}/answers")
+    answer_from_documents(asked, stored, completions, log, schedule).awaitTermination()
 
 
 def follow_questions(

@@ -1,30 +1,23 @@
 """Commands that read, publish and maintain stored tables. Change a table only while no stream writes to it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.jobs import lake as jobs
+from lakeweir.jobs import upkeep
 from lakeweir.jobs.sql_access import run_sql
-from lakeweir.operators.buffer import UpsertBuffer, read_fresh
 from lakeweir.operators.capture import changes_since
 from lakeweir.operators.envelope import rewrap, table_changes
 from lakeweir.reports import checkpoints
 from lakeweir.shop import USERS
-from lakeweir.sources.catalog import create_schema, register_lake_table
+from lakeweir.sources.catalog import create_schema
 from lakeweir.sources.datasets import read_parquet
 from lakeweir.sources.files import read_checkpoint_folder
 from lakeweir.sources.table import LakeTable
 from lakeweir.sources.topics import read_records
 
 
-def _open_merged(spark: SparkSession, location: str) -> LakeTable:
-    """The table, after merging any batches that a stream left waiting."""
-    table = LakeTable(spark, location)
-    UpsertBuffer(table).flush()
-    return table
-
-
 def import_lake(spark: SparkSession, rows: str, table: str, current_only: bool = False, buckets: int = 1) -> None:
     """Start a lake at TABLE from the Parquet ROWS of an older one."""
     lake = jobs.open_lake(spark, table, jobs.GLOBAL_KEY if current_only else jobs.DAILY_KEY, buckets)
@@ -44,45 +37,55 @@ def replay_unwrapped(spark: SparkSession, rejects: str, table: str) -> None:
 
 def purge_deleted(spark: SparkSession, table: str) -> None:
     """Remove the users whose last row is a delete, and all delete markers, from the lake."""
-    lake = _open_merged(spark, table)
+    lake = LakeTable(spark, table)
     jobs.purge_users(lake, jobs.deleted_ids(lake))
 
 
 def repair_dates(spark: SparkSession, table: str) -> None:
     """Move lake rows that were dated in another time zone to their UTC day."""
-    print(f"Moved {jobs.repair_dates(_open_merged(spark, table)).count()} rows")
+    print(f"Moved {jobs.repair_dates(LakeTable(spark, table)).count()} rows")
 
 
 def backfill(spark: SparkSession, source: str, table: str, first_day: date, last_day: date) -> None:
     """Rebuild a range of the lake's days from the raw records in SOURCE, usually the archive."""
-    jobs.rebuild_days(_open_merged(spark, table), read_records(spark, source, [USERS.topic()]), first_day, last_day)
+    jobs.rebuild_days(LakeTable(spark, table), read_records(spark, source, [USERS.topic()]), first_day, last_day)
+
 
+def compact(
+    spark: SparkSession,
+    table: str,
+    rows_per_file: int = upkeep.ROWS_PER_FILE,
+    retention_hours: float = upkeep.RETENTION / timedelta(hours=1),
+    buckets: int | None = None,
+) -> None:
+    """Rewrite a table's patches and small files into files of up to ROWS_PER_FILE, if asked in a new number of BUCKETS.
 
-def compact(spark: SparkSession, table: str, buckets: int | None = None) -> None:
-    """Merge a table's waiting batches and small files, or divide it into a new number of BUCKETS."""
-    stored = _open_merged(spark, table)
+    Prints the folders that were replaced more than RETENTION_HOURS ago, which can now be deleted.
+    """
+    stored = LakeTable(spark, table)
     if buckets:
         stored.rebucket(buckets)
-    else:
-        stored.compact()
+    upkeep.compact_files(stored, rows_per_file)
+    for folder in upkeep.release_replaced(stored, timedelta(hours=retention_hours)):
+        print(folder)
 
 
 def list_obsolete(spark: SparkSession, table: str, keep_from_version: int | None = None) -> None:
     """Print the folders that no version from KEEP_FROM_VERSION on needs, by default from the current one."""
-    for folder in LakeTable(spark, table, version=keep_from_version).obsolete_folders():
-        print(folder)
+    stored = LakeTable(spark, table, version=keep_from_version)
+    for folder in upkeep.obsolete_folders(stored):
+        print(f"{stored.location}/{folder}")
 
 
 def publish(spark: SparkSession, table: str, schema: str, schema_location: str, name: str, where: str = "true") -> None:
-    """Make the table's current version queryable as SCHEMA.NAME."""
+    """Make the table queryable as SCHEMA.NAME. Once is enough: every later commit shows there by itself."""
     create_schema(spark, schema, schema_location)
-    register_lake_table(LakeTable(spark, table), f"{schema}.{name}", where)
+    stored = LakeTable(spark, table)
+    stored.views.register(f"{schema}.{name}", stored.version, where)
 
 
 def read(spark: SparkSession, table: str, version: int | None = None, since_version: int | None = None) -> DataFrame:
     """Read a table as it is, as it was at VERSION, or only what changed after SINCE_VERSION."""
-    if version is None and since_version is None:
-        return read_fresh(spark, table)
     stored = LakeTable(spark, table, version=version)
     return stored.read() if since_version is None else changes_since(stored, since_version)
 

@@ -9,13 +9,14 @@ from lakeweir.jobs import capture as capturing
 from lakeweir.jobs import source_tables
 from lakeweir.jobs.lake import DAILY_KEY, GLOBAL_KEY, open_lake
 from lakeweir.jobs.quarantine import open_rejects
-from lakeweir.jobs.replication import replicate_users
+from lakeweir.jobs.replication import follow_users, replicate_users
 from lakeweir.session import scratch_folder
 from lakeweir.shop import SERVER_NAME, TABLES, USERS, table_named
 from lakeweir.sources.database import read_source_table
-from lakeweir.sources.datasets import read_dataset, read_extracts, read_parquet
+from lakeweir.sources.datasets import read_dataset, read_extracts, read_parquet, stream_dataset
 from lakeweir.sources.topics import stream_records
 from lakeweir.streaming.archive import FLUSH_SIZE, archive_stream, open_archive
+from lakeweir.streaming.capture import follow_log as start_capture
 from lakeweir.streaming.ingest import ingest_users, mirror_tables, open_mirrors
 from lakeweir.streaming.preview import RAW_TRIGGER_SECONDS, decoded_view, print_continuously, print_stream, raw_view
 from lakeweir.streaming.runner import TRIGGER_SECONDS, Schedule
@@ -68,6 +69,25 @@ def capture(
     capturing.capture(capturing.open_topics(spark, topics), extracts, log, settings)
 
 
+def follow_log(
+    spark: SparkSession,
+    data_dir: str,
+    topics: str,
+    snapshot_time: datetime,
+    schedule: Schedule,
+    include: Sequence[str] = tuple(table.qualified_name for table in TABLES),
+    server: str = SERVER_NAME,
+    partitions: int = capturing.TOPIC_PARTITIONS,
+    brokers: str | None = None,
+) -> None:
+    """Publish the extracts in DATA_DIR once, and then the files of its database log as they land, until stopped."""
+    tables = [table_named(name) for name in include]
+    extracts = {table.name: read_dataset(spark, data_dir, table.name) for table in tables}
+    settings = capturing.CaptureSettings(snapshot_time, tables, server, partitions, brokers)
+    log = stream_dataset(spark, data_dir, "wal_changes")
+    start_capture(capturing.open_topics(spark, topics), extracts, log, settings, schedule).awaitTermination()
+
+
 def ingest(
     spark: SparkSession,
     source: str,
@@ -76,17 +96,16 @@ def ingest(
     schedule: Schedule,
     current_only: bool = False,
     buckets: int = 1,
-    merge_every: int = 1,
     server: str = SERVER_NAME,
 ) -> None:
     """Stream the user topic into the lake at TABLE.
 
     SOURCE is kafka://host:port or a folder of records. The lake keeps a row for each user and day, or with
-    --current-only one for each user. A very large lake is rewritten less if it takes MERGE_EVERY batches at once.
+    --current-only one for each user.
     """
     lake = open_lake(spark, table, GLOBAL_KEY if current_only else DAILY_KEY, buckets)
     records = stream_records(spark, source, [USERS.topic(server)])
-    ingest_users(records, lake, open_rejects(spark, rejects), schedule, server, merge_every).awaitTermination()
+    ingest_users(records, lake, open_rejects(spark, rejects), schedule, server).awaitTermination()
 
 
 def mirror(
@@ -96,13 +115,12 @@ def mirror(
     rejects: str,
     schedule: Schedule,
     buckets: int = 1,
-    merge_every: int = 1,
     server: str = SERVER_NAME,
 ) -> None:
     """Stream all four table topics into one typed table each under LOCATION."""
     records = stream_records(spark, source, [table.topic(server) for table in TABLES])
     mirrors = open_mirrors(spark, location, buckets)
-    mirror_tables(records, mirrors, open_rejects(spark, rejects), schedule, server, merge_every).awaitTermination()
+    mirror_tables(records, mirrors, open_rejects(spark, rejects), schedule, server).awaitTermination()
 
 
 def archive(
@@ -123,12 +141,15 @@ def preview(
     source: str,
     table: str = USERS.qualified_name,
     decoded: bool = False,
-    rows: int = 20,
+    rows: int | None = None,
     continuous: bool = False,
     trigger_seconds: float | None = None,
     until_caught_up: bool = False,
 ) -> None:
-    """Print a table's records untruncated as they arrive: raw every second, or --decoded every two."""
+    """Print a table's records untruncated as they arrive: raw every second, or --decoded every two.
+
+    All records are printed, unless ROWS limits those of each batch.
+    """
     chosen = table_named(table)
     view, usual_seconds = (decoded_view, TRIGGER_SECONDS) if decoded else (raw_view, RAW_TRIGGER_SECONDS)
     schedule = Schedule(scratch_folder(spark, "preview"), trigger_seconds or usual_seconds, until_caught_up)
@@ -138,9 +159,22 @@ def preview(
 
 
 def replicate(
-    spark: SparkSession, data_dir: str, location: str, snapshot_time: datetime, schema: str = "lake", buckets: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    location: str,
+    snapshot_time: datetime,
+    schema: str = "lake",
+    buckets: int = 1,
+    follow: bool = False,
 ) -> None:
-    """Capture the users in DATA_DIR, stream them into a lake under LOCATION and register it in SCHEMA."""
-    users, log = (read_dataset(spark, data_dir, name) for name in ("usuario", "wal_changes"))
-    name = replicate_users(users, log, snapshot_time, location, schema, buckets)
-    print(f"{name} holds {spark.table(name).count()} users")
+    """Capture the users in DATA_DIR, stream them into a lake under LOCATION and register it in SCHEMA.
+
+    With --follow it keeps running, and log files that land later show up in SQL by themselves.
+    """
+    users = read_dataset(spark, data_dir, "usuario")
+    if follow:
+        follow_users(users, stream_dataset(spark, data_dir, "wal_changes"), snapshot_time, location, schema, buckets)
+        spark.streams.awaitAnyTermination()
+    else:
+        name = replicate_users(users, read_dataset(spark, data_dir, "wal_changes"), snapshot_time, location, schema, buckets)
+        print(f"{name} holds {spark.table(name).count()} users")

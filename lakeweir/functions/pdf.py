@@ -1,7 +1,7 @@
-"""The text of a PDF file's pages.
+"""The text of a PDF file's pages, by either of two readers. The caller chooses, so every executor reads alike.
 
-The `pypdf` package does the work where it is installed. Without it, a small reader handles files with a
-plain page tree, raw or deflated content and single-byte fonts, and refuses all others rather than guess.
+The `pypdf` package reads any file. The small built-in reader handles those with a plain page tree, raw or deflated
+content and single-byte fonts, and refuses everything else rather than guess.
 """
 
 import re
@@ -11,35 +11,34 @@ from io import BytesIO
 
 _OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
-_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Differences)\b")
+_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Type3|Differences|ToUnicode|MacRomanEncoding)\b")
 _CONTENT_TOKEN = re.compile(
-    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)(?P<quote>\s*['\"])?"
-    rb"|(?<!<)<(?P<hex>[0-9A-Fa-f\s]+)>"
-    rb"|(?P<new_line>\bT[dDm*]|\bET\b)"
-    rb"|(?<=[)>])\s*-(?P<gap>\d+)[\d.]*\s*(?=[(<])",
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>"
+    rb"|(?P<number>[-+]?[\d.]+)|/[^\s/\[(<]*|(?P<operator>[A-Za-z*]+|[^\s\[\]])",
     re.DOTALL,
 )
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
+# The operators that neither show nor move text: fonts, spacing, colours and drawn lines.
+_HARMLESS = frozenset(b"ET Tf Tc Tw Tz q Q g G rg RG k K w m l c re h S s f B n".split())
+
 # A gap between two strings of at least this many thousandths of the font size separates words.
 _WORD_GAP = 200
 
 
-def pdf_page_texts(data: bytes) -> list[str]:
-    """One text for each page, in order. Raises an error for a damaged or unsupported file."""
-    try:
-        from pypdf import PdfReader
-    except ImportError:
-        return simple_pdf_page_texts(data)
+def pypdf_page_texts(data: bytes) -> list[str]:
+    """One text for each page, in order. The `pypdf` package must be installed on the executors."""
+    from pypdf import PdfReader
+
     return [page.extract_text() for page in PdfReader(BytesIO(data)).pages]
 
 
 def simple_pdf_page_texts(data: bytes) -> list[str]:
-    """The reader that needs no package."""
-    if b"%%EOF" not in data[-1024:]:
+    """The same with no package. Raises an error for a damaged or unsupported file."""
+    if not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
         raise ValueError("the file is cut short")
-    if feature := _UNSUPPORTED.search(data):
+    if feature := _UNSUPPORTED.search(_OBJECT.sub(rb"\2", data)):
         raise ValueError(f"{feature[1].decode()} needs the pypdf package")
     objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(data)}
     catalog, _ = objects[_links(data[data.rindex(b"/Root") :], b"Root")[0]]
@@ -75,15 +74,34 @@ def _unescape(escape: re.Match) -> bytes:
     return bytes([int(code, 8) % 256]) if code[:1] in b"01234567" else _ESCAPED.get(code, code)
 
 
-def _shown_text(content: bytes) -> str:
-    lines = [b""]
+def _operations(content: bytes) -> Iterator[tuple[bytes, list[bytes | float]]]:
+    operands = []
     for token in _CONTENT_TOKEN.finditer(content):
-        if token["quote"] or token["new_line"] == b"T*" or (token["new_line"] and lines[-1]):
-            lines.append(b"")
-        if token["literal"]:
-            lines[-1] += _ESCAPE.sub(_unescape, token["literal"])
-        elif token["hex"]:
-            lines[-1] += bytes.fromhex(token["hex"].decode())
-        elif token["gap"] and int(token["gap"]) >= _WORD_GAP:
-            lines[-1] += b" "
+        if token.lastgroup == "operator":
+            yield token[0], operands
+            operands = []
+        elif token.lastgroup == "literal":
+            operands.append(_ESCAPE.sub(_unescape, token["literal"]))
+        elif token.lastgroup:
+            operands.append(float(token[0]) if token["number"] else bytes.fromhex(token["hex"].decode()))
+
+
+def _shown_text(content: bytes) -> str:
+    """Text shown at another height than the text before it begins a line."""
+    lines, height, line_height, leading = [], 0.0, None, 1.0
+    for operator, operands in _operations(content):
+        if operator in (b"BT", b"Tm"):
+            height = operands[5] if operands else 0.0
+        elif operator in (b"Td", b"TD"):
+            height += operands[1]
+        elif operator == b"TL":
+            leading = operands[0]
+        elif operator in (b"T*", b"'"):
+            height -= leading
+        elif operator not in _HARMLESS | {b"Tj", b"TJ"}:
+            raise ValueError(f"the operator {operator.decode('latin-1')} needs the pypdf package")
+        if operator in (b"Tj", b"TJ", b"'"):
+            shown = b"".join(part if isinstance(part, bytes) else b" " * (part <= -_WORD_GAP) for part in operands)
+            lines.append(lines.pop() + shown if height == line_height else shown)
+            line_height = height
     return b"\n".join(lines).rstrip(b"\n").decode("cp1252", errors="replace")

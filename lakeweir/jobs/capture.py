@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.capture import assign_offsets, log_changes, snapshot_changes
 from lakeweir.operators.envelope import key_json, value_json
+from lakeweir.operators.joins import union_all
+from lakeweir.session import cached
 from lakeweir.shop import SERVER_NAME, USERS, SourceTable
 from lakeweir.sources.datasets import RECORD_COLUMNS
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.sources.topics import send_to_kafka
 
 TOPIC_PARTITIONS = 3
@@ -27,7 +30,8 @@ CREATE_TIME = 0
 class CaptureSettings:
     """`snapshot_time` is when the extracts were taken: the log is followed from then on.
 
-    A topic keeps the snapshot time and the number of partitions with which it was started.
+    A topic keeps the snapshot time and the number of partitions with which it was started. `brief` envelopes leave
+    out the members that only hold defaults.
     """
 
     snapshot_time: datetime
@@ -35,56 +39,72 @@ class CaptureSettings:
     server: str = SERVER_NAME
     partitions: int = TOPIC_PARTITIONS
     brokers: str | None = None
+    brief: bool = False
 
 
 def open_topics(spark: SparkSession, location: str) -> LakeTable:
-    """The published records, in folders by topic and partition."""
-    layout = Layout(RECORD_COLUMNS, partition_by=("topic", "partition_no"), max_rows_per_file=RECORDS_PER_FILE)
+    """The published records, in folders by topic and partition. Those from the log have their position as `log_lsn`."""
+    columns = {**RECORD_COLUMNS, "log_lsn": "bigint"}
+    layout = Layout(columns, partition_by=("topic", "partition_no"), max_rows_per_file=RECORDS_PER_FILE)
     return LakeTable(spark, location, layout)
 
 
-def capture(topics: LakeTable, extracts: Mapping[str, DataFrame], log: DataFrame, settings: CaptureSettings) -> None:
-    """Publish what has not been published yet.
+def capture(
+    topics: LakeTable,
+    extracts: Mapping[str, DataFrame],
+    log: DataFrame | None,
+    settings: CaptureSettings,
+    batch: BatchId | None = None,
+) -> None:
+    """Publish the snapshot of each included table that has no topic yet, and the log rows not published before.
 
-    Each topic's log position and next offsets are committed together with its records, so a rerun adds
-    nothing twice. With `settings.brokers` the records are also sent to Kafka, at least once.
+    Log rows may come in any order and any number of times. The records of all topics are committed together with
+    their next offsets. With `settings.brokers` they are also sent to Kafka, at least once.
     """
+    if topics.has_applied(batch):
+        return
+    progress, parts = {}, []
+    start = {"since": settings.snapshot_time.isoformat(), "next_offsets": [0] * settings.partitions}
+    unpublished = None if log is None else _unpublished(topics, log)
     for table in settings.include:
-        _capture_table(topics, table, extracts[table.name], log, settings)
-
-
-def _capture_table(
-    topics: LakeTable, table: SourceTable, extract: DataFrame, log: DataFrame, settings: CaptureSettings
-) -> None:
-    topic = table.topic(settings.server)
-    start = {"since": settings.snapshot_time.isoformat(), "last_lsn": None, "next_offsets": [0] * settings.partitions}
-    progress = topics.version.notes.get(topic, start)
-    changes = log_changes(log, table, datetime.fromisoformat(progress["since"])).dropDuplicates(["lsn"])
-    if progress is start:
-        changes = snapshot_changes(extract, table, settings.snapshot_time).unionByName(changes)
-    elif progress["last_lsn"] is not None:
-        changes = changes.where(F.col("lsn") > progress["last_lsn"])
-
-    numbered = assign_offsets(changes, progress["next_offsets"])
-    records = numbered.select(
+        topic = table.topic(settings.server)
+        progress[topic] = topics.version.notes.get(topic, start)
+        if progress[topic] is start:
+            parts.append(snapshot_changes(extracts[table.name], table, settings.snapshot_time).withColumn("topic", F.lit(topic)))
+        if unpublished is not None:
+            changes = log_changes(unpublished, table, datetime.fromisoformat(progress[topic]["since"]))
+            parts.append(changes.dropDuplicates(["lsn"]).withColumn("topic", F.lit(topic)))
+    if not parts:
+        return
+
+    next_offsets = {topic: list(state["next_offsets"]) for topic, state in progress.items()}
+    with cached(assign_offsets(union_all(parts, allow_missing=True), next_offsets)) as numbered:
+        for topic, partition_no, count in numbered.groupBy("topic", "partition_no").count().collect():
+            next_offsets[topic][partition_no] += count
+        records = _as_records(numbered, settings)
+        if settings.brokers:
+            send_to_kafka(records, settings.brokers)
+        topics.append(records, batch, {topic: {**state, "next_offsets": next_offsets[topic]} for topic, state in progress.items()})
+
+
+def _unpublished(topics: LakeTable, log: DataFrame) -> DataFrame:
+    """Only the published records within the log's own range of positions are looked at."""
+    if topics.is_blank:
+        return log
+    first, last = log.select(F.min("lsn"), F.max("lsn")).first()
+    published = topics.read().select(F.col("log_lsn").alias("lsn")).where(F.col("lsn").between(first, last))
+    return log.join(published, "lsn", "left_anti")
+
+
+def _as_records(changes: DataFrame, settings: CaptureSettings) -> DataFrame:
+    values = (F.when(F.col("topic") == t.topic(settings.server), value_json(t, settings.server, settings.brief)) for t in settings.include)
+    return changes.select(
         key_json().cast("binary").alias("record_key"),
-        value_json(table, settings.server).cast("binary").alias("record_value"),
-        F.lit(topic).alias("topic"),
+        F.coalesce(*values).cast("binary").alias("record_value"),
+        "topic",
         "partition_no",
         "record_offset",
         F.col("commit_ts").alias("record_ts"),
         F.lit(CREATE_TIME).alias("timestamp_type"),
+        F.when(F.col("tx_id").isNotNull(), F.col("lsn")).alias("log_lsn"),
     )
-    if settings.brokers:
-        send_to_kafka(records, settings.brokers)
-    topics.append(records, notes={topic: _advanced(progress, numbered)})
-
-
-def _advanced(progress: dict, published: DataFrame) -> dict:
-    last_in_log = F.max(F.when(F.col("tx_id").isNotNull(), F.col("lsn")))
-    next_offsets, positions = list(progress["next_offsets"]), [progress["last_lsn"]]
-    for partition_no, records, lsn in published.groupBy("partition_no").agg(F.count("*"), last_in_log).collect():
-        next_offsets[partition_no] += records
-        positions.append(lsn)
-    last_lsn = max((lsn for lsn in positions if lsn is not None), default=None)
-    return {**progress, "last_lsn": last_lsn, "next_offsets": next_offsets}

@@ -1,17 +1,18 @@
 """The users lake, partitioned by capture day: loading, merging, deleting, repairing and rebuilding it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.time import calendar_timestamp, capture_date_parts, utc_date
 from lakeweir.operators.envelope import table_changes
-from lakeweir.operators.merge import latest_per_key, upsert
-from lakeweir.session import cached
+from lakeweir.operators.merge import latest_per_key, store_winners, upsert, winning_rows
+from lakeweir.session import cached, materialize
 from lakeweir.shop import DELETE, USERS
 from lakeweir.sources.datasets import DATASET_COLUMNS
-from lakeweir.sources.table import BatchId, LakeTable, Layout, Partition
+from lakeweir.sources.layout import Layout, Partition
+from lakeweir.sources.table import LakeTable
 
 LAKE_COLUMNS = DATASET_COLUMNS["lake_usuarios"]
 DATE_PARTS = ("year", "month", "day")
@@ -28,7 +29,7 @@ LAKE_ORDER = ("ts_ms", "origin", "lsn")
 def open_lake(spark: SparkSession, location: str, key: tuple[str, ...] = DAILY_KEY, buckets: int = 1) -> LakeTable:
     """The lake table. Deletes stay in it as rows, so that an older change cannot revive a user."""
     columns = {**LAKE_COLUMNS, "origin": "string", "lsn": "bigint"}
-    return LakeTable(spark, location, Layout(columns, key, LAKE_ORDER, DATE_PARTS, buckets, self_compacting=True))
+    return LakeTable(spark, location, Layout(columns, key, LAKE_ORDER, DATE_PARTS, buckets))
 
 
 def stored_date() -> Column:
@@ -47,16 +48,17 @@ def without_deletes(rows: DataFrame) -> DataFrame:
 
 def import_rows(lake: LakeTable, rows: DataFrame) -> None:
     """Fill an empty lake with the rows of an older one, which has one row for each user and stored date."""
-    if lake.partitions:
+    if not lake.is_blank:
         raise ValueError(f"The lake at {lake.location} has rows already")
     if tuple(lake.layout.key) == GLOBAL_KEY:
         rows = with_capture_date(latest_per_key(rows, GLOBAL_KEY, ["ts_ms", *DATE_PARTS]))
     lake.append(rows.withColumns({"origin": F.lit(FROM_LAKE), "lsn": F.lit(None)}))
 
 
-def merge_changes(lake: LakeTable, changes: DataFrame, batch: BatchId | None = None) -> None:
+def merge_changes(lake: LakeTable, changes: DataFrame) -> None:
     """Upsert flat user changes, each into the partition of its UTC capture day."""
-    upsert(lake, as_lake_rows(changes), batch)
+    upsert(lake, as_lake_rows(changes))
+    lake.merge_patches()
 
 
 def as_lake_rows(changes: DataFrame) -> DataFrame:
@@ -64,13 +66,16 @@ def as_lake_rows(changes: DataFrame) -> DataFrame:
     return with_capture_date(changes).withColumn("origin", F.lit(FROM_TOPIC))
 
 
-def with_merge_outcome(lake: LakeTable, before: DataFrame) -> DataFrame:
-    """The lake's rows, each marked `inserted`, `replaced` or `kept` against what the lake held `before`."""
-    key, position = list(lake.layout.key), F.struct(*LAKE_ORDER)
-    compared = lake.read().join(before.select(*key, position.alias("former")), key, "left")
-    former = F.col("former")
-    outcome = F.when(former.isNull(), "inserted").when(former == position, "kept").otherwise("replaced")
-    return compared.select(*LAKE_COLUMNS, outcome.alias("outcome"))
+def merge_with_outcome(lake: LakeTable, changes: DataFrame) -> DataFrame:
+    """Merge changes into a freshly imported lake, and return its rows, each marked `inserted`, `replaced` or `kept`."""
+    key = list(lake.layout.key)
+    with winning_rows(lake, as_lake_rows(changes)) as winners:
+        store_winners(lake, winners)
+        replaced = materialize(winners.where("replaced IS NOT NULL").select(*key), "replaced-keys")
+    lake.merge_patches()
+    kept = lake.read().where(F.col("origin") == FROM_LAKE).withColumn("outcome", F.lit("kept"))
+    merged = lake.read().where(F.col("origin") == FROM_TOPIC).join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")
+    return kept.unionByName(merged.fillna({"outcome": "inserted"})).select(*LAKE_COLUMNS, "outcome")
 
 
 def deleted_ids(lake: LakeTable) -> DataFrame:
@@ -82,6 +87,7 @@ def deleted_ids(lake: LakeTable) -> DataFrame:
 
 def purge_users(lake: LakeTable, ids: DataFrame) -> None:
     """Remove every row of the given ids, and all delete markers, from the lake's current files."""
+    lake.merge_patches()
     with cached(ids.select("id")) as doomed:
         rows = lake.read().select("id", "op", *DATE_PARTS)
         removed = rows.join(doomed, "id", "left_semi").unionByName(rows.where(F.col("op") == DELETE))
@@ -94,6 +100,7 @@ def repair_dates(lake: LakeTable) -> DataFrame:
 
     Where a user then has two rows for a day, the later one stays. Returns the keys of the moved rows.
     """
+    lake.merge_patches()
     is_misplaced = stored_date() != utc_date(F.col("ts_ms"))
     faulty = lake.read().where(is_misplaced | (F.col("ts_unix") != F.col("ts_ms") / 1000))
     partitions = lake.partitions_for(faulty.unionByName(with_capture_date(faulty)))
@@ -110,12 +117,13 @@ def rebuild_days(lake: LakeTable, records: DataFrame, first_day: date, last_day:
         raise ValueError("Days can be rebuilt only in a lake with one row for each user and day")
     changes = table_changes(records, USERS).where(utc_date(F.col("ts_ms")).between(first_day, last_day))
     rebuilt = latest_per_key(as_lake_rows(changes), DAILY_KEY, LAKE_ORDER)
-    lake.replace(_partitions_between(lake, first_day, last_day), rebuilt)
+    lake.merge_patches()
+    lake.replace(_partitions_between(first_day, last_day), rebuilt)
 
 
 def read_days(lake: LakeTable, first_day: date, last_day: date) -> DataFrame:
     """The rows stored under a range of days, timestamps decoded. No other partition is listed or read."""
-    return lake.read(_partitions_between(lake, first_day, last_day)).select(
+    return lake.read(_partitions_between(first_day, last_day)).select(
         "id",
         stored_date().alias("stored_date"),
         *(
@@ -127,5 +135,6 @@ def read_days(lake: LakeTable, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _partitions_between(lake: LakeTable, first_day: date, last_day: date) -> set[Partition]:
-    return {partition for partition in lake.partitions if first_day <= date(*map(int, partition[:3])) <= last_day}
+def _partitions_between(first_day: date, last_day: date) -> set[Partition]:
+    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
+    return {(str(day.year), str(day.month), str(day.day)) for day in days}

@@ -10,13 +10,14 @@ from lakeweir.operators.envelope import CHANGE_ORDER, decode_records, valid_reco
 from lakeweir.operators.merge import append_unseen
 from lakeweir.session import cached, side_by_side
 from lakeweir.sources.datasets import RECORD_COLUMNS, RECORD_IDENTITY
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 
 
 def open_rejects(spark: SparkSession, location: str) -> LakeTable:
     """Invalid records, each once, by the month in which they arrived."""
     columns = {**RECORD_COLUMNS, "reason": "string", "arrival_month": "date"}
-    layout = Layout(columns, RECORD_IDENTITY, partition_by=("arrival_month",), self_compacting=True)
+    layout = Layout(columns, RECORD_IDENTITY, partition_by=("arrival_month",))
     return LakeTable(spark, location, layout)
 
 
@@ -28,18 +29,26 @@ def quarantined(
 
     The records are parsed once for both, and only the invalid ones' bytes are cached. Tombstones are skipped.
     """
-    rejected = F.when(~F.col("valid"), F.struct(*RECORD_COLUMNS, F.col("fault").alias("reason"))).alias("rejected")
-    sorted_out = decoded.where("record_value IS NOT NULL").select(*columns, "valid", rejected)
-    with cached(sorted_out) as parsed, side_by_side(rejects.spark) as start:
-        invalid = parsed.where("NOT valid").selectExpr("rejected.*", "trunc(rejected.record_ts, 'MM') AS arrival_month")
+    with cached(_sorted_out(decoded, columns)) as parsed, side_by_side(rejects.spark) as start:
+        invalid = _invalid(parsed)
         # Counting also fills the cache before two writers read it.
         if invalid.count():
             start(append_unseen, rejects, invalid, batch)
         yield valid_records(parsed).drop("valid", "rejected")
 
 
-def split_records(records: DataFrame, rejects: LakeTable, valid_location: str) -> None:
-    """Write the valid records of the table topics, decoded, to a new folder and the others to `rejects`."""
+def split_records(records: DataFrame, rejects: LakeTable, location: str) -> None:
+    """Write the valid records of the table topics, decoded, to `<location>/valid=true` and the others to `rejects`."""
     columns = [*RECORD_IDENTITY, "id", "op", *CHANGE_ORDER, "before", "after", "source", "transaction"]
-    with quarantined(decode_records(records, lineage=True), columns, rejects) as valid:
-        valid.write.parquet(valid_location)
+    parsed = _sorted_out(decode_records(records, lineage=True), columns)
+    parsed.write.partitionBy("valid").parquet(location)
+    append_unseen(rejects, _invalid(rejects.spark.read.schema(parsed.schema).parquet(location)))
+
+
+def _sorted_out(decoded: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    rejected = F.when(~F.col("valid"), F.struct(*RECORD_COLUMNS, F.col("fault").alias("reason"))).alias("rejected")
+    return decoded.where("record_value IS NOT NULL").select(*columns, "valid", rejected)
+
+
+def _invalid(parsed: DataFrame) -> DataFrame:
+    return parsed.where("NOT valid").selectExpr("rejected.*", "trunc(rejected.record_ts, 'MM') AS arrival_month")

@@ -11,7 +11,8 @@ from lakeweir.functions.text import parse_amount
 from lakeweir.operators.joins import lookup
 from lakeweir.session import cached
 from lakeweir.shop import PAID, REJECTED
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
 
 NEW_ACCOUNT_DAYS = 30
 SMALLEST_PROBABILITY = 1e-6
@@ -58,7 +59,7 @@ def fit_model(model: LakeTable, examples: DataFrame) -> None:
             "intercept": round(intercept, WEIGHT_DECIMALS),
             "weights": {name: round(float(weight), WEIGHT_DECIMALS) for name, weight in weights.items()},
         }
-        model.replace(model.partitions, methods, notes=notes)
+        model.overwrite(methods, notes)
 
 
 def predict(model: LakeTable, examples: DataFrame) -> DataFrame:

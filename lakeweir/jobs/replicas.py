@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakeweir.operators.capture import log_changes
 from lakeweir.operators.merge import upsert
 from lakeweir.shop import READ, SourceTable
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 
 
 def open_replica(spark: SparkSession, location: str, table: SourceTable, buckets: int = 1) -> LakeTable:

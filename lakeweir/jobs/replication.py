@@ -1,31 +1,51 @@
-"""The whole flow in one run: capture the users, stream their changes into the lake and publish it for SQL."""
+"""The whole flow: capture the users, stream their changes into the lake and publish it for SQL."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeweir.jobs.capture import CaptureSettings, capture, open_topics
 from lakeweir.jobs.lake import GLOBAL_KEY, open_lake
 from lakeweir.jobs.quarantine import open_rejects
 from lakeweir.jobs.sql_access import LAKE_TABLE
 from lakeweir.shop import DELETE, USERS
-from lakeweir.sources.catalog import create_schema, register_lake_table
+from lakeweir.sources.catalog import create_schema
+from lakeweir.sources.table import LakeTable
+from lakeweir.streaming.capture import follow_log
 from lakeweir.streaming.ingest import ingest_users
-from lakeweir.streaming.runner import Schedule
+from lakeweir.streaming.runner import TRIGGER_SECONDS, Schedule
 
 
 def replicate_users(
     users: DataFrame, log: DataFrame, snapshot_time: datetime, location: str, schema: str, buckets: int = 1
 ) -> str:
     """Bring the replica under `location` up to date and return its SQL name. Every stage resumes on a rerun."""
-    spark = users.sparkSession
-    topics = open_topics(spark, f"{location}/topics")
+    topics = open_topics(users.sparkSession, f"{location}/topics")
     capture(topics, {USERS.name: users}, log, CaptureSettings(snapshot_time))
+    _start_ingestion(topics, location, schema, buckets, Schedule(f"{location}/checkpoint", until_caught_up=True)).awaitTermination()
+    return f"{schema}.{LAKE_TABLE}"
 
-    lake = open_lake(spark, f"{location}/lake/{LAKE_TABLE}", GLOBAL_KEY, buckets)
-    schedule = Schedule(f"{location}/checkpoint", until_caught_up=True)
-    ingest_users(topics.read_stream(), lake, open_rejects(spark, f"{location}/rejects"), schedule).awaitTermination()
 
+def follow_users(
+    users: DataFrame,
+    log: DataFrame,
+    snapshot_time: datetime,
+    location: str,
+    schema: str,
+    buckets: int = 1,
+    trigger_seconds: float = TRIGGER_SECONDS,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The same as two standing streams, capture and ingestion: what lands in the `log` stream shows up in SQL."""
+    topics = open_topics(users.sparkSession, f"{location}/topics")
+    schedule = Schedule(f"{location}/log-checkpoint", trigger_seconds)
+    capturing = follow_log(topics, {USERS.name: users}, log, CaptureSettings(snapshot_time), schedule)
+    return capturing, _start_ingestion(topics, location, schema, buckets, Schedule(f"{location}/checkpoint", trigger_seconds))
+
+
+def _start_ingestion(topics: LakeTable, location: str, schema: str, buckets: int, schedule: Schedule) -> StreamingQuery:
+    spark = topics.spark
+    lake = open_lake(spark, f"{location}/lake/{LAKE_TABLE}", GLOBAL_KEY, buckets)
     create_schema(spark, schema, f"{location}/lake")
-    register_lake_table(lake, f"{schema}.{LAKE_TABLE}", f"op <> '{DELETE}'")
-    return f"{schema}.{LAKE_TABLE}"
+    lake.views.register(f"{schema}.{LAKE_TABLE}", lake.version, f"op <> '{DELETE}'")
+    return ingest_users(topics.read_stream(), lake, open_rejects(spark, f"{location}/rejects"), schedule)

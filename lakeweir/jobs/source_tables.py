@@ -14,7 +14,8 @@ from lakeweir.session import cached, materialize, side_by_side
 from lakeweir.shop import TABLES, USERS, ForeignKey, SourceTable
 from lakeweir.sources.catalog import create_schema, insert_missing, register_folder
 from lakeweir.sources.datasets import DATASET_COLUMNS
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
 
 
 def bootstrap(

@@ -78,21 +78,20 @@ def route_log(log: DataFrame, include: Sequence[SourceTable] = TABLES, server: s
     )
 
 
-def assign_offsets(changes: DataFrame, next_offsets: Sequence[int]) -> DataFrame:
-    """Spread one table's changes over partitions by id, and number each partition's records in log order.
+def assign_offsets(changes: DataFrame, next_offsets: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Spread the changes of each `topic` over its partitions by id, and number each partition's records in log order.
 
-    `next_offsets` holds the first free offset of every partition. Snapshot reads, which belong to no
+    `next_offsets` holds the first free offset of every partition of every topic. Snapshot reads, which belong to no
     transaction, come first.
     """
+    offsets = F.create_map(*(F.lit(part) for topic, free in next_offsets.items() for part in (topic, list(free))))
+    own_offsets = offsets[F.col("topic")]
     placed = changes.withColumns(
-        {
-            "partition_no": F.pmod(F.xxhash64("id"), F.lit(len(next_offsets))).cast("int"),
-            "from_log": F.col("tx_id").isNotNull(),
-        }
+        {"partition_no": F.pmod(F.xxhash64("id"), F.size(own_offsets)).cast("int"), "from_log": F.col("tx_id").isNotNull()}
     )
-    numbered = scan_in_order(placed, ["partition_no"], ["from_log", "lsn", "id"], earlier=earlier_sum(F.lit(1)))
-    first_offset = F.lit(list(next_offsets))[F.col("partition_no")]
-    return numbered.withColumn("record_offset", first_offset + F.col("earlier")).drop("from_log", "earlier")
+    numbered = scan_in_order(placed, ["topic", "partition_no"], ["from_log", "lsn", "id"], earlier=earlier_sum(F.lit(1)))
+    offset = own_offsets[F.col("partition_no")] + F.col("earlier")
+    return numbered.withColumn("record_offset", offset).drop("from_log", "earlier")
 
 
 def net_operation(old: Column, new: Column) -> Column:
@@ -112,7 +111,13 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def changes_since(table: LakeTable, version: int) -> DataFrame:
-    """The difference between an earlier version of a keyed table and now. Shared folders are not read."""
-    earlier = LakeTable(table.spark, table.location, table.layout, version)
-    old, new = earlier.read_apart_from(table.version), table.read_apart_from(earlier.version)
+    """The difference between an earlier version of a keyed table and now.
+
+    Only the keys in folders that the two do not share are compared. Without patches, no other folder is even read.
+    """
+    earlier, key = LakeTable(table.spark, table.location, table.layout, version), table.layout.patch_key
+    old, new = earlier.written_apart_from(table.version), table.written_apart_from(earlier.version)
+    if earlier.version.patches or table.version.patches:
+        touched = old.union(new).select(*key)
+        old, new = (side.read_near(touched).join(touched, key, "left_semi") for side in (earlier, table))
     return diff_snapshots(old, new, table.layout.key)

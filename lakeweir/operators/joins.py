@@ -12,8 +12,8 @@ from lakeweir.operators.sizing import is_small, shuffle_partitions
 SHARES_PER_TASK = 16
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def narrowed(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,11 +38,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str,
     """
     if is_small(dimension) or is_small(facts):
         return facts.join(narrowed(dimension, facts, key), list(key), how)
-    hot_keys = F.broadcast(_hot_keys(facts, key))
+    hot = F.broadcast(hot_keys(facts, key))
     shares = F.coalesce("_shares", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key", F.struct(*key)).join(hot_keys, "_key", "left")
+        marked = rows.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
     salted = with_salt(facts, F.pmod(F.xxhash64(*spread_by), shares))
@@ -50,8 +50,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str,
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that fill several shares. However large the data, there are fewer of them than shares."""
+def hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `_key` that fills several `_shares`. However large the data, there are fewer of them than shares."""
     counts = facts.groupBy(*key).agg(F.count("*").alias("_rows"))
     share = counts.select(F.sum("_rows") / (SHARES_PER_TASK * shuffle_partitions(facts.sparkSession))).scalar()
     shares = counts.select(F.struct(*key).alias("_key"), F.ceil(F.col("_rows") / share).alias("_shares"))

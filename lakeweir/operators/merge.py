@@ -1,10 +1,10 @@
 """Merges into lake tables, by the key and order that each table's layout declares.
 
-Incoming rows are reduced to one per key before any join, so a hot key costs no more than a cold one.
-Only the partitions that hold a superseded row are rewritten; new keys are simply appended.
+Incoming rows are reduced to one per key before any join, so a hot key costs no more than a cold one. Only the stored
+rows of their keys are compared with them, and only what changes is written, as a patch.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.joins import narrowed
 from lakeweir.session import cached
-from lakeweir.sources.table import BatchId, LakeTable
+from lakeweir.sources.table import BatchId, LakeTable, Notes
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -24,53 +24,58 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     return reduced.select(*(f"_latest.{name}" if name in values else name for name in names))
 
 
+def candidates_for(table: LakeTable, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with `keys`, which should be cached, and perhaps others. It reads no further."""
+    key = [name for name in table.layout.patch_key if name in keys.columns]
+    return table.read_near(keys, lambda stored: narrowed(stored, keys, key))
+
+
 @contextmanager
 def winning_rows(table: LakeTable, rows: DataFrame, remember: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Each key's latest incoming row, where it is later than the stored one; cached inside the block.
 
-    The struct `replaced` holds the stored row's key, order and partition columns and those in `remember`.
-    It is null for a new key.
+    The struct `replaced` holds the stored row's key and order columns and those in `remember`. It is null for a
+    new key.
     """
-    key, order = list(table.layout.key), table.layout.order
-    remembered = dict.fromkeys([*key, *order, *table.layout.partition_by, *remember])
-    with cached(latest_per_key(rows, key, order)) as incoming:
-        candidates = narrowed(table.read_near(incoming.select(*key)), incoming, key)
-        stored = candidates.select(*key, F.struct(*remembered).alias("replaced"))
-        stored_position = F.struct(*(f"replaced.{name}" for name in order))
-        is_later = F.col("replaced").isNull() | (F.struct(*order) > stored_position)
-        with cached(incoming.join(stored, key, "left").where(is_later)) as winners:
+    with cached(latest_per_key(rows, table.layout.key, table.layout.order)) as incoming:
+        with cached(_later_than_stored(table, incoming, remember)) as winners:
             yield winners
 
 
+def _later_than_stored(table: LakeTable, incoming: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    key, order = list(table.layout.key), table.layout.order
+    remembered = F.struct(*dict.fromkeys([*key, *order, *remember])).alias("replaced")
+    stored = candidates_for(table, incoming.select(*key)).select(*key, remembered)
+    is_later = F.col("replaced").isNull() | (F.struct(*order) > F.struct(*(f"replaced.{name}" for name in order)))
+    return incoming.join(stored, key, "left").where(is_later)
+
+
 def store_winners(table: LakeTable, winners: DataFrame, batch: BatchId | None = None) -> None:
     """Commit the result of `winning_rows`. A key leaves its former partition in the same step."""
-    replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
-    partitions = table.partitions_for(replaced)
-    table.replace(partitions, _swapped(table.read(partitions), replaced.select(*table.layout.key), winners), batch)
+    replace_keys(table, None, winners, batch)
 
 
 def upsert(table: LakeTable, rows: DataFrame, batch: BatchId | None = None) -> None:
     """Keep the latest row of each key. Batching, arrival order and repeats do not matter."""
+    latest = latest_per_key(rows, table.layout.key, table.layout.order)
     if table.has_applied(batch):
-        return
-    if not table.partitions:
-        table.append(latest_per_key(rows, table.layout.key, table.layout.order), batch)
-        return
-    with winning_rows(table, rows) as winners:
-        store_winners(table, winners, batch)
+        # The job may have died between its commit and telling the catalog.
+        table.views.show(table.version)
+    elif table.is_blank:
+        table.append(latest, batch)
+    else:
+        with cached(latest) as incoming:
+            store_winners(table, _later_than_stored(table, incoming), batch)
 
 
 def replace_keys(
-    table: LakeTable, keys: DataFrame, rows: DataFrame, batch: BatchId | None = None, notes: Mapping | None = None
+    table: LakeTable, keys: DataFrame | None, rows: DataFrame, batch: BatchId | None = None, notes: Notes = None
 ) -> None:
-    """Remove the stored rows that match `keys` on all its columns, and add `rows`."""
-    if not table.has_applied(batch):
-        partitions = table.partitions_for(keys)
-        table.replace(partitions, _swapped(table.read(partitions), keys, rows), batch, notes)
-
-
-def _swapped(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(*stored.columns))
+    """Remove the stored rows of the patch keys in `keys` and in `rows`, and add `rows`."""
+    if table.is_blank:
+        table.append(rows, batch, notes)
+    else:
+        table.patch(rows, keys, batch, notes)
 
 
 @contextmanager
@@ -81,11 +86,10 @@ def unseen_rows(table: LakeTable, rows: DataFrame) -> Iterator[DataFrame]:
     """
     key = list(table.layout.key)
     with cached(rows.dropDuplicates(key)) as incoming:
-        if not table.partitions:
+        if table.is_blank:
             yield incoming
             return
-        candidates = narrowed(table.read_near(incoming), incoming, key)
-        stored = candidates.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
+        stored = candidates_for(table, incoming).select(*(F.col(name).alias(f"_stored_{name}") for name in key))
         is_stored = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
         with cached(incoming.join(stored, is_stored, "left_anti")) as unseen:
             yield unseen
@@ -95,7 +99,7 @@ def append_unseen(table: LakeTable, rows: DataFrame, batch: BatchId | None = Non
     """Append each key once, however often and however far apart it is delivered."""
     if table.has_applied(batch):
         return
-    if not table.partitions:
+    if table.is_blank:
         table.append(rows.dropDuplicates(list(table.layout.key)), batch)
         return
     with unseen_rows(table, rows) as unseen:
@@ -105,16 +109,17 @@ def append_unseen(table: LakeTable, rows: DataFrame, batch: BatchId | None = Non
 def fold_into(
     table: LakeTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId | None = None
 ) -> None:
-    """Add partial results, such as counts, to the stored ones.
+    """Add partial results, such as counts, to the stored ones of the same patch keys.
 
-    `combine` merges the partial results of a key. Unlike an upsert this is not idempotent, so a stream
-    must pass its `batch`.
+    `combine` merges the partial results of a key, and may drop it. Unlike an upsert this is not idempotent, so a
+    stream must pass its `batch`.
     """
     if table.has_applied(batch):
         return
-    if not table.partitions:
+    if table.is_blank:
         table.append(combine(rows), batch)
         return
     with cached(combine(rows)) as incoming:
-        partitions = table.partitions_for(incoming)
-        table.replace(partitions, combine(table.read(partitions).unionByName(incoming)), batch)
+        key = F.struct(*table.layout.patch_key)
+        stored = candidates_for(table, incoming).join(incoming.select(key.alias("_key")), key == F.col("_key"), "semi")
+        table.patch(combine(stored.unionByName(incoming)), incoming, batch)

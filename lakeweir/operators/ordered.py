@@ -3,6 +3,7 @@
 A window partitioned by key sorts all rows of a hot key in a single task. Here the rows are range
 partitioned by key and order into slices of equal size, whatever the skew. A window runs inside each
 slice, and the few keys that cross a slice boundary get the summary of their other slices joined on.
+An input that is small enough to broadcast cannot overload a task, and gets an ordinary window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakeweir.operators.joins import hot_keys
+from lakeweir.operators.sizing import is_small
 from lakeweir.session import materialize
 
 
@@ -51,18 +54,29 @@ def earlier_sum(value: Column) -> Scan:
 
 def scan_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add a column for each scan along the rows of `key`, sorted by `order` with nulls first."""
-    return scan_slices(with_slices(rows, key, order), key, order, **scans).drop("_slice")
+    return (_scan_whole_keys if is_small(rows) else _scan_slices)(rows, key, order, **scans)
 
 
-def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, which rises with key and order."""
-    return rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+def scan_repeatedly(rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame, Callable], DataFrame]) -> DataFrame:
+    """Apply `steps(rows, scan)`, which calls `scan` like `scan_in_order` several times along the same key.
 
+    Only the rows of hot keys are sliced and stored. All others pass through every step after a single shuffle.
+    """
+    if is_small(rows):
+        return steps(rows, _scan_whole_keys)
+    keys, is_hot = F.broadcast(materialize(hot_keys(rows, key), "hot-keys")), F.struct(*key) == F.col("_key")
+    cold = steps(rows.join(keys, is_hot, "left_anti"), _scan_whole_keys)
+    return cold if keys.isEmpty() else cold.unionByName(steps(rows.join(keys, is_hot, "left_semi"), _scan_slices))
 
-def scan_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """`scan_in_order` for rows that have their slices. They keep them, so a second scan need not cut them again."""
+
+def _scan_whole_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    windows = {name: scan.over_frame(scan.value).over(_frame(key, order, scan)) for name, scan in scans.items()}
+    return rows.withColumns({name: scans[name].combine(value, F.lit(None)) for name, value in windows.items()})
+
+
+def _scan_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     # Range boundaries come from a sample, so the slices are stored for all their readers to agree.
-    sliced = materialize(rows, "slices")
+    sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()), "slices")
     in_slice = sliced.withColumns(
         {name: scan.over_frame(scan.value).over(_frame([*key, "_slice"], order, scan)) for name, scan in scans.items()}
     )

@@ -5,10 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 # With this much input for each core, the file splits alone keep a cluster evenly busy.
 WELL_SPLIT_BYTES_PER_CORE = 256 << 20
 
-INPUT_BYTES_PER_BUCKET = 16 << 30
-
-# Every bucket is a folder in every partition. A bucket that is still too large is written as many files.
-MOST_BUCKETS = 256
+INPUT_BYTES_PER_BUCKET = 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def buckets_for(source: DataFrame) -> int:
     """A bucket count for a new table that will be filled from `source`."""
-    return min(MOST_BUCKETS, 1 + estimated_bytes(source) // INPUT_BYTES_PER_BUCKET)
+    return 1 + estimated_bytes(source) // INPUT_BYTES_PER_BUCKET
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

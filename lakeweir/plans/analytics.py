@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.time import timestamp_literal
 from lakeweir.jobs import rejection_model, sql_access
-from lakeweir.plans.inputs import EXTRACT_TIME
+from lakeweir.plans.inputs import EXTRACT_TIME, workspace
 from lakeweir.reports import sales
 from lakeweir.reports.users import duplicate_groups
 from lakeweir.session import materialize, scratch_folder
-from lakeweir.sources.catalog import create_schema, free_schema_suffix
 from lakeweir.sources.datasets import read_dataset
 
 LAKE_PARTITIONS_SQL = """
@@ -73,27 +72,24 @@ STATE_ACTIVITY_SQL = """
 """
 
 
-def _new_schema(spark: SparkSession, name: str) -> str:
-    schema = name + free_schema_suffix(spark, name)
-    create_schema(spark, schema, scratch_folder(spark, name))
-    return schema
-
-
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_dataset(spark, data_dir, name) for name in names]
 
 
 def publish_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake as a partitioned external table, and summarise its partitions in SQL."""
-    schema, location = "lake" + free_schema_suffix(spark, "lake"), scratch_folder(spark, "lake")
-    folder = f"{location}/{sql_access.LAKE_TABLE}"
-    sql_access.write_lake_folder(read_dataset(spark, data_dir, "lake_usuarios"), folder)
-    return spark.sql(LAKE_PARTITIONS_SQL.format(table=sql_access.publish_lake_folder(spark, schema, location, folder)))
+    suffix, location = workspace(spark, data_dir, ["lake_usuarios"], "lake")
+    table = f"lake{suffix}.{sql_access.LAKE_TABLE}"
+    if not spark.catalog.tableExists(table):
+        folder = scratch_folder(spark, sql_access.LAKE_TABLE)
+        sql_access.write_lake_folder(read_dataset(spark, data_dir, "lake_usuarios"), folder)
+        sql_access.publish_lake_folder(spark, f"lake{suffix}", location, folder)
+    return spark.sql(LAKE_PARTITIONS_SQL.format(table=table))
 
 
 def sql_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view that shows the lake with one current row for each user."""
-    schema = _new_schema(spark, "reporting")
+    schema = "reporting" + workspace(spark, data_dir, ["lake_usuarios"], "reporting")[0]
     table, view = f"{schema}.{sql_access.LAKE_TABLE}", f"{schema}.current_users"
     sql_access.register_dataset(spark, data_dir, "lake_usuarios", table)
     sql_access.create_current_users_view(spark, view, table)
@@ -102,8 +98,9 @@ def sql_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_benchmark_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region, nation and order year, from the decision-support tables beside the lake."""
-    schema = _new_schema(spark, "warehouse")
-    for name in ("lineitem", "orders", "customer", "nation", "region"):
+    datasets = ("lineitem", "orders", "customer", "nation", "region")
+    schema = "warehouse" + workspace(spark, data_dir, datasets, "warehouse")[0]
+    for name in datasets:
         sql_access.register_dataset(spark, data_dir, name, f"{schema}.{name}")
     return spark.sql(REGIONAL_REVENUE_SQL.format(schema=schema))
 

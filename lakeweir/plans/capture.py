@@ -12,10 +12,9 @@ from lakeweir.jobs.replication import replicate_users
 from lakeweir.operators.capture import diff_snapshots, route_log, snapshot_tables
 from lakeweir.operators.envelope import decode_records, restore_timestamps, row_image
 from lakeweir.operators.merge import latest_per_key
-from lakeweir.plans.inputs import EXTRACT_TIME, dataset_buckets
+from lakeweir.plans.inputs import EXTRACT_TIME, dataset_buckets, workspace
 from lakeweir.session import scratch_folder
 from lakeweir.shop import SERVER_NAME, TABLES, USERS, SourceTable
-from lakeweir.sources.catalog import free_schema_suffix
 from lakeweir.sources.datasets import read_dataset, read_extracts
 
 
@@ -42,8 +41,8 @@ def diff_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_users_to_topic(spark: SparkSession, data_dir: str, snapshot_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Publish the users' snapshot and log to a topic of three partitions, and decode what was written."""
     topics = open_topics(spark, scratch_folder(spark, "topics"))
-    log = read_dataset(spark, data_dir, "wal_changes")
-    capture(topics, read_extracts(spark, data_dir), log, CaptureSettings(snapshot_time))
+    users, log = (read_dataset(spark, data_dir, name) for name in ("usuario", "wal_changes"))
+    capture(topics, {USERS.name: users}, log, CaptureSettings(snapshot_time))
     return decode_records(topics.read(), [USERS]).select(
         "topic",
         "id",
@@ -59,6 +58,8 @@ def capture_users_to_topic(spark: SparkSession, data_dir: str, snapshot_time: da
 def replicate_users_end_to_end(spark: SparkSession, data_dir: str, snapshot_time: datetime = EXTRACT_TIME) -> DataFrame:
     """Capture the users, stream them into a lake, and read the live ones back through SQL."""
     users, log = (read_dataset(spark, data_dir, name) for name in ("usuario", "wal_changes"))
-    location, schema = scratch_folder(spark, "replica"), "replica" + free_schema_suffix(spark, "replica")
-    name = replicate_users(users, log, snapshot_time, location, schema, dataset_buckets(spark, data_dir, "usuario"))
+    schema = "replica" if snapshot_time == EXTRACT_TIME else f"replica_{snapshot_time:%Y%m%d%H%M%S%f}"
+    suffix, location = workspace(spark, data_dir, ["usuario", "wal_changes"], schema)
+    buckets = dataset_buckets(spark, data_dir, "usuario")
+    name = replicate_users(users, log, snapshot_time, location, schema + suffix, buckets)
     return restore_timestamps(spark.sql(f"SELECT {', '.join(USERS.columns)}, op, ts_ms FROM {name}"), USERS)

@@ -1,5 +1,8 @@
 """Inputs and defaults that several queries share."""
 
+import itertools
+import zlib
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeweir.operators.envelope import drop_copies, table_changes
 from lakeweir.operators.sizing import buckets_for
 from lakeweir.reports.users import user_versions
+from lakeweir.session import scratch_folder
 from lakeweir.shop import USERS
+from lakeweir.sources.catalog import create_schema
 from lakeweir.sources.datasets import read_dataset
+from lakeweir.sources.storage import Folder
 
 # When the extracts of the source tables were taken.
 EXTRACT_TIME = datetime(2024, 3, 12)
@@ -16,6 +22,8 @@ EXTRACT_TIME = datetime(2024, 3, 12)
 # Archiving a whole topic at once calls for far larger files than following it live.
 BULK_FLUSH_SIZE = 100_000
 
+WORKSPACE_COMMENT = "Scratch tables of a query on"
+
 
 def dataset_buckets(spark: SparkSession, data_dir: str, name: str) -> int:
     """The bucket count for a table that is filled from the dataset."""
@@ -34,3 +42,22 @@ def read_user_versions(spark: SparkSession, data_dir: str, distinct: bool = Fals
     """The users' versions. Dropping copies costs a shuffle, and picking a latest version does not need it."""
     changes = read_user_changes(spark, data_dir)
     return user_versions(read_dataset(spark, data_dir, "lake_usuarios"), drop_copies(changes) if distinct else changes)
+
+
+def workspace(spark: SparkSession, data_dir: str, datasets: Sequence[str], *schemas: str) -> tuple[str, str]:
+    """A suffix for the names of `schemas`, which are created if missing, and the scratch folder that they lie in.
+
+    A query that runs again on the same data gets the same ones, so reruns add nothing to the catalog. Other data, or
+    a schema that someone else made, leads on to the suffixes `_2`, `_3` and so on.
+    """
+    inputs = Folder(spark, data_dir)
+    state = [(inputs.size(f"{name}.parquet"), inputs.modified_millis(f"{name}.parquet")) for name in datasets]
+    comment = f"{WORKSPACE_COMMENT} {inputs.location} {zlib.crc32(repr(state).encode()):08x}"
+    for suffix in itertools.chain([""], (f"_{number}" for number in itertools.count(2))):
+        taken = [spark.catalog.getDatabase(name + suffix) for name in schemas if spark.catalog.databaseExists(name + suffix)]
+        if all(schema.description == comment and Folder(spark, schema.locationUri).exists("") for schema in taken):
+            break
+    location = taken[0].locationUri.rpartition("/")[0] if taken else scratch_folder(spark, schemas[0])
+    for name in schemas:
+        create_schema(spark, name + suffix, f"{location}/{name}", comment)
+    return suffix, location

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs.source_tables import bootstrap, erase_users, insert_users, open_refused_lines, open_users, seed_users
 from lakeweir.operators import constraints
-from lakeweir.plans.inputs import dataset_buckets, read_user_versions
+from lakeweir.plans.inputs import WORKSPACE_COMMENT, dataset_buckets, read_user_versions, workspace
 from lakeweir.reports.users import deleted_users, reconcile
 from lakeweir.session import materialize, scratch_folder
 from lakeweir.shop import PAYMENT_STATUSES, TABLES, USERS
-from lakeweir.sources.catalog import free_schema_suffix
 from lakeweir.sources.datasets import read_dataset, read_extracts
 
 
 def bootstrap_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the shop's schemas and tables, load the extracts, and count the loaded and refused rows."""
-    suffix = free_schema_suffix(spark, *(table.schema_name for table in TABLES))
-    return bootstrap(spark, read_extracts(spark, data_dir), scratch_folder(spark, "shop"), suffix)
+    """Create the shop's schemas and tables, load the extracts, and count the loaded and refused rows.
+
+    Running it again changes nothing. Schemas of those names that it did not make itself are an error.
+    """
+    schemas = list(dict.fromkeys(table.schema_name for table in TABLES))
+    for name in filter(spark.catalog.databaseExists, schemas):
+        if not (spark.catalog.getDatabase(name).description or "").startswith(WORKSPACE_COMMENT):
+            raise ValueError(f"The schema {name} exists already; the bootstrap command loads into it")
+    suffix, location = workspace(spark, data_dir, [table.name for table in TABLES], *schemas)
+    return bootstrap(spark, read_extracts(spark, data_dir), location, suffix)
 
 
 def insert_staged_users(

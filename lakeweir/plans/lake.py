@@ -33,10 +33,7 @@ def _imported_lake(spark: SparkSession, data_dir: str, key: tuple[str, ...] = jo
 
 def merge_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the user changes into the lake by user and day, and tell what became of each row."""
-    lake = _imported_lake(spark, data_dir)
-    before = lake.read()
-    jobs.merge_changes(lake, read_user_changes(spark, data_dir))
-    return jobs.with_merge_outcome(lake, before)
+    return jobs.merge_with_outcome(_imported_lake(spark, data_dir), read_user_changes(spark, data_dir))
 
 
 def merge_changes_global(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def _open_index(files: DataFrame, location: str, embedder: Embedder, extractor: PageExtractor) -> DocumentIndex:
-    return DocumentIndex(files.sparkSession, location, embedder, extractor, buckets=buckets_for(files))
+    """Hashing words again is cheaper than looking the vector up. Any other embedder's vectors are stored by text."""
+    spark, is_free = files.sparkSession, isinstance(embedder, HashingEmbedder)
+    vectors = None if is_free else embedding_store(spark, f"{location}/vectors", embedder)
+    return DocumentIndex(spark, location, embedder, extractor, buckets=buckets_for(files), vector_store=vectors, rebuild=True)
 
 
 def _read_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
@@ -70,7 +73,7 @@ def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = Hashing
 def embed_with_hosted_model(
     spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), store: str | None = None
 ) -> DataFrame:
-    """Every document chunk with its vector. Run again with the same `store`, it repeats no finished call."""
+    """Every document chunk with its vector or `refusal`. Run again with the same `store`, it repeats no finished call."""
     vectors = embedding_store(spark, store or scratch_folder(spark, "vectors"), embedder)
     chunks = materialize(chunk_pages(spark, data_dir), "chunks")
     return vectors.attach(chunks, "chunk_text", "embedding", CHUNK_KEY)
@@ -102,14 +105,13 @@ def answer_questions(
     extractor: PageExtractor = text_pages,
     store: str | None = None,
 ) -> DataFrame:
-    """Each question's context, prompt and answer from the documents. An index and answers at `store` are reused."""
+    """Each question's context, prompt and answer from the documents. What is still valid at `store` is reused."""
     files, folder = read_dataset(spark, data_dir, "doc_files"), store or scratch_folder(spark, "answers")
     index = _open_index(files, f"{folder}/index", embedder, extractor)
     index.refresh(files)
     answers = open_answers(spark, f"{folder}/answers")
     completions = completion_store(spark, f"{folder}/completions", model)
-    answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers)
-    return answers.read()
+    return answer_from_index(index, read_dataset(spark, data_dir, "questions"), completions, answers).drop("refusal")
 
 
 def answer_questions_with_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEM
 def generate_with_hosted_model(
     spark: SparkSession, data_dir: str, model: LanguageModel = QuotingModel(), store: str | None = None
 ) -> DataFrame:
-    """Each question's prompt and its completion. Equal prompts, and those already in `store`, cost no call."""
+    """Each question's prompt and its completion or `refusal`. Equal prompts, and those already in `store`, cost no call."""
     completions = completion_store(spark, store or scratch_folder(spark, "completions"), model)
     prompts = materialize(build_prompts(spark, data_dir).select("question_id", "prompt"), "prompts")
     return completions.attach(prompts, "prompt", "answer", ["question_id"])
@@ -175,10 +177,11 @@ def train_index_cells(spark: SparkSession, data_dir: str, cells: int = 32) -> Da
 def approx_retrieve_passages(
     spark: SparkSession, data_dir: str, k: int = NEAREST, store: str | None = None
 ) -> DataFrame:
-    """The nearest passages within the cells near each question. An index at `store` is built once and reused."""
+    """The nearest passages within the cells near each question. An index at `store` is only brought up to date."""
     questions, passages = map(searchable, _questions_and_passages(spark, data_dir))
     index = CellIndex(spark, store or scratch_folder(spark, "cell-index"))
     index.build(passages)
+    index.tune(questions, k)
     return index.search(questions, k)
 
 

@@ -6,7 +6,6 @@ expressions `common/a.sql` and `common/b.sql` before it.
 
 import re
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _USES = re.compile(r"\A-- uses: (.*)\n")
 
@@ -14,23 +13,23 @@ _USES = re.compile(r"\A-- uses: (.*)\n")
 def expected_result_sql() -> dict[str, str]:
     """A self-contained statement for each query that has one."""
     scripts = sorted((file for file in files(__name__).iterdir() if file.name.endswith(".sql")), key=str)
-    return {file.name.removesuffix(".sql"): _self_contained(file) for file in scripts}
+    return {file.name.removesuffix(".sql"): self_contained(file.read_text(encoding="utf-8")) for file in scripts}
 
 
-def _self_contained(file: Traversable) -> str:
+def self_contained(text: str) -> str:
+    """A statement with the common table expressions that it uses."""
     common: dict[str, str] = {}
-    statement = _read(file, common)
+    statement = _read(text, common)
     if not common:
         return statement
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in common.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
-def _read(file: Traversable, common: dict[str, str]) -> str:
-    """The file's statement. What it uses is added to `common`, each expression after those it needs."""
-    text = file.read_text(encoding="utf-8")
+def _read(text: str, common: dict[str, str]) -> str:
+    """The bare statement. What it uses is added to `common`, each expression after those it needs."""
     uses = _USES.match(text)
     for name in uses[1].split(", ") if uses else ():
         if name not in common:
-            common[name] = _read(files(__name__) / "common" / f"{name}.sql", common)
+            common[name] = _read((files(__name__) / "common" / f"{name}.sql").read_text(encoding="utf-8"), common)
     return _USES.sub("", text)

@@ -11,7 +11,8 @@ from lakeweir.operators.joins import union_all
 from lakeweir.plans.inputs import BULK_FLUSH_SIZE, EXTRACT_TIME, dataset_buckets, read_topics
 from lakeweir.retrieval.calls import completion_store
 from lakeweir.retrieval.index import DocumentIndex
-from lakeweir.retrieval.models import LanguageModel, QuotingModel
+from lakeweir.retrieval.models import Embedder, HashingEmbedder, LanguageModel, QuotingModel
+from lakeweir.retrieval.pages import text_or_pdf_pages
 from lakeweir.session import scratch_folder
 from lakeweir.shop import TABLES, USERS
 from lakeweir.sources.datasets import read_dataset, stream_dataset
@@ -22,7 +23,13 @@ from lakeweir.streaming.ingest import ingest_users, log_user_changes, mirror_tab
 from lakeweir.streaming.preview import decoded_view, raw_view, save_stream
 from lakeweir.streaming.purchases import PaymentMatcher, PurchaseTotals, enrich_purchases, open_enriched_purchases
 from lakeweir.streaming.recovery import run_restart_drill
-from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
+from lakeweir.streaming.retrieval import (
+    answer_from_documents,
+    answer_stream,
+    open_answer_log,
+    open_document_answer_log,
+    refresh_index,
+)
 from lakeweir.streaming.runner import Schedule
 
 
@@ -174,3 +181,16 @@ def stream_answer_questions(spark: SparkSession, data_dir: str, model: LanguageM
     passages = read_dataset(spark, data_dir, "passages")
     answer_stream(run.stream, passages, completions, answers, run.schedule).awaitTermination()
     return answers.read()
+
+
+def stream_answer_from_documents(
+    spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), model: LanguageModel = QuotingModel()
+) -> DataFrame:
+    """Index the text and PDF files once, and answer each arriving question from them by its text alone."""
+    run, buckets = _Run(spark, data_dir, "questions", "document-answers"), dataset_buckets(spark, data_dir, "doc_files")
+    index = DocumentIndex(spark, f"{run.folder}/index", embedder, text_or_pdf_pages, buckets=buckets)
+    index.refresh(read_dataset(spark, data_dir, "doc_files"))
+    completions = completion_store(spark, f"{run.folder}/completions", model)
+    answers = open_document_answer_log(spark, f"{run.folder}/answers", run.buckets)
+    answer_from_documents(run.stream, index, completions, answers, run.schedule).awaitTermination()
+    return answers.read()

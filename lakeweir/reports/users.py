@@ -1,6 +1,6 @@
 """Users over time, from their versions: the rows of the lake and the changes of the topic together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from lakeweir.operators.components import connected_components
 from lakeweir.operators.envelope import CHANGE_ORDER, drop_copies, row_image
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.merge import latest_per_key
-from lakeweir.operators.ordered import earlier_sum, following, previous, scan_in_order, scan_slices, with_slices
+from lakeweir.operators.ordered import earlier_sum, following, previous, scan_in_order, scan_repeatedly
 from lakeweir.session import materialize
 from lakeweir.shop import DELETE, UPDATE, USERS
 
@@ -85,11 +85,14 @@ def history_periods(versions: DataFrame) -> DataFrame:
     details, so touching them opens no period.
     """
     states = versions.select("id", *VERSION_ORDER, _live(DETAILS).alias("details"))
-    sliced = with_slices(states, ["id"], VERSION_ORDER)
-    compared = scan_slices(sliced, ["id"], VERSION_ORDER, before=previous(F.struct("details")))
+    return scan_repeatedly(states, ["id"], _periods)
+
+
+def _periods(states: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+    compared = scan(states, ["id"], VERSION_ORDER, before=previous(F.struct("details")))
     turns = compared.where(~F.col("details").eqNullSafe(F.col("before.details"))).drop("before")
     opens = F.col("details").isNotNull()
-    periods = scan_slices(
+    periods = scan(
         turns, ["id"], VERSION_ORDER, earlier=earlier_sum(opens.cast("int")), valid_to_ms=following(F.col("ts_ms"))
     )
     return periods.where(opens).select(

@@ -1,10 +1,18 @@
-"""Model calls whose results are stored, so that equal texts and reruns are not paid for twice."""
+"""Model calls whose results are stored, so that equal texts and reruns are not paid for twice.
+
+A call can fail in two ways. An `OSError`, such as a lost connection, a timeout or a busy service, may pass: nothing is
+stored, and the text is asked for again by the next run. Any other error is the model's *refusal* of that text, and is
+stored in place of a result. Neither keeps any other text from being asked for.
+"""
 
 import math
+import time
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 import pyarrow as pa
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,18 +20,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lakeweir.operators.joins import lookup, narrowed
 from lakeweir.retrieval.models import Embedder, GenerationSettings, LanguageModel
 from lakeweir.session import cached
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
+
+# A task stops calling once every call has failed for this long: the service is taken to be down.
+OUTAGE_SECONDS = 300
 
-# A task stops calling once this many calls in a row have failed: the service is taken to be down.
-FAILURES_IN_A_ROW = 3
+# The replies by which a service objects to the text itself.
+REFUSING_STATUSES = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.UNPROCESSABLE_ENTITY)
 
 # A long run commits in stages of about this many texts, so that little is lost if the whole job dies.
 TEXTS_PER_COMMIT = 1_000_000
-MOST_COMMITS = 256
 
 
 class ModelCallError(RuntimeError):
-    """Some calls failed. The others are stored, so running again asks only for what is missing."""
+    """Some calls met an outage. The others are stored, so running again asks only for what is missing."""
+
+
+class _AnyMessage(AccumulatorParam):
+    def zero(self, value: str) -> str:
+        return ""
+
+    def addInPlace(self, kept: str, other: str) -> str:
+        return kept or other
 
 
 class CallStore:
@@ -42,53 +61,71 @@ class CallStore:
         texts_per_call: int,
         concurrency: int | None = None,
     ):
-        columns = {"request": "string", "result": result_type, "error": "string"}
+        columns = {"request": "string", "result": result_type, "refusal": "string"}
         self.table = LakeTable(spark, location, Layout(columns, key=("request",)))
         self._service, self._call, self._texts_per_call = service, call, texts_per_call
         self._concurrency = concurrency or spark.sparkContext.defaultParallelism
 
     def attach(self, rows: DataFrame, text_column: str, result_column: str, row_key: Sequence[str]) -> DataFrame:
-        """Add each text's result, calling only for texts without one. `rows` should be stored or cached."""
+        """Add each text's result or its `refusal`, calling only for texts with neither. `rows` should be stored or cached."""
         requests = rows.withColumn("request", F.sha2(F.concat(F.lit(f"{self._service}\n"), text_column), 256))
         self._call_for_missing(requests.select("request", F.col(text_column).alias("text")))
-        results = self._finished().select("request", F.col("result").alias(result_column))
+        results = self.table.read().withColumnRenamed("result", result_column)
         return lookup(requests, results, ["request"], "left", spread_by=row_key).drop("request")
 
-    def _finished(self) -> DataFrame:
-        return self.table.read().where(F.col("error").isNull())
+    def forget_refusals(self) -> None:
+        """Have the refused texts asked for again, for instance after the service has raised a limit."""
+        self.table.overwrite(self.table.read().where("refusal IS NULL"))
 
     def _call_for_missing(self, requests: DataFrame) -> None:
-        before, schema = self.table.version, self.table.read().schema
-        call_all = _caller(self._call, self._texts_per_call, to_arrow_schema(schema))
+        stored, outage = self.table.read(), self.table.spark.sparkContext.accumulator("", _AnyMessage())
+        call_all = _caller(self._call, self._texts_per_call, to_arrow_schema(stored.schema), outage.add)
         texts = requests.where(F.col("text").isNotNull()).distinct()
-        finished = narrowed(self._finished().select("request"), requests, ["request"])
-        with cached(texts.join(finished, "request", "left_anti")) as missing:
-            commits = min(math.ceil(missing.count() / TEXTS_PER_COMMIT), MOST_COMMITS)
-            # Requests are hexadecimal hashes, so equal ranges of them, up to "g", are stages of equal size.
-            for start, end in pairwise([*(f"{256 * commit // commits:02x}" for commit in range(commits)), "g"]):
-                stage = missing.where((F.col("request") >= start) & (F.col("request") < end))
-                self.table.append(stage.repartition(self._concurrency, "request").mapInArrow(call_all, schema))
-        failures, example = self.table.read_apart_from(before).select(F.count("error"), F.min("error")).first()
-        if failures:
-            raise ModelCallError(f"{failures} texts got no result from {self._service}, for example: {example}")
-
-
-def _caller(call: Callable[[list[str]], Sequence], texts_per_call: int, schema: pa.Schema) -> Callable:
+        with cached(texts.join(narrowed(stored.select("request"), requests, ["request"]), "request", "left_anti")) as missing:
+            commits = math.ceil(missing.count() / TEXTS_PER_COMMIT)
+            for commit in range(commits):
+                stage = missing.where(F.pmod(F.xxhash64("request"), F.lit(commits)) == commit)
+                self.table.append(stage.repartition(self._concurrency, "request").mapInArrow(call_all, stored.schema))
+        if outage.value:
+            raise ModelCallError(f"Some texts got no result from {self._service}, for example: {outage.value}")
+
+
+def _may_pass(error: Exception) -> bool:
+    return isinstance(error, OSError) and not (isinstance(error, HTTPError) and error.code in REFUSING_STATUSES)
+
+
+def _caller(
+    call: Callable[[list[str]], Sequence], texts_per_call: int, schema: pa.Schema, report_outage: Callable[[str], None]
+) -> Callable:
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures, error = 0, None
+        failing_since = None
+
+        def ask(group: list[dict]) -> list[dict]:
+            """A group that fails is halved, until the texts that are to blame stand alone."""
+            nonlocal failing_since
+            if failing_since is not None and time.monotonic() - failing_since >= OUTAGE_SECONDS:
+                return []
+            try:
+                results = call([entry["text"] for entry in group])
+                answered = [{**entry, "result": result} for entry, result in zip(group, results, strict=True)]
+            except Exception as error:
+                message, may_pass = f"{type(error).__name__}: {error}", _may_pass(error)
+            else:
+                failing_since = None
+                return answered
+            failing_since = (failing_since or time.monotonic()) if may_pass else None
+            if len(group) > 1:
+                answered = ask(group[: len(group) // 2]) + ask(group[len(group) // 2 :])
+            else:
+                answered = [] if may_pass else [{**group[0], "refusal": message}]
+            if may_pass and len(answered) < len(group):
+                report_outage(message)
+            return answered
+
         for batch in batches:
-            texts, results, errors = batch["text"].to_pylist(), [], []
-            for start in range(0, len(texts), texts_per_call):
-                group, answers = texts[start : start + texts_per_call], None
-                if failures < FAILURES_IN_A_ROW:
-                    try:
-                        answers = [answer for answer, _ in zip(call(group), group, strict=True)]
-                        failures, error = 0, None
-                    except Exception as failure:
-                        failures, error = failures + 1, f"{type(failure).__name__}: {failure}"
-                results += answers or [None] * len(group)
-                errors += [error] * len(group)
-            yield pa.record_batch({"request": batch["request"], "result": results, "error": errors}, schema=schema)
+            entries = batch.to_pylist()
+            groups = (entries[start : start + texts_per_call] for start in range(0, len(entries), texts_per_call))
+            yield pa.RecordBatch.from_pylist([entry for group in groups for entry in ask(group)], schema)
 
     return call_all
 

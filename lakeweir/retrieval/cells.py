@@ -13,25 +13,26 @@ from lakeweir.retrieval.codebook import Codebook, load_codebook, open_codebook,
 from lakeweir.retrieval.search import NEAREST, Search
 from lakeweir.session import cached
 from lakeweir.shop import ddl
-from lakeweir.sources.table import LakeTable, Layout
-
-MOST_CELLS = 4096
-MOST_PASSES = 100
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
 
 # Training ends once less than this share of the passages lie nearer to another cell's mean than to their own.
 ROUGH, SETTLED = 0.15, 0.04
 
-# A question probes its nearest cells, and any other cell whose border is within this share of the question's
-# distance from its own centre. Where the vectors form no clear clusters, it therefore probes more.
-FEWEST_PROBES = 4
-BORDER_REACH = 0.3
+# The cells are learned anew once the index has grown or shrunk by this factor.
+RETRAINING_FACTOR = 2
+
+# Questions probe as many cells as a sample of them needs to find this share of their true neighbours.
+RECALL = 0.96
+TUNING_QUESTIONS = 128
 
+_DISTANCES_PER_STEP = 1 << 20
 _ENTRY_COLUMNS = {"passage_id": "bigint", "embedding": "array<float>", "cell_no": "int", "distance": "double"}
 
 
 def cells_for(vector_count: int) -> int:
     """A cell count that grows with the square root of the index, so that cells and their number stay small."""
-    return max(1, min(MOST_CELLS, math.isqrt(vector_count) // 2))
+    return max(1, math.isqrt(vector_count))
 
 
 class CellIndex:
@@ -45,26 +46,59 @@ class CellIndex:
         self.codebook = load_codebook(self.cells)
 
     def build(self, passages: DataFrame, cells: int | None = None, settle: bool = False) -> None:
-        """Learn the cells and store every passage in its own. A finished index is left as it is.
+        """Learn the cells and store every passage in its own. A finished index takes only the passages that changed.
 
         Rough cells are enough for `search`. With `settle`, training starts from the passages with the lowest ids,
         only ever improves on them, and goes on until almost every passage is nearest to its own cell's mean.
         """
-        if self.codebook:
-            return
         with cached(passages.select("passage_id", "embedding")) as vectors:
-            cells = cells or cells_for(vectors.count())
-            self.codebook = train_codebook(vectors, cells, 1, MOST_PASSES, SETTLED if settle else ROUGH, by_id=settle)
+            count = vectors.count()
+            if self.codebook and 1 / RETRAINING_FACTOR <= count / self.codebook.sizes.sum() <= RETRAINING_FACTOR:
+                if self.entries.version.notes.get("cells_version") == self.cells.version.number:
+                    return self._update(vectors)
+            self.codebook = train_codebook(vectors, cells or cells_for(count), 1, SETTLED if settle else ROUGH, by_id=settle)
             if self.codebook:
-                self.entries.replace(self.entries.partitions, _assigned(vectors, self.codebook))
                 save_codebook(self.cells, self.codebook)
+            entries = _assigned(vectors, self.codebook) if self.codebook else self.entries.read(partitions=())
+            self.entries.overwrite(entries, {"cells_version": self.cells.version.number, "probes": {}})
+
+    def tune(self, questions: DataFrame, k: int = NEAREST) -> None:
+        """Measure how many cells a search for `k` hits must probe, unless that is known for these entries."""
+        known = self.entries.version.notes.get("probes", {})
+        if not self.codebook or str(k) in known:
+            return
+        sample = questions.select("question_id", "embedding").orderBy(F.xxhash64("question_id")).limit(TUNING_QUESTIONS)
+        sample = sample.toArrow().sort_by("question_id")
+        if not len(sample):
+            return
+        exact = Search("question_id", ["passage_id"], k)
+        hits = exact.run(questions.sparkSession.createDataFrame(sample), self.entries.read().drop("distance")).toArrow()
+        asked = np.searchsorted(sample["question_id"].to_numpy(), hits["question_id"].to_numpy())
+        places = np.argsort(_cells_by_distance(self.codebook, sample["embedding"]), axis=1)[asked, hits["cell_no"].to_numpy()]
+        self.entries.note({"probes": {**known, str(k): int(np.quantile(places, RECALL, method="higher")) + 1}})
+
+    def probes(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
+        """Each question once for every `cell_no` that it is compared with. An index that was not tuned probes all."""
+        cell_no = F.lit(0)
+        if codebook := self.codebook:
+            sizes = np.zeros(codebook.sizes.shape[1], np.int64)
+            for number, count in self.entries.read().groupBy("cell_no").count().collect():
+                sizes[number] = count
+            wanted = self.entries.version.notes.get("probes", {}).get(str(k), len(sizes))
+            cell_no = F.explode(_probed_cells(codebook, sizes, wanted, k)("embedding"))
+        return questions.select("question_id", "embedding", cell_no.alias("cell_no"))
 
     def search(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
         """The `k` nearest passages in the cells that each question probes, with their true distances."""
-        cell_no = F.explode(_probes(self.codebook, k)("embedding")) if self.codebook else F.lit(0)
-        probes = questions.select("question_id", "embedding", cell_no.alias("cell_no"))
         search = Search("question_id", ["passage_id"], k, within="cell_no")
-        return search.run(probes, self.entries.read().drop("distance"))
+        return search.run(self.probes(questions, k), self.entries.read().drop("distance"))
+
+    def _update(self, vectors: DataFrame) -> None:
+        stored = self.entries.read().select(*vectors.columns)
+        changed = vectors.join(stored, vectors.columns, "left_anti")
+        gone = stored.join(vectors, "passage_id", "left_anti")
+        if not changed.union(gone).isEmpty():
+            self.entries.patch(_assigned(changed, self.codebook), gone, notes={"probes": {}})
 
 
 def _assigned(vectors: DataFrame, codebook: Codebook) -> DataFrame:
@@ -78,22 +112,20 @@ def _assigned(vectors: DataFrame, codebook: Codebook) -> DataFrame:
     return vectors.mapInArrow(assign, ddl(_ENTRY_COLUMNS))
 
 
-def _probes(codebook: Codebook, k: int):
-    """A function from question vectors to cells. It takes at least `k` cells that are not empty."""
-    occupied = np.flatnonzero(codebook.sizes[0])
-    centres = codebook.centres[0][occupied]
-    norms = (centres**2).sum(axis=1)
+def _cells_by_distance(codebook: Codebook, questions: pa.Array) -> np.ndarray:
+    centres = codebook.centres[0]
+    return np.argsort((centres**2).sum(axis=1) - 2 * to_matrix(questions) @ centres.T, axis=1, kind="stable")
+
 
-    def probes_of(question: np.ndarray) -> np.ndarray:
-        squared = np.maximum(norms - 2 * centres @ question + question @ question, 0)
-        by_distance = np.argsort(squared, kind="stable")
-        own = by_distance[0]
-        between_centres = np.sqrt(np.maximum(norms - 2 * centres @ centres[own] + norms[own], 0))
-        is_probed = squared - squared[own] <= 2 * between_centres * BORDER_REACH * np.sqrt(squared[own])
-        is_probed[by_distance[: max(FEWEST_PROBES, k)]] = True
-        return occupied[is_probed]
+def _probed_cells(codebook: Codebook, sizes: np.ndarray, wanted: int, k: int):
+    """A function from question vectors to their `wanted` nearest cells, and further ones until they hold `k` passages."""
+    step = max(1, _DISTANCES_PER_STEP // len(sizes))
 
     def probe_all(questions: pa.Array) -> pa.Array:
-        return pa.array(map(probes_of, to_matrix(questions)), pa.list_(pa.int64()))
+        probed = []
+        for start in range(0, len(questions), step):
+            for cells in _cells_by_distance(codebook, questions[start : start + step]):
+                probed.append(cells[: max(wanted, np.searchsorted(sizes[cells].cumsum(), k) + 1)].tolist())
+        return pa.array(probed, pa.list_(pa.int64()))
 
     return F.arrow_udf(probe_all, "array<bigint>")

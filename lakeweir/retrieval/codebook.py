@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.vectors import to_matrix
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
 
 _DISTANCES_PER_STEP = 1 << 18
 
@@ -23,12 +24,13 @@ class Codebook:
     """Arrays indexed by part and cell.
 
     A part of a vector belongs to the cell with the nearest of the `centres`. `means` and `sizes` are the exact
-    means and counts of the training vectors so assigned.
+    means and counts of the training vectors so assigned, and `error_share` is the share of their variance that is lost.
     """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
+    error_share: float
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each part of each vector."""
@@ -40,25 +42,23 @@ class Codebook:
 
 
 def train_codebook(
-    vectors: DataFrame, cells: int, parts: int, passes: int, settled_share: float = 0, by_id: bool = False
+    vectors: DataFrame, cells: int, parts: int, settled_share: float, error_share: float | None = None, by_id: bool = False
 ) -> Codebook | None:
     """Cluster the `embedding` of rows keyed by `passage_id`; None if there are no rows.
 
-    Training starts from the distinct vectors with the lowest hashes, or `by_id` the lowest ids. It ends after
-    `passes` passes, or once less than `settled_share` of the vectors lie nearer to another cell's mean.
+    Training starts from the distinct vectors with the lowest hashes, or `by_id` the lowest ids. It ends once less
+    than `settled_share` of the vectors lie nearer to another cell's mean, or the error is within `error_share`.
     """
     seeds = _first_distinct(vectors, cells, "passage_id" if by_id else "hash")
     if not len(seeds):
         return None
-    centres = to_matrix(seeds).reshape(len(seeds), parts, -1).swapaxes(0, 1)
-    codebook = None
-    for _ in range(passes):
-        measured, moved_share = _measure(vectors, centres, codebook if settled_share else None)
-        if moved_share < settled_share:
+    codebook, _ = _measure(vectors, to_matrix(seeds).reshape(len(seeds), parts, -1).swapaxes(0, 1), None)
+    while error_share is None or codebook.error_share > error_share:
+        # The order in which tasks are summed moves a mean's last digits; as floats it is the same every time.
+        measured, moved_share = _measure(vectors, codebook.means.astype(np.float32).astype(np.float64), codebook)
+        if moved_share < settled_share or measured.error_share >= codebook.error_share:
             break
         codebook = measured
-        # The order in which tasks are summed moves a mean's last digits; as floats it is the same every time.
-        centres = codebook.means.astype(np.float32).astype(np.float64)
     return codebook
 
 
@@ -87,25 +87,29 @@ def _measure(vectors: DataFrame, centres: np.ndarray, earlier: Codebook | None)
     parts, cells, width = centres.shape
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # For each cell: the sum of each number, then the count of vectors, then the count of newcomers.
-        totals = np.zeros((width + 2, parts * cells))
+        # For each cell: the sum of each number, then the count of vectors, the count of newcomers and the squares.
+        totals = np.zeros((width + 3, parts * cells))
         for batch in filter(len, batches):
             matrix = to_matrix(batch["embedding"])
             codes = _nearest_cells(matrix, centres)
             moved = codes != earlier.encode(matrix) if earlier else np.ones(codes.shape)
             slots = (codes + np.arange(parts) * cells).ravel()
-            for total, values in zip(totals, [*matrix.reshape(-1, width).T, None, moved.ravel()]):
+            numbers = matrix.reshape(-1, width).T
+            for total, values in zip(totals, [*numbers, None, moved.ravel(), (numbers**2).sum(axis=0)]):
                 total += np.bincount(slots, values, parts * cells)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"slot": used, "total": totals.ravel()[used]})
 
     partial_sums = vectors.select("embedding").mapInArrow(sum_partition, "slot bigint, total double")
     sums = partial_sums.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros((width + 2, parts, cells))
+    totals = np.zeros((width + 3, parts, cells))
     totals.ravel()[sums["slot"].to_numpy()] = sums["total"].to_numpy()
     counts = totals[width][..., None]
     means = np.where(counts > 0, np.moveaxis(totals[:width], 0, -1) / np.maximum(counts, 1), centres)
-    return Codebook(centres, means, totals[width].astype(np.int64)), totals[width + 1].sum() / counts.sum()
+    squares, overall_mean = totals[width + 2].sum(), totals[:width].sum(axis=2) / counts[0].sum()
+    error, variance = squares - (counts * means**2).sum(), squares - counts[0].sum() * (overall_mean**2).sum()
+    error_share = float(error / variance) if variance > 1e-12 * squares else 0.0
+    return Codebook(centres, means, totals[width].astype(np.int64), error_share), totals[width + 1].sum() / counts.sum()
 
 
 def open_codebook(spark: SparkSession, location: str) -> LakeTable:
@@ -119,13 +123,13 @@ def save_codebook(table: LakeTable, codebook: Codebook) -> None:
     centres, means = (list(values.reshape(-1, width)) for values in (codebook.centres, codebook.means))
     sizes = codebook.sizes.ravel()
     rows = pa.table({"part": part, "cell_no": cell_no, "centre": centres, "mean": means, "size": sizes})
-    table.replace(table.partitions, table.spark.createDataFrame(rows).coalesce(1))
+    table.overwrite(table.spark.createDataFrame(rows).coalesce(1), {"error_share": codebook.error_share})
 
 
 def load_codebook(table: LakeTable) -> Codebook | None:
-    if not table.partitions:
+    if table.is_blank:
         return None
     rows = table.read().toArrow().sort_by([("part", "ascending"), ("cell_no", "ascending")])
     shape = (len(rows["part"].unique()), len(rows["cell_no"].unique()))
     centres, means = (to_matrix(rows[name]).reshape(*shape, -1) for name in ("centre", "mean"))
-    return Codebook(centres, means, rows["size"].to_numpy().reshape(shape))
+    return Codebook(centres, means, rows["size"].to_numpy().reshape(shape), table.version.notes["error_share"])

@@ -1,5 +1,7 @@
 """Product quantisation (Jégou, Douze and Schmid, 2011): one byte for each small part of a vector."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,16 @@ from pyspark.sql import functions as F
 from lakeweir.functions.vectors import from_matrix, to_matrix
 from lakeweir.retrieval.codebook import load_codebook, open_codebook, save_codebook, train_codebook
 from lakeweir.session import cached
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
+
+log = logging.getLogger(__name__)
 
 CODE_BYTES = 16
-TRAINING_PASSES = 4
+
+# Training ends once the codes lose no more than this share of the vectors' variance, or when it has settled.
+ERROR_SHARE = 0.18
+SETTLED = 0.005
 
 
 class CompressedVectors:
@@ -28,14 +36,16 @@ class CompressedVectors:
         if self.codebook:
             return
         with cached(passages.select("passage_id", "embedding")) as vectors:
-            codebook = self.codebook = train_codebook(vectors, 256, code_bytes, TRAINING_PASSES)
+            codebook = self.codebook = train_codebook(vectors, 256, code_bytes, SETTLED, ERROR_SHARE)
 
             def encode_all(batch: pa.Array) -> pa.Array:
                 return pa.array(map(bytes, codebook.encode(to_matrix(batch)).astype(np.uint8)), pa.binary())
 
             if codebook:
+                if codebook.error_share > ERROR_SHARE:
+                    log.warning("Codes of %d bytes lose %.2f of these vectors' variance", code_bytes, codebook.error_share)
                 codes = vectors.withColumn("code", F.arrow_udf(encode_all, "binary")("embedding"))
-                self.codes.replace(self.codes.partitions, codes)
+                self.codes.overwrite(codes)
                 save_codebook(self.model, codebook)
 
     def read(self) -> DataFrame:

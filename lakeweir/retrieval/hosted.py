@@ -7,6 +7,7 @@ import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 from urllib.error import HTTPError
 
 import numpy as np
@@ -29,6 +30,8 @@ class Endpoint:
         """Send a request, trying again after growing pauses while the service is busy or unreachable."""
         headers = {"Content-Type": "application/json"}
         if self.token_variable:
+            if self.token_variable not in os.environ:
+                raise PermissionError(f"{self.token_variable} is not set on this executor")
             headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         for attempt in range(self.attempts - 1):
@@ -42,7 +45,10 @@ class Endpoint:
 
     def _send(self, request: urllib.request.Request) -> dict:
         with self.open_url(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)
+            try:
+                return json.load(response)
+            except (HTTPException, ValueError) as error:
+                raise ConnectionError(f"The reply of {self.url} is cut short or no JSON") from error
 
 
 @dataclass(frozen=True)

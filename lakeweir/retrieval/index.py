@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.operators.merge import replace_keys, store_winners, unseen_rows, winning_rows
+from lakeweir.operators.merge import replace_keys, store_winners, winning_rows
 from lakeweir.retrieval.calls import CallStore
 from lakeweir.retrieval.chunks import Chunking, chunk_texts
 from lakeweir.retrieval.models import Embedder, HashingEmbedder, with_embedding
@@ -11,7 +11,8 @@ from lakeweir.retrieval.pages import PageExtractor, load_pages, text_pages
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE, answerable, with_prompts
 from lakeweir.retrieval.search import NEAREST, Search
 from lakeweir.session import cached, side_by_side
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 
 CHUNK_KEY = ("file_id", "page_no", "chunk_no")
 
@@ -35,7 +36,11 @@ class DocumentIndex:
     """Three tables under `location`: `chunks`, the `versions` seen of each path, and the `unreadable` files.
 
     With a `vector_store` for the same embedder, every vector is kept by its text, so that unchanged chunks
-    of a revised file, and a run that failed half-way, cost no further calls.
+    of a revised file, and a run that failed half-way, cost no further calls. A chunk that the embedder then
+    refuses has a null vector and is never found.
+
+    An index that was built with another embedder, extractor or chunking is an error, unless `rebuild` allows to
+    start it anew.
     """
 
     def __init__(
@@ -47,21 +52,27 @@ class DocumentIndex:
         chunking: Chunking = Chunking(),
         buckets: int = 1,
         vector_store: CallStore | None = None,
+        rebuild: bool = False,
     ):
         version = {"file_path": "string", "modified_at": "timestamp_ntz", "file_id": "bigint"}
         problem = {"file_path": "string", "file_id": "bigint", "problem": "string"}
         by_path = ("file_path",)
-        self.chunks = LakeTable(
-            spark, f"{location}/chunks", Layout(CHUNK_COLUMNS, (*by_path, "page_no", "chunk_no"), buckets=buckets)
-        )
+        chunks = Layout(CHUNK_COLUMNS, (*by_path, "page_no", "chunk_no"), buckets=buckets, changed_by=by_path)
+        self.chunks = LakeTable(spark, f"{location}/chunks", chunks)
         self.versions = LakeTable(
             spark, f"{location}/versions", Layout(version, by_path, ("modified_at", "file_id"), buckets=buckets)
         )
         self.unreadable = LakeTable(spark, f"{location}/unreadable", Layout(problem, by_path, buckets=buckets))
         self.embedder, self.extractor, self.chunking, self.vector_store = embedder, extractor, chunking, vector_store
-        built_with = self.chunks.version.notes.get("embedder", embedder.name)
-        if built_with != embedder.name:
-            raise ValueError(f"The index at {location} was embedded with {built_with}, not {embedder.name}")
+        (extraction,) = spark.sql("SELECT X'' AS bytes").select(extractor(F.col("bytes"))).columns
+        self._recipe = {"embedded": embedder.name, "extracted": extraction, "chunked": repr(chunking)}
+        notes = self.chunks.version.notes
+        if step := next((step for step, means in self._recipe.items() if notes.get(step, means) != means), None):
+            if not rebuild:
+                raise ValueError(f"The index at {location} was {step} with {notes[step]}, not {self._recipe[step]}")
+            # The chunks carry the recipe and go last, so a failure in between is noticed again.
+            for table in (self.versions, self.unreadable, self.chunks):
+                table.overwrite(table.read(partitions=()), self._recipe)
 
     def refresh(self, files: DataFrame, batch: BatchId | None = None) -> None:
         """Index the versions that are later than any seen of their path; nothing else is read or embedded.
@@ -71,8 +82,7 @@ class DocumentIndex:
         with winning_rows(self.versions, files.select(*self.versions.layout.columns)) as winners:
             if self.versions.version.number and winners.isEmpty():
                 return
-            version = ["file_path", "file_id"]
-            self._replace_files(winners, files.join(winners, version, "left_semi").dropDuplicates(version), batch)
+            self._replace_files(winners, files.join(winners, ["file_path", "file_id"], "left_semi"), batch)
             # Committed last: after a failure the same versions win again and their chunks are replaced again.
             store_winners(self.versions, winners, batch)
 
@@ -88,25 +98,33 @@ class DocumentIndex:
                 replace_keys(self.versions, paths, changed)
 
     def _replace_files(self, paths: DataFrame, files: DataFrame, batch: BatchId | None = None) -> None:
-        paths, notes = paths.select("file_path"), {"embedder": self.embedder.name}
+        paths = paths.select("file_path")
         with cached(load_pages(files, self.extractor)) as pages, side_by_side(self.chunks.spark) as start:
             chunks = self._embedded(page_chunks(pages, self.chunking), "chunk_text", CHUNK_KEY)
-            start(replace_keys, self.chunks, paths, chunks, batch, notes)
+            start(replace_keys, self.chunks, paths, chunks, batch, self._recipe)
             start(replace_keys, self.unreadable, paths, pages.where(~F.col("readable")), batch)
 
     def search(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
         """The `k` chunks nearest to each `question_text`."""
         asked = self._embedded(questions.select("question_id", "question_text"), "question_text", ["question_id"])
-        return Search("question_id", CHUNK_KEY, k).run(asked, self.chunks.read())
+        if self.vector_store:
+            asked = asked.dropna(subset="embedding")
+        return Search("question_id", CHUNK_KEY, k).run(asked, self.chunks.read().dropna(subset="embedding"))
+
+    def prompts(self, questions: DataFrame, template: str = PROMPT_TEMPLATE, k: int = NEAREST) -> DataFrame:
+        """`question_id`, `hit_count`, `context`, `prompt` and `best_distance` for each question that has a text."""
+        asked = answerable(questions).select("question_id", "question_text")
+        prompts = with_prompts(asked, self.search(asked, k), "chunk_text", template)
+        return prompts.withColumn("best_distance", F.array_min("hits.distance")).drop("hits")
 
     def _embedded(self, rows: DataFrame, text_column: str, row_key: tuple[str, ...]) -> DataFrame:
         if self.vector_store:
-            return self.vector_store.attach(rows, text_column, "embedding", row_key)
+            return self.vector_store.attach(rows, text_column, "embedding", row_key).drop("refusal")
         return with_embedding(rows, text_column, self.embedder)
 
 
 def open_answers(spark: SparkSession, location: str) -> LakeTable:
-    """One row for each answered question, with the context and prompt behind the answer."""
+    """One row for each answered question, with the context and prompt behind the answer, or its `refusal`."""
     columns = {
         "question_id": "bigint",
         "hit_count": "int",
@@ -114,6 +132,7 @@ def open_answers(spark: SparkSession, location: str) -> LakeTable:
         "context": "string",
         "prompt": "string",
         "answer": "string",
+        "refusal": "string",
     }
     return LakeTable(spark, location, Layout(columns, ("question_id",)))
 
@@ -125,9 +144,11 @@ def answer_from_index(
     answers: LakeTable,
     template: str = PROMPT_TEMPLATE,
     k: int = NEAREST,
-) -> None:
-    """Retrieve, prompt and complete for each question that has a text and no stored answer."""
-    with unseen_rows(answers, answerable(questions).select("question_id", "question_text")) as fresh:
-        prompts = with_prompts(fresh, index.search(fresh, k), "chunk_text", template)
-        with cached(prompts.withColumn("best_distance", F.array_min("hits.distance")).drop("hits")) as prompts:
-            answers.append(completions.attach(prompts, "prompt", "answer", row_key=["question_id"]))
+) -> DataFrame:
+    """Retrieve, prompt and complete for each question that has a text, and return its row of `answers`.
+
+    Prompts are always made anew, so they follow the index. The model is called only for those that it has not seen.
+    """
+    with cached(index.prompts(questions, template, k)) as prompts:
+        replace_keys(answers, None, completions.attach(prompts, "prompt", "answer", row_key=["question_id"]))
+    return answers.read().join(answerable(questions), "question_id", "left_semi")

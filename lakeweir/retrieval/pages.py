@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.pdf import pdf_page_texts
+from lakeweir.functions.pdf import pypdf_page_texts, simple_pdf_page_texts
 
 PageExtractor = Callable[[Column], Column]
 
@@ -30,12 +30,16 @@ def python_extractor(read_pages: Callable[[bytes], list[str]]) -> PageExtractor:
     def extract(data: bytes) -> dict:
         try:
             return {"pages": read_pages(data)}
+        except ImportError:
+            raise
         except Exception as error:
             return {"problem": f"{type(error).__name__}: {error}"}
 
     def extract_all(files: pa.Array) -> pa.Array:
         return pa.array([extract(file.as_py()) if file.is_valid else {} for file in files], _EXTRACTED)
 
+    # An index tells extractors apart by their expressions, which show this name.
+    extract_all.__name__ = getattr(read_pages, "__qualname__", type(read_pages).__qualname__)
     return lambda data: F.arrow_udf(extract_all, "pages array<string>, problem string")(data)
 
 
@@ -43,12 +47,13 @@ def is_pdf(data: Column) -> Column:
     return F.startswith(data, F.lit(b"%PDF-"))
 
 
-pdf_pages = python_extractor(pdf_page_texts)
+def text_or(pdf_extractor: PageExtractor) -> PageExtractor:
+    """Either kind of file, told apart by content. Only the PDF files are handed to `pdf_extractor`."""
+    return lambda data: F.when(is_pdf(data), pdf_extractor(F.when(is_pdf(data), data))).otherwise(text_pages(data))
 
 
-def text_or_pdf_pages(data: Column) -> Column:
-    """Either kind of file, told apart by content. Only the PDF files are handed to Python."""
-    return F.when(is_pdf(data), pdf_pages(F.when(is_pdf(data), data))).otherwise(text_pages(data))
+pdf_pages, pypdf_pages = python_extractor(simple_pdf_page_texts), python_extractor(pypdf_page_texts)
+text_or_pdf_pages = text_or(pdf_pages)
 
 
 def load_pages(files: DataFrame, extractor: PageExtractor = text_pages) -> DataFrame:

@@ -107,7 +107,10 @@ class Search:
         items = items.select(*details.columns, self.features, group.alias("_group"))
 
         with cached(questions):
-            size = questions.select(F.sum(F.size(self.features) + 1)).first()[0] or 0
+            # Features with text in them, such as terms, count one element for every four bytes.
+            has_text = "string" in dict(questions.dtypes)[self.features]
+            elements = F.octet_length(F.to_json(self.features)) / 4 if has_text else F.size(self.features)
+            size = questions.select(F.sum(elements + 1)).first()[0] or 0
             if size <= BROADCAST_FEATURES:
                 candidates = self._against_broadcast(questions.toArrow(), items, schema)
             else:

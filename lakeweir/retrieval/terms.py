@@ -10,7 +10,8 @@ from lakeweir.functions.text import words
 from lakeweir.operators.joins import lookup
 from lakeweir.operators.sizing import spread
 from lakeweir.retrieval.search import NEAREST, TIE_MARGIN, Pairs, Search, kth_lowest_bound, to_decimals
-from lakeweir.sources.table import LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import LakeTable
 
 
 def open_term_weights(spark: SparkSession, location: str) -> LakeTable:
@@ -24,7 +25,7 @@ def fit_term_weights(weights: LakeTable, passages: DataFrame) -> None:
     terms = texts.select(F.explode(F.array_distinct(words(F.col("passage_text")))).alias("term"))
     counted = terms.groupBy("term").agg(F.count("*").alias("passages"))
     idf = 1 + F.log((1 + passages.count()) / (1 + F.col("passages")))
-    weights.replace(weights.partitions, counted.withColumn("idf", idf))
+    weights.overwrite(counted.withColumn("idf", idf))
 
 
 def search_by_terms(weights: LakeTable, questions: DataFrame, passages: DataFrame, k: int = NEAREST) -> DataFrame:

@@ -1,27 +1,22 @@
 """Schemas, external tables and views in the session's catalog, so that the lake can be queried by name."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.functions.text import sql_text
 from lakeweir.shop import Columns, ddl
+from lakeweir.sources.layout import Version, folder_values, is_among
 from lakeweir.sources.storage import Folder
-from lakeweir.sources.table import LakeTable, folder_values
 
 PARTITIONS_PER_STATEMENT = 500
 
 
-def free_schema_suffix(spark: SparkSession, *names: str) -> str:
-    """The first of '', '_2', '_3', ... with which none of the schema names is taken."""
-    suffixes = itertools.chain([""], (f"_{number}" for number in itertools.count(2)))
-    return next(suffix for suffix in suffixes if not any(spark.catalog.databaseExists(n + suffix) for n in names))
-
-
-def create_schema(spark: SparkSession, name: str, location: str) -> None:
+def create_schema(spark: SparkSession, name: str, location: str, comment: str = "") -> None:
     location = Folder(spark, location).location
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({sql_text(name)}) LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} COMMENT {sql_text(comment)} LOCATION {sql_text(location)}")
 
 
 def register_folder(
@@ -34,24 +29,9 @@ def register_folder(
     spark.catalog.refreshTable(name)
 
 
-def register_lake_table(table: LakeTable, name: str, condition: str = "true") -> None:
-    """Make the rows of the table's current version that meet a SQL condition queryable as `name`.
-
-    The version becomes the external table `<name>_v<number>`, and `name` is a view that is switched to
-    it once all its partitions are known, so SQL users too see whole versions only.
-    """
-    spark, layout = table.spark, table.layout
-    version_name = f"{name}_v{table.version.number}"
-    _create_table(spark, version_name, layout.stored_columns, table.data_location, ["write", *layout.folder_columns])
-    version_table = f"IDENTIFIER({sql_text(version_name)})"
-    for folders in itertools.batched(table.version.folders, PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
-    columns = ", ".join(f"`{column}`" for column in layout.columns)
-    create_view(spark, name, f"SELECT {columns} FROM {version_table} WHERE {condition}")
-
-
 def create_view(spark: SparkSession, name: str, statement: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({sql_text(name)}) AS {statement}")
+    """An existing view is altered, because replacing it would leave a moment without one."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {_identifier(name)} AS {statement}")
 
 
 def insert_missing(rows: DataFrame, name: str, key: Sequence[str]) -> None:
@@ -60,22 +40,93 @@ def insert_missing(rows: DataFrame, name: str, key: Sequence[str]) -> None:
     rows.join(stored, list(key), "left_anti").select(*stored.columns).write.insertInto(name)
 
 
+class LiveViews:
+    """The SQL names of one lake table, which its writer moves on with every commit.
+
+    A name is a view over two external tables, `<name>_data` and `<name>_patches`. New folders first become partitions
+    of those, and the view is then switched to them in one step, so SQL users too see whole versions only. The names
+    are noted beside the table, where any later writer that shares the catalog finds them.
+    """
+
+    def __init__(self, spark: SparkSession, root: Folder):
+        self._spark, self._root = spark, root
+        self._declared: dict[str, set[str]] = {}
+
+    def register(self, name: str, version: Version, condition: str = "true") -> None:
+        """From now on, show the rows that meet a SQL condition as `name`."""
+        layout, location = version.layout, self._root.location
+        _create_table(self._spark, f"{name}_data", layout.data_columns, f"{location}/data", ["write", *layout.partition_by])
+        _create_table(self._spark, f"{name}_patches", layout.patch_columns, f"{location}/patches", ["write"])
+        self._switch(name, version, condition)
+        self._root.write_text(f"views/{quote(name, safe='')}.where", condition)
+
+    def show(self, version: Version) -> None:
+        for name, note in self._registered().items():
+            self._switch(name, version, self._root.read_text(note))
+
+    def forget(self, folders: Sequence[str]) -> None:
+        """Drop the partitions of folders, given relative to the table, that no reader needs any more."""
+        for name, area in itertools.product(self._registered(), ("data", "patches")):
+            inside = [folder.removeprefix(f"{area}/") for folder in folders if folder.startswith(f"{area}/")]
+            self._alter(f"{name}_{area}", "DROP IF EXISTS", inside, ", ")
+
+    def _registered(self) -> dict[str, str]:
+        notes = {unquote(note.removeprefix("views/").removesuffix(".where")): note for note in self._root.glob("views/*.where")}
+        data = f"{self._root.location}/data"
+        return {name: note for name, note in notes.items() if _table_location(self._spark, f"{name}_data") == data}
+
+    def _switch(self, name: str, version: Version, condition: str) -> None:
+        layout = version.layout
+        data = self._select(f"{name}_data", ["write", *layout.partition_by], version.folders)
+        patches = self._select(f"{name}_patches", ["write"], version.patches)
+        columns, key = (", ".join(f"`{column}`" for column in names) for names in (layout.columns, layout.patch_key))
+        if version.patches:
+            same_key = " AND ".join(f"stored.`{column}` <=> patch.`{column}`" for column in layout.patch_key)
+            data = f"""
+                SELECT {columns} FROM ({data}) AS stored LEFT ANTI JOIN ({patches}) AS patch ON {same_key}
+                UNION ALL
+                SELECT {columns}
+                FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY patch_no DESC) AS _rank FROM ({patches}))
+                WHERE _rank = 1 AND NOT is_removal
+            """
+        create_view(self._spark, name, f"SELECT {columns} FROM ({data}) WHERE {condition}")
+
+    def _select(self, table: str, partition_by: Sequence[str], folders: Iterable[str]) -> str:
+        self._alter(table, "ADD IF NOT EXISTS", set(folders) - self._declared.get(table, set()), " ")
+        self._declared[table] = set(folders)
+        wanted = is_among(partition_by, [list(folder_values(folder).values()) for folder in folders])
+        return f"SELECT * FROM {_identifier(table)} WHERE {wanted}"
+
+    def _alter(self, table: str, action: str, folders: Iterable[str], separator: str) -> None:
+        for some in itertools.batched(folders, PARTITIONS_PER_STATEMENT):
+            self._spark.sql(f"ALTER TABLE {_identifier(table)} {action} {separator.join(map(_partition_clause, some))}")
+
+
+def _identifier(name: str) -> str:
+    return f"IDENTIFIER({sql_text(name)})"
+
+
 def _partition_clause(folder: str) -> str:
     values = ", ".join(f"`{name}` = {sql_text(value)}" for name, value in folder_values(folder).items())
     return f"PARTITION ({values})"
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    """None if there is no such table, and empty if it is a view."""
+    if not spark.catalog.tableExists(name):
+        return None
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()}
+    return Folder(spark, details["Location"]).location if "Location" in details else ""
+
+
 def _create_table(spark: SparkSession, name: str, columns: Columns, location: str, partition_by: Sequence[str]) -> None:
-    folder = Folder(spark, location)
-    table = f"IDENTIFIER({sql_text(name)})"
-    if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-        if "Location" not in details or Folder(spark, details["Location"]).location != folder.location:
-            raise ValueError(f"{name} exists already and is not stored at {location}")
-        return
-    folder.create()
-    partitioning = f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet {partitioning} "
-        f"LOCATION {sql_text(folder.location)}"
-    )
+    folder, existing = Folder(spark, location), _table_location(spark, name)
+    if existing is None:
+        folder.create()
+        partitioning = f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})" if partition_by else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({ddl(columns)}) USING parquet {partitioning} "
+            f"LOCATION {sql_text(folder.location)}"
+        )
+    elif existing != folder.location:
+        raise ValueError(f"{name} exists already and is not stored at {location}")

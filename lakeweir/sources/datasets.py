@@ -81,9 +81,11 @@ def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: i
     return stream_files(spark, path, ddl(DATASET_COLUMNS[name]), files_per_batch)
 
 
-def stream_files(spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, columns: str, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
     """A stream of any Parquet file or folder, whose `columns` are given in DDL."""
-    reader = spark.readStream.schema(columns)
+    reader = spark.readStream.schema(columns).options(**options)
     # By default a file is ignored if it was last modified a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:

@@ -1,24 +1,65 @@
-"""Folders of documents and of streaming checkpoints, read as tables."""
+"""Folders of documents and of streaming checkpoints, read as tables.
 
+Spark's own file reader passes over empty files and names that begin with `_` or `.`. Here every file gets a row:
+tasks list the subfolders, and other tasks read the files, but only those whose bytes a query needs.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.text import utf8_text
 from lakeweir.functions.time import from_epoch_micros
-from lakeweir.sources.storage import Folder
+from lakeweir.session import materialize
+from lakeweir.sources.storage import Folder, arrow_file_system
+
+BYTES_PER_TASK = 64 << 20
+
+_ENTRY = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("size", pa.int64()), ("micros", pa.int64())])
+
+
+def _entries(found: Iterable[FileInfo]) -> pa.RecordBatch:
+    rows = [(entry.path, entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000) for entry in found]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+
+
+def _read_files(spark: SparkSession, folder: Folder, names: str = "") -> DataFrame:
+    """The files in whose path the regular expression `names` is found."""
+    files, root = arrow_file_system(folder.location)
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                yield _entries(files.get_file_info(FileSelector(path, recursive=True)))
 
+    def read_all(paths: pa.Array) -> pa.Array:
+        contents = []
+        for path in paths.to_pylist():
+            with files.open_input_stream(path, compression=None) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
 
-def _read_files(spark: SparkSession, folder: Folder, names: str = "*") -> DataFrame:
-    files = spark.read.load(folder.location, "binaryFile", recursiveFileLookup="true", pathGlobFilter=names)
-    return files.select(
-        F.substr("path", F.lit(len(folder.location) + 2)).alias("file_path"),
-        from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+    if folder.is_file():
+        top, root = [files.get_file_info(root)], root.rpartition("/")[0]
+    else:
+        top = files.get_file_info(FileSelector(root))
+    entries, cores = spark.createDataFrame(pa.table(_entries(top))), spark.sparkContext.defaultParallelism
+    entries = entries.union(entries.where("NOT is_file").repartition(cores, "path").mapInArrow(list_below, entries.schema))
+    listing = materialize(entries.where(F.col("is_file") & F.col("path").rlike(names)), "listing")
+    tasks = max(cores, math.ceil((listing.agg(F.sum("size")).first()[0] or 0) / BYTES_PER_TASK))
+    return listing.repartition(tasks, "path").select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        from_epoch_micros(F.col("micros")).alias("modified_at"),
+        F.arrow_udf(read_all, "binary")("path").alias("file_bytes"),
     )
 
 
 def read_document_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The non-empty files under a folder with the columns of `doc_files`. A new version gets a new id."""
+    """All files under a folder with the columns of `doc_files`. A new version gets a new id."""
     files = _read_files(spark, Folder(spark, location))
     return files.select(F.xxhash64("file_path", "modified_at").alias("file_id"), "*")
 
@@ -34,7 +75,7 @@ def read_checkpoint_folder(spark: SparkSession, location: str) -> DataFrame:
     own_run = F.when(path.rlike(r"\A((offsets|commits)/[^/]+|metadata)\z"), folder.location.rpartition("/")[2])
     text = F.regexp_replace(utf8_text(F.col("file_bytes")), r'\{"logOffset":(\d+)\}', '{"files":{"0":$1}}')
     # The name pattern keeps the files of state stores, which can be large, from being read.
-    return _read_files(spark, folder, "{*[0-9],metadata}").select(
+    return _read_files(spark, folder, r"([0-9]|/metadata)\z").select(
         F.concat_ws("/", F.lit("checkpoint"), own_run, path).alias("file_path"),
         "modified_at",
         text.alias("file_text"),

@@ -1,12 +1,22 @@
 """Small metadata files on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 import uuid
 
+import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def arrow_file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which tasks reach a location, for the raw bytes that Spark cannot read or write."""
+    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", location, re.DOTALL):
+        return pyarrow.fs.LocalFileSystem(), local[1]
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+
+
 class Folder:
-    """A folder addressed by a Hadoop path. Names are relative to it, and nothing is ever removed."""
+    """A folder addressed by a Hadoop path. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -17,9 +27,9 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
 
-    def create(self) -> None:
-        if not self.exists(""):
-            self._files.mkdirs(self._path(""))
+    def create(self, name: str = "") -> None:
+        if not self.exists(name):
+            self._files.mkdirs(self._path(name))
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
@@ -47,6 +57,10 @@ class Folder:
     def modified_millis(self, name: str) -> int:
         return self._files.getFileStatus(self._path(name)).getModificationTime()
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -54,13 +68,38 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all; fail if it is there already."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(name)):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all; fail if it is there already."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
+
+    def move(self, name: str, target: str) -> None:
+        """Rename a folder, unless that has been done. An object store may have stopped half-way, and then goes on."""
+        if not self.exists(name):
+            return
+        if self._files.isDirectory(self._path(target)):
+            for status in self._files.listStatus(self._path(name)):
+                self.move(f"{name}/{status.getPath().getName()}", f"{target}/{status.getPath().getName()}")
+            return
+        self.create(target.rpartition("/")[0])
+        try:
+            self._files.rename(self._path(name), self._path(target))
+        except Py4JJavaError:
+            # Someone else may have been quicker.
+            if not self.exists(target):
+                raise
+        if not self.exists(target):
+            raise OSError(f"{self.location}/{name} could not be moved to {target}")
+
+    def remove(self, name: str) -> None:
+        """Only for what the caller itself has written in this run."""
+        self._files.delete(self._path(name), True)

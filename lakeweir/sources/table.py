@@ -1,33 +1,46 @@
 """Partitioned Parquet tables that change atomically.
 
-Spark writes every change to a new folder, `data/write=<id>/<partition folders>`. A small JSON file in
-`versions/` then lists the folders that make up the table, so readers see all of a change or none of it
-and a failed job leaves the previous version intact. Files are never overwritten or removed. A table has
+Spark writes every change to a new folder. A small JSON file in `versions/` then lists the folders that make up the
+table, so readers see all of a change or none of it and a failed job leaves the previous version intact. A table has
 one writer at a time.
+
+    data/write=<id>/<partition folders>     the bulk of the rows
+    patches/write=<id>                      newer rows of some keys, which take the place of those in `data`
+    pending/write=<id>                      appended rows, until their commit moves them to `data`
+
+A patch costs only its own size to write. Readers apply the patches, until enough have gathered to repay a rewrite.
 """
 
 import json
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeweir.shop import Columns, ddl
+from lakeweir.sources.catalog import LiveViews
+from lakeweir.sources.datasets import stream_files
+from lakeweir.sources.layout import Layout, Partition, Version, partition_of
 from lakeweir.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
-FOLDERS_BEFORE_COMPACTING = 256
+# Patches are merged into the data once they reach this share of it. Less than `SMALL_BYTES` never counts as much.
+MERGE_SHARE = 0.25
+SMALL_BYTES = 1 << 20
+
+# So many recent folders of similar size are gathered into one, which keeps their number logarithmic.
+FOLDERS_TO_GATHER = 8
 
-# The values of a table's folder columns, as text.
-Partition = tuple[str, ...]
+ADDED, REWRITTEN = "added", "rewritten"
+
+Notes = Mapping[str, Any] | None
 
 
 class BatchId(NamedTuple):
@@ -37,63 +50,6 @@ class BatchId(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and folders, the `key` of its rows, and the `order` that decides between two of a key.
-
-    With more than one bucket, each partition is divided further by a hash of the first key column, so a
-    change to a few keys reads and rewrites only their share of it. Partition columns must not be null.
-    With `self_compacting`, a partition is gathered into one folder whenever appends have left it in many.
-    """
-
-    columns: Columns
-    key: Sequence[str] = ()
-    order: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    buckets: int = 1
-    max_rows_per_file: int = 0
-    self_compacting: bool = False
-
-    @property
-    def folder_columns(self) -> list[str]:
-        return [*self.partition_by, *(["bucket"] if self.buckets > 1 else [])]
-
-    @property
-    def stored_columns(self) -> Columns:
-        """The table's columns and those that only name its folders."""
-        return {**self.columns, "write": "string", **({"bucket": "int"} if self.buckets > 1 else {})}
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the bucket number, if the table has buckets and `rows` has the column that decides it."""
-        if self.buckets == 1 or self.key[0] not in rows.columns:
-            return rows
-        value = F.col(self.key[0]).cast(self.columns[self.key[0]])
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int"))
-
-    def has_same_rows_as(self, other: "Layout") -> bool:
-        return dict(self.columns) == dict(other.columns) and list(self.key) == list(other.key)
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its folders, the last batch of each stream, and notes kept by jobs."""
-
-    layout: Layout
-    number: int = 0
-    folders: Sequence[str] = ()
-    batches: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-
-def folder_values(folder: str) -> dict[str, str]:
-    """The column values that a path such as `write=ab/year=2024/month=2` spells."""
-    return {name: unquote(value) for name, value in (step.split("=", 1) for step in folder.split("/"))}
-
-
-def _partition_of(folder: str) -> Partition:
-    return tuple(folder_values(folder).values())[1:]
-
-
 class LakeTable:
     """The table at `location` as it was when opened, plus the changes made through this object.
 
@@ -103,13 +59,15 @@ class LakeTable:
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None, version: int | None = None):
         self.spark = spark
-        self._root = Folder(spark, location)
-        self.location = self._root.location
-        self.data_location = f"{self.location}/data"
+        self.root = Folder(spark, location)
+        self.location = self.root.location
+        self.views = LiveViews(spark, self.root)
+        self.own_writes: set[str] = set()
         number = self._last_version_number() if version is None else version
         if number > 0:
-            stored = json.loads(self._root.read_text(_version_file(number)))
+            stored = json.loads(self.root.read_text(version_file(number)))
             self.version = Version(**{**stored, "layout": Layout(**stored["layout"])})
+            self._finish_append()
         elif layout:
             self.version = Version(layout)
         else:
@@ -126,127 +84,227 @@ class LakeTable:
 
     @property
     def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self.version.folders}
+        """The partitions that have folders. Patches may hold rows of others."""
+        return set(map(partition_of, self.version.folders))
+
+    @property
+    def is_blank(self) -> bool:
+        return not self.version.folders and not self.version.patches
 
     def has_applied(self, batch: BatchId | None) -> bool:
         return batch is not None and batch.number <= self.version.batches.get(batch.stream, -1)
 
     def partitions_for(self, rows: DataFrame) -> set[Partition]:
-        """The stored partitions that can hold rows agreeing with `rows` on the columns it has."""
-        placed = self.layout.with_bucket(rows)
-        known = {index: name for index, name in enumerate(self.layout.folder_columns) if name in placed.columns}
-        if not known or not self.version.folders:
-            return self.partitions
-        # What is fetched is one row for each partition, never the rows themselves.
-        values = placed.select(*known.values()).distinct().select(*(F.col(n).cast("string") for n in known.values()))
-        wanted = set(map(tuple, values.collect()))
-        return {partition for partition in self.partitions if tuple(partition[index] for index in known) in wanted}
+        """The partitions to which `rows` belong. What is fetched is one row for each, never the rows themselves."""
+        if not self.layout.partition_by:
+            return {()}
+        return {tuple(row[0]) for row in rows.select(self.layout.partition_values()).distinct().collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table, or only the given partitions: the others are not even listed."""
-        folders = self.version.folders
-        return self._scan([f for f in folders if partitions is None or _partition_of(f) in partitions])
+        return self._read(partitions, lambda rows: rows)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The partitions in which the given keys can be stored."""
-        return self.read(self.partitions_for(keys))
+    def read_near(self, keys: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The partitions and buckets that can hold rows agreeing with `keys` on the columns it has.
 
-    def read_apart_from(self, other: Version) -> DataFrame:
-        """The rows of the folders that another version of the table does not have."""
-        return self._scan(sorted(set(self.version.folders) - set(other.folders)))
+        `narrow` may drop further keys before the patches are applied.
+        """
+        layout, places = self.layout, {}
+        if layout.partition_by and set(layout.partition_by) <= set(keys.columns):
+            places["partitions"] = layout.partition_values()
+        if layout.buckets > 1 and layout.key[0] in keys.columns:
+            places["buckets"] = layout.bucket()
+        if not places or self.is_blank:
+            return self._read(None, narrow)
+        found = keys.select(*(F.collect_set(value).alias(name) for name, value in places.items())).first().asDict()
+        partitions = set(map(tuple, found["partitions"])) if "partitions" in found else None
+        in_buckets = f"bucket IN ({', '.join(map(str, [-1, *found['buckets']]))})" if "buckets" in found else "true"
+        return self._read(partitions, lambda rows: narrow(rows.where(in_buckets)))
+
+    def written_apart_from(self, other: Version) -> DataFrame:
+        """The rows of the folders and patches that another version of the table does not have, superseded or not."""
+        own = self._scan_data(sorted(self.version.folders.keys() - other.folders.keys())).select(*self.layout.columns)
+        patched = self._scan_patches(sorted(self.version.patches.keys() - other.patches.keys()))
+        return own.union(patched.select(*self.layout.columns))
 
     def read_stream(self) -> DataFrame:
-        """Follow an append-only table. Rows of a write that failed and was repeated arrive twice."""
-        Folder(self.spark, self.data_location).create()
-        stream = self.spark.readStream.schema(ddl(self.layout.stored_columns)).parquet(self.data_location)
-        return stream.select(*self.layout.columns)
-
-    def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        self.replace((), rows, batch, notes)
-
-    def replace(
-        self,
-        partitions: Collection[Partition],
-        rows: DataFrame,
-        batch: BatchId | None = None,
-        notes: Mapping[str, Any] | None = None,
+        """Follow the rows that are appended, each once and only after its commit."""
+        self.root.create("data")
+        data, columns = f"{self.location}/data", ddl(self.layout.data_columns)
+        return stream_files(self.spark, f"{data}/write={ADDED}-*", columns, basePath=data).select(*self.layout.columns)
+
+    def append(
+        self, rows: DataFrame, batch: BatchId | None = None, notes: Notes = None, rows_per_file: int | None = None
     ) -> None:
-        """In one step, drop the contents of `partitions` and add `rows`. A replayed batch changes nothing."""
+        """Add rows with new keys. A replayed batch changes nothing. See `replace` for `rows_per_file`."""
+        if self.has_applied(batch):
+            return
+        self.merge_patches()
+        write, added = self._write(rows, "pending", ADDED, self.layout, rows_per_file)
+        self._publish(batch, notes, folders={**self.version.folders, **added}, appended=write)
+
+        by_partition = defaultdict(dict)
+        for folder, size in self.version.folders.items():
+            by_partition[partition_of(folder)][folder] = size
+        if scattered := [folder for sizes in by_partition.values() for folder in _worth_gathering(sizes)]:
+            self._rewrite(scattered, self._scan_data(scattered))
+
+    def patch(self, rows: DataFrame, removed: DataFrame | None, batch: BatchId | None = None, notes: Notes = None) -> None:
+        """Let `rows` take the place of the stored rows with their patch keys, and drop those of the keys `removed`."""
         if self.has_applied(batch):
             return
-        kept = [folder for folder in self.version.folders if _partition_of(folder) not in partitions]
-        self._publish(self.layout, [*kept, *self._write(rows, self.layout)], batch, notes)
-        if self.layout.self_compacting:
-            self.compact(FOLDERS_BEFORE_COMPACTING)
+        changes = self.layout.typed(rows).withColumn("is_removal", F.lit(False))
+        if removed is not None:
+            markers = removed.select(*self.layout.patch_key, F.lit(True).alias("is_removal"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        added = self._write_patch(changes.withColumn("patch_no", F.lit(self.version.number + 1).cast("bigint")))
+        self._publish(batch, notes, patches={**self.version.patches, **added})
+
+        patches = self.version.patches
+        if sum(patches.values()) > max(SMALL_BYTES, MERGE_SHARE * sum(self.version.folders.values())):
+            self.merge_patches()
+        elif scattered := _worth_gathering(patches):
+            gathered = self._write_patch(self._latest(self._scan_patches(scattered)))
+            self._publish(patches={**_without(patches, scattered), **gathered})
+
+    def merge_patches(self) -> None:
+        """Move the patched rows into their partitions. Only those that hold a superseded row are rewritten."""
+        if not self.version.patches:
+            return
+        patches = self._scan_patches(self.version.patches)
+        stale = self._folders_in(self.partitions_for(self._matched(self._scan_data(self.version.folders), patches, "semi")))
+        self._rewrite(stale, self._applied(self._scan_data(stale), self._latest(patches)), patches={})
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """In one step, drop the contents of `partitions` and add `rows`.
+
+        With `rows_per_file`, each task writes its own rows as they are, in files of at most that many.
+        """
+        if self.version.patches:
+            raise ValueError(f"Merge the patches of {self.location} before choosing partitions to replace")
+        self._rewrite(self._folders_in(partitions), rows, rows_per_file)
+
+    def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
+        self._rewrite(self.version.folders, rows, notes=notes, patches={})
+
+    def note(self, notes: Notes) -> None:
+        self._publish(notes=notes)
 
     def rebucket(self, buckets: int) -> None:
         """Rewrite a table that has outgrown its buckets."""
         if not self.layout.key:
             raise ValueError(f"The table at {self.location} has no key to bucket by")
         layout = replace(self.layout, buckets=buckets)
-        self._publish(layout, self._write(self.read(), layout))
-
-    def compact(self, folders: int = 2) -> None:
-        """Rewrite each partition that appends have spread over at least so many folders."""
-        counts = Counter(map(_partition_of, self.version.folders))
-        if fragmented := {partition for partition, count in counts.items() if count >= folders}:
-            self.replace(fragmented, self.read(fragmented))
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither this version nor a later one needs, for the storage's own clean-up.
-
-        A folder written after this version may belong to a later one or to a running job, and is never listed.
-        """
-        published, current = self._root.modified_millis(_version_file(self.version.number)), set(self.version.folders)
-        a_file_in = {
-            file.removeprefix("data/").rpartition("/")[0]: file
-            for depth in range(len(self.layout.partition_by) + 2)
-            for file in self._root.glob("data/write=*" + "/*=*" * depth + "/*.parquet")
-        }
-        return sorted(
-            f"{self.data_location}/{folder}"
-            for folder, file in a_file_in.items()
-            if folder not in current and self._root.modified_millis(file) < published
-        )
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns = self.layout.columns
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(self.layout.stored_columns)).option("basePath", self.data_location)
-        return reader.parquet(*(f"{self.data_location}/{folder}" for folder in folders)).select(*columns)
-
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()))
-        placed = layout.with_bucket(typed)
-        if layout.folder_columns:
-            # Gathers small partitions into one file each and splits a very large one over many tasks.
-            placed = placed.hint("rebalance", *layout.folder_columns)
-        write = f"write={uuid.uuid4().hex}"
-        writer = placed.write.option("maxRecordsPerFile", layout.max_rows_per_file)
+        self._publish(layout=layout, folders=self._write(self.read(), "data", REWRITTEN, layout)[1], patches={})
+
+    def _read(self, partitions: Collection[Partition] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        data = narrow(self._scan_data(self.version.folders if partitions is None else self._folders_in(partitions)))
+        if not self.version.patches:
+            return data.select(*self.layout.columns)
+        patches = self._latest(narrow(self._scan_patches(self.version.patches)))
+        rows = self._applied(data, patches)
+        return rows if partitions is None else rows.where(self.layout.is_in(partitions))
+
+    def _applied(self, data: DataFrame, patches: DataFrame) -> DataFrame:
+        kept = self._matched(data, patches, "anti").select(*self.layout.columns)
+        return kept.union(patches.where("NOT is_removal").select(*self.layout.columns))
+
+    def _matched(self, data: DataFrame, patches: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.layout.patch_key)
+        return data.join(patches.select(key.alias("_patched")), key == F.col("_patched"), how)
+
+    def _latest(self, patches: DataFrame) -> DataFrame:
+        """Each key's rows in the last patch that has it. Patches are reduced by key, so no key is hot here."""
+        if len(self.version.patches) == 1:
+            return patches
+        rank = F.rank().over(Window.partitionBy(*self.layout.patch_key).orderBy(F.desc("patch_no")))
+        return patches.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def _folders_in(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in self.version.folders if partition_of(folder) in partitions]
+
+    def _scan_data(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan("data", folders, self.layout.data_columns)
+
+    def _scan_patches(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan("patches", folders, self.layout.patch_columns)
+
+    def _scan(self, area: str, folders: Iterable[str], columns: Columns) -> DataFrame:
+        if paths := [f"{self.location}/{area}/{folder}" for folder in folders]:
+            return self.spark.read.schema(ddl(columns)).option("basePath", f"{self.location}/{area}").parquet(*paths)
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _rewrite(self, folders: Iterable[str], rows: DataFrame, rows_per_file: int | None = None, **changes) -> None:
+        _, written = self._write(rows, "data", REWRITTEN, self.layout, rows_per_file)
+        self._publish(folders={**_without(self.version.folders, folders), **written}, **changes)
+
+    def _write(
+        self, rows: DataFrame, area: str, kind: str, layout: Layout, rows_per_file: int | None = None
+    ) -> tuple[str, dict[str, int]]:
+        placed = layout.clustered(layout.typed(rows), layout.partition_by, as_dealt=rows_per_file is not None)
+        return self._save(placed, area, kind, layout.partition_by, rows_per_file or layout.max_rows_per_file)
+
+    def _write_patch(self, changes: DataFrame) -> dict[str, int]:
+        placed = self.layout.clustered(changes.drop("write").hint("rebalance"), ())
+        return self._save(placed, "patches", ADDED, (), 0)[1]
+
+    def _save(
+        self, rows: DataFrame, area: str, kind: str, partition_by: Sequence[str], rows_per_file: int
+    ) -> tuple[str, dict[str, int]]:
+        """The name of the write, and its folders with their average size."""
+        write = f"write={kind}-{uuid.uuid4().hex}"
+        self.own_writes.add(write)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*layout.folder_columns).parquet(f"{self.data_location}/{write}")
-        written = self._root.glob("/".join(["data", write, *(f"{name}=*" for name in layout.folder_columns)]))
-        return [folder.removeprefix("data/") for folder in written]
-
-    def _publish(
-        self, layout: Layout, folders: list[str], batch: BatchId | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        batches = {**self.version.batches, **({batch.stream: batch.number} if batch else {})}
-        version = Version(layout, self.version.number + 1, folders, batches, {**self.version.notes, **(notes or {})})
-        self._root.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        writer.partitionBy(*partition_by).parquet(f"{self.location}/{area}/{write}")
+        folders = self.root.glob("/".join([area, write, *(f"{name}=*" for name in partition_by)]))
+        size = self.root.size(f"{area}/{write}") // len(folders) if folders else 0
+        return write, {folder.removeprefix(f"{area}/"): size for folder in folders}
+
+    def _publish(self, batch: BatchId | None = None, notes: Notes = None, appended: str | None = None, **changes) -> None:
+        version = replace(
+            self.version,
+            number=self.version.number + 1,
+            batches={**self.version.batches, **({batch.stream: batch.number} if batch else {})},
+            notes={**self.version.notes, **(notes or {})},
+            appended=appended,
+            **changes,
+        )
+        self.root.publish_text(version_file(version.number), json.dumps(asdict(version)))
         self.version = version
-        log.info("%s is at version %d, with %d folders", self.location, version.number, len(folders))
+        self._finish_append()
+        self.views.show(version)
+        log.info("%s is at version %d, with %d patches", self.location, version.number, len(version.patches))
+
+    def _finish_append(self) -> None:
+        """If the writer dies between its commit and this move, whoever opens the table next makes it."""
+        if write := self.version.appended:
+            self.root.move(f"pending/{write}", f"data/{write}")
 
     def _last_version_number(self) -> int:
-        last = self._root.last_match("versions/*.json")
+        last = self.root.last_match("versions/*.json")
         return int(PurePosixPath(last).stem) if last else 0
 
 
-def _version_file(number: int) -> str:
+def version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 
 
 def is_lake_table(spark: SparkSession, location: str) -> bool:
     return Folder(spark, location).exists("versions")
+
+
+def _worth_gathering(sizes: Mapping[str, int]) -> list[str]:
+    """The folders from the first one on that is no larger than all the later ones together, if they are many."""
+    later = sum(sizes.values())
+    for place, size in enumerate(sizes.values()):
+        later -= size
+        if size <= later + SMALL_BYTES:
+            return list(sizes)[place:] if len(sizes) - place >= FOLDERS_TO_GATHER else []
+    return []
+
+
+def _without(sizes: Mapping[str, int], folders: Iterable[str]) -> dict[str, int]:
+    dropped = set(folders)
+    return {folder: size for folder, size in sizes.items() if folder not in dropped}

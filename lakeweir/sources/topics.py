@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.time import from_epoch_micros
-from lakeweir.sources.datasets import read_parquet, stream_parquet
+from lakeweir.sources.datasets import RECORD_COLUMNS, read_parquet, stream_parquet
 from lakeweir.sources.table import LakeTable, is_lake_table
 
 KAFKA_SCHEME = "kafka://"
@@ -43,8 +43,9 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 
 
 def to_kafka_columns(records: DataFrame) -> DataFrame:
-    """Records as rows for Spark's Kafka sink."""
-    return records.select(
+    """Records as rows for Spark's Kafka sink. All those of a key are in one task, in the order of their offsets."""
+    in_order = records.repartition("topic", "record_key").sortWithinPartitions("record_offset")
+    return in_order.select(
         F.col("record_key").alias("key"),
         F.col("record_value").alias("value"),
         "topic",
@@ -59,7 +60,7 @@ def stream_records(spark: SparkSession, source: str, topics: Sequence[str]) -> D
         batch_size = RECORDS_PER_TASK * spark.sparkContext.defaultParallelism
         return from_kafka_columns(reader.option("maxOffsetsPerTrigger", batch_size).load())
     if is_lake_table(spark, source):
-        records = LakeTable(spark, source).read_stream()
+        records = LakeTable(spark, source).read_stream().select(*RECORD_COLUMNS)
     else:
         records = stream_parquet(spark, source, "topic_records")
     return records.where(F.col("topic").isin(*topics))
@@ -70,13 +71,13 @@ def read_records(spark: SparkSession, source: str, topics: Sequence[str]) -> Dat
     if source.startswith(KAFKA_SCHEME):
         return from_kafka_columns(spark.read.format("kafka").options(**kafka_options(source, topics)).load())
     if is_lake_table(spark, source):
-        records = LakeTable(spark, source).read()
+        records = LakeTable(spark, source).read().select(*RECORD_COLUMNS)
     else:
         records = read_parquet(spark, source, "topic_records")
     return records.where(F.col("topic").isin(*topics))
 
 
 def send_to_kafka(records: DataFrame, brokers: str) -> None:
-    """Produce records from all tasks at once. Consumers order changes by their content, never by offset."""
-    servers = brokers.removeprefix(KAFKA_SCHEME)
-    to_kafka_columns(records).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    """Produce each key's records in order. The idempotent producer keeps that order when it has to try again."""
+    options = {"kafka.bootstrap.servers": brokers.removeprefix(KAFKA_SCHEME), "kafka.enable.idempotence": "true"}
+    to_kafka_columns(records).write.format("kafka").options(**options).save()

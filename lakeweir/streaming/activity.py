@@ -12,7 +12,8 @@ from lakeweir.functions.time import MILLIS_PER_HOUR, floor_divide, period_start,
 from lakeweir.operators.envelope import CHANGE_IDENTITY, capture_lag_millis, decode_records, valid_records
 from lakeweir.operators.merge import fold_into, unseen_rows
 from lakeweir.shop import UPDATE, USERS
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.runner import Schedule, run_batches
 
 SESSION_GAP_MILLIS = 30 * 60 * 1000
@@ -20,7 +21,7 @@ SESSION_GAP_MILLIS = 30 * 60 * 1000
 
 def _open_seen(spark: SparkSession, location: str, buckets: int) -> LakeTable:
     columns = {"id": "string", "topic": "string", "ts_ms": "bigint", "lsn": "bigint", "capture_date": "date"}
-    layout = Layout(columns, CHANGE_IDENTITY, partition_by=("capture_date",), buckets=buckets, self_compacting=True)
+    layout = Layout(columns, CHANGE_IDENTITY, partition_by=("capture_date",), buckets=buckets)
     return LakeTable(spark, location, layout)
 
 
@@ -57,7 +58,8 @@ class EditSessions:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 1, gap_millis: int = SESSION_GAP_MILLIS):
         columns = {"id": "string", "start_ms": "bigint", "end_ms": "bigint", "updates": "bigint"}
-        self.sessions = LakeTable(spark, f"{location}/sessions", Layout(columns, ("id", "start_ms"), buckets=buckets))
+        layout = Layout(columns, ("id", "start_ms"), buckets=buckets, changed_by=("id",))
+        self.sessions = LakeTable(spark, f"{location}/sessions", layout)
         self.seen = _open_seen(spark, f"{location}/seen", buckets)
         self.gap_millis = gap_millis
 

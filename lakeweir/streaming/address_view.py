@@ -10,10 +10,11 @@ from lakeweir.jobs.lake import without_deletes
 from lakeweir.jobs.replicas import apply_log, open_replica, seed_replica
 from lakeweir.operators.capture import log_changes
 from lakeweir.operators.joins import lookup
-from lakeweir.operators.merge import replace_keys
+from lakeweir.operators.merge import append_unseen, candidates_for, replace_keys
 from lakeweir.session import cached, side_by_side
 from lakeweir.shop import ADDRESSES, USERS
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.runner import Schedule, run_batches
 
 ADDRESS_COLUMNS = ("usuario_id", "rua_logradouro", "numero", "cidade", "estado")
@@ -21,7 +22,11 @@ USER_COLUMNS = ("nome", "sobrenome", "email")
 
 
 class AddressView:
-    """Replicas of both tables, and the view, in which a batch joins again only the addresses it affects."""
+    """Replicas of both tables, and the view, in which a batch joins again only the addresses it affects.
+
+    `residences` lists every address that a user ever had, clustered by user, so that the addresses of changed users
+    are found without a scan of all addresses.
+    """
 
     def __init__(self, spark: SparkSession, location: str, extract_time: datetime, buckets: int = 1):
         columns = {
@@ -31,6 +36,8 @@ class AddressView:
         }
         self.users = open_replica(spark, f"{location}/users", USERS, buckets)
         self.addresses = open_replica(spark, f"{location}/addresses", ADDRESSES, buckets)
+        by_user = Layout({"usuario_id": "string", "id": "string"}, ("usuario_id", "id"), buckets=buckets)
+        self.residences = LakeTable(spark, f"{location}/residences", by_user)
         self.view = LakeTable(spark, f"{location}/view", Layout(columns, ("address_id",), buckets=buckets))
         self.extract_time = extract_time
 
@@ -39,6 +46,8 @@ class AddressView:
         with side_by_side(self.view.spark) as start:
             start(seed_replica, self.users, users)
             start(seed_replica, self.addresses, addresses)
+            if not self.residences.version.number:
+                start(self.residences.append, _residences(addresses))
         if not self.view.version.number:
             self.view.append(self._joined(self.addresses.read()))
 
@@ -50,20 +59,25 @@ class AddressView:
         with side_by_side(self.view.spark) as start:
             start(apply_log, self.users, USERS, log, self.extract_time, batch)
             start(apply_log, self.addresses, ADDRESSES, log, self.extract_time, batch)
-        with cached(self._affected_addresses(log)) as affected:
-            replace_keys(self.view, affected.select(F.col("id").alias("address_id")), self._joined(affected), batch)
+            start(append_unseen, self.residences, _residences(log_changes(log, ADDRESSES, self.extract_time)), batch)
+        with (
+            cached(log_changes(log, USERS, self.extract_time).selectExpr("id AS usuario_id").distinct()) as user_ids,
+            cached(self._affected_ids(log, user_ids)) as ids,
+            cached(candidates_for(self.addresses, ids).join(ids, "id", "left_semi")) as affected,
+        ):
+            replace_keys(self.view, ids.toDF("address_id"), self._joined(affected), batch)
 
-    def _affected_addresses(self, log: DataFrame) -> DataFrame:
-        """The stored addresses, delete markers included, that changed or whose user did."""
-        columns = ["id", "op", *ADDRESS_COLUMNS]
-        address_ids = log_changes(log, ADDRESSES, self.extract_time).select("id").distinct()
-        user_ids = log_changes(log, USERS, self.extract_time).select(F.col("id").alias("usuario_id")).distinct()
-        changed = self.addresses.read_near(address_ids).select(*columns).join(address_ids, "id", "left_semi")
-        owned = lookup(self.addresses.read().select(*columns), user_ids, ["usuario_id"], "left_semi", spread_by=["id"])
-        return changed.unionByName(owned).distinct()
+    def _affected_ids(self, log: DataFrame, user_ids: DataFrame) -> DataFrame:
+        """The addresses that changed, and those that a changed user has or had."""
+        owned = lookup(candidates_for(self.residences, user_ids), user_ids, ["usuario_id"], "left_semi", spread_by=["id"])
+        return log_changes(log, ADDRESSES, self.extract_time).select("id").union(owned.select("id")).distinct()
 
     def _joined(self, addresses: DataFrame) -> DataFrame:
         live = without_deletes(addresses).select(F.col("id").alias("address_id"), *ADDRESS_COLUMNS)
-        users = without_deletes(self.users.read_near(live.select(F.col("usuario_id").alias("id"))))
+        users = without_deletes(candidates_for(self.users, live.select(F.col("usuario_id").alias("id"))))
         owners = users.select(F.col("id").alias("usuario_id"), *USER_COLUMNS)
         return lookup(live, owners, ["usuario_id"], "inner", spread_by=["address_id"])
+
+
+def _residences(addresses: DataFrame) -> DataFrame:
+    return addresses.select("usuario_id", "id").dropna()

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeweir.operators.merge import append_unseen
 from lakeweir.sources.datasets import RECORD_COLUMNS, RECORD_IDENTITY
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.runner import Schedule, run_batches
 
 FLUSH_SIZE = 10
@@ -19,7 +20,6 @@ def open_archive(spark: SparkSession, location: str, flush_size: int = FLUSH_SIZ
         RECORD_IDENTITY,
         partition_by=("topic", "partition_no", "arrival_date"),
         max_rows_per_file=flush_size,
-        self_compacting=True,
     )
     return LakeTable(spark, location, layout)
 

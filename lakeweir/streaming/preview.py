@@ -29,12 +29,19 @@ def decoded_view(records: DataFrame, table: SourceTable = USERS) -> DataFrame:
     return with_capture_date(flatten_unchecked(records, table).select(*_POSITION, *table.columns, "op", "ts_ms"))
 
 
-def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int = 20) -> StreamingQuery:
-    """Print the first rows of each micro-batch untruncated.
+def print_rows(rows: DataFrame) -> None:
+    """Print every row untruncated, one to a line. Only one partition at a time is held in memory."""
+    for row in rows.toLocalIterator():
+        print(" | ".join(f"{name}={value}" for name, value in row.asDict().items()))
 
-    Spark's console sink gathers a whole batch before printing a few rows of it; `show` fetches only those.
-    """
-    return schedule.writer(view).foreachBatch(lambda rows, _: rows.show(rows_per_batch, truncate=False)).start()
+
+def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int | None = None) -> StreamingQuery:
+    """Print all rows of each micro-batch, or if asked only its first ones. Spark's console sink would gather them all."""
+
+    def print_batch(rows: DataFrame, _: int) -> None:
+        print_rows(rows if rows_per_batch is None else rows.limit(rows_per_batch))
+
+    return schedule.writer(view).foreachBatch(print_batch).start()
 
 
 def print_continuously(view: DataFrame, schedule: Schedule) -> StreamingQuery:

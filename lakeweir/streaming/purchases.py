@@ -13,7 +13,8 @@ from lakeweir.operators.joins import lookup
 from lakeweir.operators.merge import fold_into, store_winners, unseen_rows, winning_rows
 from lakeweir.session import side_by_side
 from lakeweir.shop import CREATE, PAYMENTS, PURCHASES, SourceTable
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.ingest import CHANGE_COLUMNS
 from lakeweir.streaming.runner import Schedule, run_batches
 
@@ -26,7 +27,7 @@ def _created(log: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def _open_by_commit_date(spark: SparkSession, location: str, key: tuple[str, ...], **columns: str) -> LakeTable:
-    layout = Layout({**columns, "commit_date": "date"}, key, partition_by=("commit_date",), self_compacting=True)
+    layout = Layout({**columns, "commit_date": "date"}, key, partition_by=("commit_date",))
     return LakeTable(spark, location, layout)
 
 

@@ -16,7 +16,8 @@ from lakeweir.operators.envelope import CHANGE_ORDER, table_changes
 from lakeweir.operators.merge import fold_into, latest_per_key
 from lakeweir.shop import USERS
 from lakeweir.sources.datasets import stream_parquet
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.ingest import CHANGE_COLUMNS
 from lakeweir.streaming.runner import Schedule, run_batches
 

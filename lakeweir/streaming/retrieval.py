@@ -12,7 +12,8 @@ from lakeweir.retrieval.index import DocumentIndex
 from lakeweir.retrieval.passages import passage_prompts
 from lakeweir.session import cached
 from lakeweir.sources.datasets import STORED_DIMENSIONS
-from lakeweir.sources.table import BatchId, LakeTable, Layout
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
 from lakeweir.streaming.runner import Schedule, run_batches
 
 
@@ -22,7 +23,7 @@ def refresh_index(files: DataFrame, index: DocumentIndex, schedule: Schedule) ->
 
 
 def open_answer_log(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
-    """One row for each question that arrived; its `outcome` is `answered`, `blank` or `no_vector`."""
+    """One row for each question that arrived; its `outcome` is `answered`, `refused`, `blank` or `no_vector`."""
     columns = {
         "question_id": "bigint",
         "asked_at": "timestamp_ntz",
@@ -44,12 +45,50 @@ def answer_stream(
     )
 
     def handle(rows: DataFrame, batch: BatchId) -> None:
+        if answers.has_applied(batch):
+            return
         with (
             unseen_rows(answers, rows) as fresh,
             cached(passage_prompts(fresh.where("outcome = 'answered'"), passages)) as prompts,
         ):
             answered = completions.attach(prompts, "prompt", "answer", row_key=["question_id"])
-            answered = answered.selectExpr("question_id", "ifnull(hits.passage_id, array()) AS passage_ids", "answer")
-            answers.append(fresh.join(answered, "question_id", "left"), batch)
+            answered = answered.withColumn("passage_ids", F.expr("ifnull(hits.passage_id, array())"))
+            answers.append(_with_answers(fresh, answered), batch)
 
     return run_batches(questions.withColumn("outcome", outcome), handle, schedule)
+
+
+def open_document_answer_log(spark: SparkSession, location: str, buckets: int = 1) -> LakeTable:
+    """One row for each text question that arrived; its `outcome` is `answered`, `refused` or `blank`."""
+    columns = {
+        "question_id": "bigint",
+        "asked_at": "timestamp_ntz",
+        "outcome": "string",
+        "hit_count": "int",
+        "best_distance": "double",
+        "context": "string",
+        "prompt": "string",
+        "answer": "string",
+    }
+    return LakeTable(spark, location, Layout(columns, ("question_id",), buckets=buckets))
+
+
+def answer_from_documents(
+    questions: DataFrame, index: DocumentIndex, completions: CallStore, answers: LakeTable, schedule: Schedule
+) -> StreamingQuery:
+    """Append one row for each question, which needs only a text: the index embeds it as it did its chunks."""
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        if answers.has_applied(batch):
+            return
+        with unseen_rows(answers, rows) as fresh, cached(index.prompts(fresh)) as prompts:
+            answered = completions.attach(prompts, "prompt", "answer", row_key=["question_id"])
+            answers.append(_with_answers(fresh, answered), batch)
+
+    outcome = F.when(is_blank(F.col("question_text")), "blank").otherwise("answered").alias("outcome")
+    return run_batches(questions.select("question_id", "asked_at", "question_text", outcome), handle, schedule)
+
+
+def _with_answers(questions: DataFrame, answered: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("refusal").isNotNull(), "refused").otherwise(F.col("outcome"))
+    return questions.join(answered, "question_id", "left").withColumn("outcome", outcome)

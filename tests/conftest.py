@@ -33,17 +33,29 @@ def cluster_like(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_awkward_data(data_root / "sf0.001", folder)
     return str(folder)

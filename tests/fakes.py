@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from lakeweir.retrieval.models import GenerationSettings, HashingEmbedder
 
 @dataclass(frozen=True)
 class RecordingModel:
-    """Embeds and completes. It fails on any text that contains `refuses`."""
+    """Embeds and completes. It fails with `error` on any text that contains `refuses` or is longer than `limit`."""
 
     log_path: str
     refuses: str | None = None
     name: str = "recording"
+    limit: float = math.inf
+    error: type[Exception] = ConnectionError
 
     def embed(self, texts):
         self._note(texts)
@@ -30,7 +33,7 @@ class RecordingModel:
         return sorted(map(json.loads, path.read_text().splitlines())) if path.exists() else []
 
     def _note(self, texts):
-        if self.refuses and any(self.refuses in text for text in texts):
-            raise ConnectionError("made-up outage")
+        if any(len(text) > self.limit or self.refuses and self.refuses in text for text in texts):
+            raise self.error("made-up outage")
         with open(self.log_path, "ab", buffering=0) as log:
             log.write("".join(json.dumps(text) + "\n" for text in texts).encode())

@@ -125,3 +125,21 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(frame, data_dir, query):
     expected = expected_result(data_dir, query)
     assert_same_rows(rows_of(frame.select(*expected.column_names)), expected.to_pylist())
+
+
+def write_datasets(folder, **tables):
+    """A data folder with the given Arrow tables."""
+    Path(folder).mkdir(exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def rows_on_disk(folder):
+    """All rows that were ever written under a folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def catalog_names(spark):
+    schemas = [schema.name for schema in spark.catalog.listDatabases()]
+    return {schema: tuples_of(spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary")) for schema in schemas}

@@ -9,7 +9,7 @@ from lakeweir.jobs.lake import without_deletes
 from lakeweir.operators.envelope import restore_timestamps
 from lakeweir.shop import USERS
 from lakeweir.sources.table import LakeTable
-from tests.support import assert_matches_sql, tuples_of
+from tests.support import assert_matches_sql, read_rows, tuples_of
 
 
 @pytest.fixture
@@ -55,8 +55,10 @@ def test_merge_and_compact(spark, awkward_dir, tmp_path, run):
     assert_matches_sql(without_deletes(lake.read()), awkward_dir, "merge_changes_global")
 
 
-def test_previews_are_not_truncated(run):
-    assert '"ts_ms"' in run("preview --source $DATA/topic_records.parquet --until-caught-up")
+def test_previews_are_neither_truncated_nor_cut_short(awkward_dir, run):
+    printed = run("preview --source $DATA/topic_records.parquet --until-caught-up")
+    records = [row for row in read_rows(awkward_dir, "topic_records") if row["topic"] == USERS.topic()]
+    assert '"ts_ms"' in printed and printed.count("partition_no=") == len(records)
     assert "@example." in run("preview --source $DATA/topic_records.parquet --decoded --until-caught-up")
 
 
@@ -69,6 +71,8 @@ def test_a_folder_of_checkpoints_is_audited(spark, tmp_path, run):
     report = spark.read.parquet(str(tmp_path / "report"))
     movements = tuples_of(report, "run_id", "advance", "movement")
     assert movements == [("first run", -47, "reset"), ("first run", None, "first")]
+    (offsets / "11").touch()
+    assert "corrupt" in run("audit-checkpoints --folder $OUT/checkpoints --restart-points")
 
 
 def test_index_and_ask(tmp_path, run):
@@ -93,6 +97,8 @@ def test_index_and_ask(tmp_path, run):
             "join-addresses --data-dir $DATA --log $DATA/wal_changes.parquet --extract-time 2024-03-12 --location",
             "view",
         ),
+        ("follow-log --data-dir $DATA --snapshot-time 2024-03-12 --include compras.pagamento --topics", ""),
+        ("serve-questions --questions $DATA/questions.parquet --index $OUT/index --answers", "answers"),
         ("follow-documents --documents $DATA/doc_files.parquet --index", "chunks"),
         ("follow-questions --questions $DATA/questions.parquet --passages $DATA/passages.parquet --answers", "answers"),
     ],

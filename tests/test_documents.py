@@ -6,6 +6,7 @@ import os
 import re
 import unicodedata
 import zlib
+from datetime import datetime
 from itertools import groupby
 from urllib.error import HTTPError
 
@@ -15,16 +16,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeweir.functions.pdf import simple_pdf_page_texts
-from lakeweir.plans import retrieval
+from lakeweir.plans import retrieval, streams
 from lakeweir.retrieval import calls
 from lakeweir.retrieval.chunks import Chunking
 from lakeweir.retrieval.hosted import Endpoint, HostedEmbedder, HostedLanguageModel
 from lakeweir.retrieval.index import DocumentIndex, answer_from_index, open_answers
 from lakeweir.retrieval.models import GenerationSettings, HashingEmbedder
-from lakeweir.retrieval.pages import text_or_pdf_pages
+from lakeweir.retrieval.pages import text_or_pdf_pages, text_pages
 from lakeweir.sources.files import read_document_folder
 from tests.fakes import RecordingModel
-from tests.support import assert_same_rows, expected_result, frame_of, read_rows, rows_of, tuples_of
+from tests.support import assert_same_rows, expected_result, frame_of, read_rows, rows_of, tuples_of, write_datasets
 
 
 def slow_chunks(text, size=1000, overlap=100, separators=("\n\n", "\n", ".", " ")):
@@ -117,6 +118,11 @@ def test_pdf_pages_come_in_reading_order_with_their_escapes_resolved():
         assert pages == ["a (b) \\ é\nkerned word\nHi\nnext (line)", "", "last"]
 
 
+def test_padding_sideways_moves_and_text_about_pdf_do_no_harm():
+    padded = made_up_pdf(b"BT 9 9 Td (hel) Tj 20 0 Td (lo /Encrypt) Tj ET") + b"\0\n" * 2000
+    assert simple_pdf_page_texts(padded) == ["hello /Encrypt"]
+
+
 def test_damaged_and_unsupported_pdf_files_are_refused():
     sound = made_up_pdf(b"BT (text) Tj ET", deflate=True)
     for spoiled in (
@@ -124,6 +130,8 @@ def test_damaged_and_unsupported_pdf_files_are_refused():
         sound.replace(b"stream\nx", b"stream\ny"),
         sound.replace(b"Kids[3", b"Kids[2"),
         sound.replace(b"/Root", b"/Encrypt 9 0 R/Root"),
+        made_up_pdf(b"/Form Do"),
+        made_up_pdf(b"/P <</Lang (en-US)>> BDC BT (hello) Tj ET EMC"),
     ):
         with pytest.raises((ValueError, KeyError, zlib.error)):
             simple_pdf_page_texts(spoiled)
@@ -137,11 +145,52 @@ def test_every_page_of_every_pdf_file_is_extracted(spark, large_dir):
     assert pages.where("page_text LIKE '%ã%'").count() > len(counts) / 2
 
 
-def test_answers_can_quote_pdf_files(spark, data_dir):
-    pages = tuples_of(retrieval.extract_pdf_pages(spark, data_dir), "page_text")
-    answers = retrieval.answer_questions_with_pdfs(spark, data_dir)
-    contexts = "".join(context for (context,) in tuples_of(answers, "context"))
-    assert any(chunk in contexts for (page,) in pages for chunk in slow_chunks(page))
+@pytest.mark.parametrize("query", [retrieval.answer_questions_with_pdfs, streams.stream_answer_from_documents])
+def test_answers_rest_on_the_nearest_chunks_of_text_and_pdf_files_alike(spark, data_dir, query):
+    versions = sorted(read_rows(data_dir, "doc_files"), key=lambda file: (file["modified_at"], file["file_id"]))
+    current = {file["file_path"]: file for file in versions}.values()
+    chunks = [(chunk["file_id"], chunk["chunk_text"]) for chunk in slow_index(data_dir)]
+    for file in (file for file in current if (file["file_bytes"] or b"").startswith(b"%PDF-")):
+        chunks += [(file["file_id"], text) for page in simple_pdf_page_texts(file["file_bytes"]) for text in slow_chunks(page)]
+    texts = [text for _, text in sorted(chunks, key=lambda chunk: chunk[0])]
+    vectors = np.array(list(map(slow_vector, texts)))
+    expected = {
+        row["question_id"]: "\n\n".join(texts[hit] for hit, _ in slow_nearest(row["question_text"], vectors))
+        for row in read_rows(data_dir, "questions")
+        if (row["question_text"] or "").strip(" \t\r\n")
+    }
+    assert len(texts) > len(slow_index(data_dir))
+    assert dict(tuples_of(query(spark, data_dir).dropna(subset="answer"), "question_id", "context")) == expected
+
+
+def test_every_file_of_a_folder_has_a_row(spark, tmp_path):
+    names = ["a.txt", "empty.txt", "_notes.txt", ".hidden", "_drafts/b.txt", "_drafts/.deep/[c]*.gz"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("" if name == "empty.txt" else name)
+    pages = tuples_of(retrieval.load_document_pages(spark, "unused", folder=str(tmp_path)), "file_path", "page_text")
+    assert pages == [(name, "" if name == "empty.txt" else name) for name in sorted(names)]
+
+
+def test_a_reused_store_follows_documents_questions_model_and_extractor(spark, tmp_path):
+    log, store = str(tmp_path / "calls"), str(tmp_path / "store")
+    files = [("a", b"old text"), ("b", made_up_pdf(b"BT (printed) Tj ET")), ("a", b"new text")]
+
+    def contexts(uploads, questions, model="first", extractor=text_pages):
+        uploaded = [
+            {"file_id": n, "file_path": path, "modified_at": datetime(2024, 1, 1), "file_bytes": data}
+            for n, (path, data) in enumerate(files[:uploads])
+        ]
+        asked = [{"question_id": n, "question_text": "which text?"} for n in questions]
+        tables = {"doc_files": frame_of(spark, "doc_files", uploaded), "questions": frame_of(spark, "questions", asked)}
+        folder = write_datasets(tmp_path / "data", **{name: rows.toArrow() for name, rows in tables.items()})
+        answers = retrieval.answer_questions(spark, folder, HashingEmbedder(), RecordingModel(log, name=model), extractor, store)
+        return tuples_of(answers, "question_id", "context"), len(RecordingModel(log).texts())
+
+    assert contexts(2, [1, 2]) == contexts(2, [1, 2]) == ([(1, "old text"), (2, "old text")], 1)
+    assert contexts(3, [2]) == ([(2, "new text")], 2)
+    assert contexts(3, [2], "second") == ([(2, "new text")], 3)
+    assert contexts(3, [3], "second", text_or_pdf_pages) == ([(3, "new text\n\nprinted")], 4)
 
 
 def test_chunks_and_the_stored_index(spark, awkward_dir):
@@ -242,6 +291,34 @@ def test_finished_calls_survive_a_failed_run(spark, data_dir, tmp_path, monkeypa
     assert RecordingModel(log).texts() == sorted(set(prompts))
 
 
+@pytest.mark.parametrize(
+    ("query", "text", "result"),
+    [(retrieval.generate_with_hosted_model, "prompt", "answer"), (retrieval.embed_with_hosted_model, "chunk_text", "embedding")],
+)
+def test_refused_texts_are_recorded_and_keep_no_other_from_its_result(spark, data_dir, tmp_path, query, text, result):
+    prompts = expected_result(data_dir, "build_prompts").to_pylist()
+    texts = sorted((row[text] for row in (prompts if text == "prompt" else slow_page_chunks(data_dir))), key=len)
+    log, store, limit = str(tmp_path / "calls"), str(tmp_path / "store"), len(texts[-len(texts) // 5])
+    for model in (RecordingModel(log, limit=limit, error=ValueError), RecordingModel(log)):
+        outcomes = query(spark, data_dir, model, store).selectExpr(text, f"{result} IS NULL", "refusal IS NOT NULL")
+        assert tuples_of(outcomes) == sorted(((value, len(value) > limit, len(value) > limit) for value in texts), key=repr)
+    assert model.texts() == sorted({value for value in texts if len(value) <= limit})
+
+
+def test_tasks_stop_calling_a_service_that_stays_down(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(calls, "OUTAGE_SECONDS", 0)
+    model = RecordingModel(str(tmp_path / "calls"))
+
+    def fail(texts):
+        model.embed(texts)
+        raise TimeoutError("made-up outage")
+
+    store = calls.CallStore(spark, str(tmp_path / "store"), "down", fail, "string", 1, concurrency=2)
+    with pytest.raises(calls.ModelCallError, match="made-up outage"):
+        store.attach(spark.range(50).selectExpr("string(id) AS text"), "text", "result", ["text"])
+    assert len(model.texts()) == 2 and store.table.read().isEmpty()
+
+
 def test_hosted_clients_send_their_settings_and_retry_only_what_may_pass(monkeypatch):
     # The address and the token are made up for the test, and nothing is sent anywhere.
     monkeypatch.setitem(os.environ, "MODEL_TOKEN", "made-up-token")

@@ -1,21 +1,34 @@
 """Batch jobs: what they store, and that running them again is safe."""
 
 import json
+import shutil
+import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakeweir.jobs import source_tables, sql_access
 from lakeweir.jobs.capture import CaptureSettings, capture, open_topics
-from lakeweir.jobs.replication import replicate_users
+from lakeweir.jobs.replication import follow_users, replicate_users
 from lakeweir.operators.envelope import SOURCE_FIELDS, decode_records, restore_timestamps
+from lakeweir.plans import named_queries
 from lakeweir.plans.capture import capture_users_to_topic
 from lakeweir.plans.inputs import EXTRACT_TIME
 from lakeweir.shop import PAYMENTS, TABLES, USERS
-from lakeweir.sources.datasets import read_dataset, read_extracts
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, rows_of, run_duckdb, tuples_of
+from lakeweir.sources.datasets import read_dataset, read_extracts, stream_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    catalog_names,
+    deliveries,
+    frame_of,
+    rows_of,
+    run_duckdb,
+    tuples_of,
+)
 
 PUBLISHED_USERS_SQL = """
     SELECT * REPLACE (epoch_us(created_at) AS created_at, epoch_us(updated_at) AS updated_at)
@@ -27,28 +40,31 @@ PUBLISHED_USERS_SQL = """
 """
 
 
-def assert_is_a_log(published):
-    """Offsets count up without gaps, and each row's changes are in one partition, in log order."""
+def assert_is_a_log(published, late=()):
+    """Offsets count up without gaps, and each row's changes are in one partition, by delivery and then log order."""
     next_offsets, last_seen = Counter(), {}
     for record in sorted(published, key=lambda record: record["record_offset"]):
         partition, row = (record["topic"], record["partition_no"]), (record["topic"], record["id"])
         assert record["record_offset"] == next_offsets[partition]
-        earlier_partition, earlier_lsn = last_seen.get(row, (partition, -1))
-        assert earlier_partition == partition and earlier_lsn < record["lsn"]
+        position = (record["lsn"] in late, record["lsn"])
+        earlier_partition, earlier_position = last_seen.get(row, (partition, ()))
+        assert earlier_partition == partition and earlier_position < position
         next_offsets[partition] += 1
-        last_seen[row] = partition, record["lsn"]
+        last_seen[row] = partition, position
 
 
-def test_capture_publishes_the_snapshot_and_then_the_log(spark, cluster_like, awkward_dir):
-    published = rows_of(capture_users_to_topic(spark, awkward_dir))
+def test_capture_publishes_the_snapshot_and_then_the_log(spark, cluster_like, awkward_dir, tmp_path):
+    for name in ("usuario", "wal_changes"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    published = rows_of(capture_users_to_topic(spark, str(tmp_path)))
     expected = run_duckdb(awkward_dir, PUBLISHED_USERS_SQL)
     assert_same_rows([{name: row[name] for name in expected.column_names} for row in published], expected.to_pylist())
     assert_is_a_log(published)
 
 
-def test_capture_resumes_and_publishes_nothing_twice(spark, data_dir, tmp_path):
+def test_capture_resumes_with_late_rows_and_publishes_nothing_twice(spark, data_dir, tmp_path):
     extracts, log = read_extracts(spark, data_dir), read_dataset(spark, data_dir, "wal_changes")
-    for run, known_log in enumerate((log.where("commit_ts < TIMESTAMP_NTZ '2024-03-15'"), log, log)):
+    for run, known_log in enumerate((log.where("pmod(hash(lsn), 2) = 0"), log, log)):
         # A later snapshot time on a rerun must not make it skip the changes in between.
         settings = CaptureSettings(EXTRACT_TIME + timedelta(days=5 * run), (USERS, PAYMENTS), server="shop")
         capture(open_topics(spark, str(tmp_path)), extracts, known_log, settings)
@@ -57,7 +73,8 @@ def test_capture_resumes_and_publishes_nothing_twice(spark, data_dir, tmp_path):
     users = [record for record in published if record["topic"] == "shop.usuario.usuario"]
     assert {record["topic"] for record in published} == {"shop.usuario.usuario", "shop.compras.pagamento"}
     assert len(users) == len(run_duckdb(data_dir, PUBLISHED_USERS_SQL))
-    assert_is_a_log(published)
+    late = {lsn for (lsn,) in tuples_of(log.where("pmod(hash(lsn), 2) = 1"), "lsn")}
+    assert_is_a_log(published, late)
     ids_by_partition = Counter({record["id"]: record["partition_no"] for record in users}.values())
     assert all(ids_by_partition[number] >= ids_by_partition.total() / 5 for number in range(3))
     for record in published:
@@ -73,6 +90,34 @@ def test_the_whole_flow_resumes_when_the_log_has_grown(spark, awkward_dir, tmp_p
     assert_matches_sql(restore_timestamps(spark.table(name), USERS), awkward_dir, "replicate_users_end_to_end")
 
 
+def test_a_log_file_that_lands_while_the_jobs_run_shows_up_in_sql(spark, small_dir, tmp_path):
+    (tmp_path / "log").mkdir()
+    users, log = read_dataset(spark, small_dir, "usuario"), stream_parquet(spark, str(tmp_path / "log"), "wal_changes")
+    jobs = follow_users(users, log, EXTRACT_TIME, str(tmp_path / "replica"), "standing", trigger_seconds=0.1)
+    try:
+        for number, part in enumerate(deliveries(small_dir, "wal_changes", 2)):
+            pq.write_table(part, tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "log" / f"{number}.parquet")
+            for job in jobs:
+                time.sleep(0.3)
+                job.processAllAvailable()
+        assert_matches_sql(restore_timestamps(spark.table("standing.usuarios"), USERS), small_dir, "replicate_users_end_to_end")
+    finally:
+        for job in jobs:
+            job.stop()
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["bootstrap_source_tables", "publish_lake_catalog", "sql_current_users", "sql_benchmark_revenue", "replicate_users_end_to_end"],
+)
+def test_a_second_call_leaves_the_catalog_as_the_first_did(spark, small_dir, query):
+    named_queries()[query](spark, small_dir)
+    names = catalog_names(spark)
+    assert_matches_sql(named_queries()[query](spark, small_dir), small_dir, query)
+    assert catalog_names(spark) == names
+
+
 def test_bootstrapping_again_changes_nothing(spark, awkward_dir, tmp_path):
     extracts = read_extracts(spark, awkward_dir)
     first, second = (tuples_of(source_tables.bootstrap(spark, extracts, str(tmp_path), "_again")) for _ in range(2))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs.lake import DAILY_KEY, GLOBAL_KEY, open_lake, without_deletes
 from lakeweir.jobs.quarantine import open_rejects
-from lakeweir.operators.buffer import read_fresh
 from lakeweir.plans import retrieval
 from lakeweir.plans.inputs import EXTRACT_TIME
 from lakeweir.retrieval.calls import completion_store
@@ -31,7 +30,13 @@ from lakeweir.streaming.ingest import ingest_users, log_user_changes, mirror_tab
 from lakeweir.streaming.preview import decoded_view, print_continuously, raw_view
 from lakeweir.streaming.purchases import PaymentMatcher, PurchaseTotals, enrich_purchases, open_enriched_purchases
 from lakeweir.streaming.recovery import run_restart_drill
-from lakeweir.streaming.retrieval import answer_stream, open_answer_log, refresh_index
+from lakeweir.streaming.retrieval import (
+    answer_from_documents,
+    answer_stream,
+    open_answer_log,
+    open_document_answer_log,
+    refresh_index,
+)
 from lakeweir.streaming.runner import Schedule
 from tests.fakes import RecordingModel
 from tests.support import (
@@ -96,14 +101,18 @@ def test_user_ingestion(spark, awkward_dir, feed, at, key, query):
     assert_matches_sql(lake if key == DAILY_KEY else without_deletes(lake), awkward_dir, query)
 
 
-def test_buffered_user_ingestion(spark, awkward_dir, feed, at):
+def test_sql_shows_every_batch_also_after_a_crash_and_merges(spark, awkward_dir, feed, at, monkeypatch):
+    monkeypatch.setattr("lakeweir.sources.table.SMALL_BYTES", 0)
+    monkeypatch.setattr("lakeweir.sources.table.MERGE_SHARE", 0)
+    blank = open_lake(spark, at(), GLOBAL_KEY)
+    blank.views.register("default.live_users", blank.version, "op <> 'd'")
+
     def start(stream, schedule):
-        lake, rejects = open_lake(spark, at(), GLOBAL_KEY), open_rejects(spark, at("rejects"))
-        return ingest_users(stream, lake, rejects, schedule, merge_every=5)
+        return ingest_users(stream, open_lake(spark, at(), GLOBAL_KEY), open_rejects(spark, at("rejects")), schedule)
 
     feed("topic_records", start, crash_after=2)
-    assert LakeTable(spark, at()).version.number == 1
-    assert_matches_sql(without_deletes(read_fresh(spark, at())), awkward_dir, "stream_current_users")
+    assert not LakeTable(spark, at()).version.patches
+    assert_matches_sql(spark.table("default.live_users"), awkward_dir, "stream_current_users")
 
 
 def test_mirrors_of_all_tables_and_their_rejects(spark, awkward_dir, feed, at):
@@ -211,6 +220,28 @@ def test_each_arriving_question_is_answered_once(spark, awkward_dir, feed, at):
     assert len(model.texts()) == len({answer for *_, answer in answers if answer})
 
 
+def test_text_questions_are_answered_from_documents_and_refusals_stop_nothing(spark, awkward_dir, feed, at):
+    index = DocumentIndex(spark, at("index"))
+    index.refresh(read_dataset(spark, awkward_dir, "doc_files"))
+    prompts = dict(tuples_of(index.prompts(read_dataset(spark, awkward_dir, "questions")), "question_id", "prompt"))
+    model = RecordingModel(at("calls"), limit=sorted(map(len, prompts.values()))[-len(prompts) // 5], error=ValueError)
+
+    def start(questions, schedule):
+        completions, answers = completion_store(spark, at("completions"), model), open_document_answer_log(spark, at())
+        return answer_from_documents(questions, index, completions, answers, schedule)
+
+    def expected(prompt):
+        if prompt is None or len(prompt) > model.limit:
+            return "refused" if prompt else "blank", prompt, None
+        return "answered", prompt, hashlib.sha256(prompt.encode()).hexdigest()
+
+    feed("questions", start)
+    answers = tuples_of(LakeTable(spark, at()).read(), "question_id", "outcome", "prompt", "answer")
+    numbers = [row["question_id"] for row in read_rows(awkward_dir, "questions")]
+    assert answers == sorted(((number, *expected(prompts.get(number))) for number in numbers), key=repr)
+    assert model.texts() == sorted({prompt for prompt in prompts.values() if len(prompt) <= model.limit})
+
+
 def test_questions_are_answered_even_from_an_empty_index(spark, data_dir, at):
     questions, answers = stream_dataset(spark, data_dir, "questions"), open_answer_log(spark, at())
     completions = completion_store(spark, at("completions"), QuotingModel())
@@ -280,3 +311,12 @@ def test_kafka_messages_map_to_records_and_back(spark):
     assert tuples_of(to_kafka_columns(record)) == tuples_of(message, "key", "value", "topic", "partition")
     options = kafka_options("kafka://one:9092,two:9092", ["a", "b"])
     assert (options["kafka.bootstrap.servers"], options["failOnDataLoss"]) == ("one:9092,two:9092", "false")
+
+
+def test_a_keys_records_reach_the_broker_from_one_task_and_in_order(spark, cluster_like):
+    shuffled = [{**record, "record_key": b"%d" % (n % 7)} for n, record in enumerate(records([bytes([n]) for n in range(99)]))]
+    messages = to_kafka_columns(frame_of(spark, "topic_records", shuffled[::-1]))
+    sent = rows_of(messages.withColumn("task", F.spark_partition_id()))
+    for key in {message["key"] for message in sent}:
+        tasks, values = zip(*((message["task"], message["value"]) for message in sent if message["key"] == key))
+        assert len(set(tasks)) == 1 and list(values) == sorted(values)

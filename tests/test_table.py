@@ -2,20 +2,25 @@
 
 import json
 import random
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeweir.jobs import lake as jobs
-from lakeweir.operators.buffer import UpsertBuffer, read_fresh
+from lakeweir.jobs.upkeep import compact_files, obsolete_folders, release_replaced
+from lakeweir.operators.capture import changes_since
 from lakeweir.operators.envelope import table_changes
-from lakeweir.operators.merge import append_unseen, fold_into, upsert
+from lakeweir.operators.merge import append_unseen, fold_into, replace_keys, upsert
 from lakeweir.shop import USERS
-from lakeweir.sources.catalog import create_schema, register_lake_table
+from lakeweir.sources.catalog import create_schema
 from lakeweir.sources.datasets import read_dataset
-from lakeweir.sources.table import BatchId, LakeTable, Layout
-from tests.support import DAY_MS, FEBRUARY_9_MS, envelope, frame_of, records, tuples_of
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.storage import Folder
+from lakeweir.sources.table import BatchId, LakeTable
+from tests.support import DAY_MS, FEBRUARY_9_MS, envelope, frame_of, records, rows_on_disk, tuples_of
 
 COLUMNS = {"id": "string", "seq": "bigint", "zone": "string"}
 
@@ -45,30 +50,60 @@ def test_any_batching_of_upserts_keeps_each_keys_latest_row(spark, table):
     assert tuples_of(LakeTable(spark, table.location).read()) == sorted(latest.values(), key=repr)
 
 
-def test_an_upsert_rewrites_only_the_partition_of_a_superseded_row(spark, table):
+def test_an_upsert_writes_only_its_winners_and_a_merge_only_their_former_partitions(spark, table, tmp_path):
     upsert(table, rows(spark, *[(str(n), 1, f"zone {n % 2}") for n in range(40)]))
     before = set(table.version.folders)
     upsert(table, rows(spark, ("0", 2, "zone 1"), ("1", 0, "too old"), ("new", 1, "zone 0")))
+    assert rows_on_disk(tmp_path) == 42
+    assert tuples_of(changes_since(table, 1), "id", "op") == [("0", "u"), ("new", "c")]
+    assert tuples_of(table.read([("zone 0",)]).where("id IN ('0', 'new')"), "id") == [("new",)]
 
-    assert len(before) == 6
-    assert len(before - set(table.version.folders)) == 1
+    patched = tuples_of(table.read())
+    table.merge_patches()
+    assert len(before) == 2 and len(before - set(table.version.folders)) == 1
     assert tuples_of(table.read().where("id IN ('0', '1')")) == [("0", 2, "zone 1"), ("1", 1, "zone 1")]
-
-
-def test_buffered_batches_are_readable_at_once_and_merged_together(spark, table):
-    chance, seen, versions = random.Random(9), [], []
-    log = [(str(chance.randrange(9)), seq, chance.choice("xy")) for seq in chance.sample(range(30), 30)]
-    for number in (0, 1, 1, 2, 3, 3, 4):
-        seen += log[6 * number : 6 * number + 6]
-        reopened = LakeTable(spark, table.location, table.layout)
-        UpsertBuffer(reopened, merge_every=3).upsert(rows(spark, *seen[-6:]), BatchId("stream", number))
-        latest = {row[0]: row for row in sorted(seen, key=lambda row: row[1])}
-        assert tuples_of(read_fresh(spark, table.location)) == sorted(latest.values(), key=repr)
-        versions.append(reopened.version.number)
-
-    assert versions == [1, 1, 1, 1, 2, 2, 2]
-    UpsertBuffer(reopened).flush()
-    assert tuples_of(reopened.read()) == sorted(latest.values(), key=repr)
+    assert tuples_of(table.read()) == patched and not table.version.patches
+
+
+def test_patches_show_at_once_in_sql_and_are_gathered_and_merged_by_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sources.table.FOLDERS_TO_GATHER", 3)
+    layout, chance = Layout(COLUMNS, ("id", "seq"), changed_by=("id",)), random.Random(9)
+    expected = [(key, 0, "x") for key in (None, *"abcde")]
+    table = LakeTable(spark, str(tmp_path), layout)
+    table.views.register("default.grouped", table.version)
+    table.append(rows(spark, *expected))
+    for number in range(4):
+        keys = chance.sample([None, *"abcdef"], 3)
+        added = [(key, seq, "y") for key in keys for seq in range(chance.randrange(3))]
+        expected = sorted([row for row in expected if row[0] not in keys] + added, key=repr)
+        table = LakeTable(spark, str(tmp_path))
+        replace_keys(table, rows(spark, *[(key, 0, "") for key in keys]), rows(spark, *added), BatchId("stream", number))
+        assert tuples_of(table.read()) == tuples_of(spark.table("default.grouped")) == expected
+        assert 0 < len(table.version.patches) < 3
+
+    monkeypatch.setattr("lakeweir.sources.table.SMALL_BYTES", 0)
+    replace_keys(table, None, rows(spark))
+    assert not table.version.patches and tuples_of(spark.table("default.grouped")) == expected
+
+
+def test_a_stream_sees_each_committed_append_once_and_no_failed_one(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sources.table.FOLDERS_TO_GATHER", 2)
+    writer = table.read_stream().writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    table.append(rows(spark, ("committed", 1, "x")))
+    for step, name in (("publish_text", "failed"), ("move", "cut short after its commit")):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+            patch.setattr(Folder, step, crash)
+            table.append(rows(spark, (name, 1, "x")))
+    reopened = LakeTable(spark, table.location)
+    reopened.append(rows(spark, ("gathered with the others", 1, "x")))
+
+    writer.trigger(availableNow=True).start(str(tmp_path / "seen")).awaitTermination()
+    assert tuples_of(spark.read.parquet(str(tmp_path / "seen"))) == tuples_of(reopened.read())
+    assert reopened.read().count() == 3 and len(reopened.version.folders) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -82,10 +117,11 @@ def test_a_reader_keeps_its_version_and_earlier_versions_can_be_opened(spark, ta
     upsert(table, rows(spark, ("a", 1, "x")))
     reader = table.read()
     upsert(table, rows(spark, ("a", 2, "y")))
+    table.merge_patches()
 
     assert tuples_of(reader) == tuples_of(LakeTable(spark, table.location, version=1).read()) == [("a", 1, "x")]
-    assert [folder.split("/")[-2] for folder in table.obsolete_folders()] == ["zone=x"]
-    assert LakeTable(spark, table.location, version=1).obsolete_folders() == []
+    assert [folder.split("/")[::2] for folder in obsolete_folders(table)] == [["data", "zone=x"], ["patches"]]
+    assert obsolete_folders(LakeTable(spark, table.location, version=1)) == []
 
 
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, table):
@@ -116,25 +152,45 @@ def test_unseen_keys_are_appended_once_even_with_nulls(spark, tmp_path):
 
 
 def test_compacting_and_rebucketing_keep_the_rows(spark, table):
-    for part in range(2):
-        table.append(rows(spark, *[(f"{part} {n}", 1, "x") for n in range(30)]))
-    everything = tuples_of(table.read())
-
-    table.compact()
-    assert len(table.version.folders) == 3
-    table.rebucket(5)
-    assert len(table.version.folders) == 5
+    for part in range(3):
+        table.append(rows(spark, *[(f"{part} {n}", 1, "x") for n in range(3)]))
+    table.append(rows(spark, *[(str(n), 1, "large") for n in range(70)], ("alone", 1, "fine")))
+    everything, before = tuples_of(table.read()), set(table.version.folders)
+
+    compact_files(table, rows_per_file=20)
+    files = Counter(tuples_of(table.read().select("zone", F.input_file_name())))
+    by_zone = Counter(zone for zone, _ in files)
+    assert max(files.values()) <= 20 and by_zone["x"] == 1 and by_zone["large"] <= 8
+    assert [folder.rpartition("=")[2] for folder in before & set(table.version.folders)] == ["fine"]
+    compacted = table.version
+    compact_files(table, rows_per_file=20)
+    assert table.version == compacted
+
+    table.rebucket(50)
+    assert table.read_near(rows(spark, ("0 0", 0, "")).select("id")).count() < 10
     upsert(table, rows(spark, ("0 0", 0, "too old")))
     assert tuples_of(table.read()) == everything
 
 
-def test_a_self_compacting_table_does_not_pile_up_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("lakeweir.sources.table.FOLDERS_BEFORE_COMPACTING", 3)
-    log = LakeTable(spark, str(tmp_path), Layout(COLUMNS, partition_by=("zone",), self_compacting=True))
-    for number in (0, 1, 2, 2, 3):
-        log.append(rows(spark, ("a", number, "x")), BatchId("stream", number))
-    assert len(log.version.folders) == 2
-    assert tuples_of(log.read(), "seq") == [(0,), (1,), (2,), (3,)]
+def test_replaced_files_go_after_their_retention_but_only_with_the_run_that_wrote_them(spark, table, tmp_path):
+    table.append(rows(spark, ("a", 1, "of another run")))
+    later = LakeTable(spark, table.location)
+    for seq in (2, 3):
+        later.overwrite(rows(spark, ("a", seq, "x")))
+    assert release_replaced(later, timedelta(hours=1)) == [] and rows_on_disk(tmp_path) == 3
+
+    (left,) = release_replaced(later, timedelta(0))
+    assert left.endswith("of another run") and rows_on_disk(tmp_path) == 2
+    assert tuples_of(later.read()) == [("a", 3, "x")]
+
+
+def test_the_version_file_of_an_append_only_table_does_not_grow_with_its_batches(spark, tmp_path):
+    log = LakeTable(spark, str(tmp_path), Layout({"seq": "bigint"}))
+    for number in (0, *range(22)):
+        log.append(spark.range(number, number + 1, numPartitions=1).toDF("seq"), BatchId("stream", number))
+    sizes = [file.stat().st_size for file in sorted(Path(tmp_path, "versions").glob("*.json"))]
+    assert max(sizes) < 1.05 * max(sizes[:8])
+    assert sorted(tuples_of(log.read())) == [(number,) for number in range(22)]
 
 
 def test_a_table_is_not_opened_with_another_key_or_where_there_is_none(spark, table):
@@ -159,16 +215,20 @@ def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
         LakeTable(spark, str(tmp_path / "lake[1]"), Layout(COLUMNS))
 
 
-def test_a_registered_table_shows_the_version_last_published(spark, table, tmp_path):
+def test_a_name_that_was_registered_once_follows_every_later_writer(spark, table, tmp_path):
     create_schema(spark, "published", str(tmp_path))
     upsert(table, rows(spark, ("a", 1, "it's/x"), ("hidden", 0, "y")))
-    register_lake_table(table, "published.things", "seq > 0")
-    upsert(table, rows(spark, ("a", 2, "y")))
+    table.views.register("published.things", table.version, "seq > 0")
     assert tuples_of(spark.table("published.things")) == [("a", 1, "it's/x")]
+    names = tuples_of(spark.sql("SHOW TABLES IN published"))
 
-    for _ in range(2):
-        register_lake_table(table, "published.things", "seq > 0")
+    later = LakeTable(spark, table.location)
+    upsert(later, rows(spark, ("a", 2, "y")))
+    assert tuples_of(spark.table("published.things")) == [("a", 2, "y")]
+    later.merge_patches()
+    release_replaced(later, timedelta(0))
     assert tuples_of(spark.table("published.things")) == [("a", 2, "y")]
+    assert tuples_of(spark.sql("SHOW TABLES IN published")) == names
 
 
 def test_a_delete_is_remembered_until_a_newer_change(spark, tmp_path):

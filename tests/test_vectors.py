@@ -2,13 +2,23 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lakeweir.functions.vectors import from_matrix
 from lakeweir.plans import retrieval
 from lakeweir.retrieval import search
 from lakeweir.retrieval.cells import CellIndex
-from tests.support import CLUSTER_LIKE, assert_matches_sql, read_rows, rows_of, session_settings, tuples_of
+from lakeweir.retrieval.passages import searchable
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_matches_sql,
+    read_rows,
+    rows_of,
+    session_settings,
+    tuples_of,
+    write_datasets,
+)
 
 
 def usable_vectors(folder, kind):
@@ -53,8 +63,23 @@ def test_approximate_search_finds_nine_hits_in_ten(spark, request, tmp_path, fol
     hits = tuples_of(retrieval.approx_retrieve_passages(spark, folder, store=str(tmp_path)))
     assert share_of_right_hits(hits, usable_vectors(folder, "question"), usable_vectors(folder, "passage")) >= 0.9
 
+    built = CellIndex(spark, str(tmp_path)).entries.version
     assert tuples_of(retrieval.approx_retrieve_passages(spark, folder, store=str(tmp_path))) == hits
-    assert CellIndex(spark, str(tmp_path)).entries.version.number == 1
+    assert CellIndex(spark, str(tmp_path)).entries.version == built
+
+
+def test_a_reused_index_follows_its_passages_and_scans_a_small_share_of_them(spark, large_dir, tmp_path):
+    questions, passages = (pq.read_table(f"{large_dir}/{name}.parquet") for name in ("questions", "passages"))
+    store = str(tmp_path / "index")
+    for number, part in enumerate((passages[:40], passages[:3000], passages[500:])):
+        folder = write_datasets(tmp_path / str(number), questions=questions, passages=part)
+        hits = retrieval.approx_retrieve_passages(spark, folder, store=store)
+    asked, indexed = usable_vectors(folder, "question"), usable_vectors(folder, "passage")
+    assert share_of_right_hits(tuples_of(hits), asked, indexed) >= 0.9
+
+    index = CellIndex(spark, store)
+    compared = index.probes(searchable(spark.createDataFrame(questions))).join(index.entries.read(), "cell_no")
+    assert index.cells.version.number == 2 and compared.count() < 0.12 * len(asked) * len(indexed)
 
 
 def test_approximate_search_probes_more_where_there_are_no_clusters(spark, tmp_path):
@@ -63,6 +88,7 @@ def test_approximate_search_probes_more_where_there_are_no_clusters(spark, tmp_p
     index = CellIndex(spark, str(tmp_path))
     index.build(spark.createDataFrame(pa.table({"passage_id": range(5000), "embedding": from_matrix(passages)})))
     asked = pa.table({"question_id": range(100), "embedding": from_matrix(questions)})
+    index.tune(spark.createDataFrame(asked))
     hits = index.search(spark.createDataFrame(asked))
     assert share_of_right_hits(tuples_of(hits), dict(enumerate(questions)), dict(enumerate(passages))) >= 0.9
 
