@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 from itertools import compress
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -74,8 +73,7 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents_of(spark, [])).isEmpty()
 
 
-def test_a_corpus_loses_what_brute_force_removes(spark, data_dir):
-    folder = str(Path(data_dir).with_name("sf0.001"))
-    rows = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]
+def test_a_corpus_loses_what_brute_force_removes(spark, small_dir):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
     expected = [(*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in slow_removals(rows, 200)]
-    assert tuples_of(queries.repeated_passages(spark, folder)) == sorted(expected, key=repr)
+    assert tuples_of(queries.repeated_passages(spark, small_dir)) == sorted(expected, key=repr)
