@@ -1,15 +1,16 @@
 """Whole batches of texts as NumPy arrays, for the work that tasks do on their share of a corpus."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 
-def byte_class(excluded: Iterable[int]) -> np.ndarray:
-    """A table that is true for every byte value but the excluded ones."""
-    return ~np.isin(np.arange(256), list(excluded))
+def byte_class(excluded: Iterable[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for arrays of bytes that is true for every value but the excluded ones."""
+    table = np.isin(np.arange(256), list(excluded), invert=True).tobytes()
+    return lambda data: np.frombuffer(data.tobytes().translate(table), bool)
 
 
 NOT_SPACE = byte_class(b" \t\n\v\f\r")
@@ -85,3 +86,10 @@ def row_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)

@@ -1,21 +1,40 @@
 """Words and word pairs dealt into blocks by hash, and shuffled as compressed arrays rather than as one row each."""
 
 import marshal
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeweir.llm.arrays import NOT_SPACE, changes, distinct_words, find_words, flat_bytes, offsets_of
+from lakeweir.llm.arrays import NOT_SPACE, Words, changes, find_words, flat_bytes, offsets_of, scramble
 from lakeweir.llm.documents import text_slices
+from lakeweir.operators.sizing import shuffle_partitions
 
-# No word is empty, so this is free to stand for the end of a text, and as a context for its start.
+# Stands for the end of a text, and as a context for its start.
 END = xxhash.xxh64_intdigest(b"")
 
+# Longer words are hashed one at a time.
+SHORT_WORD_BYTES = 32
+HASHED_BYTES_AT_ONCE = 1 << 18
+
+# A task deals about this many entries at a time to at most this many addresses, which keeps parcels large.
+ENTRIES_AT_ONCE = 500_000
+FAN_OUT = 512
+
+# Arrays addressed to a block. What the tag tells the receiver depends on the exchange.
+PARCEL = pa.schema([("block", pa.int64()), ("tag", pa.int64()), ("payload", pa.binary())])
+PARCEL_COLUMNS = "block bigint, tag bigint, payload binary"
+
 Arrays = dict[str, np.ndarray]
+Parcel = tuple[int, int, bytes]
 
 
 @dataclass(frozen=True)
@@ -42,20 +61,93 @@ class Grid:
         return (hashes.view(np.int64) & 0xFFFFFFFF) * self.side >> 32
 
 
+@dataclass(frozen=True)
+class Route:
+    """Takes entries, given as arrays of equal length, to the one of `blocks` blocks that their `block` names.
+
+    Where there are too many blocks to address each with a parcel worth packing, the entries go to a range of blocks
+    first and are dealt again from there. `compact` and `expand` convert a parcel's entries for the journey. The
+    parcels for a block that has `copies` are tagged with one of them.
+    """
+
+    blocks: int
+    compact: Callable[[Arrays], Arrays] = dict
+    expand: Callable[[Arrays], Arrays] = dict
+    copies: Mapping[int, int] = field(default_factory=dict)
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
+
+    @property
+    def _range_sizes(self) -> list[int]:
+        hops = max(1, math.ceil(math.log(self.blocks, self.fan_out)))
+        return [math.ceil(self.blocks ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def send(self, entries: Arrays, hop: int = 0) -> pa.RecordBatch:
+        parcels = []
+        for address, places in by_block(entries["block"] // self._range_sizes[hop]):
+            payload = pack(**self.compact({name: values[places] for name, values in entries.items()}))
+            parcels.append((address, zlib.crc32(payload) % self.copies[address] if address in self.copies else 0, payload))
+        return as_batch(parcels)
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """What `send` made, as parcels for single blocks."""
+        for hop, size in enumerate(self._range_sizes[:-1], 1):
+            tasks = math.ceil(4 * shuffle_partitions(sent.sparkSession) * size / self.blocks)
+            dealt = sent.repartition("block", F.pmod(F.hash("payload"), F.lit(tasks))).sortWithinPartitions("block")
+            sent = dealt.mapInArrow(partial(self._relay, hop), PARCEL_COLUMNS)
+        return sent
+
+    def received(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        return in_bulk(self.expand(unpack(payload.as_py())) for batch in batches for payload in batch["payload"])
+
+    def _relay(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (self.send(entries, hop) for entries in self.received(batches))
+
+
+def as_batch(parcels: list[Parcel]) -> pa.RecordBatch:
+    return pa.record_batch([[parcel[place] for parcel in parcels] for place in range(len(PARCEL))], PARCEL)
+
+
+def joined(parts: list[Arrays]) -> Arrays:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def in_bulk(parts: Iterable[Arrays]) -> Iterator[Arrays]:
+    """Consecutive parts joined until they have `ENTRIES_AT_ONCE` entries."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part["block"])
+        if size >= ENTRIES_AT_ONCE:
+            yield joined(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield joined(waiting)
+
+
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the lower-cased words of all texts, each text closed by `END`, and the offsets between."""
     tokens, sizes = [], []
-    for rows in text_slices(texts):
+    for rows in text_slices(texts, HASHED_BYTES_AT_ONCE):
         data, offsets = flat_bytes(pc.ascii_lower(texts[rows]))
-        in_word = NOT_SPACE[data]
-        words = find_words(in_word, offsets)
-        spellings, places = distinct_words(data[in_word], words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings.to_numpy(zero_copy_only=False)), np.uint64)
-        tokens.append(np.insert(hashes[places], words.bounds[1:], END))
+        words = find_words(NOT_SPACE(data), offsets)
+        tokens.append(np.insert(_word_hashes(data.tobytes(), words), words.bounds[1:], END))
         sizes.append(np.diff(words.bounds) + 1)
     return np.concatenate(tokens), offsets_of(np.concatenate(sizes))
 
 
+def _word_hashes(text: bytes, words: Words) -> np.ndarray:
+    """Each word's length, and then its bytes eight at a time, are stirred into its hash."""
+    eight_bytes, sizes = np.ndarray(len(text), "<u8", text + bytes(8), strides=1), words.ends - words.starts
+    hashes, unfinished = scramble(sizes.view(np.uint64)), slice(None)
+    for done in range(0, SHORT_WORD_BYTES, 8):
+        beyond_word = (8 * np.maximum(done + 8 - sizes[unfinished], 0)).view(np.uint64)
+        hashes[unfinished] = scramble(hashes[unfinished] ^ eight_bytes[words.starts[unfinished] + done] << beyond_word)
+        unfinished = np.flatnonzero(sizes > done + 8)
+    for word in unfinished:
+        hashes[word] = xxhash.xxh64_intdigest(text[words.starts[word] : words.ends[word]])
+    return hashes
+
+
 def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return contexts * np.uint64(0x9E3779B97F4A7C15) + words
 

@@ -29,8 +29,9 @@ from lakeweir.operators.joins import union_all
 WINDOW_WORDS = 10
 AUTOMATON_WORDS = 250_000
 
-IN_WORD = byte_class([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
-BLANK_SEPARATORS = bytes(np.where(IN_WORD, np.arange(256), ord(" ")).astype(np.uint8))
+SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+IN_WORD = byte_class(SEPARATORS)
+BLANK_SEPARATORS = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 OVERLAP = pa.struct(
@@ -114,7 +115,7 @@ def _overlap(automaton: Broadcast, *earlier: Column) -> Column:
 
 def _scan(automaton: WordAutomaton, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    in_word = IN_WORD[data]
+    in_word = IN_WORD(data)
     words = find_words(in_word, offsets)
     spellings, places = distinct_words(data[in_word], words)
     number = automaton.vocabulary.get

@@ -4,6 +4,8 @@ import hashlib
 
 import numpy as np
 
+from lakeweir.llm.arrays import scramble
+
 ROUNDS = 6
 
 
@@ -35,12 +37,5 @@ class Permutation:
         mask = (np.uint64(1) << self._half_bits) - np.uint64(1)
         left, right = values >> self._half_bits, values & mask
         for round_key in round_keys:
-            left, right = right, left ^ _scramble(right + round_key) & mask
+            left, right = right, left ^ scramble(right + round_key) & mask
         return right << self._half_bits | left
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import changes, offsets_of, owners
-from lakeweir.llm.blocks import Arrays, Grid, by_block, pack, pair_hashes, token_hashes, unpack
+from lakeweir.llm.blocks import PARCEL_COLUMNS, Arrays, Grid, Route, in_bulk, pair_hashes, token_hashes, unpack
 from lakeweir.llm.documents import ROW_KEY, keyed_documents, text_slices
-from lakeweir.llm.pitman_yor import PARCEL_COLUMNS, TEXT_BYTES_AT_ONCE, PitmanYorModel, as_batch
+from lakeweir.llm.pitman_yor import TEXT_BYTES_AT_ONCE, PitmanYorModel
 from lakeweir.llm.scratch import stored
 from lakeweir.operators.joins import union_all
 
@@ -44,16 +44,18 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
     busy = dict(blocks.where("copies > 1").select("block", "copies").collect())
     copies = blocks.select("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "payload")
     totals = [F.sum(name).alias(name) for name in SUMS]
+    to_model, to_documents = Route(2 * model.grid.pair_blocks, _compact, _expand, busy), Route(model.grid.pair_blocks)
 
     parts = []
-    for number in range(min(passes, 2 * model.grid.pair_blocks)):
-        ask = partial(_requests, grid=model.grid, busy=busy, number=number, passes=passes)
-        requests = rows.mapInArrow(ask, PARCEL_COLUMNS).withColumn("is_request", F.lit(True))
+    for number in range(min(passes, to_model.blocks)):
+        ask = partial(_requests, model.grid, to_model, number, passes)
+        requests = to_model.relayed(rows.mapInArrow(ask, PARCEL_COLUMNS)).withColumn("is_request", F.lit(True))
         both = copies.where(F.col("block") % passes == number).withColumn("is_request", F.lit(False)).union(requests)
         ordered = both.repartition("block", "copy").sortWithinPartitions("block", "is_request")
+        answers = to_documents.relayed(ordered.mapInArrow(partial(_answers, model.grid, to_documents), PARCEL_COLUMNS))
         columns = "key_id bigint, key_check int, " + ", ".join(map(" ".join, SUMS.items()))
-        sums = ordered.mapInArrow(partial(_partial_sums, grid=model.grid), columns)
-        parts.append(stored(sums.groupBy(*ROW_KEY).agg(*totals), "partial-scores"))
+        sums = answers.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_sums, to_documents), columns)
+        parts.append(stored(sums, "partial-scores"))
 
     distinct = rows.groupBy("doc_id", *ROW_KEY).agg(F.count("*").alias("repeats"))
     summed = distinct.join(union_all(parts).groupBy(*ROW_KEY).agg(*totals), ROW_KEY)
@@ -67,41 +69,56 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], grid: Grid, busy: dict[int, int], number: int, passes: int
+    grid: Grid, route: Route, number: int, passes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each block of this pass, the keys that a slice of documents looks up there, document by document."""
-    in_pass = np.arange(2 * grid.pair_blocks) % passes == number
+    """The pairs and words that each document looks up in the blocks of this pass."""
+    in_pass = np.arange(route.blocks) % passes == number
     for batch in batches:
         for part in (batch[rows] for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
             words, bounds = token_hashes(part["text"])
             contexts, row_of = np.roll(words, 1), owners(bounds)
-            ids, checks = (part[name].to_numpy() for name in ROW_KEY)
-            lookups = (grid.of_pairs(contexts, words), pair_hashes(contexts, words)), (grid.of_words(words), words)
-            parcels = []
-            for blocks, hashes in lookups:
+            pairs = grid.of_pairs(contexts, words), pair_hashes(contexts, words)
+            for blocks, keys in (pairs, (grid.of_words(words), words)):
                 wanted = np.flatnonzero(in_pass[blocks])
-                for block, places in by_block(blocks[wanted]):
-                    keys, key_at = np.unique(hashes[wanted[places]], return_inverse=True)
-                    rows = row_of[wanted[places]]
-                    firsts = np.flatnonzero(changes(rows))
-                    rows, sizes = rows[firsts], np.diff(firsts, append=len(rows))
-                    payload = pack(keys=keys, key_at=key_at, key_id=ids[rows], key_check=checks[rows], sizes=sizes)
-                    parcels.append((block, int(checks[0]) % busy.get(block, 1), payload))
-            yield as_batch(parcels)
+                askers = {name: part[name].to_numpy()[row_of[wanted]] for name in ROW_KEY}
+                yield route.send({"block": blocks[wanted], "keys": keys[wanted], **askers})
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
+def _compact(entries: Arrays) -> Arrays:
+    """Each key once, and each document once with the number of its entries."""
+    keys, key_at = np.unique(entries["keys"], return_inverse=True)
+    firsts = _document_starts(entries)
+    askers = {name: entries[name][firsts] for name in ROW_KEY}
+    return {"block": entries["block"], "keys": keys, "key_at": key_at, "sizes": np.diff(firsts, append=len(key_at)), **askers}
+
+
+def _expand(request: Arrays) -> Arrays:
+    askers = {name: np.repeat(request[name], request["sizes"]) for name in ROW_KEY}
+    return {"block": request["block"], "keys": request["keys"][request["key_at"]], **askers}
+
+
+def _document_starts(entries: Arrays) -> np.ndarray:
+    return np.flatnonzero(np.logical_or(*(changes(entries[name]) for name in ROW_KEY)))
+
+
+def _answers(grid: Grid, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block of the model arrives just before the requests to it, so only one is in memory."""
-    known: dict[int, Arrays] = {}
-    for batch in batches:
-        for block, payload, is_request in zip(batch["block"].to_pylist(), batch["payload"], batch["is_request"].to_pylist()):
-            if is_request:
-                yield _answer(unpack(payload.as_py()), known.get(block), of_words=block >= grid.pair_blocks)
-            else:
-                known = {block: unpack(payload.as_py())}
+
+    def one_by_one() -> Iterator[Arrays]:
+        known: dict[int, Arrays] = {}
+        for batch in batches:
+            for block, payload, is_request in zip(batch["block"].to_pylist(), batch["payload"], batch["is_request"]):
+                arrays = unpack(payload.as_py())
+                if is_request.as_py():
+                    sums = _partial_sums(arrays, known.get(block), of_words=block >= grid.pair_blocks)
+                    yield {"block": arrays["key_check"] % route.blocks, **{name: arrays[name] for name in ROW_KEY}, **sums}
+                else:
+                    known = {block: arrays}
+
+    return map(route.send, in_bulk(one_by_one()))
 
 
-def _answer(request: Arrays, block: Arrays | None, of_words: bool) -> pa.RecordBatch:
+def _partial_sums(request: Arrays, block: Arrays | None, of_words: bool) -> Arrays:
     keys, firsts = request["keys"], offsets_of(request["sizes"])[:-1]
     sums = {name: np.zeros(len(firsts), np.int64 if kind == "bigint" else np.float64) for name, kind in SUMS.items()}
     sums["n_tokens"] += of_words * request["sizes"]
@@ -112,4 +129,14 @@ def _answer(request: Arrays, block: Arrays | None, of_words: bool) -> pa.RecordB
             values |= {"n_known": 1, "log_counts": np.log10(block["counts"][places] + 0.5)}
         found = block["keys"][places] == keys
         sums |= {name: np.add.reduceat((found * value)[request["key_at"]], firsts) for name, value in values.items()}
-    return pa.record_batch({name: request[name] for name in ROW_KEY} | sums)
+    return sums
+
+
+def _sums(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each document's answers before they become rows."""
+    for answers in route.received(batches):
+        order = np.argsort(answers["key_id"] * np.int64(1 << 32) + answers["key_check"])
+        askers = {name: answers[name][order] for name in ROW_KEY}
+        firsts = _document_starts(askers)
+        sums = {name: np.add.reduceat(answers[name][order], firsts) for name in SUMS}
+        yield pa.record_batch({name: values[firsts] for name, values in askers.items()} | sums)

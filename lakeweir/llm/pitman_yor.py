@@ -24,7 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.blocks import Arrays, Grid, by_block, pack, pair_hashes, token_hashes, unpack
+from lakeweir.llm.blocks import (
+    PARCEL_COLUMNS,
+    Arrays,
+    Grid,
+    Parcel,
+    Route,
+    as_batch,
+    by_block,
+    joined,
+    pack,
+    pair_hashes,
+    token_hashes,
+    unpack,
+)
 from lakeweir.llm.documents import plain_documents, text_slices
 from lakeweir.llm.scratch import ScratchTable, stored
 from lakeweir.llm.seating import STRENGTHS, sample_tables, strength_log_likelihoods
@@ -37,14 +50,11 @@ SAMPLES = 3
 
 TEXT_BYTES_PER_BLOCK = 10 << 20
 TEXT_BYTES_AT_ONCE = 6 << 20
+PARTS_TO_MERGE = 4
 
-# Arrays addressed to a block. The sender is another block, or says what a block has kept for itself.
-PARCEL = pa.schema([("block", pa.int64()), ("sender", pa.int64()), ("payload", pa.binary())])
-PARCEL_COLUMNS = "block bigint, sender bigint, payload binary"
+# A parcel is tagged with the block that sent it, or else with what it holds.
 COUNTS, SUMS, TOTALS = -1, -2, -3
 
-Parcel = tuple[int, int, bytes]
-
 
 @dataclass(frozen=True)
 class PitmanYorModel:
@@ -111,68 +121,77 @@ def fit_pitman_yor(
         sweep = replace(sweep, number=number)
         kept = union_all(table.rows for table in [counts, *state])
         seated = ScratchTable(_in_blocks(kept.where(of_pairs), partial(_seat_contexts, sweep)), "context-seating")
-        earlier = [table.rows.where(F.col("sender") == SUMS) for table in state[1:]]
+        earlier = [table.rows.where(F.col("tag") == SUMS) for table in state[1:]]
         tallies = union_all([seated.rows, *earlier]).where(~of_pairs)
         pooled = ScratchTable(_in_blocks(tallies, partial(_seat_parent, sweep)), "parent-seating")
         for table in state:
             table.discard()
         state = [seated, pooled]
-        totals = np.zeros(4 + len(STRENGTHS))
-        for row in pooled.rows.where(F.col("sender") == TOTALS).coalesce(sweep.grid.side).toLocalIterator():
-            totals += unpack(row.payload)["totals"]
+        totals = _added_up(pooled.rows, sweep.grid.side)
         sweep = _after_sweep(sweep, totals)
 
-    kept = union_all(table.rows for table in [counts, *state]).where(of_pairs | (F.col("sender") == SUMS))
-    weights = stored(_in_blocks(kept, partial(_weights, sweep)).withColumnRenamed("sender", "tokens"), "model")
+    kept = union_all(table.rows for table in [counts, *state]).where(of_pairs | (F.col("tag") == SUMS))
+    weights = stored(_in_blocks(kept, partial(_weights, sweep)).withColumnRenamed("tag", "tokens"), "model")
     for table in [counts, *state]:
         table.discard()
     unknown = math.log10(sweep.base_weight / sweep.total_weight)
     return PitmanYorModel(weights, sweep.grid, int(totals[0]), int(totals[1]), sweep.strength, unknown)
 
 
-def as_batch(parcels: list[Parcel]) -> pa.RecordBatch:
-    return pa.record_batch([[parcel[place] for parcel in parcels] for place in range(len(PARCEL))], PARCEL)
-
-
 def _count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
+    route = Route(grid.pair_blocks, _tabulate, partial(_listed, grid))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
                 words, _ = token_hashes(batch["text"][rows])
-                contexts = np.roll(words, 1)
-                parts = by_block(grid.of_pairs(contexts, words))
-                yield as_batch([(block, COUNTS, pack(**_tabulate(contexts[at], words[at]))) for block, at in parts])
+                yield route.send(_entries(grid, np.roll(words, 1), words, np.ones(len(words), np.uint8)))
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = []
-        for batch in batches:
-            parts = [*merged, *map(unpack, batch["payload"].to_pylist())]
-            columns = zip(*((*_pair_words(part), part["customers"]) for part in parts))
-            merged = [_tabulate(*map(np.concatenate, columns))]
-        yield as_batch([(key[0].as_py(), COUNTS, pack(**merged[0]))])
+        parts = []
+        for entries in route.received(batches):
+            parts = [*parts, entries] if len(parts) < PARTS_TO_MERGE else [_listed(grid, _tabulate(joined(parts))), entries]
+        yield as_batch([(key[0].as_py(), COUNTS, pack(**_tabulate(joined(parts))))])
+
+    return route.relayed(texts.mapInArrow(count, PARCEL_COLUMNS)).groupBy("block").applyInArrow(merge, PARCEL_COLUMNS)
+
 
-    return texts.mapInArrow(count, PARCEL_COLUMNS).groupBy("block").applyInArrow(merge, PARCEL_COLUMNS)
+def _entries(grid: Grid, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray) -> Arrays:
+    return {"block": grid.of_pairs(contexts, words), "contexts": contexts, "words": words, "customers": customers}
 
 
-def _tabulate(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None) -> Arrays:
+def _tabulate(entries: Arrays) -> Arrays:
     """The distinct pairs with their counts, as places among the distinct contexts and words."""
-    contexts, context_at = np.unique(contexts, return_inverse=True)
-    words, word_at = np.unique(words, return_inverse=True)
+    contexts, context_at = np.unique(entries["contexts"], return_inverse=True)
+    words, word_at = np.unique(entries["words"], return_inverse=True)
     pairs, pair_at = np.unique(context_at * len(words) + word_at, return_inverse=True)
     context_at, word_at = np.divmod(pairs, len(words))
-    customers = np.bincount(pair_at, counts).astype(np.int64)
-    return {"contexts": contexts, "dishes": np.bincount(context_at), "words": words, "word_at": word_at, "customers": customers}
+    dishes, customers = np.bincount(context_at), np.bincount(pair_at, entries["customers"]).astype(np.int64)
+    return {"contexts": contexts, "dishes": dishes, "words": words, "word_at": word_at, "customers": customers}
+
+
+def _listed(grid: Grid, pairs: Arrays) -> Arrays:
+    return _entries(grid, *_pair_words(pairs), pairs["customers"])
 
 
 def _pair_words(pairs: Arrays) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(pairs["contexts"], pairs["dishes"]), pairs["words"][pairs["word_at"]]
 
 
+def _added_up(parcels: DataFrame, tasks: int) -> np.ndarray:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"totals": [sum(unpack(payload)["totals"] for payload in batch["payload"].to_pylist())]})
+
+    sums = parcels.where(F.col("tag") == TOTALS).coalesce(tasks).mapInArrow(add, "totals array<double>").collect()
+    return np.sum([np.zeros(4 + len(STRENGTHS)), *(row.totals for row in sums)], axis=0)
+
+
 def _in_blocks(parcels: DataFrame, step: Callable[[int, dict[int, Arrays]], Iterator[Parcel]]) -> DataFrame:
-    """Run `step` for each block on what it received, by sender."""
+    """Run `step` for each block on what it received, by tag."""
 
     def run(received: pa.Table) -> pa.Table:
-        inbox = dict(zip(received["sender"].to_pylist(), map(unpack, received["payload"].to_pylist())))
+        inbox = dict(zip(received["tag"].to_pylist(), map(unpack, received["payload"].to_pylist())))
         return pa.table(as_batch(list(step(received["block"][0].as_py(), inbox))))
 
     return parcels.groupBy("block").applyInArrow(run, PARCEL_COLUMNS)
@@ -233,7 +252,9 @@ def _seat_parent(sweep: _Sweep, block: int, inbox: dict[int, Arrays]) -> Iterato
     for receiver, reply in zip(inbox, np.split(weights, ends)):
         yield receiver, block, pack(weights=reply)
     totals = [customers.sum(), len(words), parent_tables.sum(), dish.sum()]
-    yield block, TOTALS, pack(totals=np.append(totals, strength_log_likelihoods(customers, tables, discount)))
+    totals = np.append(totals, strength_log_likelihoods(customers, tables, discount))
+    # With few binary places, the totals add up to the same in any order.
+    yield block, TOTALS, pack(totals=np.rint(totals * 4096) / 4096)
 
 
 def _after_sweep(sweep: _Sweep, totals: np.ndarray) -> _Sweep:

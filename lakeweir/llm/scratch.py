@@ -10,6 +10,9 @@ from lakeweir.session import scratch_folder
 # Once a result is in a table, the shuffle files behind it are dead weight.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Rows are whole texts or arrays here, so it is their bytes that must bound a batch on its way to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "17m"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -33,7 +36,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, label: str):
         self._spark = rows.sparkSession
         self._path = scratch_folder(self._spark, label)
-        with settings(self._spark, RELEASE_SHUFFLES):
+        with settings(self._spark, RELEASE_SHUFFLES | SMALL_BATCHES):
             rows.write.option("parquet.page.size.row.check.min", 1).parquet(self._path, compression="zstd")
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 

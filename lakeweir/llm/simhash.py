@@ -98,7 +98,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    in_word = NOT_SPACE[data]
+    in_word = NOT_SPACE(data)
     words = find_words(in_word, offsets)
     # With one space after each word, every shingle is a slice of the same buffer.
     begins = offsets_of(words.ends - words.starts + 1)

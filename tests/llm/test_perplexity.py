@@ -63,7 +63,8 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
     assert 22 < STRENGTHS[strength_log_likelihoods(np.full(300, 400), tables, 0.5).argmax()] < 42
 
 
-def test_every_context_predicts_a_distribution_that_has_learned_the_word_order(spark, cluster_like):
+def test_every_context_predicts_a_distribution_that_has_learned_the_word_order(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr("lakeweir.llm.blocks.FAN_OUT", 5)
     chance, words = random.Random(0), list("abcdef")
 
     def walk():
