@@ -70,7 +70,8 @@ def capture(
         topic = table.topic(settings.server)
         progress[topic] = topics.version.notes.get(topic, start)
         if progress[topic] is start:
-            parts.append(snapshot_changes(extracts[table.name], table, settings.snapshot_time).withColumn("topic", F.lit(topic)))
+            snapshot = snapshot_changes(extracts[table.name], table, settings.snapshot_time)
+            parts.append(snapshot.withColumn("topic", F.lit(topic)))
         if unpublished is not None:
             changes = log_changes(unpublished, table, datetime.fromisoformat(progress[topic]["since"]))
             parts.append(changes.dropDuplicates(["lsn"]).withColumn("topic", F.lit(topic)))
@@ -84,7 +85,8 @@ def capture(
         records = _as_records(numbered, settings)
         if settings.brokers:
             send_to_kafka(records, settings.brokers)
-        topics.append(records, batch, {topic: {**state, "next_offsets": next_offsets[topic]} for topic, state in progress.items()})
+        advanced = {topic: {**state, "next_offsets": next_offsets[topic]} for topic, state in progress.items()}
+        topics.append(records, batch, advanced)
 
 
 def _unpublished(topics: LakeTable, log: DataFrame) -> DataFrame:
@@ -97,7 +99,10 @@ def _unpublished(topics: LakeTable, log: DataFrame) -> DataFrame:
 
 
 def _as_records(changes: DataFrame, settings: CaptureSettings) -> DataFrame:
-    values = (F.when(F.col("topic") == t.topic(settings.server), value_json(t, settings.server, settings.brief)) for t in settings.include)
+    values = (
+        F.when(F.col("topic") == t.topic(settings.server), value_json(t, settings.server, settings.brief))
+        for t in settings.include
+    )
     return changes.select(
         key_json().cast("binary").alias("record_key"),
         F.coalesce(*values).cast("binary").alias("record_value"),

@@ -74,7 +74,8 @@ def merge_with_outcome(lake: LakeTable, changes: DataFrame) -> DataFrame:
         replaced = materialize(winners.where("replaced IS NOT NULL").select(*key), "replaced-keys")
     lake.merge_patches()
     kept = lake.read().where(F.col("origin") == FROM_LAKE).withColumn("outcome", F.lit("kept"))
-    merged = lake.read().where(F.col("origin") == FROM_TOPIC).join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")
+    merged = lake.read().where(F.col("origin") == FROM_TOPIC)
+    merged = merged.join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")
     return kept.unionByName(merged.fillna({"outcome": "inserted"})).select(*LAKE_COLUMNS, "outcome")
 
 

@@ -23,7 +23,8 @@ def replicate_users(
     """Bring the replica under `location` up to date and return its SQL name. Every stage resumes on a rerun."""
     topics = open_topics(users.sparkSession, f"{location}/topics")
     capture(topics, {USERS.name: users}, log, CaptureSettings(snapshot_time))
-    _start_ingestion(topics, location, schema, buckets, Schedule(f"{location}/checkpoint", until_caught_up=True)).awaitTermination()
+    schedule = Schedule(f"{location}/checkpoint", until_caught_up=True)
+    _start_ingestion(topics, location, schema, buckets, schedule).awaitTermination()
     return f"{schema}.{LAKE_TABLE}"
 
 
@@ -40,7 +41,8 @@ def follow_users(
     topics = open_topics(users.sparkSession, f"{location}/topics")
     schedule = Schedule(f"{location}/log-checkpoint", trigger_seconds)
     capturing = follow_log(topics, {USERS.name: users}, log, CaptureSettings(snapshot_time), schedule)
-    return capturing, _start_ingestion(topics, location, schema, buckets, Schedule(f"{location}/checkpoint", trigger_seconds))
+    schedule = Schedule(f"{location}/checkpoint", trigger_seconds)
+    return capturing, _start_ingestion(topics, location, schema, buckets, schedule)
 
 
 def _start_ingestion(topics: LakeTable, location: str, schema: str, buckets: int, schedule: Schedule) -> StreamingQuery:

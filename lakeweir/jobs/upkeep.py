@@ -26,12 +26,14 @@ def compact_files(table: LakeTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     files = table.read().select(partition, F.input_file_name().alias("file")).groupBy("_partition", "file").count()
     needed = F.ceil(F.sum("count") / rows_per_file)
     is_due = (F.count("*") > 2 * needed) | (F.max("count") > rows_per_file)
+    judged = files.groupBy("_partition").agg(needed.alias("_files"), is_due.alias("due"))
     # One row for each partition, which bounds both what is fetched and the broadcast.
-    due = files.groupBy("_partition").agg(needed.alias("_files"), is_due.alias("due")).where("due").drop("due").toArrow()
+    due = judged.where("due").drop("due").toArrow()
     if not len(due):
         return
     partitions = set(map(tuple, due["_partition"].to_pylist()))
-    rows = table.read(partitions).select("*", partition).join(F.broadcast(table.spark.createDataFrame(due)), "_partition")
+    shares = F.broadcast(table.spark.createDataFrame(due))
+    rows = table.read(partitions).select("*", partition).join(shares, "_partition")
     within_bucket = F.shiftrightunsigned(F.xxhash64(*(layout.key or layout.columns)), 11) / float(1 << 53)
     place = (layout.bucket() + within_bucket) / layout.buckets if layout.buckets > 1 else within_bucket
     # Each share of a partition goes to one task, which leaves at most one file that is not full.

@@ -86,10 +86,10 @@ def assign_offsets(changes: DataFrame, next_offsets: Mapping[str, Sequence[int]]
     """
     offsets = F.create_map(*(F.lit(part) for topic, free in next_offsets.items() for part in (topic, list(free))))
     own_offsets = offsets[F.col("topic")]
-    placed = changes.withColumns(
-        {"partition_no": F.pmod(F.xxhash64("id"), F.size(own_offsets)).cast("int"), "from_log": F.col("tx_id").isNotNull()}
-    )
-    numbered = scan_in_order(placed, ["topic", "partition_no"], ["from_log", "lsn", "id"], earlier=earlier_sum(F.lit(1)))
+    partition_no = F.pmod(F.xxhash64("id"), F.size(own_offsets)).cast("int")
+    placed = changes.withColumns({"partition_no": partition_no, "from_log": F.col("tx_id").isNotNull()})
+    order = ["from_log", "lsn", "id"]
+    numbered = scan_in_order(placed, ["topic", "partition_no"], order, earlier=earlier_sum(F.lit(1)))
     offset = own_offsets[F.col("partition_no")] + F.col("earlier")
     return numbered.withColumn("record_offset", offset).drop("from_log", "earlier")
 

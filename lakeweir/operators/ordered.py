@@ -57,7 +57,9 @@ def scan_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], **s
     return (_scan_whole_keys if is_small(rows) else _scan_slices)(rows, key, order, **scans)
 
 
-def scan_repeatedly(rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame, Callable], DataFrame]) -> DataFrame:
+def scan_repeatedly(
+    rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame, Callable], DataFrame]
+) -> DataFrame:
     """Apply `steps(rows, scan)`, which calls `scan` like `scan_in_order` several times along the same key.
 
     Only the rows of hot keys are sliced and stored. All others pass through every step after a single shuffle.

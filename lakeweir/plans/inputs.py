@@ -54,7 +54,8 @@ def workspace(spark: SparkSession, data_dir: str, datasets: Sequence[str], *sche
     state = [(inputs.size(f"{name}.parquet"), inputs.modified_millis(f"{name}.parquet")) for name in datasets]
     comment = f"{WORKSPACE_COMMENT} {inputs.location} {zlib.crc32(repr(state).encode()):08x}"
     for suffix in itertools.chain([""], (f"_{number}" for number in itertools.count(2))):
-        taken = [spark.catalog.getDatabase(name + suffix) for name in schemas if spark.catalog.databaseExists(name + suffix)]
+        names = filter(spark.catalog.databaseExists, (name + suffix for name in schemas))
+        taken = [spark.catalog.getDatabase(name) for name in names]
         if all(schema.description == comment and Folder(spark, schema.locationUri).exists("") for schema in taken):
             break
     location = taken[0].locationUri.rpartition("/")[0] if taken else scratch_folder(spark, schemas[0])

@@ -33,7 +33,9 @@ def _open_index(files: DataFrame, location: str, embedder: Embedder, extractor:
     """Hashing words again is cheaper than looking the vector up. Any other embedder's vectors are stored by text."""
     spark, is_free = files.sparkSession, isinstance(embedder, HashingEmbedder)
     vectors = None if is_free else embedding_store(spark, f"{location}/vectors", embedder)
-    return DocumentIndex(spark, location, embedder, extractor, buckets=buckets_for(files), vector_store=vectors, rebuild=True)
+    return DocumentIndex(
+        spark, location, embedder, extractor, buckets=buckets_for(files), vector_store=vectors, rebuild=True
+    )
 
 
 def _read_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
@@ -73,7 +75,7 @@ def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = Hashing
 def embed_with_hosted_model(
     spark: SparkSession, data_dir: str, embedder: Embedder = HashingEmbedder(), store: str | None = None
 ) -> DataFrame:
-    """Every document chunk with its vector or `refusal`. Run again with the same `store`, it repeats no finished call."""
+    """Every document chunk with its vector or `refusal`. A rerun with the same `store` repeats no finished call."""
     vectors = embedding_store(spark, store or scratch_folder(spark, "vectors"), embedder)
     chunks = materialize(chunk_pages(spark, data_dir), "chunks")
     return vectors.attach(chunks, "chunk_text", "embedding", CHUNK_KEY)
@@ -142,7 +144,7 @@ def build_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEM
 def generate_with_hosted_model(
     spark: SparkSession, data_dir: str, model: LanguageModel = QuotingModel(), store: str | None = None
 ) -> DataFrame:
-    """Each question's prompt and its completion or `refusal`. Equal prompts, and those already in `store`, cost no call."""
+    """Each question's prompt and its completion or `refusal`. Equal prompts, and those in `store`, cost no call."""
     completions = completion_store(spark, store or scratch_folder(spark, "completions"), model)
     prompts = materialize(build_prompts(spark, data_dir).select("question_id", "prompt"), "prompts")
     return completions.attach(prompts, "prompt", "answer", ["question_id"])

@@ -67,7 +67,7 @@ class CallStore:
         self._concurrency = concurrency or spark.sparkContext.defaultParallelism
 
     def attach(self, rows: DataFrame, text_column: str, result_column: str, row_key: Sequence[str]) -> DataFrame:
-        """Add each text's result or its `refusal`, calling only for texts with neither. `rows` should be stored or cached."""
+        """Add each text's result or `refusal`, calling only for those with neither. `rows` should be cached."""
         requests = rows.withColumn("request", F.sha2(F.concat(F.lit(f"{self._service}\n"), text_column), 256))
         self._call_for_missing(requests.select("request", F.col(text_column).alias("text")))
         results = self.table.read().withColumnRenamed("result", result_column)
@@ -81,7 +81,8 @@ class CallStore:
         stored, outage = self.table.read(), self.table.spark.sparkContext.accumulator("", _AnyMessage())
         call_all = _caller(self._call, self._texts_per_call, to_arrow_schema(stored.schema), outage.add)
         texts = requests.where(F.col("text").isNotNull()).distinct()
-        with cached(texts.join(narrowed(stored.select("request"), requests, ["request"]), "request", "left_anti")) as missing:
+        finished = narrowed(stored.select("request"), requests, ["request"])
+        with cached(texts.join(finished, "request", "left_anti")) as missing:
             commits = math.ceil(missing.count() / TEXTS_PER_COMMIT)
             for commit in range(commits):
                 stage = missing.where(F.pmod(F.xxhash64("request"), F.lit(commits)) == commit)

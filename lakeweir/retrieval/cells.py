@@ -56,7 +56,8 @@ class CellIndex:
             if self.codebook and 1 / RETRAINING_FACTOR <= count / self.codebook.sizes.sum() <= RETRAINING_FACTOR:
                 if self.entries.version.notes.get("cells_version") == self.cells.version.number:
                     return self._update(vectors)
-            self.codebook = train_codebook(vectors, cells or cells_for(count), 1, SETTLED if settle else ROUGH, by_id=settle)
+            cells = cells or cells_for(count)
+            self.codebook = train_codebook(vectors, cells, 1, SETTLED if settle else ROUGH, by_id=settle)
             if self.codebook:
                 save_codebook(self.cells, self.codebook)
             entries = _assigned(vectors, self.codebook) if self.codebook else self.entries.read(partitions=())
@@ -74,7 +75,8 @@ class CellIndex:
         exact = Search("question_id", ["passage_id"], k)
         hits = exact.run(questions.sparkSession.createDataFrame(sample), self.entries.read().drop("distance")).toArrow()
         asked = np.searchsorted(sample["question_id"].to_numpy(), hits["question_id"].to_numpy())
-        places = np.argsort(_cells_by_distance(self.codebook, sample["embedding"]), axis=1)[asked, hits["cell_no"].to_numpy()]
+        ranks = np.argsort(_cells_by_distance(self.codebook, sample["embedding"]), axis=1)
+        places = ranks[asked, hits["cell_no"].to_numpy()]
         self.entries.note({"probes": {**known, str(k): int(np.quantile(places, RECALL, method="higher")) + 1}})
 
     def probes(self, questions: DataFrame, k: int = NEAREST) -> DataFrame:
@@ -118,7 +120,7 @@ def _cells_by_distance(codebook: Codebook, questions: pa.Array) -> np.ndarray:
 
 
 def _probed_cells(codebook: Codebook, sizes: np.ndarray, wanted: int, k: int):
-    """A function from question vectors to their `wanted` nearest cells, and further ones until they hold `k` passages."""
+    """A function from question vectors to their `wanted` nearest cells, and more until they hold `k` passages."""
     step = max(1, _DISTANCES_PER_STEP // len(sizes))
 
     def probe_all(questions: pa.Array) -> pa.Array:

@@ -42,7 +42,12 @@ class Codebook:
 
 
 def train_codebook(
-    vectors: DataFrame, cells: int, parts: int, settled_share: float, error_share: float | None = None, by_id: bool = False
+    vectors: DataFrame,
+    cells: int,
+    parts: int,
+    settled_share: float,
+    error_share: float | None = None,
+    by_id: bool = False,
 ) -> Codebook | None:
     """Cluster the `embedding` of rows keyed by `passage_id`; None if there are no rows.
 

@@ -43,7 +43,7 @@ class CompressedVectors:
 
             if codebook:
                 if codebook.error_share > ERROR_SHARE:
-                    log.warning("Codes of %d bytes lose %.2f of these vectors' variance", code_bytes, codebook.error_share)
+                    log.warning("Codes of %d bytes lose %.2f of the variance", code_bytes, codebook.error_share)
                 codes = vectors.withColumn("code", F.arrow_udf(encode_all, "binary")("embedding"))
                 self.codes.overwrite(codes)
                 save_codebook(self.model, codebook)

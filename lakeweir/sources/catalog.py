@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ PARTITIONS_PER_STATEMENT = 500
 
 
 def create_schema(spark: SparkSession, name: str, location: str, comment: str = "") -> None:
-    location = Folder(spark, location).location
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} COMMENT {sql_text(comment)} LOCATION {sql_text(location)}")
+    details = f"COMMENT {sql_text(comment)} LOCATION {sql_text(Folder(spark, location).location)}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} {details}")
 
 
 def register_folder(
@@ -55,7 +56,8 @@ class LiveViews:
     def register(self, name: str, version: Version, condition: str = "true") -> None:
         """From now on, show the rows that meet a SQL condition as `name`."""
         layout, location = version.layout, self._root.location
-        _create_table(self._spark, f"{name}_data", layout.data_columns, f"{location}/data", ["write", *layout.partition_by])
+        folder_columns = ["write", *layout.partition_by]
+        _create_table(self._spark, f"{name}_data", layout.data_columns, f"{location}/data", folder_columns)
         _create_table(self._spark, f"{name}_patches", layout.patch_columns, f"{location}/patches", ["write"])
         self._switch(name, version, condition)
         self._root.write_text(f"views/{quote(name, safe='')}.where", condition)
@@ -71,7 +73,7 @@ class LiveViews:
             self._alter(f"{name}_{area}", "DROP IF EXISTS", inside, ", ")
 
     def _registered(self) -> dict[str, str]:
-        notes = {unquote(note.removeprefix("views/").removesuffix(".where")): note for note in self._root.glob("views/*.where")}
+        notes = {unquote(PurePosixPath(note).stem): note for note in self._root.glob("views/*.where")}
         data = f"{self._root.location}/data"
         return {name: note for name, note in notes.items() if _table_location(self._spark, f"{name}_data") == data}
 

@@ -48,8 +48,8 @@ def _read_files(spark: SparkSession, folder: Folder, names: str = "") -> DataFra
     else:
         top = files.get_file_info(FileSelector(root))
     entries, cores = spark.createDataFrame(pa.table(_entries(top))), spark.sparkContext.defaultParallelism
-    entries = entries.union(entries.where("NOT is_file").repartition(cores, "path").mapInArrow(list_below, entries.schema))
-    listing = materialize(entries.where(F.col("is_file") & F.col("path").rlike(names)), "listing")
+    below = entries.where("NOT is_file").repartition(cores, "path").mapInArrow(list_below, entries.schema)
+    listing = materialize(entries.union(below).where(F.col("is_file") & F.col("path").rlike(names)), "listing")
     tasks = max(cores, math.ceil((listing.agg(F.sum("size")).first()[0] or 0) / BYTES_PER_TASK))
     return listing.repartition(tasks, "path").select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),

@@ -40,7 +40,9 @@ class Layout:
     def data_columns(self) -> Columns:
         """The columns in the files, and then those that the folders name."""
         in_files = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
-        return {**in_files, "bucket": "int", "write": "string", **{name: self.columns[name] for name in self.partition_by}}
+        return {
+            **in_files, "bucket": "int", "write": "string", **{name: self.columns[name] for name in self.partition_by}
+        }
 
     @property
     def patch_columns(self) -> Columns:

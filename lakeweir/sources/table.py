@@ -149,7 +149,9 @@ class LakeTable:
         if scattered := [folder for sizes in by_partition.values() for folder in _worth_gathering(sizes)]:
             self._rewrite(scattered, self._scan_data(scattered))
 
-    def patch(self, rows: DataFrame, removed: DataFrame | None, batch: BatchId | None = None, notes: Notes = None) -> None:
+    def patch(
+        self, rows: DataFrame, removed: DataFrame | None, batch: BatchId | None = None, notes: Notes = None
+    ) -> None:
         """Let `rows` take the place of the stored rows with their patch keys, and drop those of the keys `removed`."""
         if self.has_applied(batch):
             return
@@ -172,7 +174,8 @@ class LakeTable:
         if not self.version.patches:
             return
         patches = self._scan_patches(self.version.patches)
-        stale = self._folders_in(self.partitions_for(self._matched(self._scan_data(self.version.folders), patches, "semi")))
+        superseded = self._matched(self._scan_data(self.version.folders), patches, "semi")
+        stale = self._folders_in(self.partitions_for(superseded))
         self._rewrite(stale, self._applied(self._scan_data(stale), self._latest(patches)), patches={})
 
     def replace(self, partitions: Collection[Partition], rows: DataFrame, rows_per_file: int | None = None) -> None:
@@ -262,7 +265,9 @@ class LakeTable:
         size = self.root.size(f"{area}/{write}") // len(folders) if folders else 0
         return write, {folder.removeprefix(f"{area}/"): size for folder in folders}
 
-    def _publish(self, batch: BatchId | None = None, notes: Notes = None, appended: str | None = None, **changes) -> None:
+    def _publish(
+        self, batch: BatchId | None = None, notes: Notes = None, appended: str | None = None, **changes
+    ) -> None:
         version = replace(
             self.version,
             number=self.version.number + 1,

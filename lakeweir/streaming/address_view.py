@@ -69,7 +69,8 @@ class AddressView:
 
     def _affected_ids(self, log: DataFrame, user_ids: DataFrame) -> DataFrame:
         """The addresses that changed, and those that a changed user has or had."""
-        owned = lookup(candidates_for(self.residences, user_ids), user_ids, ["usuario_id"], "left_semi", spread_by=["id"])
+        residences = candidates_for(self.residences, user_ids)
+        owned = lookup(residences, user_ids, ["usuario_id"], "left_semi", spread_by=["id"])
         return log_changes(log, ADDRESSES, self.extract_time).select("id").union(owned.select("id")).distinct()
 
     def _joined(self, addresses: DataFrame) -> DataFrame:

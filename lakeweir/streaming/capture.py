@@ -13,6 +13,6 @@ from lakeweir.streaming.runner import Schedule, run_batches
 def follow_log(
     topics: LakeTable, extracts: Mapping[str, DataFrame], log: DataFrame, settings: CaptureSettings, schedule: Schedule
 ) -> StreamingQuery:
-    """Snapshot the included tables that have no topic yet, and then publish the rows of the `log` stream as they land."""
+    """Snapshot the included tables that have no topic yet, then publish the rows of the `log` stream as they land."""
     capture(topics, extracts, None, settings)
     return run_batches(log, lambda rows, batch: capture(topics, {}, rows, settings, batch), schedule)

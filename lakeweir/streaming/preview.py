@@ -36,7 +36,7 @@ def print_rows(rows: DataFrame) -> None:
 
 
 def print_stream(view: DataFrame, schedule: Schedule, rows_per_batch: int | None = None) -> StreamingQuery:
-    """Print all rows of each micro-batch, or if asked only its first ones. Spark's console sink would gather them all."""
+    """Print all rows of each micro-batch, or if asked its first ones. Spark's console sink would gather them all."""
 
     def print_batch(rows: DataFrame, _: int) -> None:
         print_rows(rows if rows_per_batch is None else rows.limit(rows_per_batch))

@@ -36,7 +36,9 @@ class Schedule:
         return writer.trigger(processingTime=self.interval)
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, schedule: Schedule) -> StreamingQuery:
+def run_batches(
+    stream: DataFrame, handle: BatchHandler, schedule: Schedule, output_mode: str = "append"
+) -> StreamingQuery:
     """Start calling `handle` with each micro-batch and its identity.
 
     The identity includes the query id kept in the checkpoint. After a restart a replayed batch therefore has
@@ -49,4 +51,4 @@ def run_batches(stream: DataFrame, handle: BatchHandler, schedule: Schedule) ->
             raise RuntimeError("The query id is not visible to this batch; PYSPARK_PIN_THREAD must stay enabled")
         handle(rows, BatchId(query_id, number))
 
-    return schedule.writer(stream).foreachBatch(on_batch).start()
+    return schedule.writer(stream).outputMode(output_mode).foreachBatch(on_batch).start()

@@ -45,7 +45,9 @@ def made_up_rows(dataset, count, version):
 
 def lake_stream(key):
     return lambda spark, data, out, schedule: ingest_users(
-        stream_dataset(spark, data, "topic_records"), open_lake(spark, out, key), open_rejects(spark, f"{out}/bad"), schedule
+        stream_dataset(
+            spark, data, "topic_records"
+        ), open_lake(spark, out, key), open_rejects(spark, f"{out}/bad"), schedule
     )
 
 
@@ -59,7 +61,9 @@ def counted_users(spark, data, out, schedule):
 
 
 def summary(job):
-    return lambda spark, data, out, schedule: job(spark, out).start(stream_dataset(spark, data, "topic_records"), schedule)
+    return lambda spark, data, out, schedule: job(spark, out).start(
+        stream_dataset(spark, data, "topic_records"), schedule
+    )
 
 
 def address_view(spark, data, out, schedule):
@@ -100,14 +104,18 @@ def rows_written(spark, small_dir, tmp_path_factory):
         def deliver(dataset, count, version):
             schema, target = pq.read_schema(f"{small_dir}/{dataset}.parquet"), folder / f"{dataset}.parquet"
             target.mkdir(exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(made_up_rows(dataset, count, version), schema), target / f"{version}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(made_up_rows(dataset, count, version), schema), target / f"{version}.parquet"
+            )
 
         deliver("usuario", size, 1)
         deliver("endereco", size, 1)
         totals = []
         for version, count in enumerate((size, BATCH), 1):
             deliver(dataset, count, version)
-            if query := start(spark, str(folder), str(folder / "out"), Schedule(str(folder / "run"), until_caught_up=True)):
+            if query := start(
+                spark, str(folder), str(folder / "out"), Schedule(str(folder / "run"), until_caught_up=True)
+            ):
                 query.awaitTermination()
             totals.append(rows_on_disk(folder / "out"))
         return totals[1] - totals[0]

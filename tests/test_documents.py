@@ -151,7 +151,9 @@ def test_answers_rest_on_the_nearest_chunks_of_text_and_pdf_files_alike(spark, d
     current = {file["file_path"]: file for file in versions}.values()
     chunks = [(chunk["file_id"], chunk["chunk_text"]) for chunk in slow_index(data_dir)]
     for file in (file for file in current if (file["file_bytes"] or b"").startswith(b"%PDF-")):
-        chunks += [(file["file_id"], text) for page in simple_pdf_page_texts(file["file_bytes"]) for text in slow_chunks(page)]
+        chunks += [
+            (file["file_id"], text) for page in simple_pdf_page_texts(file["file_bytes"]) for text in slow_chunks(page)
+        ]
     texts = [text for _, text in sorted(chunks, key=lambda chunk: chunk[0])]
     vectors = np.array(list(map(slow_vector, texts)))
     expected = {
@@ -184,7 +186,9 @@ def test_a_reused_store_follows_documents_questions_model_and_extractor(spark, t
         asked = [{"question_id": n, "question_text": "which text?"} for n in questions]
         tables = {"doc_files": frame_of(spark, "doc_files", uploaded), "questions": frame_of(spark, "questions", asked)}
         folder = write_datasets(tmp_path / "data", **{name: rows.toArrow() for name, rows in tables.items()})
-        answers = retrieval.answer_questions(spark, folder, HashingEmbedder(), RecordingModel(log, name=model), extractor, store)
+        answers = retrieval.answer_questions(
+            spark, folder, HashingEmbedder(), RecordingModel(log, name=model), extractor, store
+        )
         return tuples_of(answers, "question_id", "context"), len(RecordingModel(log).texts())
 
     assert contexts(2, [1, 2]) == contexts(2, [1, 2]) == ([(1, "old text"), (2, "old text")], 1)
@@ -293,7 +297,10 @@ def test_finished_calls_survive_a_failed_run(spark, data_dir, tmp_path, monkeypa
 
 @pytest.mark.parametrize(
     ("query", "text", "result"),
-    [(retrieval.generate_with_hosted_model, "prompt", "answer"), (retrieval.embed_with_hosted_model, "chunk_text", "embedding")],
+    [
+        (retrieval.generate_with_hosted_model, "prompt", "answer"),
+        (retrieval.embed_with_hosted_model, "chunk_text", "embedding"),
+    ],
 )
 def test_refused_texts_are_recorded_and_keep_no_other_from_its_result(spark, data_dir, tmp_path, query, text, result):
     prompts = expected_result(data_dir, "build_prompts").to_pylist()
@@ -301,7 +308,9 @@ def test_refused_texts_are_recorded_and_keep_no_other_from_its_result(spark, dat
     log, store, limit = str(tmp_path / "calls"), str(tmp_path / "store"), len(texts[-len(texts) // 5])
     for model in (RecordingModel(log, limit=limit, error=ValueError), RecordingModel(log)):
         outcomes = query(spark, data_dir, model, store).selectExpr(text, f"{result} IS NULL", "refusal IS NOT NULL")
-        assert tuples_of(outcomes) == sorted(((value, len(value) > limit, len(value) > limit) for value in texts), key=repr)
+        assert tuples_of(outcomes) == sorted(
+            ((value, len(value) > limit, len(value) > limit) for value in texts), key=repr
+        )
     assert model.texts() == sorted({value for value in texts if len(value) <= limit})
 
 

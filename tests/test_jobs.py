@@ -101,7 +101,9 @@ def test_a_log_file_that_lands_while_the_jobs_run_shows_up_in_sql(spark, small_d
             for job in jobs:
                 time.sleep(0.3)
                 job.processAllAvailable()
-        assert_matches_sql(restore_timestamps(spark.table("standing.usuarios"), USERS), small_dir, "replicate_users_end_to_end")
+        assert_matches_sql(
+            restore_timestamps(spark.table("standing.usuarios"), USERS), small_dir, "replicate_users_end_to_end"
+        )
     finally:
         for job in jobs:
             job.stop()
@@ -109,7 +111,13 @@ def test_a_log_file_that_lands_while_the_jobs_run_shows_up_in_sql(spark, small_d
 
 @pytest.mark.parametrize(
     "query",
-    ["bootstrap_source_tables", "publish_lake_catalog", "sql_current_users", "sql_benchmark_revenue", "replicate_users_end_to_end"],
+    [
+        "bootstrap_source_tables",
+        "publish_lake_catalog",
+        "sql_current_users",
+        "sql_benchmark_revenue",
+        "replicate_users_end_to_end",
+    ],
 )
 def test_a_second_call_leaves_the_catalog_as_the_first_did(spark, small_dir, query):
     named_queries()[query](spark, small_dir)

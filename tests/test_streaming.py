@@ -314,7 +314,9 @@ def test_kafka_messages_map_to_records_and_back(spark):
 
 
 def test_a_keys_records_reach_the_broker_from_one_task_and_in_order(spark, cluster_like):
-    shuffled = [{**record, "record_key": b"%d" % (n % 7)} for n, record in enumerate(records([bytes([n]) for n in range(99)]))]
+    shuffled = [
+        {**record, "record_key": b"%d" % (n % 7)} for n, record in enumerate(records([bytes([n]) for n in range(99)]))
+    ]
     messages = to_kafka_columns(frame_of(spark, "topic_records", shuffled[::-1]))
     sent = rows_of(messages.withColumn("task", F.spark_partition_id()))
     for key in {message["key"] for message in sent}:

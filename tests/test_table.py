@@ -77,7 +77,9 @@ def test_patches_show_at_once_in_sql_and_are_gathered_and_merged_by_themselves(s
         added = [(key, seq, "y") for key in keys for seq in range(chance.randrange(3))]
         expected = sorted([row for row in expected if row[0] not in keys] + added, key=repr)
         table = LakeTable(spark, str(tmp_path))
-        replace_keys(table, rows(spark, *[(key, 0, "") for key in keys]), rows(spark, *added), BatchId("stream", number))
+        replace_keys(
+            table, rows(spark, *[(key, 0, "") for key in keys]), rows(spark, *added), BatchId("stream", number)
+        )
         assert tuples_of(table.read()) == tuples_of(spark.table("default.grouped")) == expected
         assert 0 < len(table.version.patches) < 3
 
