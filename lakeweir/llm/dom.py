@@ -12,7 +12,9 @@ BLOCKS = HEADINGS | frozenset(
     " footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr"
     " ul".split()
 )
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -51,10 +53,14 @@ class Node:
     characters: int = 0
     linked: int = 0
     has_headline: bool = False
-    in_article: bool = False
+    article_marks: int = 0
     in_surroundings: bool = False
     in_masthead: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        return self.article_marks > 0
+
 
 def parse_page(html: str | None) -> list[Node]:
     """Tolerates unclosed and stray tags. A tag that the end of the page cuts through is dropped."""
@@ -70,7 +76,9 @@ def parse_page(html: str | None) -> list[Node]:
         parent.has_headline |= node.has_headline
     for node in nodes[1:]:
         parent, (article, surrounding) = nodes[node.parent], _hints(node)
-        node.in_article = parent.in_article or article
+        # A wrapper of the whole page surrounds nothing, whatever its class.
+        surrounding &= node.characters < nodes[0].characters or node.tag not in ("div", "form")
+        node.article_marks = parent.article_marks + article
         node.in_surroundings = parent.in_surroundings or surrounding and not node.has_headline
         node.in_masthead = (parent.in_masthead or surrounding and node.has_headline) and not article
     return nodes
@@ -79,16 +87,18 @@ def parse_page(html: str | None) -> list[Node]:
 def node_features(nodes: list[Node]) -> list[list[tuple]]:
     """For each node: its markup, its place among the landmarks of the page, and the amount and kind of its text."""
     marked = any(node.text and node.in_article and not node.in_surroundings for node in nodes)
-    places = _places_beside_prose(nodes)
+    path = _path_to_prose(nodes, marked)
     features = []
-    for node, place in zip(nodes, places):
+    for node, place, landmark in zip(nodes, _places_beside(nodes, path), _landmark_sides(nodes, path)):
         region = (marked, node.in_article, node.in_surroundings, node.in_masthead)
         kind = (node.tag, bool(node.text))
         features.append(
             [
                 ("kind", kind),
+                ("kind there", kind, place, node.in_surroundings),
                 ("surroundings", node.in_surroundings),
                 ("region", region),
+                ("landmark", landmark, node.in_surroundings, node.has_headline, place == "around"),
                 ("place", region, place, node.has_headline),
                 ("size", region, node.characters.bit_length() // 2),
                 ("links", region, place, 3 * node.linked // (node.characters + 1)),
@@ -105,19 +115,38 @@ def _hints(node: Node) -> tuple[bool, bool]:
     return not ARTICLE_WORDS.isdisjoint(words), not SURROUNDING_WORDS.isdisjoint(words)
 
 
-def _places_beside_prose(nodes: list[Node]) -> list[str]:
-    """Where each node stands relative to the element whose own paragraphs hold the most unlinked text."""
+def _path_to_prose(nodes: list[Node], marked: bool) -> list[int]:
+    """The element whose own paragraphs hold the most unlinked text, marked text counting more; then its ancestors."""
     prose = [0] * len(nodes)
     for node in nodes:
-        if node.text and not node.in_surroundings:
-            paragraph = node.tag == "p" or node.tag in HEADINGS
-            prose[nodes[node.parent].parent if paragraph else node.parent] += node.characters - node.linked
-    densest = prose.index(max(prose))
-    places = [""] * len(nodes)
-    ancestor = densest
-    while ancestor >= 0:
-        places[ancestor] = "inside" if ancestor == densest else "around"
-        ancestor = nodes[ancestor].parent
+        if node.text and not node.in_surroundings and node.in_article == marked:
+            holder = nodes[node.parent]
+            is_paragraph = holder.depth and holder.characters == node.characters
+            weight = (node.characters - node.linked) * (1 + node.article_marks**2)
+            prose[holder.parent if is_paragraph else node.parent] += weight
+    path = [prose.index(max(prose))]
+    while path[-1]:
+        path.append(nodes[path[-1]].parent)
+    return path
+
+
+def _landmark_sides(nodes: list[Node], path: list[int]) -> list[tuple | None]:
+    """The tag of the nearest element around the prose that is marked as the article, and whether each node is in it."""
+    landmarks = [number for number in path if _hints(nodes[number])[0]]
+    if not landmarks:
+        return [None] * len(nodes)
+    nearest = max(landmarks, key=lambda number: nodes[number].has_headline)
+    inside = [False] * len(nodes)
+    for number, node in enumerate(nodes[nearest:], nearest):
+        inside[number] = number == nearest or inside[node.parent]
+    return [(nodes[nearest].tag, within) for within in inside]
+
+
+def _places_beside(nodes: list[Node], path: list[int]) -> list[str]:
+    """Where each node stands relative to the prose."""
+    densest, places = path[0], [""] * len(nodes)
+    for number in path:
+        places[number] = "inside" if number == densest else "around"
     for number, node in enumerate(nodes):
         if not places[number]:
             side = "before" if number < densest else "after"
@@ -174,9 +203,8 @@ class _TreeBuilder(HTMLParser):
     def end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                parent = self.nodes[self._open[-1]]
-                linked, headline = min(self._linked, len(text)), parent.tag == "h1"
-                self.nodes.append(Node(self._open[-1], len(self._open), parent.tag, (), text, len(text), linked, headline))
+                tag, linked = self.nodes[self._open[-1]].tag, min(self._linked, len(text))
+                self.nodes.append(Node(self._open[-1], len(self._open), tag, (), text, len(text), linked, tag == "h1"))
             self._pieces, self._linked = [], 0
 
     def _begin(self, tag: str, attrs: list) -> None:

@@ -10,8 +10,8 @@ from lakeweir.llm.dom import ARTICLE_WORDS, SURROUNDING_WORDS
 
 PLACEHOLDER_WORDS = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 
-# How a site marks its parts: by HTML5 elements, by telling class names, or not at all.
-SEMANTIC, NAMED, BARE = STYLES = ("semantic", "named", "bare")
+# How a site marks its parts: by HTML5 elements, by telling class names, all but the article, or not at all.
+SEMANTIC, NAMED, FRAMED, BARE = STYLES = ("semantic", "named", "framed", "bare")
 
 
 def starter_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -23,6 +23,7 @@ def starter_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random, style: str):
         self._chance, self._style, self._main_text = chance, style, []
+        self._paragraph, self._headline = chance.choice(["p", "p", "p", "div"]), chance.choice(["h1", "h1", "h1", "h2"])
 
     def build(self) -> tuple[str, str]:
         if self._style == BARE and self._chance.random() < 0.25:
@@ -33,24 +34,26 @@ class _Page:
         middle = self._some(self._sidebar()) + self._article() + self._some(self._comments(), self._sidebar())
         if self._chance.random() < 0.5:
             middle = self._element("main", ARTICLE_WORDS, middle)
-        page = top + middle + self._some(self._form(), self._notice(), self._part("footer", self._words(25) + self._menu()))
+        bottom = self._some(self._form(), self._notice(), self._part("footer", self._words(25) + self._menu()))
         wrapper = self._chance.choice(["{}", "{}", "<div id='page'>{}</div>", "<div class='with-sidebar'>{}</div>"])
-        return f"<html><body>{wrapper.format(page)}</body></html>", "\n".join(self._main_text)
+        return f"<html><body>{wrapper.format(top + middle + bottom)}</body></html>", "\n".join(self._main_text)
 
     def _article(self) -> str:
-        headline = self._content("h1", 10)
-        if self._chance.random() < 0.3:
-            headline = self._element("header", ["header"], headline)
+        headline = self._content(self._headline, 10)
         sections = []
         for _ in range(self._chance.choice([1, 1, 1, 2, 3])):
             blocks = "".join(self._block() for _ in range(self._chance.choice([0, 1, 3, 6, 12])))
-            sections.append(blocks + self._content("p", 120))
+            sections.append(blocks + self._content(self._paragraph, 120))
         wrapper = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         inside = self._some(self._menu(), self._comments(), self._form()) if self._style != BARE else ""
         body = "".join(map(wrapper.format, sections)) + inside
+        if self._style == FRAMED:
+            return self._chance.choice([headline + body, f"<table><tr><td>{self._links()}<td>{headline}{body}</table>"])
         if self._chance.random() < 0.1:
             return headline + self._element("article", ARTICLE_WORDS, body)
-        return self._element("article", ARTICLE_WORDS, headline + body)
+        if self._headline == "h1" and self._chance.random() < 0.3:
+            headline = self._element("header", ["header"], headline)
+        return self._stray() + self._element("article", ARTICLE_WORDS, headline + body) + self._stray()
 
     def _block(self) -> str:
         match self._chance.randrange(14):
@@ -69,24 +72,33 @@ class _Page:
             case 6 if self._style != BARE:
                 return self._notice()
             case _:
-                return self._content("p", self._chance.choice([2, 30, 100, 300]))
+                return self._content(self._paragraph, self._chance.choice([2, 30, 100, 300]))
 
     def _content(self, tag: str, most_words: int, markup: str = "{}") -> str:
         self._main_text.append(self._words(most_words))
         return f"<{tag}>{markup.format(self._main_text[-1])}</{tag}>"
 
     def _menu(self) -> str:
+        return self._part("nav", self._links())
+
+    def _links(self) -> str:
         links = [f"<a href='/'>{self._words(4)}</a>" for _ in range(self._chance.randint(2, 7))]
         listed = "<ul><li>" + "<li>".join(links) + "</ul>"
-        return self._part("nav", self._chance.choice([listed, " | ".join(links)]))
+        return self._chance.choice([listed, " | ".join(links)])
 
     def _sidebar(self) -> str:
         teaser = self._element("article", ARTICLE_WORDS, f"<p>{self._words(40)}</p>")
-        return self._part("aside", f"<h3>{self._words(3)}</h3>" + self._some(f"<p>{self._words(60)}</p>", teaser, self._menu()))
+        title = f"<h3>{self._words(3)}</h3>"
+        return self._part("aside", title + self._some(f"<p>{self._words(60)}</p>", teaser, self._menu()))
 
     def _notice(self) -> str:
         return self._part(None, self._chance.choice(["{}", "<p>{}</p>"]).format(self._words(30)))
 
+    def _stray(self) -> str:
+        """Text that nothing marks. It can be told from the article only where that is marked."""
+        text = self._chance.choice(["<div>{}</div>", "<div><p>{}</p></div>"]).format(self._words(100))
+        return "" if self._style == BARE else self._some(text)
+
     def _form(self) -> str:
         return f"<form><p>{self._words(15)}</p><label>{self._words(3)}</label><input></form>"
 
@@ -100,7 +112,7 @@ class _Page:
         return self._element(tag, SURROUNDING_WORDS, inside)
 
     def _element(self, semantic_tag: str | None, class_words, inside: str) -> str:
-        if self._style == SEMANTIC and semantic_tag:
+        if self._style in (SEMANTIC, FRAMED) and semantic_tag:
             return f"<{semantic_tag}>{inside}</{semantic_tag}>"
         name = "" if self._style == BARE else self._chance.choice(sorted(class_words))
         tag = self._chance.choice(["div", "div", "section"])

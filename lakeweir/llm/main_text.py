@@ -30,7 +30,7 @@ from lakeweir.llm.trees import TreePosterior, sum_product
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
 MAX_PAGES = 200
-STARTER_PAGES = 240
+STARTER_PAGES = 360
 
 # The most frequent features have weights, which bounds the model at a few megabytes.
 MAX_FEATURES = 20_000
@@ -50,7 +50,8 @@ class _Forest:
 
     def __init__(self, pages: list[list[Node]], features: dict[tuple, int]):
         sizes = [len(page) for page in pages]
-        self.parents = np.array([node.parent for page in pages for node in page]) + np.repeat(offsets_of(sizes)[:-1], sizes)
+        roots = np.repeat(offsets_of(sizes)[:-1], sizes)
+        self.parents = roots + np.array([node.parent for page in pages for node in page])
         self.depths = np.array([node.depth for page in pages for node in page])
         numbers, counts = [], []
         for described in map(node_features, pages):
@@ -83,7 +84,8 @@ def fit_content_model(
     truth, children = np.eye(count)[states], np.flatnonzero(forest.depths)
 
     def by_feature(shares: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(forest.features, row[forest.feature_nodes], len(features) + 1) for row in shares.T])
+        by_state = shares[forest.feature_nodes].T
+        return np.array([np.bincount(forest.features, row, len(features) + 1) for row in by_state])
 
     observed = np.hstack([truth[forest.parents[children]].T @ truth[children], by_feature(truth)]).ravel()
 
@@ -127,7 +129,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
         return pa.array(map("\n".join, blocks), pa.string())
 
     text = text_function(extract, pa.string())(F.col("html").cast("binary"))
-    return over_all_cores(pages.select("page_id", "url", "html"), "page_id").select("page_id", "url", text.alias("text"))
+    rows = over_all_cores(pages.select("page_id", "url", "html"), "page_id")
+    return rows.select("page_id", "url", text.alias("text"))
 
 
 def _sample(pages: DataFrame, most: int) -> DataFrame:
@@ -141,9 +144,9 @@ def _true_states(nodes: list[Node], text: str) -> np.ndarray:
     wanted = Counter(" ".join(line.split()) for line in text.split("\n"))
     held = [0] * len(nodes)
     # If the same words also stand in a menu, the run in the article is the one that is meant.
-    for number in sorted(range(len(nodes)), key=lambda number: (nodes[number].in_surroundings, not nodes[number].in_article)):
-        if nodes[number].text and wanted[nodes[number].text] > 0:
-            wanted[nodes[number].text] -= 1
+    for number, node in sorted(enumerate(nodes), key=lambda entry: (entry[1].in_surroundings, not entry[1].in_article)):
+        if node.text and wanted[node.text] > 0:
+            wanted[node.text] -= 1
             held[number] = 1
     for number in range(len(nodes) - 1, 0, -1):
         held[nodes[number].parent] += held[number]

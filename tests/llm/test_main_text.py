@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lakeweir.llm import queries
-from lakeweir.llm.layouts import BARE, STYLES, starter_pages
+from lakeweir.llm.layouts import NAMED, SEMANTIC, STYLES, starter_pages
 from lakeweir.llm.main_text import extract_main_text, fit_content_model, label_by_markup
 from lakeweir.llm.trees import sum_product
 from lakeweir.sources.datasets import read_dataset
@@ -18,12 +18,13 @@ from tests.support import read_rows, tuples_of
 FIRST, SECOND, CHATTER = prose(50, 1), prose(70, 2), prose(300, 3)
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a><li><a href=/c>Contact</a></ul>"
 ARTICLE = f"<h1>The headline</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>"
+REPLIES = f"<article><p>{CHATTER}</p></article>" * 30
 WANTED = f"The headline\n{FIRST}\nYes.\n{SECOND}"
 
 LAYOUTS = [
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}</article></main><footer>{FIRST}</footer>",
     f"<div id=cookieNotice>{SECOND}</div><div class=menu>{MENU}</div><div class='post-body'>{ARTICLE}</div>",
-    f"<article>{ARTICLE}<section id=comments><h2>Replies</h2>{f'<article><p>{CHATTER}</p></article>' * 30}</section></article>",
+    f"<article>{ARTICLE}<section id=comments><h2>Replies</h2>{REPLIES}</section></article>",
     f"<main>{ARTICLE}<div class='comment-content'><p>{CHATTER}</p></div><form><p>Join us</p><input></form></main>",
     f"<body class=has-sidebar><div class=with-sidebar><div id=content>{ARTICLE}</div><aside><p>{CHATTER}</aside></div>",
     f"<div>{MENU}</div><div class=x7f>{ARTICLE}</div><div>{MENU}</div>",
@@ -47,7 +48,9 @@ def extracted(spark, model, pages):
 
 
 def test_sum_product_equals_a_sum_over_all_states():
-    chance, parents, depths = np.random.default_rng(0), np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
+    chance, parents, depths = np.random.default_rng(0), np.array(
+        [-1, 0, 1, 1, 0, -1, 5]
+    ), np.array([0, 1, 2, 2, 1, 0, 1])
     scores, pair_scores, children = chance.normal(size=(7, 3)) * 3, chance.normal(size=(3, 3)), np.flatnonzero(depths)
     states = np.array(list(itertools.product(range(3), repeat=7)))
     edges = states[:, parents[children]], states[:, children]
@@ -63,7 +66,8 @@ def test_the_article_is_found_in_unseen_layouts(spark, model):
 
 
 def test_held_out_pages_with_landmarks_come_out_exactly(spark, model):
-    marked = [page for page, style in zip(starter_pages(150, seed=1), itertools.cycle(STYLES)) if style != BARE]
+    pages = zip(starter_pages(200, seed=1), itertools.cycle(STYLES))
+    marked = [page for page, style in pages if style in (SEMANTIC, NAMED)]
     texts = extracted(spark, model, [page for page, _ in marked])
     assert np.mean([text == wanted for text, (_, wanted) in zip(texts, marked)]) >= 0.95
 
@@ -71,7 +75,8 @@ def test_held_out_pages_with_landmarks_come_out_exactly(spark, model):
 def test_markup_references_and_white_space(spark, model):
     page = """<title>No</title><article><h1> Fish &amp;\n chips&#33; </h1><script>"</p>no"</script><style>p{}</style>
         <p>Un<b>bro<i>ken</b> word<br>and&nbsp;more<!-- no --> <span hidden>no</span><p style='display: none'>no
-        <p><a href=x>A whole link</a><ul><li>One<li>1 &lt; 2 < 3</ul><![odd]><table><tr><td>a<td>b</table>Tail &eacute"""
+        <p><a href=x>A whole link</a><ul><li>One<li>1 &lt; 2 < 3</ul><![odd]>
+        <table><tr><td>a<td>b</table>Tail &eacute"""
     expected = ["Fish & chips!", "Unbroken word and more", "A whole link", "One", "1 < 2 < 3", "a", "b", "Tail é"]
     assert extracted(spark, model, [page]) == ["\n".join(expected)]
 
