@@ -2,7 +2,6 @@
 
 import marshal
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -11,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,17 +82,19 @@ class Route:
         return [math.ceil(self.blocks ** (1 / hops)) ** left for left in reversed(range(hops))]
 
     def send(self, entries: Arrays, hop: int = 0) -> pa.RecordBatch:
-        parcels = []
-        for address, places in by_block(entries["block"] // self._range_sizes[hop]):
+        size = self._range_sizes[hop]
+        # The sending task, unlike a parcel's content, is the same when a lost partition is computed again.
+        parcels, task = [], TaskContext.get().partitionId()
+        for address, places in by_block(entries["block"] // size):
             payload = pack(**self.compact({name: values[places] for name, values in entries.items()}))
-            parcels.append((address, zlib.crc32(payload) % self.copies[address] if address in self.copies else 0, payload))
+            parcels.append((address, task % self.copies.get(address, 1) if size == 1 else task, payload))
         return as_batch(parcels)
 
     def relayed(self, sent: DataFrame) -> DataFrame:
         """What `send` made, as parcels for single blocks."""
         for hop, size in enumerate(self._range_sizes[:-1], 1):
             tasks = math.ceil(4 * shuffle_partitions(sent.sparkSession) * size / self.blocks)
-            dealt = sent.repartition("block", F.pmod(F.hash("payload"), F.lit(tasks))).sortWithinPartitions("block")
+            dealt = sent.repartition("block", F.col("tag") % tasks).sortWithinPartitions("block")
             sent = dealt.mapInArrow(partial(self._relay, hop), PARCEL_COLUMNS)
         return sent
 

@@ -54,7 +54,8 @@ def find_overlaps(
     Gives `doc_id`, `n_words`, `n_hit`, the `spans` of hit words (half-open, from 0), the `longest_match` among them
     in words, the `item_ids` sorted as strings, and the `cleaned_text` without the spans (null if there are none).
     """
-    return _with_overlap(documents.select("doc_id", "text"), items, window, automaton_words).select("row.doc_id", "overlap.*")
+    marked = _with_overlap(documents.select("doc_id", "text"), items, window, automaton_words)
+    return marked.select("row.doc_id", "overlap.*")
 
 
 def decontaminate(
@@ -110,7 +111,8 @@ def _overlap(automaton: Broadcast, *earlier: Column) -> Column:
         return _scan(WordAutomaton(**automaton.value), *columns)
 
     # Otherwise a filter on the result would be pushed below it, and scan the text a second time.
-    return text_function(scan, OVERLAP).asNondeterministic()(F.col("row.text").cast("string"), *earlier).alias("overlap")
+    scan_once = text_function(scan, OVERLAP).asNondeterministic()
+    return scan_once(F.col("row.text").cast("string"), *earlier).alias("overlap")
 
 
 def _scan(automaton: WordAutomaton, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:

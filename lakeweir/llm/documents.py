@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakeweir.llm.arrays import row_slices
+from lakeweir.llm.scratch import stored
 from lakeweir.operators.sizing import estimated_bytes
 
 # Tasks work on this much text at a time, which bounds their temporary arrays.
@@ -54,15 +55,17 @@ def text_function(compute: Callable[..., pa.Array], result: pa.DataType) -> Call
     return on_texts
 
 
-def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `documents` for each of `wanted`, which has a `doc_id`, a `text_check` and that row's `repeats`.
+def keep_one_of_each(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row of `documents` for each `group` of `candidates`, which name their rows by `doc_id` and `text_check`.
 
     Only rows that are repeated pass through an aggregation. If they differ in other columns, the one whose JSON
     sorts first stays.
     """
+    counted = candidates.groupBy("group", F.struct("doc_id", "text_check").alias("key")).count()
+    chosen = counted.groupBy("group").agg(F.min(F.struct("key", F.col("count").alias("repeats"))).alias("chosen"))
+    keys = stored(chosen.select("chosen.*"), "keepers")
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_check())
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    keys = wanted.select(F.struct("doc_id", "text_check").alias("key"), "repeats")
     single, repeated = keys.where("repeats = 1"), keys.where("repeats > 1")
     kept = keyed.join(single.hint("shuffle_hash"), "key", "left_semi")
     if not repeated.isEmpty():

@@ -8,7 +8,7 @@ A document whose digest is known is a *hit*. Its bytes and those behind the loca
 they differ, the document is filed under its own text. Only files with a hit or with the first document of one are
 read for this, so the source files must stay in place.
 
-Each batch adds its verdicts to a ledger, under its own number, so a replayed batch changes nothing. Every row counts,
+Each batch adds its verdicts to a ledger in one commit, and a replayed batch changes nothing. Every row counts,
 also a repeated one or one without an id.
 """
 
@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeweir.llm.documents import keep_rows, plain_documents, text_check, text_function
-from lakeweir.llm.scratch import RELEASE_SHUFFLES, ScratchTable, settings, stored
+from lakeweir.llm.documents import keep_one_of_each, plain_documents, text_check, text_function
+from lakeweir.llm.scratch import ScratchTable, settings
 from lakeweir.operators.joins import lookup
 from lakeweir.session import scratch_folder
 from lakeweir.sources.datasets import stream_files
-from lakeweir.sources.storage import Folder
+from lakeweir.sources.layout import Layout
+from lakeweir.sources.table import BatchId, LakeTable
+from lakeweir.streaming.runner import Schedule, run_batches
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +44,9 @@ STATE_ON_DISK = {
 }
 
 DOCUMENT_COLUMNS = "doc_id bigint, text string"
-LEDGER_COLUMNS = "doc_id bigint, text_check bigint, digest binary, first_id bigint, other_text binary, batch bigint"
+LEDGER_COLUMNS = {
+    "doc_id": "bigint", "text_check": "bigint", "digest": "binary", "first_id": "bigint", "other_text": "binary"
+}
 
 # The hits on one digest are compared in shares of this size, each with its own copy of the first text.
 HITS_PER_SHARE = 256
@@ -66,11 +70,10 @@ class Deduplicator:
         by_digest = arrivals.select("digest", arrival.alias("arrival")).groupBy("digest")
         state = by_digest.agg(F.min("arrival").alias("first"), F.count("*").alias("seen"))
         # A batch gets its documents together with the state entries that they touched.
-        writer = arrivals.unionByName(state, allowMissingColumns=True).writeStream.outputMode("update")
-        writer = writer.foreachBatch(self._record).option("checkpointLocation", f"{self._location}/state")
-        trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+        both = arrivals.unionByName(state, allowMissingColumns=True)
+        schedule = Schedule(f"{self._location}/state", trigger_seconds or 0, until_caught_up=trigger_seconds is None)
         with settings(self._spark, STATE_ON_DISK):
-            return writer.trigger(**trigger).start()
+            return run_batches(both, self._record, schedule, output_mode="update")
 
     def catch_up(self, files_per_batch: int | None = None) -> "Deduplicator":
         self.start(files_per_batch=files_per_batch).awaitTermination()
@@ -78,37 +81,29 @@ class Deduplicator:
 
     def ledger(self) -> DataFrame:
         """Each row seen so far, with the `first_id` of its digest, and its `other_text` if it differs from that one."""
-        folder = Folder(self._spark, f"{self._location}/ledger")
-        folder.create()
-        return self._spark.read.schema(LEDGER_COLUMNS).parquet(folder.location)
+        return self._open_ledger().read()
 
     def groups(self) -> DataFrame:
-        """For each row `doc_id`, `digest`, `group_size`, the largest id among equal texts as `keep_id`, and `kept`."""
-        return self._judged().select("doc_id", "keep_id", "group_size", "kept", "digest")
-
-    def keepers(self) -> DataFrame:
-        """The one row that stays of each group, in the form that `keep_rows` takes."""
-        counted = self._judged().where("kept").groupBy("text", "doc_id", "text_check").agg(F.count("*").alias("repeats"))
-        return counted.groupBy("text").agg(F.min(F.struct("doc_id", "text_check", "repeats")).alias("row")).select("row.*")
-
-    def _judged(self) -> DataFrame:
-        rows = self.ledger().select("doc_id", "text_check", F.struct("first_id", "digest", "other_text").alias("text"))
-        totals = rows.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        judged = lookup(rows, totals, ["text"], "inner", spread_by=["doc_id"])
-        return judged.withColumns({"kept": F.col("doc_id").eqNullSafe(F.col("keep_id")), "digest": F.col("text.digest")})
-
-    def _record(self, batch: DataFrame, number: int) -> None:
-        table = ScratchTable(batch, "arrivals")
+        """Each row with its `group` of equal texts, the `group_size`, its largest id as `keep_id`, and `kept`."""
+        rows = self.ledger().withColumn("group", F.struct("first_id", "digest", "other_text"))
+        totals = rows.groupBy("group").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        judged = lookup(rows.select("doc_id", "text_check", "group"), totals, ["group"], "inner", spread_by=["doc_id"])
+        return judged.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+
+    def _open_ledger(self) -> LakeTable:
+        return LakeTable(self._spark, f"{self._location}/ledger", Layout(LEDGER_COLUMNS))
+
+    def _record(self, rows: DataFrame, batch: BatchId) -> None:
+        # A replayed batch must be read to its end as well, or the state would not advance.
+        table = ScratchTable(rows, "arrivals")
         arrivals = table.rows.where("seen IS NULL").drop("first", "seen")
         entries = table.rows.where("seen IS NOT NULL").select("digest", "first", "seen")
         matched = ScratchTable(lookup(arrivals, entries, ["digest"], "inner", spread_by=["locator"]), "state-hits")
-        differing = self._differing(matched.rows.where("locator != first.locator"))
-        verdicts = matched.rows.join(differing, "locator", "left").withColumn("first_id", F.col("first.doc_id"))
-        verdicts = verdicts.select("doc_id", "text_check", "digest", "first_id", "other_text")
-        with settings(batch.sparkSession, RELEASE_SHUFFLES):
-            verdicts.write.parquet(f"{self._location}/ledger/batch={number}", mode="overwrite")
-        table.discard()
-        matched.discard()
+        differing = ScratchTable(self._differing(matched.rows.where("locator != first.locator")), "collisions")
+        verdicts = matched.rows.join(differing.rows, "locator", "left").withColumn("first_id", F.col("first.doc_id"))
+        self._open_ledger().append(verdicts, batch)
+        for scratch in (table, matched, differing):
+            scratch.discard()
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """The `locator` and `other_text` of the hits whose bytes are not those of the first document."""
@@ -130,13 +125,13 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """Keep exactly one row of each text, the one with the largest id. The texts are streamed from a scratch copy."""
     spark = documents.sparkSession
     copy = ScratchTable(plain_documents(documents), "documents")
-    keepers = Deduplicator(spark, copy.path, scratch_folder(spark, "exact-dedup")).catch_up().keepers()
+    groups = Deduplicator(spark, copy.path, scratch_folder(spark, "exact-dedup")).catch_up().groups()
     copy.discard()
-    return keep_rows(documents, stored(keepers, "exact-keepers"))
+    return keep_one_of_each(documents, groups.where("kept"))
 
 
 def _locator() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    return F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index)").alias("locator")
 
 
 def _as_pattern(uri: str) -> str:

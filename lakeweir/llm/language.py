@@ -49,7 +49,9 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 OTHER, MARK, LETTER = range(3)
 
 SEGMENTS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-LABEL = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("n_words", pa.int64()), ("segments", SEGMENTS)])
+LABEL = pa.struct(
+    [("lang_pred", pa.string()), ("score", pa.float64()), ("n_words", pa.int64()), ("segments", SEGMENTS)]
+)
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,9 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, runs_per_document: int = RUNS_PER_DOCUMENT
+    labelled: DataFrame,
+    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+    runs_per_document: int = RUNS_PER_DOCUMENT,
 ) -> LanguageModel:
     """Learn from `text` and `lang`. The sample is chosen by hashes of the texts, so row order does not matter."""
     runs = _sample_runs(labelled, documents_per_language, runs_per_document)
@@ -90,7 +94,8 @@ def fit_language_model(
         posterior = forward_backward(scores, transitions, bounds)
         errors = _sum_rows((posterior.marginals - truth).T, slice(None), places, len(spellings))
         gradient = [posterior.expected_transitions - observed, _sum_rows(errors, feature_words, features, len(used))]
-        return posterior.log_partition - (scores * truth).sum() - (transitions * observed).sum(), np.hstack(gradient).ravel()
+        true_score = (scores * truth).sum() + (transitions * observed).sum()
+        return posterior.log_partition - true_score, np.hstack(gradient).ravel()
 
     fitted = minimize(negative_log_likelihood, count * (count + len(used)), ridge=10.0, tolerance=2e-3)
     transitions, weights[:, used] = np.hsplit(fitted.reshape(count, -1), [count])
@@ -188,7 +193,7 @@ def _features(spellings: pa.Array, lexicon: dict[bytes, list[int]]) -> tuple[np.
     entries = list(map(lexicon.get, spellings.to_numpy(zero_copy_only=False), itertools.repeat(())))
     listed = owners(offsets_of(np.fromiter(map(len, entries), np.int64)))
     groups.append((np.fromiter(itertools.chain.from_iterable(entries), np.uint64), listed))
-    keys = np.concatenate([values * np.uint64(len(groups)) + np.uint64(kind) for kind, (values, _) in enumerate(groups)])
+    keys = np.concatenate([values * len(groups) + kind for kind, (values, _) in enumerate(groups)])
     numbers = (keys ^ keys >> np.uint64(31)) * HASH_MULTIPLIER >> np.uint64(64 - FEATURE_BITS)
     return numbers.view(np.int64), np.concatenate([words for _, words in groups])
 
@@ -200,7 +205,8 @@ def _sum_rows(table: np.ndarray, sources: np.ndarray | slice, targets: np.ndarra
 
 def _label(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(vars(model))
-    return text_function(lambda texts: _label_texts(LanguageModel(**shared.value), texts), LABEL)(F.col("text").cast("string"))
+    label = text_function(lambda texts: _label_texts(LanguageModel(**shared.value), texts), LABEL)
+    return label(F.col("text").cast("string"))
 
 
 def _label_texts(model: LanguageModel, texts: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ repeated or has no id. If several known texts have the same canonical form, the
 known texts without an id, or without words, are ignored.
 """
 
+import itertools
 import json
 import re
 from importlib.resources import files
@@ -105,7 +106,7 @@ def common_licenses(spark: SparkSession) -> DataFrame:
             known += [(name, f"{title}\n{body}") for title in ["", *TITLES.get(name, [])]]
     for name, phrases in NOTICE_NAMES.items():
         known.append((name, f"SPDX-License-Identifier: {name}"))
-        known += [(name, f"{who} {verb} {what}") for who in NOTICE_SUBJECTS for verb in NOTICE_VERBS for what in phrases]
+        known += [(name, " ".join(parts)) for parts in itertools.product(NOTICE_SUBJECTS, NOTICE_VERBS, phrases)]
     texts = F.explode(F.from_json(F.lit(json.dumps(known)), "array<array<string>>")).alias("known")
     return spark.range(1).select(texts).select(F.col("known")[0].alias("license_id"), F.col("known")[1].alias("text"))
 
@@ -114,7 +115,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """`doc_id`, `canonical_sha256`, the `license_id` that the entire text is, and the `notices` that its lines are."""
     texts = _canonical(plain_documents(documents).withColumn("text_check", text_check()))
     units = texts.select("doc_id", "text_check", F.posexplode_outer(F.array_prepend("lines", F.col("whole"))))
-    units = units.select("doc_id", "text_check", (F.col("pos") == 0).alias("entire"), F.sha2("col", 256).alias("digest"))
+    units = units.selectExpr("doc_id", "text_check", "pos = 0 AS entire", "sha2(col, 256) AS digest")
     matched = units.join(_digests(known), "digest", "left").where("entire OR license_id IS NOT NULL")
     entire = F.col("entire")
     found = matched.groupBy("doc_id", "text_check").agg(

@@ -50,13 +50,18 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: Vocabulary, costs: Mapping[int, float] = LENGTH_COSTS, group_pieces: int = GROUP_PIECES
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    costs: Mapping[int, float] = LENGTH_COSTS,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """`pack_lengths` for the token counts of the texts."""
     return pack_lengths(count_tokens(documents, vocabulary), costs, group_pieces)
 
 
-def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = LENGTH_COSTS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_lengths(
+    lengths: DataFrame, costs: Mapping[int, float] = LENGTH_COSTS, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
     """Place the tokens of each `(doc_id, n_tokens)` in sequences whose permitted lengths are the keys of `costs`.
 
     Each row is a piece: `n_tokens` from `doc_offset` of `doc_id` lie at `sequence_offset` of `sequence_id`, which has
@@ -68,11 +73,12 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = LENGTH_COSTS,
     rows = lengths.select(F.col("doc_id").cast("bigint"), F.col("n_tokens").cast("bigint").alias("total"))
     counted = stored(rows.where("total > 0").groupBy("doc_id", "total").agg(F.count("*").alias("copies")), "lengths")
     piece_count = counted.agg(F.sum(F.col("copies") * F.ceil(F.col("total") / longest))).first()[0] or 1
+    groups = math.ceil(piece_count / group_pieces)
 
     pieces = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     pieces = pieces.withColumn("doc_offset", F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(longest))))
     pieces = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "total", "copy", "doc_offset"), F.lit(math.ceil(piece_count / group_pieces))).alias("group"),
+        F.pmod(F.xxhash64("doc_id", "total", "copy", "doc_offset"), F.lit(groups)).alias("group"),
         "doc_id",
         "doc_offset",
         F.least(F.col("total") - F.col("doc_offset"), F.lit(longest)).cast("int").alias("n_tokens"),

@@ -54,8 +54,8 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
         ordered = both.repartition("block", "copy").sortWithinPartitions("block", "is_request")
         answers = to_documents.relayed(ordered.mapInArrow(partial(_answers, model.grid, to_documents), PARCEL_COLUMNS))
         columns = "key_id bigint, key_check int, " + ", ".join(map(" ".join, SUMS.items()))
-        sums = answers.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_sums, to_documents), columns)
-        parts.append(stored(sums, "partial-scores"))
+        gathered = answers.repartition("block").sortWithinPartitions("block")
+        parts.append(stored(gathered.mapInArrow(partial(_sums, to_documents), columns), "partial-scores"))
 
     distinct = rows.groupBy("doc_id", *ROW_KEY).agg(F.count("*").alias("repeats"))
     summed = distinct.join(union_all(parts).groupBy(*ROW_KEY).agg(*totals), ROW_KEY)
@@ -64,7 +64,12 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
     base = F.col("log_counts") + unknown * math.log10(0.5) - tokens * math.log10(model.tokens + 0.5 * (model.words + 1))
     score = F.col("weight") + unknown * model.unknown_weight
     return each.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
-        "doc_id", "n_tokens", "n_known", base.alias("base_score"), score.alias("score"), F.pow(10, -score / tokens).alias("perplexity")
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base.alias("base_score"),
+        score.alias("score"),
+        F.pow(10, -score / tokens).alias("perplexity"),
     )
 
 
@@ -89,7 +94,8 @@ def _compact(entries: Arrays) -> Arrays:
     keys, key_at = np.unique(entries["keys"], return_inverse=True)
     firsts = _document_starts(entries)
     askers = {name: entries[name][firsts] for name in ROW_KEY}
-    return {"block": entries["block"], "keys": keys, "key_at": key_at, "sizes": np.diff(firsts, append=len(key_at)), **askers}
+    sizes = np.diff(firsts, append=len(key_at))
+    return {"block": entries["block"], "keys": keys, "key_at": key_at, "sizes": sizes, **askers}
 
 
 def _expand(request: Arrays) -> Arrays:
@@ -111,7 +117,8 @@ def _answers(grid: Grid, route: Route, batches: Iterator[pa.RecordBatch]) -> Ite
                 arrays = unpack(payload.as_py())
                 if is_request.as_py():
                     sums = _partial_sums(arrays, known.get(block), of_words=block >= grid.pair_blocks)
-                    yield {"block": arrays["key_check"] % route.blocks, **{name: arrays[name] for name in ROW_KEY}, **sums}
+                    askers = {name: arrays[name] for name in ROW_KEY}
+                    yield {"block": askers["key_check"] % route.blocks, **askers, **sums}
                 else:
                     known = {block: arrays}
 

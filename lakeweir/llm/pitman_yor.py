@@ -7,7 +7,7 @@ Given a gamma variable for each restaurant and the parent's dish weights, all di
 So a sweep alternates between the blocks of pairs, which reseat their dishes, and the blocks of words, which add up
 the tables, reseat the parent and draw those variables anew. The strength of the context restaurants is sampled during
 burn-in. After it, each restaurant's predictive probabilities are averaged over the samples, on top of the parent's
-average. The number of blocks grows with the corpus; nothing is pruned, and only totals reach the coordinator.
+average. The number of blocks grows with the corpus; nothing is pruned, and only a few totals are ever collected.
 
 Tokens are the words between ASCII white space, lower-cased (A-Z only), and one end token; they are told apart by
 64-bit hashes. A null or empty text is just its end token, and a repeated row counts each time. The model of an empty
@@ -73,7 +73,7 @@ class PitmanYorModel:
 
 @dataclass(frozen=True)
 class _Sweep:
-    """What all blocks must agree on. A dish's probability in the parent is `(its weight + base_weight) / total_weight`."""
+    """What all blocks must agree on. A dish has the probability `(weight + base_weight) / total_weight`."""
 
     grid: Grid
     seed: int
@@ -150,7 +150,9 @@ def _count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for entries in route.received(batches):
-            parts = [*parts, entries] if len(parts) < PARTS_TO_MERGE else [_listed(grid, _tabulate(joined(parts))), entries]
+            if len(parts) == PARTS_TO_MERGE:
+                parts = [_listed(grid, _tabulate(joined(parts)))]
+            parts.append(entries)
         yield as_batch([(key[0].as_py(), COUNTS, pack(**_tabulate(joined(parts))))])
 
     return route.relayed(texts.mapInArrow(count, PARCEL_COLUMNS)).groupBy("block").applyInArrow(merge, PARCEL_COLUMNS)
@@ -181,7 +183,8 @@ def _pair_words(pairs: Arrays) -> tuple[np.ndarray, np.ndarray]:
 def _added_up(parcels: DataFrame, tasks: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"totals": [sum(unpack(payload)["totals"] for payload in batch["payload"].to_pylist())]})
+            totals = sum(unpack(payload)["totals"] for payload in batch["payload"].to_pylist())
+            yield pa.record_batch({"totals": [totals]})
 
     sums = parcels.where(F.col("tag") == TOTALS).coalesce(tasks).mapInArrow(add, "totals array<double>").collect()
     return np.sum([np.zeros(4 + len(STRENGTHS)), *(row.totals for row in sums)], axis=0)
@@ -228,7 +231,7 @@ def _appeal(sweep: _Sweep, inbox: dict[int, Arrays]) -> np.ndarray:
 def _seat_parent(sweep: _Sweep, block: int, inbox: dict[int, Arrays]) -> Iterator[Parcel]:
     """Reseat a block of the parent's dishes. Replies carry fresh draws, or after the last sweep the averages."""
     earlier, discount, random = inbox.pop(SUMS, {}), sweep.discount, sweep.random(block)
-    entries = {name: np.concatenate([tally[name] for tally in inbox.values()]) for name in ("words", "customers", "tables")}
+    entries = joined(list(inbox.values()))
     words, at = np.unique(entries["words"], return_inverse=True)
     is_context = entries["customers"] > 0
     customers, tables, parent_customers = (

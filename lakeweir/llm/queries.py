@@ -71,7 +71,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text but for the case of A-Z."""
     stream = Deduplicator(spark, dataset_path(data_dir, "documents"), scratch_folder(spark, "exact-dedup"))
-    return stream.catch_up().groups().withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    digest = F.lower(F.hex("group.digest")).alias("text_sha256")
+    return stream.catch_up().groups().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,8 @@ def _repeated_spans(segments: ScratchTable, min_length: int, bucket_bytes: int)
     """For each row that has repeats, `spans` that together cover them."""
     found, tables = [], []
     for next_q in [*_q_gram_lengths(min_length)[1:], None]:
-        place = [F.min(name).alias(name) for name in PLACE]
-        distinct = ScratchTable(segments.rows.groupBy("bucket", "text").agg(F.count("*").alias("copies"), *place), "distinct")
+        summary = [F.count("*").alias("copies"), *(F.min(name).alias(name) for name in PLACE)]
+        distinct = ScratchTable(segments.rows.groupBy("bucket", "text").agg(*summary), "distinct-segments")
         only_once = distinct.rows.where("copies = 1").select(*PLACE)
         found.append(segments.rows.select(*PLACE, _end()).join(only_once, PLACE, "left_anti"))
 
@@ -142,10 +142,12 @@ def _segments(texts: DataFrame, q: int, min_length: int, with_text: bool) -> Dat
                 yield _with_columns(part.select(ROW_KEY).take(rows), start=start, bucket=buckets, **rest)
 
     last_start = F.octet_length("text") - min_length
-    pieces = texts.where(last_start >= 0).withColumn("skip", F.explode(F.sequence(F.lit(0), last_start, F.lit(PIECE_WINDOWS))))
+    skips = F.sequence(F.lit(0), last_start, F.lit(PIECE_WINDOWS))
+    pieces = texts.where(last_start >= 0).withColumn("skip", F.explode(skips))
     text = F.substring("text", F.col("skip") + 1, PIECE_WINDOWS + min_length - 1)
     pieces = pieces.select(*ROW_KEY, (F.col("start") + F.col("skip")).alias("start"), text.alias("text"))
-    return pieces.mapInArrow(cut, f"{PLACE_COLUMNS}, bucket bigint, {'text binary' if with_text else 'size int, picks int'}")
+    details = "text binary" if with_text else "size int, picks int"
+    return pieces.mapInArrow(cut, f"{PLACE_COLUMNS}, bucket bigint, {details}")
 
 
 def _find_segments(data: np.ndarray, offsets: np.ndarray, q: int, min_length: int) -> tuple[np.ndarray, ...]:
@@ -184,7 +186,8 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _window_starts(offsets: np.ndarray, min_length: int) -> np.ndarray:
     """True where a whole window fits into the text. No text may be shorter than one."""
     windows = np.diff(offsets) - min_length + 1
-    return np.repeat(np.tile([True, False], len(windows)), np.column_stack([windows, np.diff(offsets) - windows]).ravel())
+    runs = np.column_stack([windows, np.diff(offsets) - windows]).ravel()
+    return np.repeat(np.tile([True, False], len(windows)), runs)
 
 
 def _sort_buckets(segments: DataFrame, min_length: int) -> DataFrame:
@@ -196,7 +199,8 @@ def _sort_buckets(segments: DataFrame, min_length: int) -> DataFrame:
             runs = find_words(repeated_starts(data, _window_starts(offsets, min_length), min_length), offsets)
             rows = owners(runs.bounds)
             shift = pc.subtract(part["start"].take(rows), pa.array(offsets[rows], pa.int32()))
-            start, end = (pc.add(shift, pa.array(edge, pa.int32())) for edge in (runs.starts, runs.ends + min_length - 1))
+            edges = runs.starts, runs.ends + min_length - 1
+            start, end = (pc.add(shift, pa.array(edge, pa.int32())) for edge in edges)
             spans = _with_columns(part.select(ROW_KEY).take(rows), start=start, end=end)
             yield spans.filter(pc.equal(part["copies"].take(rows), 1))
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.session import scratch_folder
+from lakeweir.sources.storage import Folder
 
 # Once a result is in a table, the shuffle files behind it are dead weight.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -35,19 +36,14 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame, label: str):
         self._spark = rows.sparkSession
-        self._path = scratch_folder(self._spark, label)
+        self.path = scratch_folder(self._spark, label)
         with settings(self._spark, RELEASE_SHUFFLES | SMALL_BATCHES):
-            rows.write.option("parquet.page.size.row.check.min", 1).parquet(self._path, compression="zstd")
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
-
-    @property
-    def path(self) -> str:
-        return self._path
+            rows.write.option("parquet.page.size.row.check.min", 1).parquet(self.path, compression="zstd")
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
         """Remove the folder that this object made, once everything derived from it is stored."""
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        Folder(self._spark, self.path).remove("")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -18,7 +18,9 @@ EXACT_CUSTOMERS = 256
 STRENGTHS = np.geomspace(0.1, 1e6, 57)
 
 
-def sample_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def sample_tables(
+    customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The tables of each dish: exactly up to `EXACT_CUSTOMERS` customers, and from the normal limit beyond."""
     tables, appeal = np.ones(len(customers), np.int64), np.maximum(appeal, 1e-30, dtype=np.float64)
     log_stirling = log_stirling_numbers(EXACT_CUSTOMERS, discount)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import NOT_SPACE, find_words, flat_bytes, offsets_of, owners, row_slices
-from lakeweir.llm.documents import keep_rows, plain_documents, text_check, text_function
+from lakeweir.llm.documents import keep_one_of_each, plain_documents, text_check, text_function
 from lakeweir.llm.scratch import stored
 from lakeweir.operators.components import connected_components
 from lakeweir.operators.joins import lookup
@@ -50,9 +50,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group: the one with the smallest id."""
     members = _grouped(documents, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    counted = members.groupBy("component", "doc_id", "text_check").agg(F.count("*").alias("repeats"))
-    chosen = counted.groupBy("component").agg(F.min(F.struct("doc_id", "text_check", "repeats")).alias("row"))
-    return keep_rows(documents, stored(chosen.select("row.*"), "near-keepers"))
+    return keep_one_of_each(documents, members.withColumnRenamed("component", "group"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

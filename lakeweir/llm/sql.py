@@ -21,8 +21,7 @@ BENCHMARK_OVERLAP_SQL = f"""
         WHERE len(words) > 0
     ), runs AS (
         SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-               unnest([array_to_string(words[place:place + size - 1], ' ') FOR place IN range(1, len(words) - size + 2)])
-                   AS phrase
+               unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN range(1, len(words) - size + 2)]) AS phrase
         FROM texts, (SELECT DISTINCT size FROM windows)
     ), hits AS (
         SELECT doc_id, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,

@@ -18,14 +18,12 @@ import hashlib
 import itertools
 import json
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +34,7 @@ from lakeweir.llm.feistel import Permutation
 from lakeweir.llm.scratch import RELEASE_SHUFFLES, ScratchTable, settings
 from lakeweir.llm.tokenizer import Encoder, Vocabulary
 from lakeweir.operators.sizing import shuffle_partitions
-from lakeweir.sources.storage import Folder
+from lakeweir.sources.storage import Folder, arrow_file_system
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
@@ -117,14 +115,14 @@ def write_token_shards(
 
 
 def read_layout(location: str) -> Layout:
-    files, path = _file_system(location)
+    files, path = arrow_file_system(location)
     with files.open_input_stream(f"{path}/{MANIFEST}") as manifest:
         return Layout(**json.loads(manifest.read()))
 
 
 def read_sequences(location: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from `first_slot` on. This is the trainer's side, and needs no Spark session."""
-    (files, path), layout = _file_system(location), read_layout(location)
+    (files, path), layout = arrow_file_system(location), read_layout(location)
     for shard in range(first_slot // layout.sequences_per_shard, layout.shards):
         slots = layout.slots_of(shard)
         with files.open_input_file(f"{path}/{shard_name(shard)}") as file:
@@ -200,7 +198,7 @@ def _write_shard(fragments: Iterator[pa.RecordBatch], layout: Layout, shard: int
             filled[slot - slots.start] += len(ids)
 
     # Every attempt of a task writes the same bytes under a name of its own, so any of them may be the last to rename.
-    files, path = _file_system(location)
+    files, path = arrow_file_system(location)
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft) as file:
         file.write(sequences.view(np.uint8).ravel())
@@ -214,8 +212,3 @@ def _write_shard(fragments: Iterator[pa.RecordBatch], layout: Layout, shard: int
         "sha256": [hashlib.sha256(sequence).hexdigest() for sequence in sequences],
     }
     return pa.record_batch(columns)
-
-
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Spark has no writer for raw bytes, so tasks reach the shared folder through Arrow's file systems."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:(//)?", "", re.sub(r"^s3[an]:", "s3:", location)))

@@ -53,7 +53,9 @@ class Encoder:
     """Encodes the texts of one task. Each distinct word is merged once and then remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={}
+        )
         self._end_id, self._dtype = vocabulary.end_id, vocabulary.dtype
         self._id_bytes = [number.tobytes() for number in np.arange(self._end_id, dtype=self._dtype)]
         self._known: dict[bytes, bytes] = {}

@@ -8,7 +8,7 @@ import pyarrow as pa
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for their own columns.
-CLASHING = "key row text_check key_id digest fingerprint score label overlap start bucket part group repeats a.b".split()
+CLASHING = "key row text_check key_id digest fingerprint score label overlap start bucket group repeats a.b".split()
 
 
 def prose(words, seed, syllables=("ka", "lo", "mi", "su", "té", "ra", "no", "vi")):
@@ -42,8 +42,12 @@ def awkward_documents():
 def documents_of(spark, rows, columns=("doc_id", "text")):
     """The rows as a table whose first column is an id, with further columns under clashing names."""
     kinds = [pa.int64(), *[pa.string()] * (len(columns) - 1)]
-    table = {name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(zip(columns, kinds))}
-    return spark.createDataFrame(pa.table(table | {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING}))
+    table = {
+        name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(zip(columns, kinds))
+    }
+    return spark.createDataFrame(
+        pa.table(table | {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING})
+    )
 
 
 def assert_kept(frame, expected, columns=("doc_id", "text")):

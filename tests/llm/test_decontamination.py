@@ -45,7 +45,9 @@ def test_the_automaton_tracks_the_longest_match_and_its_windows(items, text, win
         assert matched == max(n for n in range(end + 1) if any(text[end - n : end] in item for item in items))
         found = set().union(*(automaton.windows[found][1] for found in automaton.windows_ending(state, matched)))
         sizes = [min(window, len(item)) for item in items]
-        assert found == {name for name, size in enumerate(sizes) if 0 < size <= end and text[end - size : end] in items[name]}
+        assert found == {
+            name for name, size in enumerate(sizes) if 0 < size <= end and text[end - size : end] in items[name]
+        }
 
 
 @pytest.mark.parametrize("automaton_words", [10_000, 70])
@@ -53,7 +55,9 @@ def test_overlaps_equal_brute_force_with_one_automaton_or_several(spark, cluster
     chance = random.Random(2)
 
     def babble(words):
-        return "".join(chance.choice(["a", "B", "é", "7"]) + chance.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        return "".join(
+            chance.choice(["a", "B", "é", "7"]) + chance.choice([" ", ", ", "\n", "_"]) for _ in range(words)
+        )
 
     items = [(number, babble(size)) for number, size in enumerate([3, 4, 5, 6, 12, 12, 12, 20, 0, 9, 9, 9])]
     items += [(20, None), (None, prose(60, 4)), (10, "one"), items[4], (21, prose(30_000, 7)[-99:])]

@@ -39,8 +39,8 @@ def test_colliding_digests_a_crash_and_restarts_change_nothing(spark, cluster_li
     query = stream.start()
     query.awaitTermination()
 
-    assert tuples_of(stream.groups().drop("digest")) == sorted(slow_groups(rows), key=repr)
-    assert tuples_of(stream.ledger().select("batch").distinct()) == [(0,), (1,)]
+    assert tuples_of(stream.groups(), "doc_id", "keep_id", "group_size", "kept") == sorted(slow_groups(rows), key=repr)
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal == 4 and state.numRowsRemoved == 0 and "rocksdbPutCount" in state.customMetrics
 

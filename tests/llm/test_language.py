@@ -13,7 +13,9 @@ from tests.llm.corpus import assert_kept, documents_of, prose
 from tests.support import read_rows, rows_of, tuples_of
 
 # Three made-up languages, which share the word "na".
-SYLLABLES = {"aa": ("ka", "lo", "mi", "su", "na"), "bb": ("sch", "ung", "ör", "ei", "na"), "cc": ("жа", "ро", "ди", "na")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "su", "na"), "bb": ("sch", "ung", "ör", "ei", "na"), "cc": ("жа", "ро", "ди", "na")
+}
 COLUMNS = ("doc_id", "text", "lang")
 
 
@@ -77,7 +79,9 @@ def test_the_fit_ignores_row_order_and_rows_that_teach_nothing(spark, labelled,
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "word", "aa")], ("aa", 1))])
 def test_models_of_no_language_and_of_one(spark, rows, expected):
     model = fit_language_model(documents_of(spark, rows, COLUMNS))
-    assert tuples_of(identify_languages(documents_of(spark, [(1, "any text")]), model), "lang_pred", "score") == [expected]
+    assert tuples_of(
+        identify_languages(documents_of(spark, [(1, "any text")]), model), "lang_pred", "score"
+    ) == [expected]
     assert_kept(keep_languages(documents_of(spark, []), model), [])
 
 

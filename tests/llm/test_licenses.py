@@ -24,7 +24,10 @@ def test_a_licence_is_recognised_in_any_dress_but_not_with_other_words(spark):
         (textwrap.indent("(c) 1999 Someone\n" + textwrap.fill(body.upper(), 21), " * "), "MIT"),
         (british.replace('"', "”").replace(" and ", " & "), "MIT"),
         (re.sub(r"(?m)^\d\.", " -", TEXTS["BSD-3-Clause"]), "BSD-3-Clause"),
-        (TEXTS["Apache-2.0"].replace("http:", "https:").replace("License", "Licence").partition("APPENDIX")[0], "Apache-2.0"),
+        (
+            TEXTS["Apache-2.0"].replace("http:", "https:").replace("License", "Licence").partition("APPENDIX")[0],
+            "Apache-2.0",
+        ),
         (body.replace("free of charge", "for a fee"), None),
         (body + "The Software shall be used for good.", None),
     ]
@@ -43,7 +46,9 @@ def test_awkward_rows_and_a_catalogue_with_ties(spark, cluster_like):
         name = "A" if words == "one" else None
         return number, hashlib.sha256(words.encode()).hexdigest(), name, ["A"] * words.endswith("one")
 
-    assert tuples_of(scan_licenses(documents_of(spark, rows), catalogue)) == sorted((expected(*r) for r in rows), key=repr)
+    assert tuples_of(
+        scan_licenses(documents_of(spark, rows), catalogue)
+    ) == sorted((expected(*r) for r in rows), key=repr)
     assert scan_licenses(documents_of(spark, []), catalogue.limit(0)).isEmpty()
 
 

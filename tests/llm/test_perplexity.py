@@ -89,7 +89,10 @@ def test_every_context_predicts_a_distribution_that_has_learned_the_word_order(s
 def test_awkward_rows_are_scored_alike_however_they_are_partitioned(spark):
     rows = [*awkward_documents(), (11, "never seen one")]
     documents, training = documents_of(spark, rows), documents_of(spark, rows[:-1])
-    models = [fit_pitman_yor(part, burn_in=1, samples=1, text_bytes_per_block=50_000) for part in (training, training.repartition(3))]
+    models = [
+        fit_pitman_yor(part, burn_in=1, samples=1, text_bytes_per_block=50_000)
+        for part in (training, training.repartition(3))
+    ]
     scored = rows_of(score_documents(documents, models[0], passes=1))
     assert_counts_and_base_scores(scored, rows, [text for _, text in rows[:-1]])
     assert all(row["score"] < 0 and row["perplexity"] > 1 for row in scored)

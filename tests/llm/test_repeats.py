@@ -30,7 +30,9 @@ def slow_removals(rows, length):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"abababab", b"\0" * 9]), min_size=1, max_size=30), st.integers(1, 300))
+@given(
+    st.lists(st.sampled_from([b"\0", b"\xff", b"abababab", b"\0" * 9]), min_size=1, max_size=30), st.integers(1, 300)
+)
 def test_suffixes_are_in_order_to_the_wanted_depth(parts, depth):
     data = b"".join(parts)
     with pytest.MonkeyPatch.context() as patch:
@@ -64,7 +66,9 @@ def test_crowded_buckets_are_refined_down_to_whole_windows(spark):
     def noise(most):
         return "".join(chance.choices("abc", k=chance.randrange(most)))
 
-    rows = [(number, noise(30) + "a common phrase, x" + noise(30) + "ab" * chance.randrange(15)) for number in range(300)]
+    rows = [
+        (number, noise(30) + "a common phrase, x" + noise(30) + "ab" * chance.randrange(15)) for number in range(300)
+    ]
     removals = remove_repeats(documents_of(spark, rows), min_length=24, bucket_bytes=200)
     assert tuples_of(removals) == sorted(slow_removals(rows, 24), key=repr)
 
@@ -75,5 +79,7 @@ def test_an_empty_table(spark):
 
 def test_a_corpus_loses_what_brute_force_removes(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
-    expected = [(*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in slow_removals(rows, 200)]
+    expected = [
+        (*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in slow_removals(rows, 200)
+    ]
     assert tuples_of(queries.repeated_passages(spark, small_dir)) == sorted(expected, key=repr)

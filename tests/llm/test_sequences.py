@@ -84,12 +84,16 @@ def test_the_cheapest_size_is_opened_the_tightest_gap_filled_and_the_rest_downsi
     pieces = tuples_of(pack_lengths(lengths, {5: 7, 10: 10, 20: 30}), "sequence_id", "capacity", "n_tokens")
     assert pieces == [(0, 20, 17), (0, 20, 3), (1, 10, 2), (1, 10, 8), (2, 10, 4), (2, 10, 6), (3, 5, 5)]
     sixes = spark.createDataFrame([(1, 6), (2, 6), (3, 6)], "doc_id bigint, n_tokens bigint")
-    assert tuples_of(pack_lengths(sixes, {6: 7, 10: 10}), "doc_id", "sequence_id", "capacity") == [(n + 1, n, 6) for n in range(3)]
+    assert tuples_of(
+        pack_lengths(sixes, {6: 7, 10: 10}), "doc_id", "sequence_id", "capacity"
+    ) == [(n + 1, n, 6) for n in range(3)]
 
 
 def test_groups_are_packed_tightly_and_alike_however_they_are_partitioned(spark, cluster_like):
     chance = random.Random(0)
-    lengths = [*((n, int(chance.lognormvariate(6, 1.3))) for n in range(3000)), *[(None, 700)] * 1500, (1, None), (2, 8192)]
+    lengths = [
+        *((n, int(chance.lognormvariate(6, 1.3))) for n in range(3000)), *[(None, 700)] * 1500, (1, None), (2, 8192)
+    ]
     frame = spark.createDataFrame(lengths, "doc_id bigint, n_tokens bigint")
     packed = pack_lengths(frame, group_pieces=1000)
     assert assert_is_a_packing(rows_of(packed), lengths, LENGTH_COSTS) > 0.99
@@ -112,7 +116,9 @@ def test_shards_hold_every_document_and_can_be_read_from_any_slot(spark, tmp_pat
     places = tuples_of(spark.read.parquet(f"{folder}/documents"))
     restored = [(number, stream[start : start + size]) for number, start, size in places]
     assert sorted(restored, key=repr) == sorted(((number, slow_ids(text)) for number, text in rows), key=repr)
-    assert sum(entry["n_tokens"] for entry in index) == layout.tokens and set(stream[layout.tokens :]) <= {layout.end_id}
+    assert sum(
+        entry["n_tokens"] for entry in index
+    ) == layout.tokens and set(stream[layout.tokens :]) <= {layout.end_id}
     assert [entry["sha256"] for entry in index] == [hashlib.sha256(sequence).hexdigest() for sequence in sequences]
     assert layout.shards > 3 and (np.array(list(read_sequences(folder, 451))) == sequences[451:]).all()
 
