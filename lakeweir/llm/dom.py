@@ -78,7 +78,7 @@ def parse_page(html: str | None) -> list[Node]:
         parent, (article, surrounding) = nodes[node.parent], _hints(node)
         # A wrapper of the whole page surrounds nothing, whatever its class.
         surrounding &= node.characters < nodes[0].characters or node.tag not in ("div", "form")
-        node.article_marks = parent.article_marks + article
+        node.article_marks = parent.article_marks + article * (1 + node.has_headline + (node.tag == "article"))
         node.in_surroundings = parent.in_surroundings or surrounding and not node.has_headline
         node.in_masthead = (parent.in_masthead or surrounding and node.has_headline) and not article
     return nodes
@@ -122,7 +122,7 @@ def _path_to_prose(nodes: list[Node], marked: bool) -> list[int]:
         if node.text and not node.in_surroundings and node.in_article == marked:
             holder = nodes[node.parent]
             is_paragraph = holder.depth and holder.characters == node.characters
-            weight = (node.characters - node.linked) * (1 + node.article_marks**2)
+            weight = (node.characters - node.linked) * (1 + node.article_marks**3)
             prose[holder.parent if is_paragraph else node.parent] += weight
     path = [prose.index(max(prose))]
     while path[-1]:
@@ -135,7 +135,7 @@ def _landmark_sides(nodes: list[Node], path: list[int]) -> list[tuple | None]:
     landmarks = [number for number in path if _hints(nodes[number])[0]]
     if not landmarks:
         return [None] * len(nodes)
-    nearest = max(landmarks, key=lambda number: nodes[number].has_headline)
+    nearest = max(landmarks, key=lambda number: nodes[number].has_headline or nodes[number].tag == "article")
     inside = [False] * len(nodes)
     for number, node in enumerate(nodes[nearest:], nearest):
         inside[number] = number == nearest or inside[node.parent]
