@@ -6,6 +6,7 @@ from collections import Counter
 
 from lakeweir.operators.envelope import SOURCE_FIELDS, TRANSACTION_FIELDS, decode_records, distinct_changes, rewrap
 from lakeweir.shop import TABLES
+from lakeweir.sources.datasets import read_parquet
 from tests.support import envelope, frame_of, payload, records, tuples_of
 
 ODD_NUMBERS = [0, -1, 2**31 - 1, 2**31, -(2**63), 2**63, 1.0, 1e300]
@@ -71,6 +72,13 @@ def test_every_damaged_record_gets_the_right_verdict(spark):
     assert len(decoded) == len(rows) and len(Counter(fault for *_, fault in decoded)) == 7
 
 
+def test_every_dead_letter_gets_the_right_verdict(spark, large_dir):
+    letters = read_parquet(spark, f"{large_dir}/dead_letters.parquet", "topic_records").dropna(subset="record_value")
+    tables = {table.topic(): table for table in TABLES}
+    for topic, value, fault in tuples_of(decode_records(letters), "topic", "record_value", "fault"):
+        assert fault == slow_fault(value, tables[topic]), value
+
+
 def test_only_strict_json_is_well_formed(spark):
     # These corrupted records are made up for the test.
     sound = envelope("a", nome="NAME", idade=12)
