@@ -78,6 +78,9 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     equal = tiles.alias("a").join(tiles.alias("b"), ["low_bit", "segment"])
     equal = equal.where("a.tile < b.tile OR a.tile = b.tile AND size(a.members) > 1")
     pairs = one_apart.select("a.members", "b.members").union(equal.select("a.members", "b.members")).toDF("a", "b")
+    # Small tiles that met by chance are dismissed on the spot. Those of a crowded segment are dealt over all tasks.
+    any_close = f"exists(a, x -> exists(b, y -> bit_count(x ^ y) BETWEEN 1 AND {max_distance}))"
+    pairs = pairs.where(f"size(a) * size(b) > {tile_size} OR {any_close}").repartition(F.xxhash64("a", "b"))
     return pairs.mapInArrow(lambda batches: _verify(batches, max_distance), "a bigint, b bigint")
 
 
