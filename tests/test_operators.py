@@ -15,10 +15,12 @@ from lakeweir.operators.envelope import distinct_changes
 from lakeweir.operators.joins import lookup, narrowed
 from lakeweir.operators.ordered import earlier_max, earlier_sum, following, previous, scan_in_order
 from lakeweir.plans import analytics, integrity
+from lakeweir.plans.history import user_history
 from lakeweir.session import scratch_folder, side_by_side
+from lakeweir.session import materialize
 from lakeweir.sources.database import page_ranges
 from lakeweir.sources.datasets import read_dataset
-from tests.support import read_rows, session_settings, tuples_of
+from tests.support import assert_matches_sql, read_rows, session_settings, tuples_of
 
 
 def largest_task_share(rows):
@@ -46,6 +48,19 @@ def groups_by_flooding(links):
     return groups
 
 
+def test_a_history_stores_the_rows_of_hot_users_only(spark, cluster_like, data_dir, monkeypatch):
+    stored = []
+
+    def note(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr("lakeweir.operators.ordered.materialize", note)
+    assert_matches_sql(user_history(spark, data_dir), data_dir, "user_history")
+    copied = {user for rows in stored if "id" in rows.columns for (user,) in tuples_of(rows, "id")}
+    assert "7" in copied and len(copied) < 10
+
+
 def test_scans_agree_with_windows_over_whole_keys(spark, cluster_like):
     chance = random.Random(2)
     keys = ["hot"] * 12 + [None] * 5 + ["a", "i", "z"]
