@@ -1,7 +1,7 @@
 """Scoring documents with a Pitman-Yor model that is too large to broadcast.
 
-Tokens travel to the blocks of the model, which return one partial sum for each document. A block that very frequent
-words make busy is copied to several tasks.
+Tokens travel to the blocks of the model, which return one partial sum for each document. A block is copied to
+several tasks if very frequent words make it busy, or if there is far more text to score than the model was fitted on.
 
 A null or empty text is scored as its end token. Every row gets one result, also if it is repeated or has no id.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm.arrays import changes, offsets_of, owners
 from lakeweir.llm.blocks import PARCEL_COLUMNS, Arrays, Grid, Route, in_bulk, pair_hashes, token_hashes, unpack
 from lakeweir.llm.documents import ROW_KEY, keyed_documents, text_slices
-from lakeweir.llm.pitman_yor import TEXT_BYTES_AT_ONCE, PitmanYorModel
+from lakeweir.llm.pitman_yor import TEXT_BYTES_AT_ONCE, TEXT_BYTES_PER_BLOCK, PitmanYorModel
 from lakeweir.llm.scratch import stored
 from lakeweir.operators.joins import union_all
 
@@ -39,12 +39,15 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
     if passes < 1:
         raise ValueError("At least one pass is needed")
     rows = keyed_documents(documents)
-    busy_tokens = max(1.0, BUSY_FACTOR * model.tokens / model.grid.pair_blocks)
+    sizes = F.count("*").alias("repeats"), F.sum(F.octet_length("text")).alias("bytes")
+    distinct = stored(rows.groupBy("doc_id", *ROW_KEY).agg(*sizes), "scored-rows")
+    shares = max(model.grid.pair_blocks, (distinct.agg(F.sum("bytes")).first()[0] or 0) // TEXT_BYTES_PER_BLOCK)
+    busy_tokens = max(1, BUSY_FACTOR * model.tokens) / shares
     blocks = model.weights.withColumn("copies", F.ceil(F.col("tokens") / busy_tokens))
     busy = dict(blocks.where("copies > 1").select("block", "copies").collect())
     copies = blocks.select("block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "payload")
     totals = [F.sum(name).alias(name) for name in SUMS]
-    to_model, to_documents = Route(2 * model.grid.pair_blocks, _compact, _expand, busy), Route(model.grid.pair_blocks)
+    to_model, to_documents = Route(2 * model.grid.pair_blocks, _compact, _expand, busy), Route(shares)
 
     parts = []
     for number in range(min(passes, to_model.blocks)):
@@ -57,7 +60,6 @@ def score_documents(documents: DataFrame, model: PitmanYorModel, passes: int = P
         gathered = answers.repartition("block").sortWithinPartitions("block")
         parts.append(stored(gathered.mapInArrow(partial(_sums, to_documents), columns), "partial-scores"))
 
-    distinct = rows.groupBy("doc_id", *ROW_KEY).agg(F.count("*").alias("repeats"))
     summed = distinct.join(union_all(parts).groupBy(*ROW_KEY).agg(*totals), ROW_KEY)
     each = summed.withColumns({name: (F.col(name) / F.col("repeats")).cast(kind) for name, kind in SUMS.items()})
     tokens, unknown = F.col("n_tokens"), F.col("n_tokens") - F.col("n_known")
