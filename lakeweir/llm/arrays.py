@@ -26,9 +26,10 @@ class Words(NamedTuple):
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them. Null reads as empty."""
-    _, offsets, data = texts.cast(pa.large_binary()).fill_null(b"").take(np.arange(len(texts))).buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    return np.frombuffer(data or b"", np.uint8, offsets[-1]), offsets
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.documents import plain_documents, text_slices
+from lakeweir.llm.documents import text_slices
 from lakeweir.llm.scratch import stored
-from lakeweir.llm.tokenizer import Encoder, Vocabulary
+from lakeweir.llm.tokenizer import TEXT_BYTES_AT_ONCE, Encoder, Vocabulary, encodable
 
 # The cost of a sequence in tokens: a fixed share, one for each position, and attention, which grows with the square.
 LENGTH_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)}
@@ -43,10 +43,10 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            for part in (batch[rows] for rows in text_slices(batch["text"])):
+            for part in (batch[rows] for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
                 yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": np.diff(encoder.encode(part["text"])[1])})
 
-    return plain_documents(documents).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    return encodable(documents).mapInArrow(count, "doc_id bigint, n_tokens bigint")
 
 
 def pack_documents(

@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import binary_array, flat_bytes, offsets_of, owners
-from lakeweir.llm.documents import plain_documents, text_check, text_slices
+from lakeweir.llm.documents import text_check, text_slices
 from lakeweir.llm.feistel import Permutation
 from lakeweir.llm.scratch import RELEASE_SHUFFLES, ScratchTable, settings
-from lakeweir.llm.tokenizer import Encoder, Vocabulary
+from lakeweir.llm.tokenizer import TEXT_BYTES_AT_ONCE, Encoder, Vocabulary, encodable
 from lakeweir.operators.sizing import shuffle_partitions
 from lakeweir.sources.storage import Folder, arrow_file_system
 
@@ -138,7 +138,7 @@ def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> ScratchT
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = Encoder(vocabulary), 0
         for batch in batches:
-            for part in (batch[rows] for rows in text_slices(batch["text"])):
+            for part in (batch[rows] for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
                 ids, bounds = encoder.encode(part["text"])
                 columns = {
                     "part": np.full(len(part), TaskContext.get().partitionId(), np.int32),
@@ -150,7 +150,7 @@ def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> ScratchT
                 yield pa.record_batch(columns)
                 before += len(ids)
 
-    rows = plain_documents(documents).withColumn("text_check", text_check())
+    rows = encodable(documents).withColumn("text_check", text_check())
     ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "doc_id", "text_check")
     ordered = ordered.sortWithinPartitions("doc_id", "text_check")
     columns = "part int, doc_id bigint, token_offset bigint, n_tokens bigint, ids binary"

@@ -1,15 +1,20 @@
 """Token ids from a published byte-level BPE vocabulary."""
 
 import base64
+import itertools
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeweir.llm.arrays import binary_array, flat_bytes
+from lakeweir.llm.arrays import binary_array, byte_class, flat_bytes, offsets_of
+from lakeweir.llm.documents import plain_documents
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -17,11 +22,11 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies cut a text into pieces before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The bytes with which a white-space character can begin in UTF-8.
-MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Leaves out the bytes with which a white-space character can begin in UTF-8.
+IS_VISIBLE = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 32
+# The more text is encoded at once, the more of its words are repeats.
+TEXT_BYTES_AT_ONCE = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class Vocabulary:
         fields = self.rank_file.split()
         return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
 
-    @property
+    @cached_property
     def end_id(self) -> int:
         """The first free id, which ends every document."""
         return max(map(int, self.rank_file.split()[1::2])) + 1
@@ -50,34 +55,41 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task. Each distinct word is merged once and then remembered."""
+    """Encodes batches of valid UTF-8 texts, merging the bytes of each distinct word only once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={}
-        )
-        self._end_id, self._dtype = vocabulary.end_id, vocabulary.dtype
-        self._id_bytes = [number.tobytes() for number in np.arange(self._end_id, dtype=self._dtype)]
-        self._known: dict[bytes, bytes] = {}
+        ranks, self._end_id, self._dtype = vocabulary.ranks(), vocabulary.end_id, vocabulary.dtype
+        self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.zeros(self._end_id, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
-        # A space before a visible character always begins a piece, so the words can be encoded apart.
-        begins = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        begins[spaces[~MAY_BEGIN_SPACE[data[spaces + 1]]]] = begins[offsets] = True
+        begins = _word_begins(data)
+        begins[offsets] = True
         cuts = np.flatnonzero(begins)
         words = binary_array(data, cuts).dictionary_encode()
-
-        known = self._known.get
-        encoded = [known(word) or self._merge(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        id_bytes, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        id_bytes, word_offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // self._dtype.itemsize
         return np.insert(id_bytes.view(self._dtype), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _merge(self, word: bytes) -> bytes:
-        ids = b"".join(map(self._id_bytes.__getitem__, self._encoding.encode_ordinary(word.decode(errors="replace"))))
-        if len(word) <= LONGEST_REMEMBERED_WORD and len(self._known) < REMEMBERED_WORDS:
-            self._known[word] = ids
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The words are encoded end to end. Only one that began a text, with no space before it, needs a new call."""
+        data, offsets = flat_bytes(words)
+        text, restarts = data.tobytes(), offsets[~_word_begins(data)[offsets] | np.append(np.diff(offsets) == 1, True)]
+        runs = (text[start:end].decode() for start, end in itertools.pairwise([0, *restarts]))
+        ids = np.concatenate([self._encoding.encode_to_numpy(run, disallowed_special=()) for run in runs])
+        return binary_array(ids.astype(self._dtype), np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def encodable(documents: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with null read as empty and U+FFFD for bytes that are not UTF-8."""
+    return plain_documents(documents).withColumn("text", F.make_valid_utf8("text"))
+
+
+def _word_begins(data: np.ndarray) -> np.ndarray:
+    """A space before a visible character always begins a piece, so the words between can be encoded apart."""
+    begins = np.zeros(len(data) + 1, bool)
+    begins[:-2] = (data[:-1] == ord(" ")) & IS_VISIBLE(data[1:])
+    return begins
