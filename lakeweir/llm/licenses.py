@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.documents import plain_documents, text_check
 from lakeweir.llm.scratch import stored
+from lakeweir.operators.joins import lookup
 
 # Spellings that mean the same in a licence, with the one that the canonical form uses.
 EQUIVALENT_SPELLINGS = {
@@ -116,7 +117,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     texts = _canonical(plain_documents(documents).withColumn("text_check", text_check()))
     units = texts.select("doc_id", "text_check", F.posexplode_outer(F.array_prepend("lines", F.col("whole"))))
     units = units.selectExpr("doc_id", "text_check", "pos = 0 AS entire", "sha2(col, 256) AS digest")
-    matched = units.join(_digests(known), "digest", "left").where("entire OR license_id IS NOT NULL")
+    matched = _looked_up(units, _digests(known)).where("entire OR license_id IS NOT NULL")
     entire = F.col("entire")
     found = matched.groupBy("doc_id", "text_check").agg(
         F.count_if(entire).alias("repeats"),
@@ -130,8 +131,14 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 def _digests(known: DataFrame) -> DataFrame:
     form = F.when(F.col("whole") != "", F.col("whole")).otherwise(F.get("lines", 0))
     forms = _canonical(known.select("license_id", "text")).groupBy(F.sha2(form, 256).alias("digest"))
-    digests = stored(forms.agg(F.min("license_id").alias("license_id")), "license-digests").dropna()
-    return digests.hint("broadcast" if digests.count() <= BROADCAST_DIGESTS else "shuffle_hash")
+    return stored(forms.agg(F.min("license_id").alias("license_id")), "license-digests").dropna()
+
+
+def _looked_up(units: DataFrame, digests: DataFrame) -> DataFrame:
+    """A catalogue too large to broadcast is joined by shuffle, with the digests of very common lines salted."""
+    if digests.count() <= BROADCAST_DIGESTS:
+        return units.join(F.broadcast(digests), "digest", "left")
+    return lookup(stored(units, "line-digests"), digests, ["digest"], "left", spread_by=["doc_id", "text_check"])
 
 
 def _canonical(texts: DataFrame) -> DataFrame:

@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.documents import text_slices
+from lakeweir.llm.arrays import offsets_of, owners
+from lakeweir.llm.documents import text_check, text_slices
 from lakeweir.llm.scratch import stored
 from lakeweir.llm.tokenizer import TEXT_BYTES_AT_ONCE, Encoder, Vocabulary, encodable
+from lakeweir.operators.joins import lookup
 
 # The cost of a sequence in tokens: a fixed share, one for each position, and attention, which grows with the square.
 LENGTH_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)}
@@ -67,11 +69,72 @@ def pack_lengths(
     Each row is a piece: `n_tokens` from `doc_offset` of `doc_id` lie at `sequence_offset` of `sequence_id`, which has
     the length `capacity` and holds `sequence_tokens` in all. A row with no tokens, or a null count, has no piece.
     """
+    rows = lengths.select(F.col("doc_id").cast("bigint"), F.col("n_tokens").cast("bigint").alias("total"))
+    return _placed(rows.withColumn("text_check", F.lit(0).cast("bigint")), costs, group_pieces).drop("text_check")
+
+
+def pack_tokens(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    costs: Mapping[int, float] = LENGTH_COSTS,
+    group_pieces: int = GROUP_PIECES,
+) -> DataFrame:
+    """The sequences themselves: `sequence_id`, `capacity`, `sequence_tokens`, and `input_ids` padded with end tokens.
+
+    `pieces` lists the `sequence_offset`, `doc_id` and `doc_offset` of each piece in order, from which a trainer makes
+    its attention mask. Every text is encoded once, and a sequence is the most that one row or group ever holds.
+    """
+    cut = stored(_token_pieces(documents, vocabulary, _longest(costs)), "token-pieces")
+    lengths = cut.where("doc_offset = 0").select("doc_id", "text_check", "total")
+    piece = F.struct("doc_id", "text_check", "doc_offset").alias("piece")
+    places = stored(_placed(lengths, costs, group_pieces).select("*", piece), "placements")
+    tokens = cut.select(piece, "ids").dropDuplicates(["piece"])
+    filled = lookup(places, tokens, ["piece"], "inner", spread_by=["sequence_id"])
+
+    member = F.struct(F.struct("sequence_offset", "doc_id", "doc_offset").alias("place"), "ids")
+    sequence = ["sequence_id", "capacity", "sequence_tokens"]
+    gathered = filled.groupBy(*sequence).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    padding = F.array_repeat(F.lit(vocabulary.end_id), F.col("capacity") - F.col("sequence_tokens"))
+    input_ids = F.concat(F.flatten("members.ids"), padding).alias("input_ids")
+    return gathered.select(*sequence, input_ids, F.col("members.place").alias("pieces"))
+
+
+def _longest(costs: Mapping[int, float]) -> int:
     if not costs or min(costs) < 1:
         raise ValueError("At least one length is needed, and all must be positive")
-    longest = max(costs)
-    rows = lengths.select(F.col("doc_id").cast("bigint"), F.col("n_tokens").cast("bigint").alias("total"))
-    counted = stored(rows.where("total > 0").groupBy("doc_id", "total").agg(F.count("*").alias("copies")), "lengths")
+    return max(costs)
+
+
+def _token_pieces(documents: DataFrame, vocabulary: Vocabulary, longest: int) -> DataFrame:
+    """The `ids` of each document in pieces of at most `longest`, each with the document's `total`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            for part in (batch[rows] for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
+                ids, bounds = encoder.encode(part["text"])
+                firsts = offsets_of(-(-np.diff(bounds) // longest))
+                row = owners(firsts)
+                doc_offset = (np.arange(len(row)) - firsts[row]) * longest
+                cuts = np.append(bounds[row] + doc_offset, len(ids)).astype(np.int32)
+                columns = {
+                    "doc_id": part["doc_id"].take(row),
+                    "text_check": part["text_check"].take(row),
+                    "total": np.diff(bounds)[row],
+                    "doc_offset": doc_offset,
+                    "ids": pa.ListArray.from_arrays(cuts, ids.astype(np.int32)),
+                }
+                yield pa.record_batch(columns)
+
+    texts = encodable(documents).withColumn("text_check", text_check())
+    return texts.mapInArrow(cut, "doc_id bigint, text_check bigint, total bigint, doc_offset bigint, ids array<int>")
+
+
+def _placed(lengths: DataFrame, costs: Mapping[int, float], group_pieces: int) -> DataFrame:
+    """`PLACEMENT_COLUMNS` and `text_check` for documents that are given by `doc_id`, `text_check` and `total`."""
+    longest = _longest(costs)
+    alike = lengths.where("total > 0").groupBy("doc_id", "text_check", "total")
+    counted = stored(alike.agg(F.count("*").alias("copies")), "lengths")
     piece_count = counted.agg(F.sum(F.col("copies") * F.ceil(F.col("total") / longest))).first()[0] or 1
     groups = math.ceil(piece_count / group_pieces)
 
@@ -80,12 +143,14 @@ def pack_lengths(
     pieces = pieces.select(
         F.pmod(F.xxhash64("doc_id", "total", "copy", "doc_offset"), F.lit(groups)).alias("group"),
         "doc_id",
+        "text_check",
         "doc_offset",
         F.least(F.col("total") - F.col("doc_offset"), F.lit(longest)).cast("int").alias("n_tokens"),
     )
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
+        ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "text_check")]
+        group = group.sort_by([("n_tokens", "descending"), *ties])
         sequences, offsets, fills = _best_fit(group["n_tokens"].to_numpy().tolist(), costs)
         capacities = [min((costs[size], size) for size in costs if size >= fill)[1] for fill in fills]
         placement = {
@@ -94,9 +159,9 @@ def pack_lengths(
             "sequence_tokens": np.array(fills, np.int32)[sequences],
             "sequence_offset": np.array(offsets, np.int32),
         }
-        return pa.table(placement | {name: group[name] for name in ("doc_id", "doc_offset", "n_tokens")})
+        return pa.table(placement | {name: group[name] for name in ("doc_id", "doc_offset", "n_tokens", "text_check")})
 
-    return pieces.groupBy("group").applyInArrow(pack, PLACEMENT_COLUMNS)
+    return pieces.groupBy("group").applyInArrow(pack, f"{PLACEMENT_COLUMNS}, text_check bigint")
 
 
 def _best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:

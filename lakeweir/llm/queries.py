@@ -8,7 +8,7 @@ from lakeweir.llm.exact_dedup import Deduplicator
 from lakeweir.llm.language import fit_language_model, identify_languages
 from lakeweir.llm.licenses import common_licenses, scan_licenses
 from lakeweir.llm.main_text import extract_main_text, fit_content_model, label_by_markup
-from lakeweir.llm.packing import pack_documents
+from lakeweir.llm.packing import pack_documents, pack_tokens
 from lakeweir.llm.perplexity import score_documents
 from lakeweir.llm.pitman_yor import fit_pitman_yor
 from lakeweir.llm.repeats import remove_repeats
@@ -87,6 +87,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return pack_documents(read_dataset(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
 
 
+def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The packed training sequences as padded token ids, each with the pieces of documents that it holds."""
+    return pack_tokens(read_dataset(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
+
+
 def training_shards(
     spark: SparkSession, data_dir: str, location: str | None = None, key: str = "epoch-0", tokenizer: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ length; the last is padded with end tokens. A keyed Feistel permutation gives ev
 shard holds a range of slots back to back. A trainer reads the shards from front to back, and resumes at any step by
 arithmetic alone. The same documents and key give the same bytes, however the input is partitioned.
 
+    plan.json               the layout, and checksums of the documents and the vocabulary; written first
     manifest.json           the layout; written last, so its presence marks a complete output
     shard-00000000.bin      little-endian ids, `sequence_length` for each slot
     documents/              Parquet: where each document lies in the stream
@@ -40,7 +41,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 8192
 PASSES = 3
 
-MANIFEST = "manifest.json"
+PLAN, MANIFEST = "plan.json", "manifest.json"
 SEQUENCE_COLUMNS = "slot bigint, sequence_no bigint, shard bigint, byte_offset bigint, n_tokens bigint, sha256 string"
 
 
@@ -86,13 +87,14 @@ def write_token_shards(
     """Write the output to a shared folder without a manifest, and return its `sequences` table.
 
     A task holds one shard in memory. The shards are written in `passes` jobs, so that only that share of the tokens
-    lies in shuffle files at a time.
+    lies in shuffle files at a time. If a run died, the same call takes it up after its last finished pass; a folder
+    that was begun with other documents or settings is refused.
     """
     if min(sequence_length, sequences_per_shard, passes) < 1:
         raise ValueError("The sequence length, the shard size and the passes must be positive")
     spark = documents.sparkSession
     folder = Folder(spark, location)
-    if folder.exists(MANIFEST) or folder.exists("documents"):
+    if folder.exists(MANIFEST) or folder.exists("documents") and not folder.exists(PLAN):
         raise FileExistsError(f"{folder.location} already holds token shards")
     table = _tokenize_in_order(documents, vocabulary)
     # One total for each range partition turns the offsets within them into offsets in the stream.
@@ -100,18 +102,15 @@ def write_token_shards(
     bases = [0, *itertools.accumulate(totals.get(part, 0) for part in range(max(totals, default=0) + 1))]
     base = F.from_json(F.lit(json.dumps(bases)), "array<bigint>")[F.col("part")]
     placed = table.rows.withColumn("token_offset", base + F.col("token_offset"))
-    placed.select("doc_id", "token_offset", "n_tokens").write.parquet(f"{folder.location}/documents")
 
     layout = Layout(key, vocabulary.dtype.str, vocabulary.end_id, bases[-1], sequence_length, sequences_per_shard)
-    index = Folder(spark, f"{folder.location}/sequences")
-    index.create()
-    for shards in itertools.batched(range(layout.shards), max(1, math.ceil(layout.shards / passes))):
-        written = _write_shards(placed, layout, range(shards[0], shards[-1] + 1), folder.location)
-        with settings(spark, RELEASE_SHUFFLES):
-            written.write.parquet(index.location, mode="append")
+    try:
+        _claim(folder, placed, layout, vocabulary)
+        _write_missing(folder, placed, layout, passes)
+    finally:
+        table.discard()
     folder.publish_text(MANIFEST, json.dumps(asdict(layout), indent=2))
-    table.discard()
-    return spark.read.schema(SEQUENCE_COLUMNS).parquet(index.location)
+    return spark.read.schema(SEQUENCE_COLUMNS).parquet(f"{folder.location}/sequences")
 
 
 def read_layout(location: str) -> Layout:
@@ -134,6 +133,39 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def _claim(folder: Folder, placed: DataFrame, layout: Layout, vocabulary: Vocabulary) -> None:
+    """Record what the folder is going to hold, or make sure that an earlier run set out to write the same."""
+    documents = placed.agg(F.bit_xor(F.xxhash64("doc_id", "text_check", "token_offset"))).first()[0]
+    plan = asdict(layout) | {"documents": documents, "vocabulary": hashlib.sha256(vocabulary.rank_file).hexdigest()}
+    if not folder.exists(PLAN):
+        folder.publish_text(PLAN, json.dumps(plan, indent=2))
+    elif json.loads(folder.read_text(PLAN)) != plan:
+        raise FileExistsError(f"{folder.location} holds unfinished shards of other documents or settings")
+
+
+def _write_missing(folder: Folder, placed: DataFrame, layout: Layout, passes: int) -> None:
+    """A sequence is listed only after its shard is in place, so the tables tell how far an earlier run came."""
+    spark = placed.sparkSession
+
+    def listed(name: str, key: str) -> DataFrame:
+        folder.create(name)
+        return spark.read.schema(f"{key} bigint").parquet(f"{folder.location}/{name}")
+
+    def add(rows: DataFrame, name: str, earlier: DataFrame) -> None:
+        unlisted = rows if earlier.isEmpty() else rows.join(earlier, earlier.columns, "left_anti").select(rows.columns)
+        with settings(spark, RELEASE_SHUFFLES):
+            unlisted.write.parquet(f"{folder.location}/{name}", mode="append")
+
+    add(placed.select("doc_id", "token_offset", "n_tokens"), "documents", listed("documents", "token_offset"))
+    open_slots = spark.range(layout.sequences).toDF("slot").join(listed("sequences", "slot"), "slot", "left_anti")
+    if (first_slot := open_slots.agg(F.min("slot")).first()[0]) is None:
+        return
+    step = math.ceil(layout.shards / passes)
+    for first in range(first_slot // layout.sequences_per_shard, layout.shards, step):
+        written = _write_shards(placed, layout, range(first, min(first + step, layout.shards)), folder.location)
+        add(written, "sequences", listed("sequences", "slot").where(F.col("slot") >= layout.slots_of(first).start))
+
+
 def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> ScratchTable:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = Encoder(vocabulary), 0
@@ -143,6 +175,7 @@ def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> ScratchT
                 columns = {
                     "part": np.full(len(part), TaskContext.get().partitionId(), np.int32),
                     "doc_id": part["doc_id"],
+                    "text_check": part["text_check"],
                     "token_offset": before + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": binary_array(ids, bounds).cast(pa.binary()),
@@ -153,7 +186,7 @@ def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> ScratchT
     rows = encodable(documents).withColumn("text_check", text_check())
     ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "doc_id", "text_check")
     ordered = ordered.sortWithinPartitions("doc_id", "text_check")
-    columns = "part int, doc_id bigint, token_offset bigint, n_tokens bigint, ids binary"
+    columns = "part int, doc_id bigint, text_check bigint, token_offset bigint, n_tokens bigint, ids binary"
     return ScratchTable(ordered.mapInArrow(tokenize, columns), "token-ids")
 
 

@@ -5,9 +5,10 @@ import re
 import textwrap
 from importlib.resources import files
 
+import pytest
 import regex
 
-from lakeweir.llm import queries
+from lakeweir.llm import licenses, queries
 from lakeweir.llm.licenses import common_licenses, scan_licenses
 from tests.llm.corpus import awkward_documents, documents_of
 from tests.support import read_rows, tuples_of
@@ -36,7 +37,9 @@ def test_a_licence_is_recognised_in_any_dress_but_not_with_other_words(spark):
     assert found == {number: name for number, (_, name) in enumerate(cases)}
 
 
-def test_awkward_rows_and_a_catalogue_with_ties(spark, cluster_like):
+@pytest.mark.parametrize("broadcast_digests", [licenses.BROADCAST_DIGESTS, 0])
+def test_awkward_rows_and_a_catalogue_with_ties(spark, cluster_like, monkeypatch, broadcast_digests):
+    monkeypatch.setattr(licenses, "BROADCAST_DIGESTS", broadcast_digests)
     known = [("B", "One!"), ("A", "one"), (None, "one"), ("empty", "..."), ("null", None), (None, "two")]
     catalogue = spark.createDataFrame(known, "license_id string, text string")
     rows = [*awkward_documents(), (11, "two"), (12, "two\n * ONE *\none")]

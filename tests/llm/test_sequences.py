@@ -13,9 +13,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeweir.llm import queries
+from lakeweir.llm import queries, token_shards
 from lakeweir.llm.feistel import Permutation
-from lakeweir.llm.packing import LENGTH_COSTS, pack_documents, pack_lengths
+from lakeweir.llm.packing import LENGTH_COSTS, pack_documents, pack_lengths, pack_tokens
 from lakeweir.llm.token_shards import read_layout, read_sequences, write_token_shards
 from lakeweir.llm.tokenizer import SPLIT_PATTERN, Encoder, Vocabulary
 from tests.llm.corpus import awkward_documents, documents_of
@@ -107,6 +107,26 @@ def test_awkward_rows_and_a_corpus_are_packed_whole(spark, data_dir, vocabulary,
         assert_is_a_packing(rows_of(packed), [(number, len(slow_ids(text))) for number, text in rows], LENGTH_COSTS)
 
 
+def test_packed_token_ids_give_back_every_piece(spark, cluster_like, vocabulary, slow_ids):
+    rows, costs = [*awkward_documents(), (11, "red"), (11, "blue"), *[(12, "a copy")] * 300], {64: 80, 512: 550}
+    restored = Counter()
+    for sequence in pack_tokens(documents_of(spark, rows), vocabulary, costs, group_pieces=100).collect():
+        ids, filled = sequence.input_ids, sequence.sequence_tokens
+        assert len(ids) == sequence.capacity and set(ids[filled:]) <= {vocabulary.end_id}
+        ends = [*(piece.sequence_offset for piece in sequence.pieces[1:]), filled]
+        for (start, number, doc_offset), end in zip(sequence.pieces, ends):
+            restored[number, doc_offset, *ids[start:end]] += 1
+    encoded = [(number, slow_ids(text)) for number, text in rows]
+    assert restored == Counter((n, at, *ids[at : at + 512]) for n, ids in encoded for at in range(0, len(ids), 512))
+    assert pack_tokens(documents_of(spark, []), vocabulary).isEmpty()
+
+
+def test_packed_token_ids_lie_where_the_placements_say(spark, small_dir):
+    columns = ["sequence_id", "capacity", "sequence_offset", "doc_id", "doc_offset"]
+    pieces = queries.packed_token_ids(spark, small_dir).selectExpr("sequence_id", "capacity", "inline(pieces)")
+    assert tuples_of(pieces, *columns) == tuples_of(queries.packed_sequences(spark, small_dir), *columns)
+
+
 def test_shards_hold_every_document_and_can_be_read_from_any_slot(spark, tmp_path, vocabulary, slow_ids):
     rows, folder, other = awkward_documents(), str(tmp_path / "100% shards"), str(tmp_path / "again")
     index = rows_of(write_token_shards(documents_of(spark, rows), folder, vocabulary, "k", 64, 300).orderBy("slot"))
@@ -128,6 +148,33 @@ def test_shards_hold_every_document_and_can_be_read_from_any_slot(spark, tmp_pat
         write_token_shards(documents_of(spark, rows), folder, vocabulary, "k")
 
 
+def test_a_run_that_died_is_taken_up_after_its_last_pass(spark, tmp_path, vocabulary, monkeypatch):
+    rows, write_shards, begun = awkward_documents(), token_shards._write_shards, []
+
+    def write(name, documents=rows, key="k"):
+        return write_token_shards(documents_of(spark, documents), str(tmp_path / name), vocabulary, key, 64, 100)
+
+    def die_in_second_pass(placed, layout, shards, location):
+        begun.append(shards)
+        if len(begun) == 2:
+            raise InterruptedError
+        return write_shards(placed, layout, shards, location)
+
+    expected = tuples_of(write("whole"))
+    monkeypatch.setattr(token_shards, "_write_shards", die_in_second_pass)
+    with pytest.raises(InterruptedError):
+        write("resumed")
+    for change in ({"key": "other"}, {"documents": [(n, "two" if text == "one" else text) for n, text in rows]}):
+        with pytest.raises(FileExistsError, match="unfinished"):
+            write("resumed", **change)
+
+    assert tuples_of(write("resumed")) == expected
+    assert len(begun) == 4 and begun[2] == begun[1]
+    whole, resumed = str(tmp_path / "whole"), str(tmp_path / "resumed")
+    assert np.array_equal(list(read_sequences(resumed)), list(read_sequences(whole)))
+    assert tuples_of(spark.read.parquet(f"{resumed}/documents")) == tuples_of(spark.read.parquet(f"{whole}/documents"))
+
+
 def test_no_documents_give_no_shards(spark, tmp_path, vocabulary):
     assert write_token_shards(documents_of(spark, []), str(tmp_path), vocabulary, "k").isEmpty()
     assert list(read_sequences(str(tmp_path))) == []
