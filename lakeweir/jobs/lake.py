@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.time import calendar_timestamp, capture_date_parts, utc_date
 from lakeweir.operators.envelope import table_changes
-from lakeweir.operators.merge import latest_per_key, store_winners, upsert, winning_rows
+from lakeweir.operators.merge import bulk_upsert, latest_per_key, upsert
 from lakeweir.session import cached, materialize
 from lakeweir.shop import DELETE, USERS
 from lakeweir.sources.datasets import DATASET_COLUMNS
@@ -69,10 +69,8 @@ def as_lake_rows(changes: DataFrame) -> DataFrame:
 def merge_with_outcome(lake: LakeTable, changes: DataFrame) -> DataFrame:
     """Merge changes into a freshly imported lake, and return its rows, each marked `inserted`, `replaced` or `kept`."""
     key = list(lake.layout.key)
-    with winning_rows(lake, as_lake_rows(changes)) as winners:
-        store_winners(lake, winners)
+    with bulk_upsert(lake, as_lake_rows(changes)) as winners:
         replaced = materialize(winners.where("replaced IS NOT NULL").select(*key), "replaced-keys")
-    lake.merge_patches()
     kept = lake.read().where(F.col("origin") == FROM_LAKE).withColumn("outcome", F.lit("kept"))
     merged = lake.read().where(F.col("origin") == FROM_TOPIC)
     merged = merged.join(replaced.withColumn("outcome", F.lit("replaced")), key, "left")

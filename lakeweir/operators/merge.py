@@ -55,6 +55,20 @@ def store_winners(table: LakeTable, winners: DataFrame, batch: BatchId | None =
     replace_keys(table, None, winners, batch)
 
 
+@contextmanager
+def bulk_upsert(table: LakeTable, rows: DataFrame) -> Iterator[DataFrame]:
+    """Upsert a large batch straight into the partitions, with no patch between. The block gets the `winning_rows`.
+
+    Only the partitions that hold a superseded row are rewritten, once the block has ended.
+    """
+    table.merge_patches()
+    with winning_rows(table, rows, remember=table.layout.partition_by) as winners:
+        stale = table.partitions_for(winners.where("replaced IS NOT NULL").select("replaced.*"))
+        yield winners
+        kept = table.read(stale).join(winners, list(table.layout.key), "left_anti")
+        table.replace(stale, kept.unionByName(table.layout.typed(winners)))
+
+
 def upsert(table: LakeTable, rows: DataFrame, batch: BatchId | None = None) -> None:
     """Keep the latest row of each key. Batching, arrival order and repeats do not matter."""
     latest = latest_per_key(rows, table.layout.key, table.layout.order)

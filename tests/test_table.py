@@ -13,7 +13,7 @@ from lakeweir.jobs import lake as jobs
 from lakeweir.jobs.upkeep import compact_files, obsolete_folders, release_replaced
 from lakeweir.operators.capture import changes_since
 from lakeweir.operators.envelope import table_changes
-from lakeweir.operators.merge import append_unseen, fold_into, replace_keys, upsert
+from lakeweir.operators.merge import append_unseen, bulk_upsert, fold_into, replace_keys, upsert
 from lakeweir.shop import USERS
 from lakeweir.sources.catalog import create_schema
 from lakeweir.sources.datasets import read_dataset
@@ -50,6 +50,21 @@ def test_any_batching_of_upserts_keeps_each_keys_latest_row(spark, table):
     assert tuples_of(LakeTable(spark, table.location).read()) == sorted(latest.values(), key=repr)
 
 
+def test_a_bulk_upsert_is_one_commit_that_leaves_other_partitions_alone(spark, table):
+    upsert(table, rows(spark, ("a", 1, "north"), ("b", 1, "north"), ("c", 1, "south")))
+    before = table.version
+    batch = rows(spark, ("a", 2, "south"), ("a", 2, "south"), ("c", 0, "too old"), ("d", 1, "east"))
+    with pytest.raises(InterruptedError), bulk_upsert(table, batch):
+        raise InterruptedError
+    assert table.version == before
+
+    with bulk_upsert(table, batch) as winners:
+        assert tuples_of(winners, "id", "replaced.zone") == [("a", "north"), ("d", None)]
+    assert tuples_of(table.read()) == [("a", 2, "south"), ("b", 1, "north"), ("c", 1, "south"), ("d", 1, "east")]
+    assert table.version.number == before.number + 1 and not table.version.patches
+    assert [Path(folder).name for folder in before.folders if folder in table.version.folders] == ["zone=south"]
+
+
 def test_an_upsert_writes_only_its_winners_and_a_merge_only_their_former_partitions(spark, table, tmp_path):
     upsert(table, rows(spark, *[(str(n), 1, f"zone {n % 2}") for n in range(40)]))
     before = set(table.version.folders)
