@@ -55,6 +55,11 @@ def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_pages(spread(files, "file_id"), pdf_pages)
 
 
+def extract_uploaded_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the files that were uploaded as PDF, among which one that is no PDF at all counts as damaged."""
+    return load_pages(spread(read_dataset(spark, data_dir, "pdf_files"), "file_id"), pdf_pages)
+
+
 def chunk_pages(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
     """The overlapping chunks of every page of every text file."""
     return page_chunks(load_document_pages(spark, data_dir), chunking).drop("file_path")

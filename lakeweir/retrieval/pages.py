@@ -1,30 +1,41 @@
-"""Turn document files into one row for each page.
-
-A page extractor maps a column of file bytes to a struct of `pages` (null if the file cannot be read) and
-`problem` (why not).
-"""
+"""Turn document files into one row for each page."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.pdf import pypdf_page_texts, simple_pdf_page_texts
-
-PageExtractor = Callable[[Column], Column]
+from lakeweir.retrieval.pdf import read_pdf_pages
 
 _EXTRACTED = pa.struct([("pages", pa.list_(pa.string())), ("problem", pa.string())])
 
 
-def text_pages(data: Column) -> Column:
-    """UTF-8 text, with form feeds between its pages."""
-    text = data.cast("string")
-    is_text = F.is_valid_utf8(text)
-    return F.struct(F.when(is_text, F.split(text, "\f")).alias("pages"), F.when(~is_text, "not UTF-8").alias("problem"))
+@dataclass(frozen=True)
+class PageExtractor:
+    """`read` maps files to rows of `file_id`, `page_no`, `file_path`, `page_text` and `problem`.
+
+    A file that cannot be read has one row with its `problem`. An index tells extractors apart by their `name`.
+    """
+
+    name: str
+    read: Callable[[DataFrame], DataFrame]
+
+
+def column_extractor(name: str, extract: Callable[[Column], Column]) -> PageExtractor:
+    """Make an extractor of an expression from file bytes to a struct of `pages` (null if unreadable) and `problem`."""
+
+    def read(files: DataFrame) -> DataFrame:
+        extracted = files.withColumn("extracted", extract(F.col("file_bytes")))
+        pages = F.posexplode_outer("extracted.pages").alias("page_no", "page_text")
+        return extracted.select("file_id", "file_path", "extracted.problem", pages)
+
+    return PageExtractor(name, read)
 
 
-def python_extractor(read_pages: Callable[[bytes], list[str]]) -> PageExtractor:
+def python_extractor(name: str, read_pages: Callable[[bytes], list[str]]) -> PageExtractor:
     """Make an extractor of a function that reads one file. A file on which it fails is unreadable."""
 
     def extract(data: bytes) -> dict:
@@ -38,9 +49,7 @@ def python_extractor(read_pages: Callable[[bytes], list[str]]) -> PageExtractor:
     def extract_all(files: pa.Array) -> pa.Array:
         return pa.array([extract(file.as_py()) if file.is_valid else {} for file in files], _EXTRACTED)
 
-    # An index tells extractors apart by their expressions, which show this name.
-    extract_all.__name__ = getattr(read_pages, "__qualname__", type(read_pages).__qualname__)
-    return lambda data: F.arrow_udf(extract_all, "pages array<string>, problem string")(data)
+    return column_extractor(name, lambda data: F.arrow_udf(extract_all, "pages array<string>, problem string")(data))
 
 
 def is_pdf(data: Column) -> Column:
@@ -49,20 +58,38 @@ def is_pdf(data: Column) -> Column:
 
 def text_or(pdf_extractor: PageExtractor) -> PageExtractor:
     """Either kind of file, told apart by content. Only the PDF files are handed to `pdf_extractor`."""
-    return lambda data: F.when(is_pdf(data), pdf_extractor(F.when(is_pdf(data), data))).otherwise(text_pages(data))
 
+    def read(files: DataFrame) -> DataFrame:
+        pdf = is_pdf(F.col("file_bytes"))
+        texts, pdf_files = text_pages.read(files.where(~pdf)), files.where(pdf)
+        return texts if pdf_files.isEmpty() else texts.unionByName(pdf_extractor.read(pdf_files))
 
-pdf_pages, pypdf_pages = python_extractor(simple_pdf_page_texts), python_extractor(pypdf_page_texts)
+    return PageExtractor(f"{text_pages.name} or {pdf_extractor.name}", read)
+
+
+def _split_text(data: Column) -> Column:
+    """UTF-8 text, with form feeds between its pages."""
+    text = data.cast("string")
+    is_text = F.is_valid_utf8(text)
+    return F.struct(F.when(is_text, F.split(text, "\f")).alias("pages"), F.when(~is_text, "not UTF-8").alias("problem"))
+
+
+def _read_with_pypdf(data: bytes) -> list[str]:
+    """The `pypdf` package must be installed on the executors."""
+    from pypdf import PdfReader
+
+    return [page.extract_text() for page in PdfReader(BytesIO(data)).pages]
+
+
+text_pages = column_extractor("text", _split_text)
+pdf_pages = PageExtractor("pdf", read_pdf_pages)
+pypdf_pages = python_extractor("pypdf", _read_with_pypdf)
 text_or_pdf_pages = text_or(pdf_pages)
 
 
 def load_pages(files: DataFrame, extractor: PageExtractor = text_pages) -> DataFrame:
     """`file_id`, `page_no`, `file_path`, `page_text`, `readable` and `problem`. An unreadable file has one row."""
-    extracted = files.where(F.col("file_bytes").isNotNull()).withColumn("extracted", extractor(F.col("file_bytes")))
-    pages = extracted.select(
-        "file_id", "file_path", "extracted.problem", F.posexplode_outer("extracted.pages").alias("page_no", "page_text")
-    )
-    return pages.select(
+    return extractor.read(files.where(F.col("file_bytes").isNotNull())).select(
         "file_id",
         F.zeroifnull("page_no").alias("page_no"),
         "file_path",

@@ -32,6 +32,8 @@ LOG_COLUMNS = {
 # What a lake row adds to the columns of its source table.
 CAPTURE_COLUMNS = {"op": "string", "ts_ms": "bigint", "ts_unix": "double", "year": "int", "month": "int", "day": "int"}
 
+FILE_COLUMNS = {"file_id": "bigint", "file_path": "string", "modified_at": "timestamp_ntz", "file_bytes": "binary"}
+
 DATASET_COLUMNS: dict[str, Columns] = {
     **{table.name: table.columns for table in TABLES},
     "topic_records": RECORD_COLUMNS,
@@ -39,7 +41,8 @@ DATASET_COLUMNS: dict[str, Columns] = {
     "lake_usuarios": USERS.wire_columns | CAPTURE_COLUMNS,
     "usuario_loads": {"line_id": "bigint", **dict.fromkeys(USERS.columns, "string")},
     "checkpoint_files": {"file_path": "string", "modified_at": "timestamp_ntz", "file_text": "string"},
-    "doc_files": {"file_id": "bigint", "file_path": "string", "modified_at": "timestamp_ntz", "file_bytes": "binary"},
+    "doc_files": FILE_COLUMNS,
+    "pdf_files": FILE_COLUMNS,
     "passages": {
         "passage_id": "bigint",
         "source_id": "bigint",

@@ -15,7 +15,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeweir.functions.pdf import simple_pdf_page_texts
 from lakeweir.plans import retrieval, streams
 from lakeweir.retrieval import calls
 from lakeweir.retrieval.chunks import Chunking
@@ -25,6 +24,7 @@ from lakeweir.retrieval.models import GenerationSettings, HashingEmbedder
 from lakeweir.retrieval.pages import text_or_pdf_pages, text_pages
 from lakeweir.sources.files import read_document_folder
 from tests.fakes import RecordingModel
+from tests.pdf_files import made_up_pdf, slow_page_texts
 from tests.support import assert_same_rows, expected_result, frame_of, read_rows, rows_of, tuples_of, write_datasets
 
 
@@ -86,19 +86,6 @@ def slow_index(folder):
     return [{**chunk, "embedding": slow_vector(chunk["chunk_text"])} for chunk in chunks]
 
 
-def made_up_pdf(*contents, deflate=False):
-    """A PDF file, made up for the tests, whose pages are listed in the reverse of their objects' order."""
-    numbers = [3 + 2 * page for page in reversed(range(len(contents)))]
-    kids = b" ".join(b"%d 0 R" % number for number in numbers)
-    objects = {1: b"<</Type/Catalog/Pages 2 0 R>>", 2: b"<</Type/Pages/Count %d/Kids[%s]>>" % (len(contents), kids)}
-    for number, content in zip(numbers, contents):
-        data, encoding = (zlib.compress(content), b"/Filter/FlateDecode") if deflate else (content, b"")
-        objects[number] = b"<</Type/Page/Parent 2 0 R/Contents %d 0 R>>" % (number + 1)
-        objects[number + 1] = b"<</Length %d%s>>\nstream\n%s\nendstream" % (len(data), encoding, data)
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in sorted(objects.items()))
-    return b"%PDF-1.4\n%\xe2\xe3\n" + body + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
-
-
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.text("aaab🌿 .\n\r\t\xa0", max_size=120), st.integers(2, 25), st.integers(0, 24))
 def test_chunking_follows_the_rule_on_any_text(text, size, overlap):
@@ -111,49 +98,14 @@ def test_embedding_follows_the_rule_on_any_text(texts):
     assert HashingEmbedder().embed(texts).astype(np.float32).tolist() == list(map(slow_vector, texts))
 
 
-def test_pdf_pages_come_in_reading_order_with_their_escapes_resolved():
-    first = rb"BT (a \(b\) \\ \351) Tj T* [(ker) -20 (ned) -300 (word)] TJ 0 -9 Td <4869> Tj (next (line)) ' ET"
-    for deflate in (False, True):
-        pages = simple_pdf_page_texts(made_up_pdf(first, b"", b"BT (last) Tj ET", deflate=deflate))
-        assert pages == ["a (b) \\ é\nkerned word\nHi\nnext (line)", "", "last"]
-
-
-def test_padding_sideways_moves_and_text_about_pdf_do_no_harm():
-    padded = made_up_pdf(b"BT 9 9 Td (hel) Tj 20 0 Td (lo /Encrypt) Tj ET") + b"\0\n" * 2000
-    assert simple_pdf_page_texts(padded) == ["hello /Encrypt"]
-
-
-def test_damaged_and_unsupported_pdf_files_are_refused():
-    sound = made_up_pdf(b"BT (text) Tj ET", deflate=True)
-    for spoiled in (
-        sound[:-30],
-        sound.replace(b"stream\nx", b"stream\ny"),
-        sound.replace(b"Kids[3", b"Kids[2"),
-        sound.replace(b"/Root", b"/Encrypt 9 0 R/Root"),
-        made_up_pdf(b"/Form Do"),
-        made_up_pdf(b"/P <</Lang (en-US)>> BDC BT (hello) Tj ET EMC"),
-    ):
-        with pytest.raises((ValueError, KeyError, zlib.error)):
-            simple_pdf_page_texts(spoiled)
-
-
-def test_every_page_of_every_pdf_file_is_extracted(spark, large_dir):
-    files = [file for file in read_rows(large_dir, "doc_files") if (file["file_bytes"] or b"").startswith(b"%PDF")]
-    counts = {file["file_id"]: int(re.search(rb"/Count (\d+)", file["file_bytes"])[1]) for file in files}
-    pages = retrieval.extract_pdf_pages(spark, large_dir).where("readable")
-    assert set(tuples_of(pages, "file_id", "page_no")) == {(file, n) for file in counts for n in range(counts[file])}
-    assert pages.where("page_text LIKE '%ã%'").count() > len(counts) / 2
-
-
 @pytest.mark.parametrize("query", [retrieval.answer_questions_with_pdfs, streams.stream_answer_from_documents])
 def test_answers_rest_on_the_nearest_chunks_of_text_and_pdf_files_alike(spark, data_dir, query):
     versions = sorted(read_rows(data_dir, "doc_files"), key=lambda file: (file["modified_at"], file["file_id"]))
     current = {file["file_path"]: file for file in versions}.values()
     chunks = [(chunk["file_id"], chunk["chunk_text"]) for chunk in slow_index(data_dir)]
     for file in (file for file in current if (file["file_bytes"] or b"").startswith(b"%PDF-")):
-        chunks += [
-            (file["file_id"], text) for page in simple_pdf_page_texts(file["file_bytes"]) for text in slow_chunks(page)
-        ]
+        pages = slow_page_texts(file["file_bytes"])
+        chunks += [(file["file_id"], text) for page in pages for text in slow_chunks(page)]
     texts = [text for _, text in sorted(chunks, key=lambda chunk: chunk[0])]
     vectors = np.array(list(map(slow_vector, texts)))
     expected = {
