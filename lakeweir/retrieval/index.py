@@ -10,7 +10,7 @@ from lakeweir.retrieval.models import Embedder, HashingEmbedder, with_embedding
 from lakeweir.retrieval.pages import PageExtractor, load_pages, text_pages
 from lakeweir.retrieval.prompts import PROMPT_TEMPLATE, answerable, with_prompts
 from lakeweir.retrieval.search import NEAREST, Search
-from lakeweir.session import cached, side_by_side
+from lakeweir.session import cached, side_by_side, temporary_tables
 from lakeweir.sources.layout import Layout
 from lakeweir.sources.table import BatchId, LakeTable
 
@@ -64,8 +64,7 @@ class DocumentIndex:
         )
         self.unreadable = LakeTable(spark, f"{location}/unreadable", Layout(problem, by_path, buckets=buckets))
         self.embedder, self.extractor, self.chunking, self.vector_store = embedder, extractor, chunking, vector_store
-        (extraction,) = spark.sql("SELECT X'' AS bytes").select(extractor(F.col("bytes"))).columns
-        self._recipe = {"embedded": embedder.name, "extracted": extraction, "chunked": repr(chunking)}
+        self._recipe = {"embedded": embedder.name, "extracted": extractor.name, "chunked": repr(chunking)}
         notes = self.chunks.version.notes
         if step := next((step for step, means in self._recipe.items() if notes.get(step, means) != means), None):
             if not rebuild:
@@ -98,8 +97,8 @@ class DocumentIndex:
                 replace_keys(self.versions, paths, changed)
 
     def _replace_files(self, paths: DataFrame, files: DataFrame, batch: BatchId | None = None) -> None:
-        paths = paths.select("file_path")
-        with cached(load_pages(files, self.extractor)) as pages, side_by_side(self.chunks.spark) as start:
+        spark, paths = self.chunks.spark, paths.select("file_path")
+        with temporary_tables(spark), cached(load_pages(files, self.extractor)) as pages, side_by_side(spark) as start:
             chunks = self._embedded(page_chunks(pages, self.chunking), "chunk_text", CHUNK_KEY)
             start(replace_keys, self.chunks, paths, chunks, batch, self._recipe)
             start(replace_keys, self.unreadable, paths, pages.where(~F.col("readable")), batch)
@@ -149,6 +148,6 @@ def answer_from_index(
 
     Prompts are always made anew, so they follow the index. The model is called only for those that it has not seen.
     """
-    with cached(index.prompts(questions, template, k)) as prompts:
+    with temporary_tables(questions.sparkSession), cached(index.prompts(questions, template, k)) as prompts:
         replace_keys(answers, None, completions.attach(prompts, "prompt", "answer", row_key=["question_id"]))
     return answers.read().join(answerable(questions), "question_id", "left_semi")

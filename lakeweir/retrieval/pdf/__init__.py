@@ -19,7 +19,7 @@ from lakeweir.session import materialize
 
 
 def read_pdf_pages(files: DataFrame) -> DataFrame:
-    """`file_id`, `page_no`, `file_path`, `page_text` and `problem`. A file with any problem has one row, without text."""
+    """`file_id`, `page_no`, `file_path`, `page_text` and `problem`. A file with a problem has one row and no text."""
     objects = materialize(pdf_objects(files), "pdf-objects")
     trailers = objects.where(F.col("number") == TRAILER)
     pages, broken_trees = page_tree(trailers.where("problem IS NULL"), objects)

@@ -48,7 +48,7 @@ def page_texts(contents: DataFrame, fonts: DataFrame) -> DataFrame:
 
 
 def _operations(contents: DataFrame) -> DataFrame:
-    """The `operands` and `operator` at each `place`. Every page ends with an empty operator, so none is without a row."""
+    """The `operands` and `operator` at each `place`. Every page has a row, as it ends with an empty operator."""
     operands, operators = (F.regexp_extract_all("content", F.lit(_OPERATION), group) for group in (1, 2))
     both = F.arrays_zip(operands.alias("operands"), operators.alias("operator"))
     rows = contents.select(*PAGE_KEY, "problem", F.posexplode(both).alias("place", "operation"))

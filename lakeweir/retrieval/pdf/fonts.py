@@ -27,7 +27,8 @@ def page_fonts(pages: DataFrame, objects: DataFrame) -> DataFrame:
         rows = fetch(rows, reference("resources", dictionary), objects)
         rows = rows.withColumn("resources", F.coalesce(F.concat(F.lit(f"/{dictionary}"), "entries"), "resources"))
     entry, listing = rf"({NAME})\s+{REFERENCE}", F.regexp_extract("resources", r"(?s)/Font\s*<<(.*?)>>", 1)
-    listed = rows.select(*PAGE_KEY, F.posexplode(F.regexp_extract_all(listing, F.lit(entry), 0)).alias("place", "entry"))
+    entries = F.regexp_extract_all(listing, F.lit(entry), 0)
+    listed = rows.select(*PAGE_KEY, F.posexplode(entries).alias("place", "entry"))
     name, number = (F.regexp_extract("entry", entry, group) for group in (1, 2))
     named = listed.select(*PAGE_KEY, "place", name.alias("name"), number.try_cast("bigint").alias("number"))
     return _as_maps(named.join(_fonts(objects), ["file_id", "number"]), PAGE_KEY, "name", "font", "fonts")

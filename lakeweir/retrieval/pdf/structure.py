@@ -38,8 +38,8 @@ def page_tree(trailers: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataF
 
     found = union_all(leaves)
     page_no = F.row_number().over(Window.partitionBy("file_id").orderBy("path")) - 1
-    pages = found.where("problem IS NULL").select("file_id", page_no.alias("page_no"), "contents", "resources", "problem")
-    return pages, found.where("problem IS NOT NULL").select("file_id", "problem")
+    pages, broken = found.where("problem IS NULL").withColumn("page_no", page_no), found.where("problem IS NOT NULL")
+    return pages.select(*PAGE_KEY, "contents", "resources", "problem"), broken.select("file_id", "problem")
 
 
 def page_contents(pages: DataFrame, objects: DataFrame) -> DataFrame:

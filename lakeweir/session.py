@@ -9,8 +9,13 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeweir.sources.storage import Folder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# A thread's local property that names the folder of its innermost `temporary_tables` block.
+TEMPORARY_FOLDER = "lakeweir.temporaryFolder"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -48,7 +53,11 @@ def build_session(
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in `spark.checkpoint.dir`."""
-    return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _new_path(_scratch_root(spark), label)
+
+
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -65,11 +74,24 @@ def _scratch_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, label: str, location: str | None = None) -> DataFrame:
     """Write `rows` to a new folder, by default a scratch one, and read them back. No lost executor can undo it."""
     spark = rows.sparkSession
-    path = location or scratch_folder(spark, label)
+    path = location or _new_path(spark.sparkContext.getLocalProperty(TEMPORARY_FOLDER) or _scratch_root(spark), label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """For work that stores its own results: the scratch folders that `materialize` makes in the block end with it."""
+    context, own_folder = spark.sparkContext, scratch_folder(spark, "temporary")
+    outer = context.getLocalProperty(TEMPORARY_FOLDER)
+    context.setLocalProperty(TEMPORARY_FOLDER, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(TEMPORARY_FOLDER, outer)
+        Folder(spark, own_folder).remove("")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. The lineage stays, so lost blocks are recomputed."""

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeweir.session import temporary_tables
 from lakeweir.sources.table import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -42,13 +43,15 @@ def run_batches(
     """Start calling `handle` with each micro-batch and its identity.
 
     The identity includes the query id kept in the checkpoint. After a restart a replayed batch therefore has
-    the identity it had before, while a stream with a new checkpoint is never mistaken for a replay.
+    the identity it had before, while a stream with a new checkpoint is never mistaken for a replay. A batch's
+    intermediate tables are removed when it ends, so a long-running stream does not fill the scratch folder.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("The query id is not visible to this batch; PYSPARK_PIN_THREAD must stay enabled")
-        handle(rows, BatchId(query_id, number))
+        with temporary_tables(rows.sparkSession):
+            handle(rows, BatchId(query_id, number))
 
     return schedule.writer(stream).outputMode(output_mode).foreachBatch(on_batch).start()

@@ -115,4 +115,5 @@ def test_every_page_of_every_file_is_extracted(spark, large_dir, query, dataset,
         for number, text in enumerate(slow_page_texts(file["file_bytes"]) or [None])
     ]
     assert sum("ã" in (text or "") for _, _, text, _ in expected) > len(expected) / 3
-    assert tuples_of(query(spark, large_dir), "file_id", "page_no", "page_text", "readable") == sorted(expected, key=repr)
+    found = tuples_of(query(spark, large_dir), "file_id", "page_no", "page_text", "readable")
+    assert found == sorted(expected, key=repr)
