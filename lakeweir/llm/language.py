@@ -34,6 +34,9 @@ from lakeweir.llm.optimize import minimize
 UNDETERMINED = "und"
 MIN_SCORE = 0.6
 
+# A word is recognised if it is in a learned script, and one language is twice as likely as all the others together.
+RECOGNISED = 2 / 3
+
 MAX_LANGUAGES = 500
 DOCUMENTS_PER_LANGUAGE = 500
 RUNS_PER_DOCUMENT = 2
@@ -50,7 +53,13 @@ OTHER, MARK, LETTER = range(3)
 
 SEGMENTS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 LABEL = pa.struct(
-    [("lang_pred", pa.string()), ("score", pa.float64()), ("n_words", pa.int64()), ("segments", SEGMENTS)]
+    [
+        ("lang_pred", pa.string()),
+        ("score", pa.float64()),
+        ("n_words", pa.int64()),
+        ("segments", SEGMENTS),
+        ("recognised", pa.float64()),
+    ]
 )
 
 
@@ -63,6 +72,7 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
     character_kinds: np.ndarray
+    alphabet: np.ndarray
 
 
 def fit_language_model(
@@ -73,10 +83,11 @@ def fit_language_model(
     """Learn from `text` and `lang`. The sample is chosen by hashes of the texts, so row order does not matter."""
     runs = _sample_runs(labelled, documents_per_language, runs_per_document)
     languages, kinds = sorted({language for language, _ in runs}), _character_kinds()
+    alphabet = np.array(sorted({ord(letter) for _, text in runs for letter in set(text.lower())}), np.uint32)
     count = len(languages)
     weights = np.zeros((count, 1 << FEATURE_BITS), np.float32)
     if count < 2:
-        return LanguageModel(languages, {}, weights, np.zeros((count, count)), kinds)
+        return LanguageModel(languages, {}, weights, np.zeros((count, count)), kinds, alphabet)
 
     words, spellings, places = _read_words([text for _, text in runs], kinds)
     labels = np.array([languages.index(language) for language, _ in runs])[owners(words.bounds)]
@@ -99,13 +110,14 @@ def fit_language_model(
 
     fitted = minimize(negative_log_likelihood, count * (count + len(used)), ridge=10.0, tolerance=2e-3)
     transitions, weights[:, used] = np.hsplit(fitted.reshape(count, -1), [count])
-    return LanguageModel(languages, lexicon, weights, transitions, kinds)
+    return LanguageModel(languages, lexicon, weights, transitions, kinds, alphabet)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred`, its share of the words as `score`, `n_words`, and the `segments` in one language each.
 
-    A segment has a `lang` and a half-open range of code points, from 0.
+    A segment has a `lang` and a half-open range of code points, from 0. `recognised` is the share of the words whose
+    language is clear, whichever it is.
     """
     label = _label(documents.sparkSession, model).alias("label")
     return over_all_cores(documents.select("doc_id", "text")).select("doc_id", label).select("doc_id", "label.*")
@@ -120,6 +132,17 @@ def keep_languages(
     return documents.where(label["lang_pred"].isin(wanted) & (label["score"] >= min_score))
 
 
+def keep_recognised(
+    documents: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_share: float = MIN_SCORE
+) -> DataFrame:
+    """The rows in which at least `min_share` of the words are recognised as any of `languages`, by default all learned.
+
+    Unlike `keep_languages`, this keeps a text that switches between them, or quotes at length. One without words goes.
+    """
+    label = _label(documents.sparkSession, model, languages)
+    return documents.where((label["n_words"] > 0) & (label["recognised"] >= min_share))
+
+
 def _sample_runs(labelled: DataFrame, documents_per_language: int, runs_per_document: int) -> list[tuple[str, str]]:
     """Languages and short texts, shuffled. Only about twice the wanted number of excerpts leave their tasks."""
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
@@ -198,20 +221,28 @@ def _features(spellings: pa.Array, lexicon: dict[bytes, list[int]]) -> tuple[np.
     return numbers.view(np.int64), np.concatenate([words for _, words in groups])
 
 
+def _in_alphabet(spellings: pa.Array, alphabet: np.ndarray) -> np.ndarray:
+    """Whether most letters of each spelling were seen in training. In other scripts, the transitions alone decide."""
+    data, offsets = flat_bytes(spellings)
+    seen = np.bincount(owners(offsets // 4), np.isin(data.view(np.uint32), alphabet, kind="table"), len(spellings))
+    return 2 * seen > np.diff(offsets // 4)
+
+
 def _sum_rows(table: np.ndarray, sources: np.ndarray | slice, targets: np.ndarray, size: int) -> np.ndarray:
     """In each row of `table`, add the entries at `sources` into `size` sums, as `targets` says."""
     return np.array([np.bincount(targets, row[sources], size) for row in table])
 
 
-def _label(spark: SparkSession, model: LanguageModel) -> Column:
+def _label(spark: SparkSession, model: LanguageModel, wanted: list[str] | None = None) -> Column:
     shared = spark.sparkContext.broadcast(vars(model))
-    label = text_function(lambda texts: _label_texts(LanguageModel(**shared.value), texts), LABEL)
+    is_wanted = np.array([wanted is None or language in wanted for language in model.languages])
+    label = text_function(lambda texts: _label_texts(LanguageModel(**shared.value), texts, is_wanted), LABEL)
     return label(F.col("text").cast("string"))
 
 
-def _label_texts(model: LanguageModel, texts: pa.Array) -> pa.Array:
+def _label_texts(model: LanguageModel, texts: pa.Array, is_wanted: np.ndarray) -> pa.Array:
     if not model.languages:
-        return pa.array([(UNDETERMINED, 0.0, 0, [])] * len(texts), LABEL)
+        return pa.array([(UNDETERMINED, 0.0, 0, [], 0.0)] * len(texts), LABEL)
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     decoded = [text.decode(errors="replace") for text in encoded]
     words, spellings, places = _read_words(decoded, model.character_kinds)
@@ -230,4 +261,8 @@ def _label_texts(model: LanguageModel, texts: pa.Array) -> pa.Array:
     parts = [names.take(labels[firsts]), words.starts[firsts] - before, words.ends[lasts] - before]
     segments = pa.StructArray.from_arrays(parts, fields=list(SEGMENTS.value_type))
     segments = pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds).astype(np.int32), segments)
-    return pa.StructArray.from_arrays([predicted, shares.max(axis=0).clip(0, 1), counts, segments], fields=list(LABEL))
+    is_clear = marginals[np.arange(len(labels)), labels] >= RECOGNISED
+    is_recognised = is_clear & is_wanted[labels] & _in_alphabet(spellings, model.alphabet)[places]
+    recognised = np.bincount(text_of, is_recognised, len(texts)) / np.maximum(counts, 1)
+    columns = [predicted, shares.max(axis=0).clip(0, 1), counts, segments, recognised]
+    return pa.StructArray.from_arrays(columns, fields=list(LABEL))

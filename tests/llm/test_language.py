@@ -8,7 +8,7 @@ import pytest
 
 from lakeweir.llm import queries
 from lakeweir.llm.chain import forward_backward
-from lakeweir.llm.language import fit_language_model, identify_languages, keep_languages
+from lakeweir.llm.language import fit_language_model, identify_languages, keep_languages, keep_recognised
 from tests.llm.corpus import assert_kept, documents_of, prose
 from tests.support import read_rows, rows_of, tuples_of
 
@@ -70,6 +70,16 @@ def test_awkward_rows_are_labelled_and_filtered(spark, cluster_like, model):
     assert_kept(keep_languages(documents, model, ["cc"]), clear[:1])
 
 
+def test_switching_between_wanted_languages_is_recognised_and_unknown_text_is_not(spark, cluster_like, model):
+    unknown = [(1, None), (2, ""), (3, "12 🌿"), (4, prose(80, 1, ("αβ", "γο", "δε", "λι")))]
+    switching = [(5, speak("aa", 50) + " " + speak("bb", 50))] * 2
+    other = [(None, speak("aa", 30) + " " + speak("cc", 70)), (6, speak("cc", 20_000))]
+    documents = documents_of(spark, [*unknown, *switching, *other])
+    assert_kept(keep_recognised(documents, model), [*switching, *other])
+    assert_kept(keep_recognised(documents, model, ["aa", "bb"]), switching)
+    assert_kept(keep_recognised(documents_of(spark, []), model), [])
+
+
 def test_the_fit_ignores_row_order_and_rows_that_teach_nothing(spark, labelled, model):
     shuffled = random.Random(1).sample(labelled, len(labelled))
     again = fit_language_model(documents_of(spark, shuffled, COLUMNS).repartition(5))
@@ -79,9 +89,8 @@ def test_the_fit_ignores_row_order_and_rows_that_teach_nothing(spark, labelled,
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "word", "aa")], ("aa", 1))])
 def test_models_of_no_language_and_of_one(spark, rows, expected):
     model = fit_language_model(documents_of(spark, rows, COLUMNS))
-    assert tuples_of(
-        identify_languages(documents_of(spark, [(1, "any text")]), model), "lang_pred", "score"
-    ) == [expected]
+    labels = identify_languages(documents_of(spark, [(1, "any text")]), model)
+    assert tuples_of(labels, "lang_pred", "score") == [expected]
     assert_kept(keep_languages(documents_of(spark, []), model), [])
 
 

@@ -48,9 +48,8 @@ def extracted(spark, model, pages):
 
 
 def test_sum_product_equals_a_sum_over_all_states():
-    chance, parents, depths = np.random.default_rng(0), np.array(
-        [-1, 0, 1, 1, 0, -1, 5]
-    ), np.array([0, 1, 2, 2, 1, 0, 1])
+    chance = np.random.default_rng(0)
+    parents, depths = np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
     scores, pair_scores, children = chance.normal(size=(7, 3)) * 3, chance.normal(size=(3, 3)), np.flatnonzero(depths)
     states = np.array(list(itertools.product(range(3), repeat=7)))
     edges = states[:, parents[children]], states[:, children]
