@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.llm.decontamination import decontaminate
 from lakeweir.llm.exact_dedup import drop_exact_duplicates
-from lakeweir.llm.language import fit_language_model, keep_languages
+from lakeweir.llm.language import fit_language_model, keep_recognised
 from lakeweir.llm.packing import pack_documents
 from lakeweir.llm.scratch import ScratchTable
 from lakeweir.llm.simhash import drop_near_duplicates
@@ -17,8 +17,8 @@ from lakeweir.sources.datasets import read_dataset
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or a clear main language."""
-    return keep_languages(docs, fit_language_model(docs))
+    """Learn the languages from the labelled documents, and keep those that are clearly in one or more of them."""
+    return keep_recognised(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
