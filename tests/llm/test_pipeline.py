@@ -9,6 +9,7 @@ from tests.support import tuples_of
 
 COLUMNS = ("doc_id", "text", "lang")
 OTHER = ("sch", "ung", "ör", "ei")
+UNLEARNED = ("αβ", "γο", "δε", "λι")
 
 
 def write_tables(spark, folder, documents, items):
@@ -23,9 +24,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
         *((number, prose(200, number, OTHER), "bb") for number in range(20, 40)),
         (40, prose(20_000, 40), None),
         (None, prose(200, 41), "aa"),
+        (42, f"{prose(50, 1)} {prose(50, 1, OTHER)}", None),
     ]
     removed = [
-        [(50, None, "aa"), (51, "", None), (52, "1 2 3", "bb"), (53, f"{prose(50, 1)} {prose(50, 1, OTHER)}", None)],
+        [(50, None, "aa"), (51, "", None), (52, "1 2 3", "bb"), (53, prose(100, 1, UNLEARNED), None)],
         [(-1, clean[0][1].replace("k", "K"), "aa"), clean[1]],
         [(60, prose(20_000, 40) + " kalo", "aa")],
         [(70, f"{prose(300, 70)}\n{question}", "aa")],
