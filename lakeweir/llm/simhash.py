@@ -65,7 +65,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     """Edges `(a, b)` that connect the distinct values of `fingerprint` exactly as all close pairs would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
-    tiles = _tiles(fingerprints, max_distance // 2 + 1, tile_size)
+    # Spark sizes a join's side by its compressed files, blind to the row for each wildcard, and would broadcast it.
+    tiles = _tiles(fingerprints, max_distance // 2 + 1, tile_size).hint("merge")
     variants = tiles.withColumn("wildcard", F.explode(F.sequence("low_bit", "high_bit"))).select(
         "wildcard",
         F.expr("segment & ~shiftleft(1L, wildcard)").alias("signature"),

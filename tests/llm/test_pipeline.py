@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from lakeweir.llm import simhash
 from lakeweir.llm.scratch import stored
 from tests.llm.corpus import assert_kept, documents_of, prose
-from tests.support import tuples_of
+from tests.support import executed_plan, tuples_of
 
 COLUMNS = ("doc_id", "text", "lang")
 OTHER = ("sch", "ung", "ör", "ei")
@@ -45,3 +46,12 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_removing_near_copies_sends_no_signatures_through_the_driver(spark, tmp_path, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(simhash, "stored", lambda rows, label: stored(tables.setdefault(label, rows), label))
+    originals = [(1, prose(20_000, 40)), (2, prose(200, 2))]
+    docs = documents_of(spark, [*originals, (3, prose(20_000, 40) + " kalo")])
+    assert_kept(corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path)), originals)
+    assert "Broadcast" not in executed_plan(tables["fingerprint-links"])

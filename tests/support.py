@@ -1,9 +1,10 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import json
 import math
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -143,3 +144,11 @@ def rows_on_disk(folder):
 def catalog_names(spark):
     schemas = [schema.name for schema in spark.catalog.listDatabases()]
     return {schema: tuples_of(spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary")) for schema in schemas}
+
+
+def executed_plan(frame):
+    """The plan as it ran, after any changes that Spark made on the way."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue()
