@@ -9,7 +9,7 @@ import xxhash
 from lakeweir.llm import queries
 from lakeweir.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ascii_words, assert_kept, awkward_documents, documents_of, prose
-from tests.support import read_rows, tuples_of
+from tests.support import executed_plan, read_rows, session_settings, tuples_of
 
 
 def slow_fingerprint(text):
@@ -77,3 +77,14 @@ def test_a_corpus_is_grouped_as_by_brute_force(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
     expected = sorted(((number, f"{value:016x}", first) for number, value, first in slow_groups(rows)), key=repr)
     assert tuples_of(queries.near_duplicates(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("planned, adaptive", [("10m", "-1"), ("-1", "10m")])
+def test_signatures_are_not_broadcast_however_small_spark_takes_them_to_be(spark, planned, adaptive):
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": planned,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": adaptive,
+    }
+    with session_settings(spark, thresholds):
+        plan = executed_plan(close_links(spark.range(200).toDF("fingerprint")))
+    assert "Join" in plan and "Broadcast" not in plan
