@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.batches import sliced_function
 from lakeweir.functions.text import WHITE_SPACE
 from lakeweir.operators.sizing import spread
 
@@ -66,5 +67,5 @@ def chunk_texts(
     def split_all(texts: pa.Array) -> pa.Array:
         return pa.array([chunking.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    chunks = F.posexplode(F.arrow_udf(split_all, "array<string>")(text_column)).alias("chunk_no", "chunk_text")
+    chunks = F.posexplode(sliced_function(split_all, "array<string>")(text_column)).alias("chunk_no", "chunk_text")
     return spread(rows, *row_key).select(*(name for name in rows.columns if name != text_column), chunks)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.batches import sliced_function
 from lakeweir.functions.vectors import from_matrix
 
 _SENTENCE = re.compile(r"[^.\n]+")
@@ -89,9 +90,9 @@ class QuotingModel:
 
 
 def with_embedding(rows: DataFrame, text_column: str, embedder: Embedder) -> DataFrame:
-    """Add the `embedding` of a text column, computed in Arrow batches. Null counts as the empty text."""
+    """Add the `embedding` of a text column, computed for a few texts at a time. Null counts as the empty text."""
 
     def embed_all(texts: pa.Array) -> pa.Array:
         return from_matrix(embedder.embed(texts.to_pylist()))
 
-    return rows.withColumn("embedding", F.arrow_udf(embed_all, "array<float>")(F.coalesce(text_column, F.lit(""))))
+    return rows.withColumn("embedding", sliced_function(embed_all, "array<float>")(F.coalesce(text_column, F.lit(""))))
