@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.batches import sliced_function
+
 LATIN_1 = "ISO-8859-1"
 
 # No object may have this number, so it is free for the row that stands for the file itself.
@@ -110,7 +112,7 @@ def _decoded_stream() -> Column:
     entries = F.col("entries")
     is_needed = ~entries.rlike(r"/Subtype\b|/Length1\b")
     is_deflated = entries.rlike(r"/Filter\s*(/FlateDecode|\[\s*/FlateDecode\s*\])") & ~entries.contains("/Predictor")
-    inflated = F.arrow_udf(_inflate_all, "binary")(F.when(is_needed & is_deflated, F.encode("data", LATIN_1)))
+    inflated = sliced_function(_inflate_all, "binary")(F.when(is_needed & is_deflated, F.encode("data", LATIN_1)))
     declared = F.regexp_extract(entries, r"/Length\s+(\d++)(?!\s+\d+\s+R)", 1).try_cast("bigint")
     return (
         F.when(~is_needed, "")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,6 +39,7 @@ ITEMS_PER_BLOCK = 32_768
 # These bound the matrices that a task holds at once.
 _QUESTIONS_PER_TILE = 256
 _ITEMS_PER_TILE = 8192
+_ITEM_BYTES_PER_TILE = 1 << 20
 _PAIRS_PER_STEP = 4096
 
 # Question rows, item rows and costs of some pairs. A lower cost is a better match.
@@ -156,28 +158,36 @@ class Search:
         order = [(name, "ascending") for name in (self.question_key, self.cost, *self.item_key)]
         best = schema.empty_table()
         for batch in batches:
-            items = batch.sort_by([(name, "ascending") for name in self.item_key])
-            tiles = list(self._score_tiles(questions, questions_by_group, items))
+            by_key = pc.sort_indices(batch, [(name, "ascending") for name in self.item_key]).to_numpy()
+            tiles = list(self._score_tiles(questions, questions_by_group, batch, by_key))
             if tiles:
-                asked, offered, costs = map(np.concatenate, zip(*tiles))
-                details = items.select(schema.names[1:-1]).take(offered)
+                asked, offered, costs = _lowest_pairs(*map(np.concatenate, zip(*tiles)), self.k)
+                details = batch.select(schema.names[1:-1]).take(by_key[offered])
                 hits = pa.table([questions[self.question_key].take(asked), *details.columns, costs], schema=schema)
                 best = pa.concat_tables([best, hits]).sort_by(order)
                 best = best.filter(_is_among_first(best[self.question_key].to_numpy(), self.k))
         return best
 
     def _score_tiles(
-        self, questions: pa.Table, questions_by_group: dict[int, np.ndarray], items: pa.RecordBatch
+        self, questions: pa.Table, questions_by_group: dict[int, np.ndarray], items: pa.RecordBatch, by_key: np.ndarray
     ) -> Iterator[Pairs]:
-        for group, item_rows in _rows_by_group(items["_group"]).items():
-            for offered in _tiles(item_rows, _ITEMS_PER_TILE) if group in questions_by_group else ():
-                item_features = items[self.features].take(offered)
+        """The best pairs of each tile. Items are named by their place in `by_key`, and only a tile's are copied."""
+        fitting = _ITEM_BYTES_PER_TILE * len(items) // max(items[self.features].nbytes, 1)
+        tile_size = min(max(fitting, 1), _ITEMS_PER_TILE)
+        for group, places in _rows_by_group(items["_group"].take(by_key)).items():
+            for offered in _tiles(places, tile_size) if group in questions_by_group else ():
+                item_features = items[self.features].take(by_key[offered])
                 for asked in _tiles(questions_by_group[group], _QUESTIONS_PER_TILE):
                     question_features = questions[self.features].take(asked).combine_chunks()
                     rows, columns, costs = self.scorer(question_features, item_features, self.k)
-                    ranking = np.lexsort((columns, costs, rows))
-                    kept = ranking[_is_among_first(rows[ranking], self.k)]
-                    yield asked[rows[kept]], offered[columns[kept]], costs[kept]
+                    yield _lowest_pairs(asked[rows], offered[columns], costs, self.k)
+
+
+def _lowest_pairs(asked: np.ndarray, offered: np.ndarray, costs: np.ndarray, k: int) -> Pairs:
+    """Each question's `k` pairs of lowest cost. Ties go to the earlier item."""
+    ranking = np.lexsort((offered, costs, asked))
+    kept = ranking[_is_among_first(asked[ranking], k)]
+    return asked[kept], offered[kept], costs[kept]
 
 
 def _rows_by_group(groups: pa.Array | pa.ChunkedArray) -> dict[int, np.ndarray]:

@@ -1,5 +1,7 @@
 """Searching, dividing and compressing a vector index, against NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -126,3 +128,28 @@ def test_codes_of_sixteen_bytes_keep_four_fifths_of_the_variance(spark, request,
     assert error <= 0.2 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     with session_settings(spark, CLUSTER_LIKE):
         assert rows_of(retrieval.compress_index_vectors(spark, folder).orderBy("passage_id")) == rows
+
+
+def test_long_vectors_are_searched_exactly_in_less_memory_than_their_batch_takes(spark):
+    chance = np.random.default_rng(3)
+    distinct = chance.random((2000, 256), np.float32)
+    # Each vector comes four times, in shuffled rows, so ties must be settled across tiles.
+    ids = chance.permutation(8000)
+    vectors, asked = distinct[ids % 2000], chance.random((20, 256), np.float32)
+    limit = vectors.nbytes
+
+    def measured_scorer(*arguments):
+        tracemalloc.start()
+        pairs = search.euclidean_scorer(*arguments)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > limit:
+            raise MemoryError(f"Scoring took {peak} bytes")
+        return pairs
+
+    items = spark.createDataFrame(pa.table({"item": ids, "embedding": from_matrix(vectors)})).coalesce(1)
+    questions = spark.createDataFrame(pa.table({"question": range(20), "embedding": from_matrix(asked)}))
+    hits = search.Search("question", ["item"], 6, scorer=measured_scorer).run(questions, items)
+    nearest = np.argsort(np.tile(distances(asked, distinct.astype(float)).round(6), 4), kind="stable")[:, :6]
+    expected = [(question, rank + 1, item) for (question, rank), item in np.ndenumerate(nearest)]
+    assert sorted(tuples_of(hits, "question", "hit_rank", "item")) == expected
