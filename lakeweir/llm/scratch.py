@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeweir.operators.sizing import broadcast_threshold
 from lakeweir.session import scratch_folder
 from lakeweir.sources.storage import Folder
 
@@ -14,6 +15,21 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 # Rows are whole texts or arrays here, so it is their bytes that must bound a batch on its way to Python.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "17m"}
 
+TEXTS_PER_BATCH = 256
+BROADCAST_BYTES = 256 << 10
+
+
+def few_texts_at_once(spark: SparkSession) -> dict[str, str]:
+    """Settings for a scan of whole texts. A task's heap holds a batch from the file and all that wait for Python."""
+    names = ["spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"]
+    return {name: str(TEXTS_PER_BATCH) for name in names if not 0 < int(spark.conf.get(name)) <= TEXTS_PER_BATCH}
+
+
+def small_broadcasts(spark: SparkSession) -> dict[str, str]:
+    """Settings for joins of narrow tables, which take many times their compressed size in the driver's heap."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    return dict.fromkeys(names, str(min(broadcast_threshold(spark), BROADCAST_BYTES)))
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

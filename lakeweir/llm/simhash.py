@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import NOT_SPACE, find_words, flat_bytes, offsets_of, owners, row_slices
 from lakeweir.llm.documents import keep_one_of_each, plain_documents, text_check, text_function
-from lakeweir.llm.scratch import stored
+from lakeweir.llm.scratch import few_texts_at_once, settings, small_broadcasts, stored
 from lakeweir.operators.components import connected_components
 from lakeweir.operators.joins import lookup
 
@@ -86,8 +86,16 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    spark = documents.sparkSession
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    rows = stored(plain_documents(documents).select("doc_id", text_check(), printed), "fingerprints")
+    with settings(spark, few_texts_at_once(spark)):
+        rows = stored(plain_documents(documents).select("doc_id", text_check(), printed), "fingerprints")
+    # The result is stored too: left lazy, its joins would be planned under the caller's broadcast threshold.
+    with settings(spark, small_broadcasts(spark)):
+        return stored(_with_components(rows, max_distance), "near-duplicate-groups")
+
+
+def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = stored(close_links(distinct, max_distance), "fingerprint-links")
     names = connected_components(links).withColumnRenamed("node", "fingerprint")

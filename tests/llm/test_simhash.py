@@ -1,13 +1,16 @@
 """SimHash groups against a comparison of all pairs."""
 
 import itertools
+import multiprocessing
 import random
+from concurrent.futures import ProcessPoolExecutor
 
 import pytest
 import xxhash
 
 from lakeweir.llm import queries
 from lakeweir.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from lakeweir.session import build_session
 from tests.llm.corpus import ascii_words, assert_kept, awkward_documents, documents_of, prose
 from tests.support import executed_plan, read_rows, session_settings, tuples_of
 
@@ -88,3 +91,27 @@ def test_signatures_are_not_broadcast_however_small_spark_takes_them_to_be(spark
     with session_settings(spark, thresholds):
         plan = executed_plan(close_links(spark.range(200).toDF("fingerprint")))
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def group_on_a_small_driver(folder, count, length):
+    limits = {"spark.driver.memory": "512m", "spark.driver.maxResultSize": "300k", "spark.checkpoint.dir": folder}
+    with build_session(local_cores=2, settings=limits) as spark:
+        # The texts are made up for the test: one word each, which two neighbouring documents share.
+        text = f"concat(id DIV 2, repeat('x', {length})) AS text"
+        spark.range(count, numPartitions=1).selectExpr("id AS doc_id", text).write.parquet(f"{folder}/documents")
+        groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents"))
+        return tuple(groups.selectExpr("count(*)", "count_if(component_id = doc_id - doc_id % 2)").first())
+
+
+@pytest.mark.parametrize("count, length", [(4000, 80_000), (80_000, 1)], ids=["long texts", "many texts"])
+def test_a_corpus_that_the_driver_cannot_hold_is_grouped(tmp_path, count, length):
+    # The limits are fixed when a JVM starts, so the session needs its own process.
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        assert process.submit(group_on_a_small_driver, str(tmp_path), count, length).result() == (count, count)
+
+
+def test_grouping_leaves_the_settings_of_the_session_as_they_were(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        before = spark.conf.getAll
+        near_duplicate_groups(documents_of(spark, [(1, prose(20, 1))]))
+        assert spark.conf.getAll == before
